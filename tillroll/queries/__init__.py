@@ -3,3 +3,46 @@
 Queries that write take an optional ``output_dir`` and otherwise use a scratch folder. Those that
 mask personal data take their salt from the ``PII_SALT`` environment variable.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.queries import (
+    checks,
+    cleaning,
+    curation,
+    customers,
+    estimates,
+    ingestion,
+    predictions,
+    quality,
+    reports,
+    streams,
+)
+
+_MODULES = (
+    ingestion,
+    checks,
+    cleaning,
+    curation,
+    quality,
+    reports,
+    customers,
+    streams,
+    estimates,
+    predictions,
+)
+
+
+def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name."""
+    return {
+        name: query
+        for module in _MODULES
+        for name, query in getmembers(module, isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
