@@ -63,6 +63,11 @@ def calendar_fields(moment: Column) -> dict[str, Column]:
     }
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole clock seconds, cut toward zero. ``timestampdiff`` would apply daylight saving."""
+    return (end - start).cast("bigint")
+
+
 def month_start(moment: Column) -> Column:
     """The first day of the month."""
     return F.trunc(moment.cast("date"), "month")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.config import DEFAULT_RULES, CurationRules
-from tillroll.functions.dates import parse_timestamp
+from tillroll.functions.dates import parse_timestamp, seconds_between
 from tillroll.functions.money import percentage
 from tillroll.operators.dedup import VALID_QUANTITY
 from tillroll.operators.profiling import null_cells
@@ -60,7 +60,7 @@ def read_quality_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _match(first: Column, second: Column) -> Column:
     """A transaction's earliest arrival in each feed and, once it has both, how they compare."""
-    lag = F.timestamp_diff("SECOND", first["received_at"], second["received_at"])
+    lag = seconds_between(first["received_at"], second["received_at"])
     return F.struct(
         first.alias("arrival1"),
         second.alias("arrival2"),
