@@ -11,12 +11,15 @@ import pytest
 
 from tests.support import tuples
 from tillroll.analytics.baskets import frequent_product_sets, product_pairs
+from tillroll.operators import order_statistics
 from tillroll.operators.clusters import linked_clusters
 from tillroll.operators.name_matching import nearest_names
 from tillroll.operators.order_statistics import histogram, medians
 
 
-def test_medians_are_exact(spark):
+@pytest.mark.parametrize("small", [True, False], ids=["direct", "banded"])
+def test_medians_are_exact(spark, monkeypatch, small):
+    monkeypatch.setattr(order_statistics, "fits_one_task", lambda rows: small)
     pick = random.Random(1)
     groups = {
         f"group {size} {span}": [Decimal(pick.randint(-span, span)) / 10_000 for _ in range(size)]

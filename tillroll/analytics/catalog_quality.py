@@ -72,7 +72,7 @@ def match_orphans(rows: DataFrame, products: DataFrame) -> DataFrame:
         rows.join(products, "product_id", "left_anti").groupBy("product_name").count().dropna()
     )
     named = spellings.groupBy(_search_name().alias("name")).agg(F.expr("sum(count) AS row_count"))
-    orphans = materialize(named.where("name != ''"), "orphan-names")
+    orphans = materialize(named, "orphan-names").where("name != ''")
     known = products.select(_search_name().alias("known_name"), F.expr("product_id AS known_id"))
     nearest = nearest_names(orphans, known.where("known_name != ''"))
     return orphans.join(nearest, "name", "left").selectExpr(

@@ -17,9 +17,9 @@ _FIELD = re.compile("(yyyy|MM|dd|HH|mm|ss)")
 _FIELD_SHAPES = {"yyyy": "(?!0000)[0-9]{4}"}
 
 
-def _shape(layout: str) -> str:
+def _fits(text: Column, layout: str) -> Column:
     fields = _FIELD.sub(lambda field: _FIELD_SHAPES.get(field[0], "[0-9]{2}"), re.escape(layout))
-    return rf"\A{fields}\z"
+    return (F.octet_length(text) == len(layout.encode())) & text.rlike(rf"\A{fields}\z")
 
 
 def _as_iso_text(text: Column, layout: str) -> Column:
@@ -46,7 +46,7 @@ def parse_timestamp(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Colu
     for every format that does not fit.
     """
     attempts = [
-        F.when(text.rlike(_shape(layout)), _as_iso_text(text, layout).try_cast("timestamp_ntz"))
+        F.when(_fits(text, layout), _as_iso_text(text, layout).try_cast("timestamp_ntz"))
         for layout in formats
     ]
     return F.coalesce(*attempts)

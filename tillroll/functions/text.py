@@ -23,6 +23,9 @@ _NAME_SEPARATORS = r"[-_\p{IsWhite_Space}]++"
 # Most values arrive like "Desk Lamp T40". One match spares them all further work.
 _TIDY = r"\A[A-Z][a-z]*+[0-9]*+(?: [A-Z][a-z]*+[0-9]*+)*+\z"
 
+# Most other names are like "DESK_LAMP_T40", which needs nothing but ``replace`` and ``initcap``.
+_PLAIN_WORDS = r"\A *+[A-Za-z]++[0-9]*+(?:[-_ ][A-Za-z]++[0-9]*+)*+ *+\z"
+
 
 def strip(text: Column, characters: str = WHITE_SPACE) -> Column:
     """Remove surrounding white space; unlike ``trim``, also tabs and no-break spaces."""
@@ -55,7 +58,8 @@ def standard_category(text: Column, aliases: Mapping[str, str] = CATEGORY_ALIASE
     if not aliases:
         return spelling
     labels = F.create_map(*[F.lit(part) for alias in aliases.items() for part in alias])
-    return F.coalesce(F.try_element_at(labels, spelling), spelling)
+    # Trimming spaces is much cheaper than stripping all white space, and usually enough.
+    return F.coalesce(labels[F.upper(F.trim(text))], labels[spelling], spelling)
 
 
 def standard_product_name(text: Column) -> Column:
@@ -64,4 +68,10 @@ def standard_product_name(text: Column) -> Column:
     Separators become spaces after the name is stripped, so one at either end leaves a space.
     """
     spaced = F.regexp_replace(F.lower(strip(text)), _NAME_SEPARATORS, " ")
-    return F.when(text.rlike(_TIDY), text).otherwise(title_case(spaced))
+    space = F.lit(" ")
+    plain = F.replace(F.replace(F.trim(text), F.lit("-"), space), F.lit("_"), space)
+    return (
+        F.when(text.rlike(_TIDY), text)
+        .when(text.rlike(_PLAIN_WORDS), F.initcap(plain))
+        .otherwise(title_case(spaced))
+    )

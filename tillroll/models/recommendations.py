@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.analytics.baskets import product_pairs
+from tillroll.functions.money import total
 from tillroll.operators.frames import stack, top_per_group
 from tillroll.storage import materialize
 
@@ -23,61 +24,81 @@ MIN_CONFIDENCE = 0.02
 # Imaginary baskets without the partner, which temper the rules of rarely bought products.
 _SHRINKAGE = 5
 
+# The two kinds of cue; see ``_leads``.
+_PRODUCT, _NTH = 0, 1
+
 
 def _rules(history: DataFrame) -> DataFrame:
     both_ways = product_pairs(history).selectExpr(
         "stack(2, product_a, product_b, baskets_a, product_b, product_a, baskets_b)"
-        " AS (product_id, suggested, baskets)",
+        " AS (cue, product_id, baskets)",
         "baskets_both * (1 - 1 / lift) AS beyond_chance",
     )
-    confident = both_ways.selectExpr(
-        "product_id", "suggested", f"beyond_chance / (baskets + {_SHRINKAGE}) AS confidence"
+    return both_ways.selectExpr(
+        "cue", "product_id", f"beyond_chance / (baskets + {_SHRINKAGE}) AS confidence"
     ).where(F.col("confidence") >= MIN_CONFIDENCE)
-    return materialize(confident, "association-rules")
 
 
-def _popularity(bought: DataFrame, products: DataFrame, purchases: int) -> DataFrame:
-    """Each catalogue product's share of all purchases; 0 if it never sold."""
-    counts = stack([bought, products.select("product_id")]).groupBy("product_id")
-    shares = counts.agg(F.expr(f"nvl(try_divide(sum(times), {purchases}), 0) AS popularity"))
-    return materialize(shares, "popularity")
+def _leads(history: DataFrame, bought: DataFrame, products: DataFrame, limit: int) -> DataFrame:
+    """The products that each cue puts forward, with their popularity.
+
+    A bought product is a cue for its rules, and for itself so that it can be ruled out. Being a
+    customer's n-th product is a cue for one more best seller, so everyone goes far enough down the
+    chart to meet ``limit`` products that are new to them.
+    """
+    purchases, most_products = (
+        bought.groupBy("customer_id")
+        .agg(F.expr("sum(times) AS purchases"), F.expr("count(*) AS products"))
+        .select(total("purchases"), F.expr("nvl(max(products), 0)"))
+        .first()
+    )
+    sold = stack([bought, products.select("product_id")]).groupBy("product_id")
+    shares = sold.agg((total("times") / max(purchases, 1)).alias("popularity"))
+    popularity = materialize(shares, "popularity")
+
+    order = [F.desc("popularity"), "product_id"]
+    place = F.row_number().over(Window.orderBy(*order))
+    chart = (
+        popularity.orderBy(*order)
+        .limit(most_products + limit)
+        .withColumns({"cue_kind": F.lit(_NTH), "cue": F.greatest(place - limit, F.lit(1))})
+    )
+    itself = popularity.selectExpr("product_id AS cue", "product_id", "true AS owned")
+    related = stack([_rules(history), itself]).join(popularity, "product_id")
+    return materialize(stack([related.withColumn("cue_kind", F.lit(_PRODUCT)), chart]), "leads")
 
 
 def recommend_products(
     sales: DataFrame, products: DataFrame, cutoff: date, limit: int = 10
 ) -> DataFrame:
-    """The best catalogue products that each customer had not bought before ``cutoff``, ranked."""
+    """The best catalogue products that each customer had not bought before ``cutoff``, ranked.
+
+    While the leads are small enough to broadcast, candidates are made, summed and ranked in the
+    task that holds the customer, and are never shuffled.
+    """
     past = sales.where(F.isnotnull("customer_id") & (F.expr("date(transaction_date)") < cutoff))
     listed = past.join(products, "product_id", "left_semi")
     history = materialize(listed.select("customer_id", "product_id", "transaction_date"), "history")
     bought = materialize(
         history.groupBy("customer_id", "product_id").agg(F.expr("count(*) AS times")), "bought"
     )
-    customers = bought.groupBy("customer_id").agg(
-        F.expr("sum(times) AS purchases"), F.expr(f"int(count(*)) + {limit} AS depth")
+    customer = Window.partitionBy("customer_id").orderBy("product_id")
+    whole = customer.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cues = bought.withColumns(
+        {"nth": F.row_number().over(customer), "share": F.col("times") / F.sum("times").over(whole)}
+    ).selectExpr(
+        "customer_id",
+        "share",
+        f"explode(map({_PRODUCT}, product_id, {_NTH}, nth)) AS (cue_kind, cue)",
     )
-    purchases, deepest = customers.selectExpr("nvl(sum(purchases), 0)", "nvl(max(depth), 0)").first()
-    popularity = _popularity(bought, products, purchases)
-
-    # Going as far down the best sellers as a customer has products, plus the limit, is sure to
-    # turn up enough unbought ones.
-    order = [F.desc("popularity"), "product_id"]
-    best_sellers = popularity.orderBy(*order).limit(deepest)
-    chart = best_sellers.select("product_id", F.row_number().over(Window.orderBy(*order)).alias("at"))
-    popular = customers.selectExpr("customer_id", "explode(sequence(1, depth)) AS at").join(chart, "at")
-    associated = bought.join(_rules(history), "product_id").selectExpr(
-        "customer_id", "suggested AS product_id", "times * confidence AS pull"
-    )
-    candidates = (
-        stack([popular.drop("at"), associated, bought])
+    scored = (
+        cues.join(_leads(history, bought, products, limit), ["cue_kind", "cue"])
         .groupBy("customer_id", "product_id")
-        .agg(F.expr("nvl(sum(pull), 0) AS pull"), F.expr("count(times) = 0 AS is_new"))
+        .agg(
+            F.expr("max(popularity) + nvl(sum(share * confidence), 0) AS score"),
+            F.expr("count(owned) = 0 AS is_new"),
+        )
         .where("is_new")
     )
-    scored = (
-        candidates.join(popularity, "product_id")
-        .join(customers, "customer_id")
-        .withColumn("score", F.expr("popularity + pull / purchases"))
-    )
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], limit)
     return best.select("customer_id", "rank", "product_id", "score")

@@ -36,7 +36,8 @@ def _representatives(edges: DataFrame, pass_no: int) -> DataFrame:
 
 def _contracted(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """The edges that remain between representatives."""
-    one_end = edges.join(roots, "node").selectExpr("other AS node", "root AS other")
+    # Once their far ends are renamed, most edges into a hub are equal and merge before the shuffle.
+    one_end = edges.join(roots, "node").selectExpr("other AS node", "root AS other").distinct()
     return (
         one_end.join(roots, "node")
         .where("root != other")

@@ -85,8 +85,11 @@ def measures_by(sales: DataFrame, *dimensions: str) -> DataFrame:
     ``average_order_value`` and ``avg_price``; Spark computes only those that are used. ``sales``
     has one row per transaction, and one with unknown revenue counts as an order worth nothing.
     """
-    labelled = sales.dropna(subset=list(dimensions)) if dimensions else sales
-    return _with_averages(labelled.groupBy(*dimensions).agg(*_sums()))
+    # Tying the filter to a measure keeps it behind the aggregate. Pushed down, it would have every
+    # row's labels standardised a second time.
+    labelled = " AND ".join(["true", *[f"{name} IS NOT NULL" for name in dimensions]])
+    sums = sales.groupBy(*dimensions).agg(*_sums())
+    return _with_averages(sums.where(f"({labelled}) OR transactions = 0"))
 
 
 def measures_by_label(sales: DataFrame, runs: DataFrame | None = None) -> DataFrame:

@@ -2,17 +2,18 @@
 
 Spark's ``median`` gathers each group's distinct values in memory. Here the input is a histogram,
 and ranks are found in two steps: coarse bands of values are counted to learn which band holds a
-rank, and then only that band is sorted.
+rank, and then only that band is sorted. An input small enough for a single task skips the bands.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import lookup, quoted
+from tillroll.storage import fits_one_task
 
 # Bands widen with the square root of the value. For fixed-point amounts that keeps both the number
 # of bands and the number of values in one band near the square root of the possible values.
@@ -24,6 +25,33 @@ def histogram(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     return rows.groupBy(*group, value).agg(F.expr("count(*) AS occurrences"))
 
 
+def _placed(steps: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """Add the rank that each step ``_reached``, and the group's ``known`` and ``missing`` counts."""
+    so_far = Window.partitionBy(*group).orderBy(order)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    known = F.expr(f"sum(nvl2({order}, occurrences, 0))")
+    missing = F.expr(f"sum(nvl2({order}, 0, occurrences))")
+    return steps.withColumns(
+        {"_reached": known.over(so_far), "known": known.over(whole), "missing": missing.over(whole)}
+    )
+
+
+def _placed_near(values: DataFrame, group: Sequence[str], ranks: Iterable[str]) -> DataFrame:
+    """Like :func:`_placed`, for only the values that share a band with one of the ranks."""
+    banded = values.selectExpr("*", f"{_BAND} AS _band")
+    sizes = banded.groupBy(*group, "_band").agg(F.expr("sum(occurrences) AS occurrences"))
+    holds_rank = [f"({rank}) BETWEEN _reached - occurrences + 1 AND _reached" for rank in ranks]
+    deciding = (
+        _placed(sizes, group, "_band")
+        .where(f"if(_band IS NULL, known = 0, {' OR '.join(holds_rank)})")
+        .selectExpr(*group, "_band", "known", "missing", "_reached - occurrences AS _below")
+    )
+    within_band = F.sum("occurrences").over(Window.partitionBy(*group, "_band").orderBy("_value"))
+    return lookup(banded, deciding, [*group, "_band"], "inner").withColumn(
+        "_reached", within_band + F.col("_below")
+    )
+
+
 def values_at_ranks(
     counts: DataFrame, group: Sequence[str], value: str, ranks: Mapping[str, str]
 ) -> DataFrame:
@@ -33,38 +61,16 @@ def values_at_ranks(
     group's number of non-null values. The result also has ``known`` and ``missing``, its number of
     nulls. A group without known values keeps its row, with null at every rank.
     """
-    banded = counts.selectExpr(*group, f"{quoted(value)} AS _value", "occurrences").selectExpr(
-        "*", f"{_BAND} AS _band"
-    )
-    whole_group = Window.partitionBy(*group).orderBy("_band")
-    everything = whole_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    holds_rank = [f"({rank}) BETWEEN _below + 1 AND _below + _size" for rank in ranks.values()]
-    bands = (
-        banded.groupBy(*group, "_band")
-        .agg(
-            F.expr("sum(nvl2(_value, occurrences, 0)) AS _size"),
-            F.expr("sum(nvl2(_value, 0, occurrences)) AS _nulls"),
-        )
-        .withColumns(
-            {
-                "_below": F.sum("_size").over(whole_group) - F.col("_size"),
-                "known": F.sum("_size").over(everything),
-                "missing": F.sum("_nulls").over(everything),
-            }
-        )
-        .where(" OR ".join(["known = 0", *holds_rank]))
-    )
-    within_band = Window.partitionBy(*group, "_band").orderBy("_value")
-    return (
-        lookup(banded, bands, [*group, "_band"], "inner")
-        .withColumn("_reached", F.sum("occurrences").over(within_band) + F.col("_below"))
-        .groupBy(*group, "known", "missing")
-        .agg(
-            *[
-                F.expr(f"min(if(_reached >= ({rank}), _value, NULL)) AS {quoted(name)}")
-                for name, rank in ranks.items()
-            ]
-        )
+    values = counts.selectExpr(*group, f"{quoted(value)} AS _value", "occurrences")
+    if fits_one_task(counts):
+        placed = _placed(values, group, "_value")
+    else:
+        placed = _placed_near(values, group, ranks.values())
+    return placed.groupBy(*group, "known", "missing").agg(
+        *[
+            F.expr(f"min(if(_reached >= ({rank}), _value, NULL)) AS {quoted(name)}")
+            for name, rank in ranks.items()
+        ]
     )
 
 

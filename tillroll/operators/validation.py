@@ -110,10 +110,8 @@ def require_valid(feeds: Mapping[str, DataFrame], products: DataFrame) -> None:
         problems.append(InvalidInputError(reason, detail))
 
     def raise_first_confirmed() -> None:
-        if witnesses:
-            first = stack(witnesses).agg(F.min("problem")).first()[0]
-            if first is not None:
-                raise problems[first]
+        if witnesses and (first := stack(witnesses).orderBy("problem").first()):
+            raise problems[first.problem]
 
     def require_columns(name: str, rows: DataFrame, required: Sequence[str]) -> None:
         if absent := missing_columns(rows, required):

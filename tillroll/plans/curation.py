@@ -27,14 +27,24 @@ log = logging.getLogger(__name__)
 WORKING_COLUMNS = (*PROVENANCE_COLUMNS, "price_source", "catalog")
 
 
+def surviving_rows(
+    rows: DataFrame, rules: CurationRules = DEFAULT_RULES, scope: Sequence[str] = ()
+) -> DataFrame:
+    """The first valid copy of each transaction, with its date parsed.
+
+    Parsing comes first because a timestamp is smaller to shuffle than text, and because a later
+    filter on the date then stops at the shuffle instead of repeating the parsing.
+    """
+    return first_valid_copies(parse_dates(rows, rules.date_formats), scope)
+
+
 def standardize(
     rows: DataFrame, salt: str | None = None, rules: CurationRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The cleaning steps that look at one row at a time: labels, names, dates and masks."""
+    """Give labels and product names their standard spelling, and mask personal data."""
     return (
         rows.transform(standardize_labels, rules)
         .transform(normalize_product_names)
-        .transform(parse_dates, rules.date_formats)
         .transform(mask_personal_data, salt)
     )
 
@@ -54,10 +64,10 @@ def clean(
     """One priced, standardised and pseudonymised row per transaction.
 
     Price medians are taken over all raw rows, the dropped ones too. Removing duplicates is the
-    only shuffle of whole rows; everything costly per row happens after it, on the survivors.
+    only shuffle of whole rows; text and money are worked on after it, for the survivors only.
     """
     priced = impute_prices(
-        first_valid_copies(rows, scope),
+        surviving_rows(rows, rules, scope),
         products,
         evidence=rows,
         scope=scope,
@@ -87,7 +97,7 @@ def curate_without_medians(
 
     No row then depends on other transactions, so the input can be cut into batches anywhere.
     """
-    priced = fill_from_catalog(first_valid_copies(rows), products)
+    priced = fill_from_catalog(surviving_rows(rows, rules), products)
     return enrich(standardize(priced, salt, rules), rules)
 
 

@@ -18,6 +18,7 @@ from tillroll.operators.standardize import mask_personal_data
 from tillroll.operators.workbook_checks import verdicts
 from tillroll.plans.curation import curate, published
 from tillroll.schemas import CATALOG_TABLE, REQUIRED_COLUMNS, TRANSACTION
+from tillroll.session import concurrently
 from tillroll.sinks import audit
 from tillroll.sinks.kpi_json import write_kpi_json
 from tillroll.sources import workbooks
@@ -102,8 +103,10 @@ def run_workbooks(
     rules: CurationRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Write curated rows, KPIs and lastly one audit per workbook, and return the stored audits."""
-    with scratch_scope(uploads.sparkSession):
+    spark = uploads.sparkSession
+    with scratch_scope(spark):
         runs = curate_workbooks(uploads, salt, rules).stored()
-        runs.write_curated(output_dir)
-        runs.write_kpis(output_dir)
+        concurrently(
+            spark, [lambda: runs.write_curated(output_dir), lambda: runs.write_kpis(output_dir)]
+        )
         return audit.write_audit(runs.outcomes().select(*SCOPE, *audit.RUN_AUDIT), output_dir)

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.dedup import first_valid_copies
 from tillroll.operators.frames import union_feeds
-from tillroll.operators.standardize import parse_dates
 from tillroll.operators.validation import require_valid
-from tillroll.plans.curation import curate, curate_without_medians
+from tillroll.plans.curation import curate, curate_without_medians, surviving_rows
 from tillroll.schemas import CATALOG_TABLE, FEED_TABLES, PERSONAL_COLUMNS
 from tillroll.sources.tables import read_table, read_tables
 from tillroll.storage import scratch_folder
@@ -59,7 +57,7 @@ def sales(spark: SparkSession, data_dir: str, *, medians: bool = True) -> DataFr
 
 def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """One otherwise raw row per transaction, with its date parsed."""
-    return parse_dates(first_valid_copies(raw_rows(spark, data_dir)))
+    return surviving_rows(raw_rows(spark, data_dir))
 
 
 def destination(spark: SparkSession, output_dir: str | None) -> str:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import concurrently
 from tillroll.storage import child, exists
 
 
@@ -22,8 +24,6 @@ def read_tables(
     spark: SparkSession, folder: str, names: Iterable[str], *, skip_missing: bool = False
 ) -> dict[str, DataFrame]:
     """Read tables by name. ``skip_missing`` leaves reporting an absent one to the caller."""
-    return {
-        name: read_table(spark, folder, name)
-        for name in names
-        if not skip_missing or exists(spark, _path(folder, name))
-    }
+    wanted = [name for name in names if not skip_missing or exists(spark, _path(folder, name))]
+    tables = concurrently(spark, [partial(read_table, spark, folder, name) for name in wanted])
+    return dict(zip(wanted, tables))

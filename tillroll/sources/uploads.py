@@ -36,17 +36,18 @@ def convert_staging(rows: DataFrame, schema: StructType = TRANSACTION) -> DataFr
     )
 
 
-def _split_fields(line: Column, width: int) -> Column:
-    """The fields of a line with their quotes still on, or null if quotes are misplaced."""
-    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, quoted_fields)
+def _unquoted(field: Column) -> Column:
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _field_value(position: int) -> str:
-    field = f"_fields[{position}]"
-    unquoted = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""nullif(if(startswith({field}, '"'), {unquoted}, {field}), '')"""
+def _split_fields(line: Column) -> Column:
+    """The fields of a line, or null if its quotes are misplaced."""
+    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        well_formed, F.transform(fields, _unquoted)
+    )
 
 
 def parse_csv_lines(
@@ -58,22 +59,19 @@ def parse_csv_lines(
     values. Spark's CSV reader is not used because it repairs stray quotes silently, which would
     let a damaged line pass with its values in the wrong columns.
     """
-    width = len(schema)
-    values = f"array({', '.join(map(_field_value, range(width)))})"
+    fields = F.col("_fields")
+    not_data = F.when(fields.isNull() | (F.size(fields) != len(schema)), "malformed").when(
+        fields == F.lit(schema.names), "header"
+    )
+    values = {
+        name: F.expr(f"if(_not_data IS NULL AND _fields[{place}] != '', _fields[{place}], NULL)")
+        for place, name in enumerate(schema.names)
+    }
     parsed = (
-        lines.withColumn("_fields", _split_fields(F.col(text_column), width))
-        .withColumn("_values", F.expr(f"if(size(_fields) = {width}, {values}, NULL)"))
-        .withColumn("_is_header", F.col("_values") == F.lit(schema.names))
-        .withColumns(
-            {
-                name: F.expr(f"if(_is_header, NULL, _values[{position}])")
-                for position, name in enumerate(schema.names)
-            }
-        )
+        lines.withColumn("_fields", _split_fields(F.col(text_column)))
+        .withColumn("_not_data", not_data)
+        .withColumns(values)
     )
-    status = """CASE WHEN _values IS NULL THEN 'malformed'
-                     WHEN _is_header THEN 'header'
-                     WHEN transaction_id IS NULL THEN 'no_id'
-                     ELSE 'accepted' END AS line_status"""
+    status = "coalesce(_not_data, nvl2(transaction_id, 'accepted', 'no_id')) AS line_status"
     carried = [name for name in lines.columns if name != text_column]
     return apply_types(parsed, schema).select(*carried, F.expr(status), *schema.names)

@@ -55,6 +55,13 @@ def completed_versions(
     )
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` is computed from is no larger than one scan task's share."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    return size <= rows.sparkSession._jconf.filesMaxPartitionBytes()
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.frames import stack
+from tillroll.session import concurrently
 from tillroll.storage import scratch_folder, scratch_scope
 
 DELIVERIES = 3
@@ -41,6 +43,6 @@ def replay(
     with scratch_scope(spark):
         inboxes = [scratch_folder(spark, "inbox") for _ in tables]
         for period in delivery_periods(tables, deliveries):
-            for table, inbox in zip(tables, inboxes):
-                table.where(period).write.mode("append").parquet(inbox)
+            writers = [table.where(period).write.mode("append") for table in tables]
+            concurrently(spark, [partial(w.parquet, inbox) for w, inbox in zip(writers, inboxes)])
             start(inboxes).awaitTermination()
