@@ -80,7 +80,7 @@ def _csv_line(pick: random.Random, texts: dict) -> str | None:
 
 
 def write_awkward_tables(folder: Path, seed: int = 0) -> None:
-    """Write every input table but the workbooks."""
+    """Write every input table. None of the workbooks is readable."""
     pick = random.Random(seed)
     sales = _sales(pick, 1200)
     texts = [_as_text(pick, row) for row in sales[:300]]
@@ -102,6 +102,14 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
                 for n, row in enumerate(texts)
             ]
         ),
+        "retail_workbooks": pa.table(
+            {
+                "workbook_id": range(30),
+                "file_name": ["upload.xlsx"] * 30,
+                "received_at": pick.choices(_ARRIVALS, k=30),
+                "content": [bytes(pick.randrange(15)) for _ in range(30)],
+            }
+        ),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")

@@ -17,11 +17,11 @@ from tillroll.streaming.runtime import feed_stream
 from tillroll.streaming.sales import read_daily_kpis, start_daily_kpis
 
 
-def test_merges_write_only_changes_and_survive_repeats_and_compaction(spark, out):
+def test_merges_write_only_changes_and_survive_repeats_and_folding(spark, out):
     def rows(*records):
         return spark.createDataFrame(records, "id bigint, position int, note string")
 
-    table, earliest = MergeTable(spark, out, ["id"]), take_earliest(["position"])
+    table, earliest = MergeTable(spark, out, ["id"], fold_after=2), take_earliest(["position"])
     table.merge(0, rows(), earliest)
     table.merge(1, rows((1, 5, "a"), (2, 5, None), (-(2**63), 5, "c")), earliest)
     for _ in range(2):
@@ -31,7 +31,6 @@ def test_merges_write_only_changes_and_survive_repeats_and_compaction(spark, out
         (1, 5, "a", "retired"),
         (2**62, 1, "new", "added"),
     ]
-    table.compact()
     table.merge(3, rows((1, 3, None), (-(2**63), 1, "d")), earliest)
     wanted = [(-(2**63), 1, "d"), (1, 3, None), (2, 5, None), (2**62, 1, "new")]
     assert tuples(MergeTable(spark, out, ["id"]).read()) == wanted
@@ -40,6 +39,10 @@ def test_merges_write_only_changes_and_survive_repeats_and_compaction(spark, out
     table.merge(4, rows((7, 7, "cut off")), earliest)
     Path(out, "version=4", "_SUCCESS").unlink()
     assert tuples(table.read()) == wanted
+    assert sorted(path.name for path in Path(out).glob("segment=*")) == ["segment=1", "segment=3"]
+
+    with pytest.raises(Exception, match="A row has no id"):
+        table.merge(4, rows((None, 1, "keyless")), earliest)
 
 
 def test_incremental_load_equals_a_rebuild_after_failures_and_repeats(spark, out, monkeypatch):

@@ -45,11 +45,19 @@ def _basket_pieces(purchases: DataFrame, piece_size: int) -> DataFrame:
     )
 
 
-def _partner_counts(anchors: DataFrame, pieces: DataFrame) -> DataFrame:
-    """How often each larger product id stands in the basket of an anchor product."""
+def _counts_outside_largest(pieces: DataFrame, products: DataFrame) -> DataFrame:
+    """How often each product meets each larger id, in all its baskets but the largest."""
+    sitting_out = products.groupBy(*_BASKET, "piece").agg(F.collect_list("product_a").alias("idle"))
+    anchors = (
+        pieces.where("size > 1")
+        .join(sitting_out, [*_BASKET, "piece"], "left")
+        .selectExpr("*", "posexplode(products) AS (place, product_a)")
+        .where("idle IS NULL OR NOT array_contains(idle, product_a)")
+    )
     same_piece = anchors.selectExpr(
         "product_a", "explode(slice(products, place + 2, size(products))) AS product_b"
     )
+    # A shuffle join, so that the pieces of one basket land in different tasks.
     later_pieces = (
         anchors.where("piece < last_piece")
         .selectExpr("product_a", *_BASKET, "explode(sequence(piece + 1, last_piece)) AS piece")
@@ -69,23 +77,21 @@ def product_pairs(purchases: DataFrame, piece_size: int = PIECE_SIZE) -> DataFra
     """
     pieces = materialize(_basket_pieces(purchases, piece_size), "basket-pieces")
     baskets = pieces.where("piece = 0").count()
-    items = pieces.selectExpr("*", "posexplode(products) AS (place, product_a)")
-    this_basket = "struct(size, customer_id, day)"
+    items = pieces.selectExpr("*", "explode(products) AS product_a")
     per_product = items.groupBy("product_a").agg(
-        F.expr("count(*) AS baskets_a"), F.expr(f"max({this_basket}) AS largest")
+        F.expr("count(*) AS baskets_a"), F.max(F.struct("size", *_BASKET, "piece")).alias("largest")
     )
-    products = materialize(per_product.where("baskets_a > 1"), "basket-products")
+    products = materialize(per_product.select("product_a", "baskets_a", "largest.*"), "products")
 
-    anchors = items.join(products, "product_a").where(f"{this_basket} != largest")
-    in_largest = items.selectExpr(
-        f"{this_basket} AS largest", "product_a AS product_b", "1 AS probed"
-    ).join(products, "largest", "left_semi")
+    in_largest = items.join(products, _BASKET, "left_semi").selectExpr(
+        *_BASKET, "product_a AS product_b", "1 AS probed"
+    )
     partners = products.selectExpr("product_a AS product_b", "baskets_a AS baskets_b")
     n = f"CAST({baskets} AS decimal(18))"
     return (
-        _partner_counts(anchors, pieces)
+        _counts_outside_largest(pieces, products)
         .join(products, "product_a")
-        .join(in_largest, ["largest", "product_b"], "left")
+        .join(in_largest, [*_BASKET, "product_b"], "left")
         .withColumn("baskets_both", F.expr("count + coalesce(probed, 0)"))
         .where("baskets_both > 1")
         .join(partners, "product_b")

@@ -76,6 +76,26 @@ def revenue_share(sales: DataFrame, dimensions: Mapping[str, str] = DIMENSIONS)
     return as_doubles(shares, "revenue")
 
 
+def discount_bands(sales: DataFrame, limits_pct: Sequence[int] = (0, 5, 20, 50)) -> DataFrame:
+    """Per category and depth of discount, what was given away and how many sales made a loss.
+
+    A band reaches ``up_to_pct`` of the undiscounted amount; null stands for anything deeper.
+    """
+    band = F.coalesce(
+        *[F.expr(f"if(100 * discount <= {n:d} * price * quantity, {n:d}, NULL)") for n in limits_pct]
+    )
+    amounts = ("discount", "revenue", "profit")
+    return (
+        sales.dropna(subset=["category_prod", "price", "discount"])
+        .groupBy(F.expr("category_prod AS category"), band.alias("up_to_pct"))
+        .agg(
+            F.expr("count(*) AS transactions"),
+            F.expr("count_if(profit < 0) AS losses"),
+            *[F.sum(name).cast("double").alias(name) for name in amounts],
+        )
+    )
+
+
 def _in_every_subset(rows: DataFrame, *carried: str) -> DataFrame:
     """A copy of each row for every subset of the cube's dimensions in which it has no null."""
     bits = {name: 1 << place for place, name in enumerate(reversed(CUBE_DIMENSIONS))}

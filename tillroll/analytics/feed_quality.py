@@ -112,6 +112,63 @@ def label_variants(rows: DataFrame, rules: CurationRules = DEFAULT_RULES) -> Dat
     return spellings.join(variants, label).select(*spellings.columns, "variants")
 
 
+def cleaning_impact(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """The headline figures after each cleaning step, to show what each does to reported revenue.
+
+    Until duplicates are removed an id may have several rows, and counts once as an order.
+    """
+    quantity, discount = F.col("quantity"), F.col("discount")
+    as_loaded = rows.withColumn("own_revenue", money.revenue(F.col("price"), quantity, discount))
+    priced = impute_prices(as_loaded, products).withColumn(
+        "revenue", money.revenue(F.col("price"), quantity, discount)
+    )
+    valid = f"FILTER (WHERE {VALID_QUANTITY})"
+    steps = {
+        "loaded": ("count(*)", "sum(own_revenue)"),
+        "prices_filled": ("count(*)", "sum(revenue)"),
+        "invalid_removed": (f"count(*) {valid}", f"sum(revenue) {valid}"),
+        "duplicates_removed": (
+            f"least(1, count(*) {valid})",
+            f"(min(struct(feed, row_no, revenue)) {valid}).revenue",
+        ),
+    }
+    per_order = priced.groupBy("transaction_id").agg(
+        *[F.expr(f"struct({n} AS n, {amount} AS amount) AS {step}") for step, (n, amount) in steps.items()]
+    )
+    totals = [
+        F.struct(
+            F.lit(number).alias("step_no"),
+            F.lit(step).alias("step"),
+            money.total(f"{step}.n").alias("row_count"),
+            F.expr(f"count_if({step}.n > 0) AS transactions"),
+            money.total(f"{step}.amount").cast("double").alias("revenue"),
+        )
+        for number, step in enumerate(steps, 1)
+    ]
+    return (
+        per_order.agg(F.array(*totals).alias("steps"))
+        .select(F.inline("steps"))
+        .withColumn("average_order_value", F.try_divide("revenue", "transactions"))
+    )
+
+
+def resent_uploads(uploads: DataFrame) -> DataFrame:
+    """The uploads that repeat an earlier one byte for byte; only digests are shuffled."""
+    digests = materialize(
+        uploads.select("workbook_id", "file_name", "received_at", F.sha2("content", 256).alias("digest")),
+        "upload-digests",
+    )
+    copies = digests.groupBy("digest").agg(
+        F.expr("min(struct(received_at, workbook_id)).workbook_id AS original_id"),
+        F.expr("count(*) AS copies"),
+    )
+    return (
+        digests.join(materialize(copies.where("copies > 1"), "resent-digests"), "digest")
+        .where("workbook_id != original_id")
+        .select("workbook_id", "file_name", "original_id", "copies")
+    )
+
+
 def late_arrivals(sales: DataFrame) -> DataFrame:
     """Per month, how much of its business was received only after it had ended."""
     months = (

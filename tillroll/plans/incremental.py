@@ -94,10 +94,6 @@ class IncrementalLoad:
         paths = [child(self.folder, audit.AUDIT_OUTPUT, f"version={number}") for number in versions]
         return audit.read_records(self.spark, paths, DELIVERY_AUDIT)
 
-    def compact(self) -> None:
-        """Fold the completed deliveries into one snapshot; worth doing once there are hundreds."""
-        self.transactions.compact(before=self._next_version())
-
     def _next_version(self) -> int:
         return len(completed_versions(self.spark, child(self.folder, audit.AUDIT_OUTPUT), "version"))
 

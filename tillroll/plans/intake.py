@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from tillroll.operators.dedup import rejected_rows
 from tillroll.sources.uploads import convert_staging, parse_csv_lines
-from tillroll.storage import write_table
+from tillroll.sources.workbooks import sheet_rows
+from tillroll.storage import materialize, write_table
+
+log = logging.getLogger(__name__)
 
 TYPED_OUTPUT = "transactions"
 QUARANTINE_OUTPUT = "quarantine"
@@ -40,6 +45,15 @@ def admit_csv_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     return stored.select(*parsed.columns)
 
 
+def admit_workbooks(uploads: DataFrame, output_dir: str) -> DataFrame:
+    """Decode workbooks once and return their sheet rows; ``quarantine`` lists unreadable files."""
+    rows = materialize(sheet_rows(uploads), "sheet-rows")
+    unreadable = rows.selectExpr("workbook_id", "read_error AS reason").where("reason IS NOT NULL")
+    if count := write_table(unreadable, output_dir, QUARANTINE_OUTPUT).count():
+        log.warning("%d workbooks are unreadable; they are listed in %s", count, output_dir)
+    return rows
+
+
 def quarantine_rejected_rows(rows: DataFrame, output_dir: str) -> DataFrame:
     """Store which rows cleaning drops and why, without their personal data."""
     return write_table(rejected_rows(rows), output_dir, "rejected_rows")

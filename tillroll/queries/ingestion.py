@@ -29,13 +29,20 @@ def ingest_csv_feed(spark: SparkSession, data_dir: str, output_dir: str | None =
     return intake.admit_csv_lines(lines, inputs.destination(spark, output_dir))
 
 
-def read_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every filled cell of every uploaded workbook as text, with its position and header."""
+def _sheet_rows(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
     uploads = read_table(spark, data_dir, inputs.WORKBOOKS_TABLE)
-    return workbooks.cells(workbooks.sheet_rows(uploads))
+    return intake.admit_workbooks(uploads, inputs.destination(spark, output_dir))
 
 
-def read_workbook_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed sheets of all uploaded workbooks as one typed table."""
-    uploads = read_table(spark, data_dir, inputs.WORKBOOKS_TABLE)
-    return workbooks.transactions(workbooks.sheet_rows(uploads))
+def read_workbook_cells(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every filled cell of every readable workbook as text, with its position and header."""
+    return workbooks.cells(_sheet_rows(spark, data_dir, output_dir))
+
+
+def read_workbook_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The feed sheets of all readable workbooks as one typed table."""
+    return workbooks.transactions(_sheet_rows(spark, data_dir, output_dir))

@@ -9,6 +9,7 @@ from tillroll.operators.dedup import cleaning_funnel
 from tillroll.plans.intake import quarantine_rejected_rows
 from tillroll.queries import inputs
 from tillroll.queries.curation import product_catalog_upsert
+from tillroll.sources.tables import read_table
 
 
 def quality_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +17,16 @@ def quality_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning_funnel(inputs.raw_rows(spark, data_dir))
 
 
+def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, orders, revenue and average order value as they stand after each cleaning step."""
+    return feed_quality.cleaning_impact(*inputs.checked(spark, data_dir))
+
+
+def resent_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workbooks that were uploaded before, whose sales would otherwise be counted twice."""
+    return feed_quality.resent_uploads(read_table(spark, data_dir, inputs.WORKBOOKS_TABLE))
+
+
 def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine every row that cleaning drops, with its reason and the row kept in its place."""
     rows = inputs.raw_rows(spark, data_dir)

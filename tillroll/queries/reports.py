@@ -77,6 +77,11 @@ def revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.revenue_share(inputs.sales(spark, data_dir))
 
 
+def discount_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, profit and loss-making sales per category and depth of discount."""
+    return dashboards.discount_bands(inputs.sales(spark, data_dir))
+
+
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard measures for every combination of month, category, city and payment filters."""
     return dashboards.filter_cube(inputs.sales(spark, data_dir))

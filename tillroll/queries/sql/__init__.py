@@ -1,7 +1,8 @@
 """Plain DuckDB statements of what the queries return, written for clarity and not for scale.
 
 The tests compare each Spark query with the file of the same name. A file names the shared steps
-that it builds on in a ``-- uses:`` line; those lie in ``steps/``.
+that it builds on in a ``-- uses:`` line; those lie in ``steps/``. The statements expect tables
+that have rows, and mask personal data with the salt that the tests use.
 """
 
 from __future__ import annotations

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from tillroll.operators.frames import quoted
-from tillroll.storage import child, completed_versions, exists, materialize, write_table
+from tillroll.storage import child, completed_versions, materialize, write_table
 
 # Given the stored and the incoming row of a key as structs, returns the row to store.
 Resolver = Callable[[Column, Column], Column]
@@ -51,12 +51,17 @@ def add_up(measures: Sequence[str]) -> Resolver:
 
 
 class MergeTable:
-    """A table with one row per key, for one writer at a time. Keys must not be null."""
+    """A table with one row per key, for one writer at a time. A null key fails the merge.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    Every ``fold_after`` versions are copied into one segment, so readers open far fewer files while
+    no row is rewritten more than once. Folded versions are left for retention rules to expire.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_after: int = 100):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self.fold_after = fold_after
 
     @cached_property
     def schema(self) -> StructType:
@@ -73,30 +78,25 @@ class MergeTable:
 
     def merge(self, version: int, incoming: DataFrame, resolve: Resolver = take_incoming) -> None:
         """Upsert rows that are unique on the keys. Versions must rise from merge to merge."""
-        if not exists(self.spark, child(self.path, "schema", "_SUCCESS")):
-            self.schema = write_table(incoming.limit(0), self.path, "schema").schema
-        if any(self._parts(before=version)):
-            changes = self._changes_from(materialize(incoming, "incoming"), version, resolve)
+        keyed = incoming.withColumns(
+            {key: F.coalesce(key, F.raise_error(f"A row has no {key}")) for key in self.keys}
+        )
+        segments, versions = self._parts(before=version)
+        if len(versions) >= self.fold_after:
+            recent = self._scan("version", versions)
+            write_table(recent, self.path, f"segment={versions[-1]}", "change")
+        if segments or versions:
+            changes = self._changes_from(materialize(keyed, "incoming"), version, resolve)
         else:
-            changes = incoming.selectExpr("*", f"{version}L AS _added_in", "'added' AS change")
+            self.schema = write_table(incoming.limit(0), self.path, "schema").schema
+            changes = keyed.selectExpr("*", f"{version}L AS _added_in", "'added' AS change")
         write_table(changes, self.path, f"version={version}", "change")
 
-    def compact(self, before: int | None = None) -> None:
-        """Fold the versions so far into one snapshot, so that readers open fewer files.
-
-        Older folders are no longer read afterwards; expiring them is left to the storage's
-        retention rules.
-        """
-        _, versions = self._parts(before)
-        if versions:
-            snapshot = self._live_rows(before).withColumn("change", F.lit("added"))
-            write_table(snapshot, self.path, f"snapshot={versions[-1]}", "change")
-
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if any, and the versions after it."""
-        snapshot = completed_versions(self.spark, self.path, "snapshot", before=before)[-1:]
-        after = max(snapshot, default=-1)
-        return snapshot, completed_versions(self.spark, self.path, "version", after, before)
+        """The segments, each numbered by its last version, and the versions after them."""
+        segments = completed_versions(self.spark, self.path, "segment", before=before)
+        after = max(segments, default=-1)
+        return segments, completed_versions(self.spark, self.path, "version", after, before)
 
     def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_added_in", "long").add("change", "string")
@@ -105,12 +105,12 @@ class MergeTable:
         return reader.parquet(*folders).drop(kind)
 
     def _live_rows(self, before: int | None) -> DataFrame:
-        snapshot, versions = self._parts(before)
+        segments, versions = self._parts(before)
         log = self._scan("version", versions)
+        if segments:
+            log = log.unionByName(self._scan("segment", segments))
         identity = [*self.keys, "_added_in"]
         retired = log.where("change = 'retired'").select(*identity)
-        if snapshot:
-            log = log.unionByName(self._scan("snapshot", snapshot))
         live = log.where("change = 'added'").join(retired, identity, "left_anti")
         return live.selectExpr(*map(quoted, self.schema.names), "_added_in")
 
