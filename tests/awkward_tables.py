@@ -46,7 +46,10 @@ _ARRIVALS = [datetime(2020, 12, 31, 23, 59, 59), datetime(2021, 3, 14, 2, 30), d
 def _sales(pick: random.Random, count: int) -> list[dict]:
     rows: list[dict] = []
     for row_no in pick.sample(range(-(10**6), 10**6), count):
-        fresh = {name: pick.choice(v) if pick.random() > 0.08 else None for name, v in _CHOICES.items()}
+        fresh = {
+            name: pick.choice(values) if pick.random() > 0.08 else None
+            for name, values in _CHOICES.items()
+        }
         fresh["transaction_id"] = 1 if pick.random() < 0.33 else pick.randrange(-300, 600)
         if fresh["category"] in (None, "never priced"):
             fresh |= {"price": None, "product_id": pick.choice([12, None])}
@@ -59,7 +62,7 @@ def _sales(pick: random.Random, count: int) -> list[dict]:
 
 
 def _product(pick: random.Random, product_id: int | None) -> dict:
-    values = [product_id, pick.choice([*_NAMES, None]), pick.choice(_CATEGORIES), pick.choice(_PRICES)]
+    values = [product_id, *map(pick.choice, ([*_NAMES, None], _CATEGORIES, _PRICES))]
     return dict(zip(PRODUCT.names, values))
 
 
@@ -90,11 +93,12 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
         for number in pick.sample(range(100), 20)
     ]
     update_schema = StructType(list(PRODUCT)).add("update_no", INTEGER)
+    update_schema.add("updated_at", TimestampNTZType())
     tables = {
         "retail_data1": arrow_table(sales[::2], FEED).drop_columns("order_note"),
         "retail_data2": arrow_table(sales[1::2], FEED).select(sorted(FEED.names)),
         "product_details": arrow_table([_product(pick, n) for n in (-5, *range(10), 99)], PRODUCT),
-        "product_updates": arrow_table(updates, update_schema.add("updated_at", TimestampNTZType())),
+        "product_updates": arrow_table(updates, update_schema),
         "retail_staging": pa.Table.from_pylist([{"row_no": n, **t} for n, t in enumerate(texts)]),
         "retail_csv_lines": pa.Table.from_pylist(
             [

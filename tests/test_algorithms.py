@@ -76,13 +76,10 @@ def test_no_name_within_two_edits_is_missed(spark):
         return name
 
     names = {misspelled(name) for name in known for _ in range(80)} - {""}
-    nearest = {
-        name: min(
-            ((edit_distance(name, k), i) for i, k in enumerate(known) if abs(len(k) - len(name)) < 3),
-            default=(3, None),
-        )
-        for name in names
-    }
+    nearest = {}
+    for name in names:
+        similar = [(i, other) for i, other in enumerate(known) if abs(len(other) - len(name)) <= 2]
+        nearest[name] = min([(3, 0), *[(edit_distance(name, other), i) for i, other in similar]])
     found = nearest_names(
         spark.createDataFrame([(name,) for name in names], "name string"),
         spark.createDataFrame(list(enumerate(known)), "known_id bigint, known_name string"),
@@ -129,7 +126,7 @@ def test_frequent_sets_are_exact_however_often_prefixes_are_split(spark, baskets
                     if not products or product > products[-1]:
                         grown[*products, product].append(held)
         level = {products: holders for products, holders in grown.items() if len(holders) >= 3}
-        wanted |= {",".join(map(str, p)): len(holders) for p, holders in level.items() if len(p) > 1}
+        wanted |= {",".join(map(str, p)): len(held) for p, held in level.items() if len(p) > 1}
 
     found = frequent_product_sets(purchases_of(spark, baskets), mining_load=mining_load)
     assert tuples(found, "product_ids", "baskets") == sorted(wanted.items())

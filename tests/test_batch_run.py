@@ -3,6 +3,8 @@
 import logging
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import catalog, feed, sale, tuples
@@ -77,13 +79,23 @@ def test_a_missing_table_or_salt_is_audited(spark, tmp_path, out, monkeypatch):
     assert "salt" in outcome(spark, out)[1]
 
 
-def test_command_line_runs_one_workbook_and_keeps_its_extra_columns(spark, tmp_path, out):
-    with_extra = feed_sheet([sale(20, **{"till no.": 4})], [*TRANSACTION.names, "till no."])
+def test_a_folder_with_float_prices_and_no_row_numbers_goes_by_file_order(spark, tmp_path, out):
+    first = [sale(1, price=float("nan")), sale(1, price=5.0), sale(2, price=0.1)]
+    pq.write_table(pa.Table.from_pylist(first), tmp_path / "retail_data1.parquet")
+    pq.write_table(pa.Table.from_pylist([sale(2, price=7)]), tmp_path / "retail_data2.parquet")
+    catalog(spark).write.parquet(str(tmp_path / "product_details.parquet"))
+    run_on_folder(spark, str(tmp_path), out)
+    prices = tuples(read_csv(spark, out), "transaction_id", "price")
+    assert prices == [("1", "100.0000"), ("2", "0.1000")]
+
+
+def test_command_line_runs_one_workbook_and_keeps_extra_columns_and_coded_ids(spark, tmp_path, out):
+    with_extra = feed_sheet([sale("TXN-20", **{"till no.": 4})], [*TRANSACTION.names, "till no."])
     path = tmp_path / "march sales.xlsx"
     path.write_bytes(workbook(run_sheets(FEED_1) | {"retail_data2": with_extra}))
     assert cli.main(["run", "--input", str(path), "--output", out]) == 0
     assert outcome(spark, out) == ("SUCCESS", None, 8, 7, 7)
-    assert ("20", "4") in tuples(read_csv(spark, out), "transaction_id", "`till no.`")
+    assert ("TXN-20", "4") in tuples(read_csv(spark, out), "transaction_id", "`till no.`")
 
 
 @pytest.mark.parametrize(

@@ -175,9 +175,9 @@ def test_null_density_warns_strictly_above_a_quarter(spark):
 
 def test_applying_catalogue_updates_again_changes_nothing(spark):
     early, late = datetime(2021, 1, 1), datetime(2021, 2, 1)
-    changes = [(1, 1, "New", late), (2, 1, "Stale", early), (3, 1, "Undated", None), (4, 9, None, None)]
+    changes = [(1, 1, "New", late), (2, 1, "Stale", early), (3, 1, "Undated", None)]
     updates = spark.createDataFrame(
-        [*changes, (5, None, "No id", late)],
+        [*changes, (4, 9, None, None), (5, None, "No id", late)],
         "update_no bigint, product_id bigint, product_name string, updated_at timestamp_ntz",
     ).selectExpr("*", "string(NULL) AS category", "CAST(1 AS decimal(14,4)) AS price")
     once = upsert_catalog(catalog(spark), updates)
@@ -186,5 +186,5 @@ def test_applying_catalogue_updates_again_changes_nothing(spark):
         (1, "New", "updated"),
         (9, None, "inserted"),
     ]
-    twice = upsert_catalog(once, updates)
-    assert tuples(twice.where("action = 'unchanged'"), *PRODUCT.names) == tuples(once, *PRODUCT.names)
+    twice = upsert_catalog(once, updates).where("action = 'unchanged'")
+    assert tuples(twice, *PRODUCT.names) == tuples(once, *PRODUCT.names)

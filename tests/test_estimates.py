@@ -4,7 +4,6 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import database, expected
 from tillroll.analytics.sketches import heavy_products
@@ -67,7 +66,8 @@ def assert_bounded_heavy_hitters(result: list, rows: pd.DataFrame) -> None:
     assert len(reported) == len(result)
     assert set(shares.index[shares >= 0.01]) <= reported <= set(shares.index[shares >= 0.005])
     for city, product, city_rows, estimate in result:
-        assert city_rows == sizes[city] and abs(estimate - counts[city, product]) <= 0.005 * city_rows
+        assert city_rows == sizes[city]
+        assert abs(estimate - counts[city, product]) <= 0.005 * city_rows
 
 
 def test_heavy_products_of_the_sample_feeds(spark, sample_dir):
@@ -78,8 +78,8 @@ def test_heavy_products_of_the_sample_feeds(spark, sample_dir):
 
 
 def test_heavy_products_among_far_more_products_than_the_sketch_tracks(spark):
-    product = F.expr("CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END")
-    rows = spark.range(200_000).select(F.lit("Springfield").alias("city"), product.alias("product_id"))
+    product = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END AS product_id"
+    rows = spark.range(200_000).selectExpr("'Springfield' AS city", product)
     assert_bounded_heavy_hitters(heavy_products(rows).collect(), rows.toPandas())
 
 

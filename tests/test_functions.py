@@ -66,7 +66,8 @@ def test_categories_take_their_alias_or_stay_upper_case(spark):
         None: None,
     }
     check(spark, standard_category, cases)
-    check(spark, lambda text: standard_category(text, {"TOY": "Toys"}), {"toy": "Toys", "Toys": "TOYS"})
+    own_aliases = {"TOY": "Toys"}
+    check(spark, lambda text: standard_category(text, own_aliases), {"toy": "Toys", "Toys": "TOYS"})
 
 
 def test_dates_must_fit_a_format_exactly_and_exist(spark):

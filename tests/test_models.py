@@ -60,7 +60,7 @@ def test_churn_model_beats_a_constant_and_keeps_up_with_recency(spark, sample_di
     result = predictions.churn_prediction(spark, sample_dir).toPandas().set_index("customer_id")
     last_seen = history[history.day < CUSTOMER_CUTOFF].groupby("customer_id").day.max()
     window = history[history.day.between(CUSTOMER_CUTOFF, CUSTOMER_CUTOFF + timedelta(89))]
-    assert dict(result.recency_days) == {c: (CUSTOMER_CUTOFF - d).days for c, d in last_seen.items()}
+    assert dict(result.recency_days) == dict(last_seen.map(lambda d: (CUSTOMER_CUTOFF - d).days))
     assert (result.churned == ~result.index.isin(window.customer_id)).all()
 
     assert result.churn_probability.between(0, 1).all()
@@ -108,7 +108,8 @@ def test_segments_are_compact(spark, sample_dir):
 def test_predicted_categories_halve_the_errors_of_the_best_constant(spark, sample_dir):
     result = predictions.predict_missing_category(spark, sample_dir).toPandas()
     curated = expected(sample_dir, "curated_transactions").df()
-    assert sorted(result.transaction_id) == sorted(curated[curated.category_prod.isna()].transaction_id)
+    unclassified = curated[curated.category_prod.isna()]
+    assert sorted(result.transaction_id) == sorted(unclassified.transaction_id)
 
     classes = set(curated.category_prod.dropna().str.upper())
     assert set(result.predicted_category.str.upper()) <= classes
@@ -140,7 +141,8 @@ def test_churn_without_history_to_learn_from_is_an_even_chance(spark):
 
 
 def test_recommendations_follow_companions_and_stop_at_the_end_of_the_catalogue(spark):
-    baskets = {1: [1, 2], 2: [1, 2], 3: [1], 4: [3], 5: [3], 6: [3], 7: [3], 8: [1, 2, 3, 4], 9: [99]}
+    baskets = {1: [1, 2], 2: [1, 2], 3: [1], 4: [3], 5: [3], 6: [3], 7: [3]}
+    baskets |= {8: [1, 2, 3, 4], 9: [99]}
     rows = [
         sale(100 * customer + product, customer_id=customer, product_id=product)
         for customer, products in baskets.items()

@@ -71,10 +71,8 @@ def test_incremental_load_equals_a_rebuild_after_failures_and_repeats(spark, out
     assert deliver("tuesday", FEED_1, []) and not deliver("tuesday", FEED_1, [])
     rebuilt = published(curate(stacked(spark, FEED_1, early), catalog(spark)))
     assert tuples(load.read()) == tuples(rebuilt)
-    assert tuples(load.audits(), "delivery_id", "rows_loaded", "rows_inserted", "rows_replaced") == [
-        ("monday", 7, 6, 0),
-        ("tuesday", 7, 3, 3),
-    ]
+    counts = tuples(load.audits(), "delivery_id", "rows_loaded", "rows_inserted", "rows_replaced")
+    assert counts == [("monday", 7, 6, 0), ("tuesday", 7, 3, 3)]
 
 
 def test_daily_kpis_move_a_superseded_sale_once_even_if_its_batch_is_replayed(

@@ -41,7 +41,9 @@ def _links(targets: Iterable[tuple[str, str]]) -> str:
     return f"<Relationships>{links}</Relationships>"
 
 
-def workbook(sheets: dict[str, str], shared: str = "", styles: str = "", settings: str = "") -> bytes:
+def workbook(
+    sheets: dict[str, str], shared: str = "", styles: str = "", settings: str = ""
+) -> bytes:
     """A workbook whose sheet files are numbered against the order of their tabs."""
     files = [f"xl/worksheets/sheet{len(sheets) - n}.xml" for n in range(len(sheets))]
     tabs = "".join(f'<sheet name="{name}" r:id="link{n}"/>' for n, name in enumerate(sheets))
@@ -78,5 +80,5 @@ def run_sheets(first=(), second=(), products=PRODUCTS) -> dict[str, str]:
 
 
 def uploads(spark: SparkSession, *contents: bytes) -> DataFrame:
-    records = [(n, f"{n}.xlsx", datetime(2021, 1, n), content) for n, content in enumerate(contents, 1)]
+    records = [(n, f"{n}.xlsx", datetime(2021, 1, n), file) for n, file in enumerate(contents, 1)]
     return spark.createDataFrame(records, UPLOAD_SCHEMA)

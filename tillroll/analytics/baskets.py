@@ -24,6 +24,7 @@ PIECE_SIZE = 256
 MINING_LOAD = 1_000_000
 
 _BASKET = ["customer_id", "day"]
+_MINED_SCHEMA = "prefix array<bigint>, baskets bigint"
 _OUTPUT_BATCH = 50_000
 
 
@@ -188,7 +189,7 @@ def frequent_product_sets(
             F.xxhash64("prefix"), "prefix"
         )
         found.append(prefixes.where("size(prefix) > 1").drop("fits"))
-        found.append(grouped.mapInArrow(_miner(min_baskets), "prefix array<bigint>, baskets bigint"))
+        found.append(grouped.mapInArrow(_miner(min_baskets), _MINED_SCHEMA))
         if prefixes.where("NOT fits").isEmpty():
             break
         pending = extendable.where("NOT fits")

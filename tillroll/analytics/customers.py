@@ -62,6 +62,7 @@ def rfm_scores(sales: DataFrame, as_of: date) -> DataFrame:
 def cohort_retention(purchases: DataFrame) -> DataFrame:
     """How many customers of each first-purchase month buy in each later month."""
     month = month_start(F.col("transaction_date")).alias("month")
+    cohort = Window.partitionBy("cohort_month")
     return (
         purchases.select("customer_id", month)
         .dropna()
@@ -74,7 +75,7 @@ def cohort_retention(purchases: DataFrame) -> DataFrame:
             ).alias("months_since"),
         )
         .agg(F.expr("count(*) AS active_customers"))
-        .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
+        .withColumn("cohort_size", F.max("active_customers").over(cohort))
         .withColumn("retention", F.expr("active_customers / cohort_size"))
     )
 

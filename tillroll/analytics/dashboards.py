@@ -81,9 +81,8 @@ def discount_bands(sales: DataFrame, limits_pct: Sequence[int] = (0, 5, 20, 50))
 
     A band reaches ``up_to_pct`` of the undiscounted amount; null stands for anything deeper.
     """
-    band = F.coalesce(
-        *[F.expr(f"if(100 * discount <= {n:d} * price * quantity, {n:d}, NULL)") for n in limits_pct]
-    )
+    discount, gross = F.col("discount"), F.expr("price * quantity")
+    band = F.coalesce(*[F.when(discount * 100 <= gross * limit, limit) for limit in limits_pct])
     amounts = ("discount", "revenue", "profit")
     return (
         sales.dropna(subset=["category_prod", "price", "discount"])
@@ -106,7 +105,7 @@ def _in_every_subset(rows: DataFrame, *carried: str) -> DataFrame:
         .where("rolled_up & absent = absent")
         .selectExpr(
             "rolled_up",
-            *[f"if(rolled_up & {bits[name]} = 0, {name}, NULL) AS {name}" for name in CUBE_DIMENSIONS],
+            *[f"if(rolled_up & {bit} = 0, {name}, NULL) AS {name}" for name, bit in bits.items()],
             *carried,
         )
     )

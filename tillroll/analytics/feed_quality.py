@@ -133,7 +133,10 @@ def cleaning_impact(rows: DataFrame, products: DataFrame) -> DataFrame:
         ),
     }
     per_order = priced.groupBy("transaction_id").agg(
-        *[F.expr(f"struct({n} AS n, {amount} AS amount) AS {step}") for step, (n, amount) in steps.items()]
+        *[
+            F.expr(f"struct({count} AS n, {amount} AS amount) AS {step}")
+            for step, (count, amount) in steps.items()
+        ]
     )
     totals = [
         F.struct(
@@ -154,10 +157,8 @@ def cleaning_impact(rows: DataFrame, products: DataFrame) -> DataFrame:
 
 def resent_uploads(uploads: DataFrame) -> DataFrame:
     """The uploads that repeat an earlier one byte for byte; only digests are shuffled."""
-    digests = materialize(
-        uploads.select("workbook_id", "file_name", "received_at", F.sha2("content", 256).alias("digest")),
-        "upload-digests",
-    )
+    hashed = uploads.withColumn("digest", F.sha2("content", 256)).drop("content")
+    digests = materialize(hashed, "upload-digests")
     copies = digests.groupBy("digest").agg(
         F.expr("min(struct(received_at, workbook_id)).workbook_id AS original_id"),
         F.expr("count(*) AS copies"),

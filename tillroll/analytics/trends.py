@@ -1,4 +1,4 @@
-"""Sales over time. Windows run on daily or weekly sums, so a best seller weighs no more than any."""
+"""Sales over time. Windows run on daily or weekly sums, so best sellers cause no skew."""
 
 from __future__ import annotations
 

@@ -14,7 +14,8 @@ from tillroll.functions.text import standard_category
 
 def _clues(name: str) -> Column:
     """The words of a name, whatever their case and separators, and the price's power of two."""
-    words = F.regexp_extract_all(F.lower(F.upper(F.ifnull(name, F.lit("")))), F.lit(r"[\pL\pN]+"), 0)
+    folded = F.lower(F.upper(F.ifnull(name, F.lit(""))))
+    words = F.regexp_extract_all(folded, F.lit(r"[\pL\pN]+"), 0)
     price_band = F.expr("concat('price ', nvl(string(floor(log2(price))), 'unknown'))")
     return F.array_append(words, price_band)
 

@@ -43,7 +43,11 @@ def _share(totals: Mapping[int, int], origin: int, half_life: int) -> Column:
     weight = F.expr(f"pow(0.5D, ({origin} - week) / {half_life})")
     remembered = F.col("week").between(-_MEMORY_WEEKS, origin - 1)
     own = total(F.when(remembered, weight * F.col("quantity")))
-    whole = sum(n * 0.5 ** ((origin - week) / half_life) for week, n in totals.items() if week < origin)
+    whole = sum(
+        quantity * 0.5 ** ((origin - week) / half_life)
+        for week, quantity in totals.items()
+        if week < origin
+    )
     return own / (whole or 1.0)
 
 
@@ -51,10 +55,13 @@ def _best_half_life(weekly: DataFrame, totals: Mapping[int, int], horizon: int)
     """The half-life that would have split the last ``horizon`` weeks' total most accurately."""
     sold = total(F.when(F.col("week").between(-horizon, -1), F.col("quantity")))
     store = float(sum(totals.get(week, 0) for week in range(-horizon, 0)))
-    misses = weekly.groupBy("product_id").agg(
-        *[(_share(totals, -horizon, life) * store - sold).alias(f"miss{life}") for life in HALF_LIVES]
+    misses = [_share(totals, -horizon, life) * store - sold for life in HALF_LIVES]
+    errors = (
+        weekly.groupBy("product_id")
+        .agg(F.array(*misses).alias("misses"))
+        .select(*[total(F.col("misses")[place] ** 2) for place in range(len(misses))])
+        .first()
     )
-    errors = misses.select(*[total(F.pow(f"miss{life}", 2)) for life in HALF_LIVES]).first()
     return HALF_LIVES[errors.index(min(errors))]
 
 

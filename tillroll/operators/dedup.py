@@ -67,15 +67,15 @@ def rejected_rows(rows: DataFrame, row_block: int = ROW_BLOCK) -> DataFrame:
         f"coalesce({VALID_QUANTITY}, false) AS valid",
         f"row_no div {row_block:d} AS block",
     )
-    candidates = copies.groupBy(*block).agg(F.expr("min(if(valid, row_no, NULL)) AS first_valid"))
-    kept = candidates.select(
-        *block,
-        F.expr("min(if(first_valid IS NOT NULL, struct(feed, first_valid), NULL))")
-        .over(Window.partitionBy("transaction_id"))
-        .alias("kept"),
+    first_of_all = F.expr("min(if(first_valid IS NOT NULL, struct(feed, first_valid), NULL))")
+    with_drops = (
+        copies.groupBy(*block)
+        .agg(F.expr("min(if(valid, row_no, NULL)) AS first_valid"), F.expr("count(*) AS size"))
+        .withColumn("kept", first_of_all.over(Window.partitionBy("transaction_id")))
+        .where("size > 1 OR NOT kept <=> struct(feed, first_valid)")
     )
     return (
-        copies.join(kept, block)
+        copies.join(with_drops, block)
         .where("NOT (kept.feed <=> feed AND kept.first_valid <=> row_no)")
         .selectExpr(
             *LOAD_ORDER,

@@ -26,7 +26,7 @@ def histogram(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
 
 
 def _placed(steps: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-    """Add the rank that each step ``_reached``, and the group's ``known`` and ``missing`` counts."""
+    """Add the rank that each step ``_reached``, and its group's ``known`` and ``missing``."""
     so_far = Window.partitionBy(*group).orderBy(order)
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     known = F.expr(f"sum(nvl2({order}, occurrences, 0))")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructField
 
 from tillroll.config import DATE_FORMATS, DEFAULT_RULES, CurationRules
 from tillroll.functions.dates import parse_timestamp
@@ -14,20 +14,24 @@ from tillroll.functions.numbers import convert_text
 from tillroll.functions.privacy import mask, resolve_salt
 from tillroll.functions.text import standard_category, standard_label, standard_product_name
 from tillroll.operators.frames import quoted
-from tillroll.schemas import PERSONAL_COLUMNS
+from tillroll.schemas import PERSONAL_COLUMNS, TEXT
 
 LABEL_COLUMNS = ("city", "payment_method", "payment_status")
 
 
-def apply_types(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Convert the text columns that ``schema`` declares as something else; failures become null."""
-    return rows.withColumns(
-        {
-            field.name: convert_text(F.col(quoted(field.name)), field.dataType)
-            for field in schema
-            if field.name in rows.columns and not isinstance(field.dataType, StringType)
-        }
-    )
+def apply_types(rows: DataFrame, schema: Iterable[StructField]) -> DataFrame:
+    """Convert columns to their declared non-text types; what does not fit, NaN too, is null."""
+    actual = {field.name: field.dataType for field in rows.schema}
+    conversions = {}
+    for field in schema:
+        if field.dataType not in (TEXT, actual.get(field.name, field.dataType)):
+            value = F.col(quoted(field.name))
+            conversions[field.name] = (
+                convert_text(value, field.dataType)
+                if actual[field.name] == TEXT
+                else value.try_cast(field.dataType)
+            )
+    return rows.withColumns(conversions) if conversions else rows
 
 
 def standardize_labels(rows: DataFrame, rules: CurationRules = DEFAULT_RULES) -> DataFrame:
@@ -48,7 +52,7 @@ def normalize_product_names(rows: DataFrame) -> DataFrame:
 def parse_dates(rows: DataFrame, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Make ``transaction_date`` a timestamp; unreadable text becomes null and drops no row."""
     raw = F.col("transaction_date")
-    is_text = isinstance(rows.schema["transaction_date"].dataType, StringType)
+    is_text = rows.schema["transaction_date"].dataType == TEXT
     parsed = parse_timestamp(raw, formats) if is_text else raw.cast("timestamp_ntz")
     return rows.withColumn("transaction_date", parsed)
 

@@ -15,6 +15,7 @@ from tillroll.operators.metrics import add_metrics
 from tillroll.operators.validation import require_valid
 from tillroll.plans.curation import curate_without_medians, published
 from tillroll.schemas import AMOUNT, LOAD_ORDER
+from tillroll.session import concurrently
 from tillroll.sinks import audit
 from tillroll.sinks.merge_table import MergeTable, take_earliest
 from tillroll.storage import child, completed_versions, scratch_scope, write_table
@@ -50,6 +51,7 @@ class IncrementalLoad:
         self.spark = spark
         self.folder = folder
         self.transactions = MergeTable(spark, child(folder, "transactions"), ["transaction_id"])
+        self._audit_folder = child(folder, audit.AUDIT_OUTPUT)
 
     def merge(
         self,
@@ -76,7 +78,7 @@ class IncrementalLoad:
             failure.write.mode("append").json(child(self.folder, "failed_deliveries"))
             raise
         success = self._record(delivery_id, audit.SUCCESS, **counts)
-        audit.write_audit(success, child(self.folder, audit.AUDIT_OUTPUT), f"version={version}")
+        audit.write_audit(success, self._audit_folder, f"version={version}")
         return True
 
     def read(self) -> DataFrame:
@@ -91,11 +93,11 @@ class IncrementalLoad:
     def audits(self) -> DataFrame:
         """One record per merged delivery."""
         versions = range(self._next_version())
-        paths = [child(self.folder, audit.AUDIT_OUTPUT, f"version={number}") for number in versions]
+        paths = [child(self._audit_folder, f"version={number}") for number in versions]
         return audit.read_records(self.spark, paths, DELIVERY_AUDIT)
 
     def _next_version(self) -> int:
-        return len(completed_versions(self.spark, child(self.folder, audit.AUDIT_OUTPUT), "version"))
+        return len(completed_versions(self.spark, self._audit_folder, "version"))
 
     def _record(self, delivery_id: str, status: str, **values: object) -> DataFrame:
         return audit.audit_record(
@@ -121,11 +123,16 @@ class IncrementalLoad:
         incoming = curate_without_medians(tagged, products, salt, rules).withColumnRenamed(
             "_typed_category", "category"
         )
-        self.transactions.merge(version, incoming, take_earliest(LOAD_ORDER))
+        delivered_prices = price_histogram(rows, products)
+        _, fallbacks, rows_loaded = concurrently(
+            self.spark,
+            [
+                lambda: self.transactions.merge(version, incoming, take_earliest(LOAD_ORDER)),
+                lambda: self._update_medians(version, delivered_prices, rules),
+                rows.count,
+            ],
+        )
         changes = self.transactions.changes(version)
-
-        counts = self._count_prices(version, price_histogram(rows, products))
-        fallbacks = fallback_prices(counts, fill_all=rules.fill_all_prices)
         restated = fill_from_medians(self._unpriced(version, changes), fallbacks)
         self._store("median_priced", version, add_metrics(restated, rules))
 
@@ -133,20 +140,21 @@ class IncrementalLoad:
             "count_if(change = 'added')", "count_if(change = 'retired')"
         ).first()
         return {
-            "rows_loaded": rows.count(),
+            "rows_loaded": rows_loaded,
             "rows_inserted": added - retired,
             "rows_replaced": retired,
         }
 
-    def _count_prices(self, version: int, delivered: DataFrame) -> DataFrame:
-        counts = delivered
+    def _update_medians(self, version: int, counts: DataFrame, rules: CurationRules) -> DataFrame:
+        """Add a delivery's prices to the running histogram and return the new fallback prices."""
         if version:
             counts = (
-                stack([self._stored("price_counts", version - 1), delivered])
+                stack([self._stored("price_counts", version - 1), counts])
                 .groupBy("category", "price")
                 .agg(F.expr("sum(occurrences) AS occurrences"))
             )
-        return self._store("price_counts", version, counts)
+        stored = self._store("price_counts", version, counts)
+        return fallback_prices(stored, fill_all=rules.fill_all_prices)
 
     def _unpriced(self, version: int, changes: DataFrame) -> DataFrame:
         """The transactions that depend on a median after this delivery, with their price unset."""

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.operators import validation
 from tillroll.operators.dedup import rejected_rows
+from tillroll.operators.standardize import apply_types
+from tillroll.operators.validation import InvalidInputError
+from tillroll.schemas import INTEGER, PROVENANCE_COLUMNS, REQUIRED_COLUMNS, TRANSACTION
 from tillroll.sources.uploads import convert_staging, parse_csv_lines
-from tillroll.sources.workbooks import sheet_rows
+from tillroll.sources.workbooks import DATA_ROW, HEADER_ROW, cell_under, sheet_rows, workbook_files
 from tillroll.storage import materialize, write_table
 
 log = logging.getLogger(__name__)
@@ -54,6 +59,37 @@ def admit_workbooks(uploads: DataFrame, output_dir: str) -> DataFrame:
     return rows
 
 
+def _coded_ids(rows: DataFrame) -> set[str]:
+    """The id columns in which some cell is a code, such as ``TXN-17``, rather than a number."""
+    ids = dict.fromkeys(("transaction_id", "customer_id", "product_id"), INTEGER)
+    cells = rows.select("row_no", *[cell_under(name).alias(name) for name in ids])
+    counts = validation.conversion_counts(cells, ids).collect()
+    return {column.column_name for column in counts if column.failed_values}
+
+
+def workbook_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """The required sheets of one workbook as tables. Extra columns and coded ids stay text."""
+    files = workbook_files(spark, path)
+    if len(files.inputFiles()) != 1:
+        raise InvalidInputError(validation.UNREADABLE_WORKBOOK, f"{path} is not one .xlsx file")
+    needed = F.col("sheet_name").isin(*REQUIRED_COLUMNS) | F.isnotnull("read_error")
+    rows = materialize(sheet_rows(files, spread=False).where(needed), "sheet-rows")
+    coded = _coded_ids(rows)
+    types = [field for field in TRANSACTION if field.name not in coded]
+
+    tables = {}
+    for sheet in rows.where(f"{HEADER_ROW} OR read_error IS NOT NULL").collect():
+        if sheet.read_error:
+            raise InvalidInputError(validation.UNREADABLE_WORKBOOK, sheet.read_error)
+        names = dict.fromkeys(n for n in sheet.header if n not in (None, *PROVENANCE_COLUMNS))
+        data = rows.where(F.col("sheet_name") == sheet.sheet_name).where(DATA_ROW)
+        cells = data.select("row_no", *[cell_under(name).alias(name) for name in names])
+        tables[sheet.sheet_name] = apply_types(cells, types)
+    if absent := [name for name in REQUIRED_COLUMNS if name not in tables]:
+        raise InvalidInputError(validation.MISSING_SHEETS, ", ".join(absent))
+    return tables
+
+
 def quarantine_rejected_rows(rows: DataFrame, output_dir: str) -> DataFrame:
     """Store which rows cleaning drops and why, without their personal data."""
     return write_table(rejected_rows(rows), output_dir, "rejected_rows")

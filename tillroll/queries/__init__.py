@@ -1,7 +1,7 @@
 """Ready-made jobs and reports over a folder of Parquet tables: ``query(spark, data_dir)``.
 
-Queries that write take an optional ``output_dir`` and otherwise use a scratch folder. Those that
-mask personal data take their salt from the ``PII_SALT`` environment variable.
+Batch queries that write take an optional ``output_dir`` and otherwise use a scratch folder. Those
+that mask personal data take their salt from the ``PII_SALT`` environment variable.
 """
 
 from __future__ import annotations

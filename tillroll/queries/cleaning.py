@@ -85,6 +85,6 @@ def enrich_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, cost, profit, margin and discount rate of every feed row, on its raw amounts."""
     rows, products = inputs.checked(spark, data_dir)
-    categorised = attach_catalog(rows, products).selectExpr("*", "catalog.category AS category_prod")
-    metrics = as_doubles(add_metrics(categorised), *EXACT_METRICS)
+    matched = attach_catalog(rows, products).selectExpr("*", "catalog.category AS category_prod")
+    metrics = as_doubles(add_metrics(matched), *EXACT_METRICS)
     return metrics.select(*LOAD_ORDER, *EXACT_METRICS, "profit_margin_pct", "discount_rate")

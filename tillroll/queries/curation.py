@@ -37,7 +37,8 @@ def curated_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build and store the table that all reports read: clean rows with catalogue and metrics."""
-    stored = write_table(_curated(spark, data_dir), inputs.destination(spark, output_dir), "curated")
+    folder = inputs.destination(spark, output_dir)
+    stored = write_table(_curated(spark, data_dir), folder, "curated")
     curation.report_unmatched(stored)
     return stored
 
@@ -72,13 +73,15 @@ def export_kpi_json(spark: SparkSession, data_dir: str, output_dir: str | None =
 def curation_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole batch job, from validation to the exports, and return its audit."""
     audit = batch_run.run_on_folder(spark, data_dir, inputs.destination(spark, output_dir))
-    return audit.select("rows_loaded", "rows_cleaned", "rows_exported", "run_timestamp", "run_status")
+    return audit.select(
+        "rows_loaded", "rows_cleaned", "rows_exported", "run_timestamp", "run_status"
+    )
 
 
 def failed_run_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the job with the unchecked upload as second feed, and return the audit even if refused."""
+    """Run the job with the unchecked upload as feed 2, and return the audit even if refused."""
     folder = inputs.destination(spark, output_dir)
     feed_names = [FEED_TABLES[0], inputs.STAGING_TABLE]
     tables = read_tables(spark, data_dir, [CATALOG_TABLE, *feed_names])

@@ -18,7 +18,8 @@ cells AS (
                    readable_date]) IS NOT NULL AS valid
     FROM retail_staging s JOIN dated t USING (row_no)
 )
-SELECT column_name, count(*) FILTER (blank) AS blank_values, count(*) FILTER (valid) AS valid_values,
+SELECT column_name, count(*) FILTER (blank) AS blank_values,
+       count(*) FILTER (valid) AS valid_values,
        count(*) FILTER (NOT blank AND NOT valid) AS failed_values,
        min(row_no) FILTER (NOT blank AND NOT valid) AS first_failed_row
 FROM cells GROUP BY column_name

@@ -4,7 +4,9 @@ WITH visits AS (
            min(month_start) OVER (PARTITION BY customer_id) AS cohort_month
     FROM kept_rows JOIN moments USING (transaction_date) WHERE customer_id IS NOT NULL
 ),
-cohorts AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM visits GROUP BY ALL)
+cohorts AS (
+    SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM visits GROUP BY ALL
+)
 SELECT cohort_month, date_diff('month', cohort_month, month_start)::INT AS months_since,
        count(DISTINCT customer_id) AS active_customers, cohort_size,
        active_customers / cohort_size AS retention

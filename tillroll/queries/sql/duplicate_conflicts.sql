@@ -6,7 +6,8 @@ WITH versions AS (
 ),
 conflicts AS (
     SELECT transaction_id, column_name
-    FROM versions UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE transaction_id)))
+    FROM versions
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE transaction_id)))
     GROUP BY ALL HAVING count(DISTINCT [cell]) > 1
 )
 SELECT transaction_id, count(*) AS copies, count(DISTINCT feed)::INT AS feeds,

@@ -1,6 +1,7 @@
 -- uses: feed_rows, moments
 WITH RECURSIVE sale_keys AS (
-    SELECT DISTINCT transaction_id, customer_id, product_id, moment::DATE AS sale_day, quantity, price
+    SELECT DISTINCT transaction_id, customer_id, product_id, moment::DATE AS sale_day,
+                    quantity, price
     FROM feed_rows LEFT JOIN moments USING (transaction_date) WHERE quantity > 0
 ),
 links AS (

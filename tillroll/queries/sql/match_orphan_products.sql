@@ -3,7 +3,8 @@
 -- uses: feed_rows, spellings
 WITH alphabet AS (
     SELECT coalesce(string_agg(DISTINCT letter, ''), '') AS wide
-    FROM (SELECT unnest(regexp_extract_all(lower(as_name), '[^\x00-\x7F]')) AS letter FROM spellings)
+    FROM (SELECT unnest(regexp_extract_all(lower(as_name), '[^\x00-\x7F]')) AS letter
+          FROM spellings)
 ),
 names AS (
     SELECT raw, lower(trim(as_name, ' ')) AS name,

@@ -3,7 +3,8 @@ WITH sums AS (
     SELECT city, transaction_year, transaction_month, product_name_standardized AS product_name,
            coalesce(sum(revenue), 0) AS earned, sum(quantity)::BIGINT AS quantity
     FROM sales
-    WHERE city IS NOT NULL AND transaction_date IS NOT NULL AND product_name_standardized IS NOT NULL
+    WHERE city IS NOT NULL AND transaction_date IS NOT NULL
+      AND product_name_standardized IS NOT NULL
     GROUP BY ALL
 )
 SELECT city, transaction_year, transaction_month,

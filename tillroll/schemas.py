@@ -41,6 +41,9 @@ TRANSACTION = StructType(
     )
 )
 
+# The columns that arithmetic is done on. Ids may be of any type that can be compared.
+MEASURES = tuple(TRANSACTION[name] for name in ("price", "quantity", "discount"))
+
 # A transaction as a source system delivers it, with its position and arrival time.
 FEED = StructType(
     _fields(row_no=INTEGER)

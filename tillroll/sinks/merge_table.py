@@ -133,10 +133,11 @@ class MergeTable:
             .selectExpr(*self.keys, f"{packed} AS stored", "_added_in AS stored_in")
         )
         old, new = F.col("stored"), F.col("incoming")
+        merged = F.when(old.isNull(), new).otherwise(resolve(old, new).cast(values))
         return (
             incoming.selectExpr(*self.keys, f"{packed} AS incoming")
             .join(stored, self.keys, "left")
-            .withColumn("merged", F.when(old.isNull(), new).otherwise(resolve(old, new).cast(values)))
+            .withColumn("merged", merged)
             .where("NOT merged <=> stored")
             .selectExpr(
                 *self.keys,

@@ -20,6 +20,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(_path(folder, name))
 
 
+def in_file_order(rows: DataFrame) -> DataFrame:
+    """Give a Parquet table that has no ``row_no`` one that orders it by file name and position."""
+    if "row_no" in rows.columns:
+        return rows
+    return rows.selectExpr("struct(_metadata.file_path, _metadata.row_index) AS row_no", "*")
+
+
 def read_tables(
     spark: SparkSession, folder: str, names: Iterable[str], *, skip_missing: bool = False
 ) -> dict[str, DataFrame]:
