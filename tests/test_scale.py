@@ -79,6 +79,18 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     assert not list(shared.glob("passing-*")) and lasting.count() == 3
 
 
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one(spark, monkeypatch, tmp_path):
+    chosen = {}
+    context = SimpleNamespace(
+        master="local[2]",
+        getCheckpointDir=lambda: chosen.get("folder"),
+        setCheckpointDir=lambda folder: chosen.update(folder=folder),
+    )
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    local = SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert Path(storage.scratch_folder(local, "anything")).parents[1] == tmp_path
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
