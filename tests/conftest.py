@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
-    session = build_session("tillroll-tests", "local[*]", settings)
+    # Tasks get a second attempt, as they would on a cluster.
+    session = build_session("tillroll-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -53,6 +53,30 @@ def sale(transaction_id: int | None, **values: object) -> dict:
     return {**ORDINARY_SALE, "transaction_id": transaction_id, **values}
 
 
+def sale_of(transaction_id, product_id, category, price, quantity, discount):
+    values = {"price": price, "quantity": quantity, "discount": discount}
+    return sale(transaction_id, product_id=product_id, category=category, **values)
+
+
+# Two feeds small enough to curate by hand.
+FEED_1 = [
+    sale_of(1, 1, "ELEC", 100, 2, 10),
+    sale_of(2, 2, "furn", None, 1, 0),  # priced from the catalogue
+    sale_of(3, 3, "Cloth", 10, 0, 0),  # an invalid first copy
+    sale_of(4, 99, "ELEC", None, 1, 0),  # unlisted, so the median of 100, 100, 130 and 150
+    sale_of(5, 3, "Cloth", 10, 1, 25),  # a discount above the amount
+    sale_of(6, 4, "HOME", 50, 2, None),  # unknown revenue
+    sale_of(7, 98, "home & garden", None, 1, 0),  # no price anywhere in its category
+]
+FEED_2 = [
+    sale_of(1, 1, "ELEC", 100, 2, 10),  # an exact copy, which still counts for the median
+    sale_of(2, 1, "ELEC", 130, 5, 0),  # a conflicting copy, which loses to feed 1
+    sale_of(3, 3, "Cloth", 10, 3, 0),  # the correction of the invalid copy
+    sale_of(8, 1, "ELEC", 150, None, 0),  # dropped, but still counts for the median
+    sale_of(9, 1, "Electronics", 900, 1, 0),  # another spelling, and so another median
+]
+
+
 def arrow_table(records: Iterable[dict], schema: StructType) -> pa.Table:
     amounts = [field.name for field in schema if isinstance(field.dataType, DecimalType)]
     exact = [

@@ -1,19 +1,20 @@
 """The audited batch job and its command line."""
 
 import logging
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import catalog, feed, sale, tuples
-from tests.test_curation import FEED_1, FEED_2
+from tests.support import FEED_1, FEED_2, catalog, expected, feed, sale, tuples
 from tests.workbook_builder import feed_sheet, run_sheets, workbook
 from tillroll import cli
 from tillroll.functions.privacy import MissingSaltError
 from tillroll.operators import validation
 from tillroll.plans.batch_run import reconcile_outputs, run_curation, run_on_folder
+from tillroll.queries.curation import curation_run, failed_run_audit
 from tillroll.schemas import PERSONAL_COLUMNS, TRANSACTION
 from tillroll.sinks.audit import read_audit
 from tillroll.sinks.csv_files import read_csv
@@ -68,6 +69,17 @@ def test_refused_input_leaves_only_a_failure_audit(spark, out):
     assert [path.name for path in Path(out).iterdir()] == ["audit"]
 
 
+def test_the_sample_feeds_succeed_and_the_sample_upload_is_refused(spark, sample_dir):
+    funnel = dict(expected(sample_dir, "quality_funnel").fetchall())
+    loaded, exported = funnel["Rows Loaded"], funnel["Final Records Exported"]
+    (audit,) = curation_run(spark, sample_dir).collect()
+    assert (*audit[:3], audit.run_status) == (loaded, exported, exported, "SUCCESS")
+    assert datetime.fromisoformat(audit.run_timestamp)
+
+    (audit,) = failed_run_audit(spark, sample_dir).collect()
+    assert audit[:-1] == ("FAILED", validation.MISSING_IDS, None, None, None)
+
+
 def test_a_missing_table_or_salt_is_audited(spark, tmp_path, out, monkeypatch):
     with pytest.raises(validation.InvalidInputError):
         run_on_folder(spark, str(tmp_path), out)
@@ -110,6 +122,15 @@ def test_command_line_fails_on_a_bad_workbook(spark, tmp_path, out, content, err
     assert outcome(spark, out)[:2] == ("FAILED", error)
 
 
+def test_command_line_runs_each_workbook_of_a_folder(spark, tmp_path, out):
+    command = ["run-each", "--input", str(tmp_path), "--output", out]
+    assert cli.main(command) == 1
+    (tmp_path / "good one.xlsx").write_bytes(workbook(run_sheets(FEED_1)))
+    (tmp_path / "bad.XLSX").write_bytes(b"junk")
+    assert cli.main(command) == 0
+    assert tuples(spark.read.json(f"{out}/audit"), "run_status") == [("FAILED",), ("SUCCESS",)]
+
+
 def test_command_line_lists_and_stores_queries(spark, sample_dir, out, capsys):
     assert cli.main(["list"]) == 0 and "quality_funnel: " in capsys.readouterr().out
     assert cli.main(["query", "quality_funnel", "--input", sample_dir, "--output", out]) == 0

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import catalog, feed, sale, stacked, tuples
+from tests.support import FEED_1, FEED_2, catalog, feed, sale, sale_of, stacked, tuples
 from tillroll import CurationRules
 from tillroll.operators import validation
 from tillroll.operators.catalog import upsert_catalog
@@ -19,29 +19,6 @@ from tillroll.plans.curation import curate, published, report_unmatched
 from tillroll.schemas import CURATED_COLUMNS, PRODUCT
 
 
-def row(transaction_id, product_id, category, price, quantity, discount):
-    values = {"price": price, "quantity": quantity, "discount": discount}
-    return sale(transaction_id, product_id=product_id, category=category, **values)
-
-
-FEED_1 = [
-    row(1, 1, "ELEC", 100, 2, 10),
-    row(2, 2, "furn", None, 1, 0),  # priced from the catalogue
-    row(3, 3, "Cloth", 10, 0, 0),  # an invalid first copy
-    row(4, 99, "ELEC", None, 1, 0),  # unlisted, so the median of 100, 100, 130 and 150
-    row(5, 3, "Cloth", 10, 1, 25),  # a discount above the amount
-    row(6, 4, "HOME", 50, 2, None),  # unknown revenue
-    row(7, 98, "home & garden", None, 1, 0),  # no price anywhere in its category
-]
-FEED_2 = [
-    row(1, 1, "ELEC", 100, 2, 10),  # an exact copy, which still counts for the median
-    row(2, 1, "ELEC", 130, 5, 0),  # a conflicting copy, which loses to feed 1
-    row(3, 3, "Cloth", 10, 3, 0),  # the correction of the invalid copy
-    row(8, 1, "ELEC", 150, None, 0),  # dropped, but still counts for the median
-    row(9, 1, "Electronics", 900, 1, 0),  # another spelling, and so another median
-]
-
-
 @pytest.fixture(scope="module")
 def rows(spark):
     return stacked(spark, FEED_1, FEED_2)
@@ -118,7 +95,7 @@ def test_dropped_rows_are_accounted_for(rows, row_block):
 def test_overall_median_serves_the_null_category_or_all(spark, fill_all, unpriced):
     prices = [("a", "0.0001"), ("a", "0.0002"), ("a", None), ("b", 8), ("b", 9), ("b", 50)]
     prices += [(None, None), ("c", None)]
-    raw = [row(n, None, category, price, 1, 0) for n, (category, price) in enumerate(prices)]
+    raw = [sale_of(n, None, category, price, 1, 0) for n, (category, price) in enumerate(prices)]
     filled = impute_prices(stacked(spark, raw), catalog(spark), fill_all=fill_all)
     assert tuples(filled.where("price_source != 'own'"), "row_no", "price", "price_source") == [
         (3, Decimal("0.0002"), "category"),

@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import catalog, feed, sale, stacked, tuples
-from tests.test_curation import FEED_1, FEED_2
+from tests.support import FEED_1, FEED_2, catalog, feed, sale, stacked, tuples
 from tillroll.operators.validation import MISSING_IDS, InvalidInputError
 from tillroll.plans.curation import curate, published
 from tillroll.plans.incremental import IncrementalLoad

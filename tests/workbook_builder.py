@@ -50,6 +50,7 @@ def workbook(
     targets = [("worksheet", f"/{file}") for file in files]
     targets += [("sharedStrings", "texts.xml"), ("styles", "styles.xml")]
     parts = {
+        "[Content_Types].xml": "<Types/>",
         "_rels/.rels": _links([("officeDocument", "xl/workbook.xml")]),
         "xl/workbook.xml": f'<workbook xmlns="{SHEET_NS}" xmlns:r="{LINK_NS}">'
         f"{settings}<sheets>{tabs}</sheets></workbook>",

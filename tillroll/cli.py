@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import queries
 from tillroll.functions.privacy import SALT_VARIABLE, MissingSaltError
-from tillroll.operators.validation import InvalidInputError
+from tillroll.operators.validation import NO_WORKBOOKS, InvalidInputError
 from tillroll.plans.batch_run import run_on_folder, run_on_workbook
 from tillroll.plans.workbook_runs import run_workbooks
 from tillroll.session import build_session
@@ -26,8 +26,10 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _run_each(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    audits = run_workbooks(workbook_files(spark, arguments.input), arguments.output)
-    return audits.groupBy("run_status", "error").count()
+    files = workbook_files(spark, arguments.input)
+    if not files.inputFiles():
+        raise InvalidInputError(NO_WORKBOOKS, arguments.input)
+    return run_workbooks(files, arguments.output).groupBy("run_status", "error").count()
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

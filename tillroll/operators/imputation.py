@@ -11,7 +11,7 @@ from tillroll.operators.catalog import attach_catalog
 from tillroll.operators.frames import lookup
 from tillroll.operators.order_statistics import histogram, medians
 from tillroll.schemas import AMOUNT
-from tillroll.storage import materialize
+from tillroll.storage import fits_one_task, materialize
 
 # Values of ``price_source`` that no later row can change.
 SETTLED_SOURCES = ("own", "catalog")
@@ -33,6 +33,11 @@ def price_histogram(rows: DataFrame, products: DataFrame, scope: Sequence[str] =
     return histogram(fill_from_catalog(narrow, products, scope), [*scope, "category"], "price")
 
 
+def _overall_medians(counts: DataFrame, scope: Sequence[str]) -> DataFrame:
+    pooled = counts.groupBy(*scope, "price").agg(F.expr("sum(occurrences) AS occurrences"))
+    return medians(pooled, scope, "price").selectExpr(*scope, "median AS overall")
+
+
 def _fallbacks(groups: DataFrame, scope: Sequence[str], overall: Column) -> DataFrame:
     source = F.when(F.expr("median IS NOT NULL"), "category").otherwise("global")
     price = F.coalesce("median", overall).cast(AMOUNT)
@@ -51,21 +56,22 @@ def fallback_prices(
     result is read from a stored table, so joining it does not shuffle the transactions unless it
     is too large to broadcast.
     """
+    if not fits_one_task(counts):
+        counts = materialize(counts, "price-counts")
     by_category = medians(counts, [*scope, "category"], "price").where("missing > 0")
     groups = materialize(by_category, "category-medians")
     takes_overall = F.lit(True) if fill_all else F.expr("category IS NULL")
-    if groups.where("median IS NULL").where(takes_overall).isEmpty():
+    gaps = groups.where("median IS NULL").where(takes_overall)
+    if gaps.isEmpty():
         return _fallbacks(groups, scope, F.lit(None))
 
-    pooled = counts.groupBy(*scope, "price").agg(F.expr("sum(occurrences) AS occurrences"))
-    overall = medians(pooled, scope, "price").selectExpr(*scope, "median AS overall")
     if scope:
-        groups, overall_median = lookup(groups, overall, scope), F.col("overall")
+        concerned = counts.join(gaps.select(*scope), list(scope), "left_semi")
+        groups = lookup(groups, _overall_medians(concerned, scope), scope)
+        overall = F.col("overall")
     else:
-        overall_median = overall.scalar()
-    return materialize(
-        _fallbacks(groups, scope, F.when(takes_overall, overall_median)), "fallback-prices"
-    )
+        overall = _overall_medians(counts, scope).scalar()
+    return materialize(_fallbacks(groups, scope, F.when(takes_overall, overall)), "fallback-prices")
 
 
 def fill_from_medians(

@@ -14,6 +14,7 @@ from tillroll.operators.frames import quoted, stack
 from tillroll.schemas import CATALOG_TABLE, PRODUCT, REQUIRED_FEED_COLUMNS
 
 # The reasons that an audit record gives for refusing an input.
+NO_WORKBOOKS = "No workbooks found"
 UNREADABLE_WORKBOOK = "Unreadable workbook"
 MISSING_SHEETS = "Required sheets not found in Excel file"
 MISSING_TABLES = "Required tables not found"

@@ -26,7 +26,7 @@ measured AS (
     FROM definitions JOIN label_totals USING (dimension)
 )
 SELECT kpi_position, kpi, measure, label,
-       CASE WHEN measure = 'order_value' THEN revenue::DOUBLE / transactions
+       CASE WHEN measure = 'order_value' THEN revenue::DOUBLE / nullif(transactions, 0)
             WHEN dimension = 'product' THEN round_even(exact, 2)::DOUBLE
             ELSE exact::DOUBLE END AS value,
        CASE WHEN dimension = 'product'

@@ -12,3 +12,5 @@ SELECT dimension, label, count(*) AS transactions, sum(quantity)::BIGINT AS quan
        coalesce(sum(discount), 0) AS discount,
        round_even(avg(price)::DECIMAL(20, 9), 2) AS avg_price
 FROM labelled WHERE label IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT '', '', 0, 0, 0, 0, 0, NULL WHERE NOT EXISTS (FROM sales)

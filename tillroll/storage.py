@@ -55,11 +55,17 @@ def completed_versions(
     )
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` is computed from is no larger than one scan task's share."""
+def source_bytes(rows: DataFrame) -> int | None:
+    """The stored size of all that ``rows`` is computed from, or None if Spark cannot tell."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
-    return size <= rows.sparkSession._jconf.filesMaxPartitionBytes()
+    return size if size < rows.sparkSession._jconf.defaultSizeInBytes() else None
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` is computed from is no larger than one scan task's share."""
+    size = source_bytes(rows)
+    return size is not None and size <= rows.sparkSession._jconf.filesMaxPartitionBytes()
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
