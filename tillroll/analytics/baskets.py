@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import stack
-from tillroll.storage import materialize
+from tillroll.storage import materialize, tasks_for
 
 # The most products of one basket that a row holds while pairs are counted.
 PIECE_SIZE = 256
@@ -25,6 +25,7 @@ MINING_LOAD = 1_000_000
 
 _BASKET = ["customer_id", "day"]
 _MINED_SCHEMA = "prefix array<bigint>, baskets bigint"
+_BYTES_PER_TASK = 16 << 20
 _OUTPUT_BATCH = 50_000
 
 
@@ -58,11 +59,11 @@ def _counts_outside_largest(pieces: DataFrame, products: DataFrame) -> DataFrame
     same_piece = anchors.selectExpr(
         "product_a", "explode(slice(products, place + 2, size(products))) AS product_b"
     )
-    # A shuffle join, so that the pieces of one basket land in different tasks.
     later_pieces = (
         anchors.where("piece < last_piece")
         .selectExpr("product_a", *_BASKET, "explode(sequence(piece + 1, last_piece)) AS piece")
-        .join(pieces.where("piece > 0").hint("merge"), [*_BASKET, "piece"])
+        .repartition(tasks_for(pieces, _BYTES_PER_TASK), *_BASKET, "piece")
+        .join(pieces.where("piece > 0"), [*_BASKET, "piece"])
         .selectExpr("product_a", "explode(products) AS product_b")
     )
     return stack([same_piece, later_pieces]).groupBy("product_a", "product_b").count()
@@ -184,9 +185,11 @@ def frequent_product_sets(
         )
         prefixes = materialize(measured.where(f"baskets >= {min_baskets}"), "frequent-prefixes")
         extendable = split.where("size(rest) > 0").join(prefixes, "prefix")
-        small = extendable.where("fits").select("prefix", "rest")
-        grouped = small.repartition(F.xxhash64("prefix")).sortWithinPartitions(
-            F.xxhash64("prefix"), "prefix"
+        grouped = (
+            extendable.where("fits")
+            .select("prefix", "rest")
+            .repartition(tasks_for(split, _BYTES_PER_TASK), F.xxhash64("prefix"))
+            .sortWithinPartitions(F.xxhash64("prefix"), "prefix")
         )
         found.append(prefixes.where("size(prefix) > 1").drop("fits"))
         found.append(grouped.mapInArrow(_miner(min_baskets), _MINED_SCHEMA))

@@ -1,9 +1,9 @@
-"""New products for each customer, from what tends to share a basket with what they already buy.
+"""New products for each customer, from what tends to be rung up next to what they already buy.
 
-A product's score is how often it would be expected in the customer's past baskets: its overall
-popularity, plus the confidence of every association rule that leads to it from a product they
-bought. Only products reached by a rule and the most popular unbought ones can make the list, so
-the exact best are found without scoring every product for every customer.
+A product's score is its overall popularity, plus the confidence of every rule that leads to it
+from a product the customer bought, weighted by that product's share of their purchases. Only
+products reached by a rule and the most popular unbought ones can make the list, so the exact best
+are found without scoring every product for every customer.
 """
 
 from __future__ import annotations
@@ -13,30 +13,45 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.analytics.baskets import product_pairs
 from tillroll.functions.money import total
 from tillroll.operators.frames import stack, top_per_group
 from tillroll.storage import materialize
 
-# A rule counts if its product turns up in this share of baskets more than chance would have it.
-MIN_CONFIDENCE = 0.02
+# A rule is believed from this share of a product's neighbours on, so none can have more than 25.
+MIN_CONFIDENCE = 0.04
 
-# Imaginary baskets without the partner, which temper the rules of rarely bought products.
-_SHRINKAGE = 5
+# Imaginary other neighbours, which temper the rules of rarely bought products.
+_SHRINKAGE = 10
 
 # The two kinds of cue; see ``_leads``.
 _PRODUCT, _NTH = 0, 1
 
 
 def _rules(history: DataFrame) -> DataFrame:
-    both_ways = product_pairs(history).selectExpr(
-        "stack(2, product_a, product_b, baskets_a, product_b, product_a, baskets_b)"
-        " AS (cue, product_id, baskets)",
-        "baskets_both * (1 - 1 / lift) AS beyond_chance",
+    """How large a share of each product's neighbours at the till another product makes up.
+
+    Neighbours lie up to two places apart among a customer's purchases of a day. That keeps the
+    work linear however large a basket is, and a wholesaler's baskets from linking everything.
+    """
+    till_order = Window.partitionBy("customer_id", "day").orderBy("rung_up")
+    following = F.array(*[F.lead("product_id", places).over(till_order) for places in (1, 2)])
+    pairs = (
+        history.groupBy("customer_id", "day", "product_id")
+        .agg(F.min("transaction_id").alias("rung_up"))
+        .withColumn("following", following)
+        .selectExpr("product_id AS one", "explode(following) AS other")
+        .where("other IS NOT NULL")
+        .selectExpr("stack(2, one, other, other, one) AS (cue, product_id)")
+    )
+    neighbours = F.sum("count").over(Window.partitionBy("cue"))
+    # A single meeting is taken for chance.
+    confidence = (F.col("count") - 1) / (neighbours + _SHRINKAGE)
+    return (
+        pairs.groupBy("cue", "product_id")
+        .count()
+        .select("cue", "product_id", confidence.alias("confidence"))
+        .where(F.col("confidence") >= MIN_CONFIDENCE)
     )
-    return both_ways.selectExpr(
-        "cue", "product_id", f"beyond_chance / (baskets + {_SHRINKAGE}) AS confidence"
-    ).where(F.col("confidence") >= MIN_CONFIDENCE)
 
 
 def _leads(history: DataFrame, bought: DataFrame, products: DataFrame, limit: int) -> DataFrame:
@@ -76,9 +91,10 @@ def recommend_products(
     While the leads are small enough to broadcast, candidates are made, summed and ranked in the
     task that holds the customer, and are never shuffled.
     """
-    past = sales.where(F.isnotnull("customer_id") & (F.expr("date(transaction_date)") < cutoff))
-    listed = past.join(products, "product_id", "left_semi")
-    history = materialize(listed.select("customer_id", "product_id", "transaction_date"), "history")
+    past = sales.selectExpr(
+        "customer_id", "product_id", "transaction_id", "date(transaction_date) AS day"
+    ).where(F.isnotnull("customer_id") & (F.col("day") < cutoff))
+    history = materialize(past.join(products, "product_id", "left_semi"), "history")
     bought = materialize(
         history.groupBy("customer_id", "product_id").agg(F.expr("count(*) AS times")), "bought"
     )

@@ -123,11 +123,11 @@ class IncrementalLoad:
         incoming = curate_without_medians(tagged, products, salt, rules).withColumnRenamed(
             "_typed_category", "category"
         )
-        delivered_prices = price_histogram(rows, products)
+        first_copy, delivered_prices = take_earliest(LOAD_ORDER), price_histogram(rows, products)
         _, fallbacks, rows_loaded = concurrently(
             self.spark,
             [
-                lambda: self.transactions.merge(version, incoming, take_earliest(LOAD_ORDER)),
+                lambda: self.transactions.merge(version, incoming, first_copy, recall=LOAD_ORDER),
                 lambda: self._update_medians(version, delivered_prices, rules),
                 rows.count,
             ],
@@ -158,11 +158,10 @@ class IncrementalLoad:
 
     def _unpriced(self, version: int, changes: DataFrame) -> DataFrame:
         """The transactions that depend on a median after this delivery, with their price unset."""
-        unpriced = changes.where("price IS NULL")
-        fresh = unpriced.where("change = 'added'").drop("change")
+        fresh = changes.where("change = 'added' AND price IS NULL").drop("change")
         if not version:
             return fresh
-        superseded = unpriced.where("change = 'retired'").select("transaction_id")
+        superseded = changes.where("change = 'retired'").select("transaction_id")
         earlier = self._stored("median_priced", version - 1)
         return fresh.unionByName(
             earlier.join(superseded, "transaction_id", "left_anti").withColumn(

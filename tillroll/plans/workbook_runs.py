@@ -22,7 +22,7 @@ from tillroll.session import concurrently
 from tillroll.sinks import audit
 from tillroll.sinks.kpi_json import write_kpi_json
 from tillroll.sources import workbooks
-from tillroll.storage import materialize, scratch_scope, write_table
+from tillroll.storage import child, exists, materialize, scratch_scope, write_table
 
 SCOPE = ("workbook_id",)
 
@@ -106,7 +106,11 @@ def run_workbooks(
     spark = uploads.sparkSession
     with scratch_scope(spark):
         runs = curate_workbooks(uploads, salt, rules).stored()
+        audits = runs.outcomes().select(*SCOPE, *audit.RUN_AUDIT)
+        # Earlier audits must not vouch for outputs that are about to be replaced.
+        if exists(spark, child(output_dir, audit.AUDIT_OUTPUT)):
+            audit.write_audit(audits.limit(0), output_dir)
         concurrently(
             spark, [lambda: runs.write_curated(output_dir), lambda: runs.write_kpis(output_dir)]
         )
-        return audit.write_audit(runs.outcomes().select(*SCOPE, *audit.RUN_AUDIT), output_dir)
+        return audit.write_audit(audits, output_dir)

@@ -19,7 +19,8 @@ from pyspark.sql.types import LongType, StructType
 from tillroll.operators.frames import quoted
 from tillroll.storage import child, completed_versions, materialize, write_table
 
-# Given the stored and the incoming row of a key as structs, returns the row to store.
+# Given the stored and the incoming row of a key as structs, returns the row that replaces the
+# stored one, or null to leave it.
 Resolver = Callable[[Column, Column], Column]
 
 # A merge looks for stored rows in at most this many ranges of ids, made of blocks of this width.
@@ -38,9 +39,7 @@ def take_earliest(order: Sequence[str]) -> Resolver:
     def position(row: Column) -> Column:
         return F.struct(*[row[name] for name in order])
 
-    return lambda stored, incoming: F.when(
-        position(incoming) < position(stored), incoming
-    ).otherwise(stored)
+    return lambda stored, incoming: F.when(position(incoming) < position(stored), incoming)
 
 
 def add_up(measures: Sequence[str]) -> Resolver:
@@ -50,6 +49,10 @@ def add_up(measures: Sequence[str]) -> Resolver:
     )
 
 
+def _packed(names: Sequence[str]) -> str:
+    return f"struct({', '.join(map(quoted, names))})"
+
+
 class MergeTable:
     """A table with one row per key, for one writer at a time. A null key fails the merge.
 
@@ -76,21 +79,33 @@ class MergeTable:
         """What one merge did: its rows with ``change`` set to ``added`` or ``retired``."""
         return self._scan("version", [version]).drop("_added_in")
 
-    def merge(self, version: int, incoming: DataFrame, resolve: Resolver = take_incoming) -> None:
-        """Upsert rows that are unique on the keys. Versions must rise from merge to merge."""
+    def merge(
+        self,
+        version: int,
+        incoming: DataFrame,
+        resolve: Resolver = take_incoming,
+        recall: Sequence[str] | None = None,
+    ) -> None:
+        """Upsert rows that are unique on the keys. Versions must rise from merge to merge.
+
+        ``recall`` names the stored columns that ``resolve`` needs, so that the rest of a wide table
+        is never read. Retired rows are null in all the others.
+        """
         keyed = incoming.withColumns(
             {key: F.coalesce(key, F.raise_error(f"A row has no {key}")) for key in self.keys}
         )
         segments, versions = self._parts(before=version)
         if len(versions) >= self.fold_after:
-            recent = self._scan("version", versions)
-            write_table(recent, self.path, f"segment={versions[-1]}", "change")
+            self._write(self._scan("version", versions), f"segment={versions[-1]}")
         if segments or versions:
-            changes = self._changes_from(materialize(keyed, "incoming"), version, resolve)
+            changes = self._changes_from(materialize(keyed, "incoming"), version, resolve, recall)
         else:
             self.schema = write_table(incoming.limit(0), self.path, "schema").schema
             changes = keyed.selectExpr("*", f"{version}L AS _added_in", "'added' AS change")
-        write_table(changes, self.path, f"version={version}", "change")
+        self._write(changes, f"version={version}")
+
+    def _write(self, changes: DataFrame, name: str) -> None:
+        write_table(changes.sortWithinPartitions("change", *self.keys), self.path, name, "change")
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The segments, each numbered by its last version, and the versions after them."""
@@ -123,28 +138,30 @@ class MergeTable:
         ranges = incoming.groupBy(slot).agg(F.min(key), F.max(key)).collect()
         return reduce(or_, [F.col(key).between(low, high) for _, low, high in ranges], F.lit(False))
 
-    def _changes_from(self, incoming: DataFrame, version: int, resolve: Resolver) -> DataFrame:
+    def _changes_from(
+        self, incoming: DataFrame, version: int, resolve: Resolver, recall: Sequence[str] | None
+    ) -> DataFrame:
         values = StructType([field for field in self.schema if field.name not in self.keys])
-        packed = f"struct({', '.join(map(quoted, values.names))})"
+        recalled = recall or values.names
         stored = (
             self._live_rows(before=version)
             .where(self._near(incoming))
             .join(incoming.select(*self.keys), self.keys, "left_semi")
-            .selectExpr(*self.keys, f"{packed} AS stored", "_added_in AS stored_in")
+            .selectExpr(*self.keys, f"{_packed(recalled)} AS stored", "_added_in AS stored_in")
         )
         old, new = F.col("stored"), F.col("incoming")
-        merged = F.when(old.isNull(), new).otherwise(resolve(old, new).cast(values))
+        successor = F.when(old.isNull(), new).otherwise(resolve(old, new).cast(values))
+        kept = ", ".join(f"stored.{quoted(n)}" if n in recalled else "NULL" for n in values.names)
         return (
-            incoming.selectExpr(*self.keys, f"{packed} AS incoming")
+            incoming.selectExpr(*self.keys, f"{_packed(values.names)} AS incoming")
             .join(stored, self.keys, "left")
-            .withColumn("merged", merged)
-            .where("NOT merged <=> stored")
+            .withColumns({"added": successor, "retired": F.expr(f"struct({kept})").cast(values)})
+            .where("added IS NOT NULL")
             .selectExpr(
                 *self.keys,
-                f"""inline(array(
-                    struct(merged AS entry, {version}L AS _added_in, 'added' AS change),
-                    struct(stored AS entry, stored_in AS _added_in, 'retired' AS change)))""",
+                f"stack(2, added, {version}L, 'added', retired, stored_in, 'retired')"
+                " AS (entry, _added_in, change)",
             )
-            .where("entry IS NOT NULL")
+            .where("_added_in IS NOT NULL")
             .select(*self.keys, "entry.*", "_added_in", "change")
         )

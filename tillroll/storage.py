@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared checkpoint folder, and a few folder helpers."""
+"""Intermediate tables in the cluster's shared checkpoint folder, and sizing work by its input."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_MAX_TASKS = 200_000
+
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -55,7 +57,7 @@ def completed_versions(
     )
 
 
-def source_bytes(rows: DataFrame) -> int | None:
+def _source_bytes(rows: DataFrame) -> int | None:
     """The stored size of all that ``rows`` is computed from, or None if Spark cannot tell."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
@@ -64,10 +66,23 @@ def source_bytes(rows: DataFrame) -> int | None:
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether all that ``rows`` is computed from is no larger than one scan task's share."""
-    size = source_bytes(rows)
+    size = _source_bytes(rows)
     return size is not None and size <= rows.sparkSession._jconf.filesMaxPartitionBytes()
 
 
+def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
+    """How many tasks to give work that is heavy for its bytes, and never fewer than the cores.
+
+    Adaptive execution goes by bytes alone, and would pack such work into too few tasks.
+    """
+    spark, size = rows.sparkSession, _source_bytes(rows)
+    if size is None:
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    else:
+        tasks = min(size // bytes_per_task, _MAX_TASKS)
+    return max(tasks, spark.sparkContext.defaultParallelism)
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

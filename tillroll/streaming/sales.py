@@ -39,7 +39,7 @@ def start_curation(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         sales = curate_without_medians(batch, products, secret, rules)
-        table.merge(batch_id, sales, take_earliest(LOAD_ORDER))
+        table.merge(batch_id, sales, take_earliest(LOAD_ORDER), recall=LOAD_ORDER)
 
     return start_batches(rows, table.path, upsert, interval)
 
