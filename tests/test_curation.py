@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import FEED_1, FEED_2, catalog, feed, sale, sale_of, stacked, tuples
 from tillroll import CurationRules
+from tillroll.analytics.dashboards import top_products
 from tillroll.operators import validation
 from tillroll.operators.catalog import upsert_catalog
 from tillroll.operators.dedup import cleaning_funnel, rejected_rows
@@ -70,6 +71,13 @@ def test_a_tie_for_tenth_place_goes_to_the_smaller_name(spark):
     assert tuples(top, "rank", "label") == list(enumerate("ABCDEFGHIJ", 1))
 
 
+def test_top_profits_are_rounded_once_from_their_exact_sum(spark):
+    sales = curate(stacked(spark, [sale(1, price="5.0251")]), catalog(spark))
+    assert tuples(sales, "profit") == [(Decimal("1.00502"),)]
+    assert tuples(top_products(sales).where("measure = 'profit'"), "value") == [(1.01,)]
+    assert tuples(kpi_report(sales).where("kpi = 'Most Profitable Products'"), "value") == [(1.01,)]
+
+
 def test_kpis_of_no_sales_are_zero(sales):
     report = dict(tuples(kpi_report(sales.where("quantity > 99")), "kpi", "value"))
     assert report.pop("Average Order Value") is None and list(report.values()) == [0] * 5

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start
-from tillroll.functions.money import percentage, total
+from tillroll.functions.money import EXACT_SUM, percentage, total
 from tillroll.operators.frames import as_doubles, stack, top_per_group
 from tillroll.operators.kpis import TOP_PRODUCTS, measures_by
 from tillroll.storage import materialize
@@ -26,8 +26,10 @@ CUBE_DIMENSIONS = ("month_start", "category", "city", "payment_method")
 
 def top_products(sales: DataFrame, limit: int = TOP_PRODUCTS) -> DataFrame:
     """The best product names by revenue, by quantity and by profit."""
+    # Left to find a common type, Spark would round profit to the four places that revenue has.
+    exact = [F.col(name).cast(EXACT_SUM) for name in ("revenue", "quantity", "profit")]
     scores = measures_by(sales, "product_name_standardized").unpivot(
-        "product_name_standardized", ["revenue", "quantity", "profit"], "measure", "score"
+        "product_name_standardized", exact, "measure", "score"
     )
     best = top_per_group(scores, ["measure"], [F.desc("score"), "product_name_standardized"], limit)
     return best.selectExpr(

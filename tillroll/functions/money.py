@@ -7,6 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A type that holds the sum of any amount, cost or count without rounding.
+EXACT_SUM = "decimal(38,6)"
+
 
 def floor_at_zero(amount: Column) -> Column:
     """Zero in place of a negative amount. Null stays null, which ``greatest`` would not do."""

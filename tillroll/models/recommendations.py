@@ -21,7 +21,7 @@ from tillroll.storage import materialize
 MIN_CONFIDENCE = 0.04
 
 # Imaginary other neighbours, which temper the rules of rarely bought products.
-_SHRINKAGE = 10
+_SHRINKAGE = 5
 
 # The two kinds of cue; see ``_leads``.
 _PRODUCT, _NTH = 0, 1

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import quotient, rounded_quotient, total
+from tillroll.functions.money import EXACT_SUM, quotient, rounded_quotient, total
 from tillroll.operators.frames import stack, top_per_group
 from tillroll.operators.metrics import category_column
 
@@ -126,7 +126,7 @@ def _entry(kpi: Kpi) -> Column:
         F.lit(kpi.name).alias("kpi"),
         F.expr(f"dimension = '{kpi.by or ''}' AS applies"),
         F.expr(f"double({value}) AS value"),
-        F.expr(f"CAST({score} AS decimal(38,6)) AS score"),
+        F.expr(f"CAST({score} AS {EXACT_SUM}) AS score"),
     )
 
 
