@@ -10,7 +10,7 @@ import pytest
 
 from tests.support import FEED_1, FEED_2, catalog, expected, feed, sale, tuples
 from tests.workbook_builder import feed_sheet, run_sheets, workbook
-from tillroll import cli
+from tillroll import cli, queries
 from tillroll.functions.privacy import MissingSaltError
 from tillroll.operators import validation
 from tillroll.plans.batch_run import reconcile_outputs, run_curation, run_on_folder
@@ -135,3 +135,9 @@ def test_command_line_lists_and_stores_queries(spark, sample_dir, out, capsys):
     assert cli.main(["list"]) == 0 and "quality_funnel: " in capsys.readouterr().out
     assert cli.main(["query", "quality_funnel", "--input", sample_dir, "--output", out]) == 0
     assert spark.read.parquet(f"{out}/quality_funnel").count() == 5
+
+
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "QUERIES.md").read_text("utf-8")
+    for name, query in queries.available().items():
+        assert f"| `{name}` | {query.__doc__} |" in catalogue

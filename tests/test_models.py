@@ -1,4 +1,4 @@
-"""Models are judged on held-out data, and must not see past their cutoff."""
+"""Models are scored on held-out data, and must not see past their cutoff."""
 
 from collections import Counter
 from datetime import date, timedelta
@@ -113,9 +113,9 @@ def test_predicted_categories_halve_the_errors_of_the_best_constant(spark, sampl
 
     classes = set(curated.category_prod.dropna().str.upper())
     assert set(result.predicted_category.str.upper()) <= classes
-    judged = result[result.category_trans.str.upper().isin(classes)]
-    constant_errors = len(judged) - judged.category_trans.value_counts().max()
-    assert (judged.predicted_category != judged.category_trans).sum() <= constant_errors / 2
+    known = result[result.category_trans.str.upper().isin(classes)]
+    constant_errors = len(known) - known.category_trans.value_counts().max()
+    assert (known.predicted_category != known.category_trans).sum() <= constant_errors / 2
 
 
 @pytest.mark.parametrize(

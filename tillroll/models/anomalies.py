@@ -39,8 +39,8 @@ def _scored_cells(binned: DataFrame) -> DataFrame:
         feature: F.sum("count").over(Window.partitionBy(column)) / sales
         for feature, column in zip(_BINS, _CELL)
     }
-    # A sale is judged by the others in its cell. The chance that independent features would give
-    # the cell counts as one more sale, and so orders those that have a cell to themselves.
+    # Only the other sales in a cell vouch for a sale. The chance that independent features would
+    # give the cell counts as one more, and so orders those that have a cell to themselves.
     independent = " * ".join(_BINS)
     rarest = ", ".join(f"struct({feature} AS share, '{feature}' AS name)" for feature in _BINS)
     at_least_as_odd = Window.orderBy(F.desc("anomaly_score"))

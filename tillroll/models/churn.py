@@ -46,7 +46,7 @@ def predict_churn(sales: DataFrame, cutoff: date, horizon: int = 90) -> DataFram
     """Per customer, the probability of no purchase in the ``horizon`` days from ``cutoff``.
 
     A logistic regression is trained on earlier snapshots whose outcome was known by the cutoff.
-    ``churned`` is what really happened afterwards, for judging the model only.
+    ``churned`` is what really happened afterwards, for evaluating the model only.
     """
     before = F.datediff(F.lit(cutoff), F.expr("date(transaction_date)"))
     visits = sales.select("customer_id", before.alias("days_before_cutoff")).dropna().distinct()

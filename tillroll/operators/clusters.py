@@ -24,13 +24,14 @@ def _star_edges(memberships: DataFrame) -> DataFrame:
 def _representatives(edges: DataFrame, pass_no: int) -> DataFrame:
     """For each node, the one that stands for it: the first of itself and its neighbours.
 
-    The first pass goes by id, which folds every star at once. Later ones use a fresh hash order,
-    because ids that rise along a chain would shorten it by only one link per pass.
+    Each order serves two passes, which is enough to fold a star of any size. The first is that of
+    the ids. Later ones are by hash, because ids that rise along a chain would shorten it by only
+    one link per pass.
     """
     neighbourhood = edges.selectExpr(
         "stack(4, node, node, node, other, other, node, other, other) AS (node, candidate)"
     )
-    order = f"xxhash64({pass_no}, candidate)" if pass_no else "candidate"
+    order = f"xxhash64({pass_no // 2}, candidate)" if pass_no > 1 else "candidate"
     return neighbourhood.groupBy("node").agg(F.expr(f"min_by(candidate, {order}) AS root"))
 
 

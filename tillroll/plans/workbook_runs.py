@@ -88,12 +88,12 @@ def curate_workbooks(
 ) -> WorkbookRuns:
     """Validate each workbook, and curate the sound ones against their own catalogue sheet."""
     rows = _typed_rows(uploads, salt)
-    judged = materialize(verdicts(rows), "workbook-verdicts")
-    failed = judged.where("error IS NOT NULL").select(*SCOPE)
+    checked = materialize(verdicts(rows), "workbook-verdicts")
+    failed = checked.where("error IS NOT NULL").select(*SCOPE)
     sound = rows.where(workbooks.DATA_ROW).join(failed, list(SCOPE), "left_anti")
     feeds = sound.where("feed IS NOT NULL").drop("read_error", "sheet_name", "header")
     products = sound.where(F.col("sheet_name") == CATALOG_TABLE)
-    return WorkbookRuns(judged, curate(feeds, products, rules=rules, scope=SCOPE))
+    return WorkbookRuns(checked, curate(feeds, products, rules=rules, scope=SCOPE))
 
 
 def run_workbooks(

@@ -21,6 +21,7 @@ def _fields(**types: DataType) -> list[StructField]:
     return [StructField(name, data_type) for name, data_type in types.items()]
 
 
+# The columns of a transaction, in the order in which CSV exports list them.
 TRANSACTION = StructType(
     _fields(
         transaction_id=INTEGER,
@@ -57,12 +58,14 @@ PRODUCT = StructType(_fields(product_id=INTEGER, product_name=TEXT, category=TEX
 CATALOG_TABLE = "product_details"
 FEED_TABLES = ("retail_data1", "retail_data2")
 
+# The columns without which an input is refused.
 REQUIRED_FEED_COLUMNS = tuple(name for name in TRANSACTION.names if name != "product_name")
 REQUIRED_COLUMNS = {
     CATALOG_TABLE: tuple(PRODUCT.names),
     **dict.fromkeys(FEED_TABLES, REQUIRED_FEED_COLUMNS),
 }
 
+# The columns that identify a person, and never leave a job unmasked.
 PERSONAL_COLUMNS = ("customer_name", "email", "phone")
 
 # Rows are loaded feed by feed, each in its own order. "First" always refers to this order.
@@ -74,6 +77,7 @@ PROVENANCE_COLUMNS = (*LOAD_ORDER, "received_at")
 # The columns that identify one sale whatever id it was entered under.
 BUSINESS_KEY = ("customer_id", "product_id", "transaction_date", "quantity", "price")
 
+# The columns of the curated table, in their published order.
 CURATED_COLUMNS = (
     "transaction_id",
     "customer_id",
