@@ -118,6 +118,13 @@ def test_predicted_categories_halve_the_errors_of_the_best_constant(spark, sampl
     assert (known.predicted_category != known.category_trans).sum() <= constant_errors / 2
 
 
+def test_anomaly_scores_single_out_the_known_price_outliers(spark, sample_dir):
+    result = predictions.transaction_anomaly_scores(spark, sample_dir).toPandas()
+    outliers = expected(sample_dir, "price_outliers").df().transaction_id
+    assert 0 < result.is_anomaly.mean() <= 0.01
+    assert area_under_curve(result.anomaly_score, result.transaction_id.isin(outliers)) > 0.98
+
+
 @pytest.mark.parametrize(
     "model, keys, learned",
     [

@@ -13,7 +13,7 @@ from tillroll.plans.incremental import IncrementalLoad
 from tillroll.sinks import audit
 from tillroll.sinks.merge_table import MergeTable, take_earliest
 from tillroll.streaming.runtime import feed_stream
-from tillroll.streaming.sales import read_daily_kpis, start_daily_kpis
+from tillroll.streaming.sales import read_curated, read_daily_kpis, start_curation, start_daily_kpis
 
 
 def test_merges_write_only_changes_and_survive_repeats_and_folding(spark, out):
@@ -102,3 +102,18 @@ def test_daily_kpis_move_a_superseded_sale_once_even_if_its_batch_is_replayed(
         patch.setattr(MergeTable, "merge", crash_after_the_last_write)
         catch_up()
     assert catch_up() == [(date(2021, 3, 4), 2, 105)]
+
+
+def test_a_running_stream_takes_up_files_as_they_arrive(spark, tmp_path, out):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    rows = feed_stream(spark, [str(inbox)], files_per_batch=1)
+    query = start_curation(rows, catalog(spark), out, interval="100 milliseconds")
+    try:
+        for row_no, price, stored in ((5, 50, 50), (6, 60, 50), (4, None, 100)):
+            arrival = feed(spark, [sale(1, row_no=row_no, price=price)])
+            arrival.coalesce(1).write.mode("append").parquet(str(inbox))
+            query.processAllAvailable()
+            assert tuples(read_curated(spark, out), "transaction_id", "price") == [(1, stored)]
+    finally:
+        query.stop()

@@ -13,9 +13,6 @@ from tillroll.operators.order_statistics import histogram, medians
 from tillroll.schemas import AMOUNT
 from tillroll.storage import fits_one_task, materialize
 
-# Values of ``price_source`` that no later row can change.
-SETTLED_SOURCES = ("own", "catalog")
-
 
 def fill_from_catalog(rows: DataFrame, products: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Attach the catalogue, use its price where the row has none, and add ``price_source``."""
