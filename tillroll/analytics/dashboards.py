@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start
@@ -71,9 +71,11 @@ def top_labels(sales: DataFrame, dimensions: Sequence[str], limit: int = 3) -> D
 
 def revenue_share(sales: DataFrame, dimensions: Mapping[str, str] = DIMENSIONS) -> DataFrame:
     """Each label's revenue and its percentage of the labelled revenue in its dimension."""
-    whole = F.sum("revenue").over(Window.partitionBy("dimension"))
-    shares = _revenue_by_label(sales, dimensions).withColumn(
-        "share_pct", percentage(F.col("revenue"), whole)
+    # Labels are typed by hand and can be many, so they are not gathered in a window per dimension.
+    sums = materialize(_revenue_by_label(sales, dimensions), "label-revenue")
+    wholes = sums.groupBy("dimension").agg(F.sum("revenue").alias("whole"))
+    shares = sums.join(wholes, "dimension").select(
+        *sums.columns, percentage(F.col("revenue"), F.col("whole")).alias("share_pct")
     )
     return as_doubles(shares, "revenue")
 

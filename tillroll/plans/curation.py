@@ -20,6 +20,7 @@ from tillroll.operators.standardize import (
     standardize_labels,
 )
 from tillroll.schemas import CURATED_COLUMNS, PROVENANCE_COLUMNS
+from tillroll.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -101,6 +102,11 @@ def curate_without_medians(
     return enrich(standardize(priced, salt, rules), rules)
 
 
+def stored(sales: DataFrame) -> DataFrame:
+    """Curated rows computed once, for feeding several outputs."""
+    return materialize(sales.drop(*WORKING_COLUMNS), "sales")
+
+
 def published(sales: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The curated columns in their fixed order, then any extra ones that the feeds brought."""
     leading = [*scope, *CURATED_COLUMNS]

@@ -16,7 +16,7 @@ from tillroll.config import DEFAULT_RULES, CurationRules
 from tillroll.operators.kpis import kpi_report, measures_by
 from tillroll.operators.standardize import mask_personal_data
 from tillroll.operators.workbook_checks import verdicts
-from tillroll.plans.curation import curate, published
+from tillroll.plans.curation import curate, published, stored
 from tillroll.schemas import CATALOG_TABLE, REQUIRED_COLUMNS, TRANSACTION
 from tillroll.session import concurrently
 from tillroll.sinks import audit
@@ -36,7 +36,7 @@ class WorkbookRuns:
 
     def stored(self) -> WorkbookRuns:
         """The same runs with their sales computed once, for writing several outputs."""
-        return replace(self, sales=materialize(self.sales, "workbook-sales"))
+        return replace(self, sales=stored(self.sales))
 
     def write_curated(self, output_dir: str, name: str = "curated") -> DataFrame:
         """Store and return the curated rows of all successful workbooks."""
