@@ -138,9 +138,10 @@ def test_validation_reports_the_first_defect(spark):
     sound, null_id = feed(spark, [sale(1)]), feed(spark, [sale(1), sale(None, quantity=0)])
     products = catalog(spark)
     cases = [
-        (null_id, sound, products.drop("price"), validation.MISSING_COLUMNS),
+        (null_id, sound, products.drop("price"), validation.BAD_COLUMNS),
         (null_id.drop("city"), sound, products, validation.MISSING_IDS),
-        (sound.withColumnRenamed("city", "City"), null_id, products, validation.MISSING_COLUMNS),
+        (sound.withColumnRenamed("city", "City"), null_id, products, validation.BAD_COLUMNS),
+        (sound, sound.withColumn("catalog", F.lit(1)), products, validation.BAD_COLUMNS),
         (sound, null_id, products.union(products), validation.MISSING_IDS),
         (sound, sound, products.union(products), validation.REPEATED_PRODUCTS),
     ]

@@ -11,14 +11,14 @@ from pyspark.sql.types import DataType, StringType
 from tillroll.functions.numbers import convert_text
 from tillroll.functions.text import is_blank
 from tillroll.operators.frames import quoted, stack
-from tillroll.schemas import CATALOG_TABLE, PRODUCT, REQUIRED_FEED_COLUMNS
+from tillroll.schemas import CATALOG_TABLE, PRODUCT, REQUIRED_FEED_COLUMNS, RESERVED_COLUMNS
 
 # The reasons that an audit record gives for refusing an input.
 NO_WORKBOOKS = "No workbooks found"
 UNREADABLE_WORKBOOK = "Unreadable workbook"
 MISSING_SHEETS = "Required sheets not found in Excel file"
 MISSING_TABLES = "Required tables not found"
-MISSING_COLUMNS = "Schema validation failed"
+BAD_COLUMNS = "Schema validation failed"
 MISSING_IDS = "Missing transaction IDs detected"
 REPEATED_PRODUCTS = "Duplicate product_id values found in product dimension"
 
@@ -114,16 +114,17 @@ def require_valid(feeds: Mapping[str, DataFrame], products: DataFrame) -> None:
         if witnesses and (first := stack(witnesses).orderBy("problem").first()):
             raise problems[first.problem]
 
-    def require_columns(name: str, rows: DataFrame, required: Sequence[str]) -> None:
-        if absent := missing_columns(rows, required):
+    def refuse_columns(complaint: str, columns: Sequence[str]) -> None:
+        if columns:
             raise_first_confirmed()
-            raise InvalidInputError(MISSING_COLUMNS, f"{name} lacks {', '.join(absent)}")
+            raise InvalidInputError(BAD_COLUMNS, f"{complaint} {', '.join(columns)}")
 
-    require_columns(CATALOG_TABLE, products, PRODUCT.names)
+    refuse_columns(f"{CATALOG_TABLE} lacks", missing_columns(products, PRODUCT.names))
     for name, rows in feeds.items():
         if "transaction_id" in rows.columns:
             suspect(MISSING_IDS, name, rows.where(_lacks_key(rows, "transaction_id")))
-        require_columns(name, rows, ["row_no", *REQUIRED_FEED_COLUMNS])
+        refuse_columns(f"{name} lacks", missing_columns(rows, ["row_no", *REQUIRED_FEED_COLUMNS]))
+        refuse_columns(f"{name} must rename", [c for c in rows.columns if c in RESERVED_COLUMNS])
     repeats = products.groupBy("product_id").count().where("count > 1")
     suspect(REPEATED_PRODUCTS, CATALOG_TABLE, repeats)
     raise_first_confirmed()

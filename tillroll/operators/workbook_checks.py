@@ -97,11 +97,11 @@ def verdicts(typed_rows: DataFrame) -> DataFrame:
     checks = [
         (F.expr("count(read_error) > 0"), validation.UNREADABLE_WORKBOOK),
         *[(~_any_row(_in_sheet(sheet)), validation.MISSING_SHEETS) for sheet in REQUIRED_COLUMNS],
-        (_lacks_columns(CATALOG_TABLE), validation.MISSING_COLUMNS),
+        (_lacks_columns(CATALOG_TABLE), validation.BAD_COLUMNS),
     ]
     for sheet in FEED_TABLES:
         checks.append((_lacks_ids(sheet), validation.MISSING_IDS))
-        checks.append((_lacks_columns(sheet), validation.MISSING_COLUMNS))
+        checks.append((_lacks_columns(sheet), validation.BAD_COLUMNS))
     repeats = F.count(product_key) > F.count_distinct(product_key)
     checks.append((repeats, validation.REPEATED_PRODUCTS))
     return typed_rows.groupBy("workbook_id").agg(

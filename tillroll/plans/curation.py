@@ -19,13 +19,13 @@ from tillroll.operators.standardize import (
     parse_dates,
     standardize_labels,
 )
-from tillroll.schemas import CURATED_COLUMNS, PROVENANCE_COLUMNS
+from tillroll.schemas import CURATED_COLUMNS, PROVENANCE_COLUMNS, RESERVED_COLUMNS
 from tillroll.storage import materialize
 
 log = logging.getLogger(__name__)
 
 # Columns that jobs use among themselves and do not publish.
-WORKING_COLUMNS = (*PROVENANCE_COLUMNS, "price_source", "catalog")
+WORKING_COLUMNS = (*PROVENANCE_COLUMNS, *RESERVED_COLUMNS)
 
 
 def surviving_rows(

@@ -74,6 +74,9 @@ LOAD_ORDER = ("feed", "row_no")
 # Columns that say where a row came from rather than what was sold.
 PROVENANCE_COLUMNS = (*LOAD_ORDER, "received_at")
 
+# Columns that curation adds for its own use, and that a feed therefore must not have.
+RESERVED_COLUMNS = ("feed", "catalog", "price_source")
+
 # The columns that identify one sale whatever id it was entered under.
 BUSINESS_KEY = ("customer_id", "product_id", "transaction_date", "quantity", "price")
 
