@@ -10,7 +10,10 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import with_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _MAX_TASKS = 200_000
 
@@ -132,10 +135,14 @@ def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, *, free_shuffles: bool = False) -> DataFrame:
     """Compute ``rows`` once and continue from a stored copy.
 
     This cuts the lineage in a way that survives lost executors. It also shows Spark the true size
     of the result, so a later join broadcasts it exactly when it is under the broadcast threshold.
+    ``free_shuffles`` has Spark drop the shuffle files behind the copy as soon as it is written.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession, purpose), "rows")
+    spark = rows.sparkSession
+    path = child(scratch_folder(spark, purpose), "rows")
+    (with_settings(rows, _FREE_SHUFFLES) if free_shuffles else rows).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

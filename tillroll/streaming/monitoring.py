@@ -16,7 +16,7 @@ from tillroll.operators.profiling import null_cells
 from tillroll.schemas import TRANSACTION
 from tillroll.sinks.merge_table import MergeTable
 from tillroll.storage import child
-from tillroll.streaming.runtime import start_batches, state_partitions
+from tillroll.streaming.runtime import start_batches, with_state_partitions
 
 log = logging.getLogger(__name__)
 
@@ -50,8 +50,8 @@ def start_quality_alerts(
         if alerts := table.changes(batch_id).where("change = 'added' AND alert").count():
             log.warning("Batch %d: %d feed days have too many null cells", batch_id, alerts)
 
-    with state_partitions(rows.sparkSession, 4):
-        return start_batches(daily_quality(rows, rules), table.path, update, interval)
+    days = with_state_partitions(daily_quality(rows, rules), 4)
+    return start_batches(days, table.path, update, interval)
 
 
 def read_quality_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,11 +10,10 @@ from pyspark.sql.types import StructType
 
 from tillroll.operators.frames import union_feeds
 from tillroll.schemas import FEED
+from tillroll.session import with_settings
 from tillroll.sources.workbooks import UPLOAD_SCHEMA
 from tillroll.storage import child, scratch_scope
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-
 
 def _file_stream(
     spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int | None
@@ -36,19 +34,13 @@ def upload_stream(spark: SparkSession, inbox: str, files_per_batch: int | None =
     return _file_stream(spark, inbox, UPLOAD_SCHEMA, files_per_batch)
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Have a stateful query that is first started in the block keep its state in ``count`` parts.
+def with_state_partitions(stream: DataFrame, count: int) -> DataFrame:
+    """Have a stateful stream keep its state in ``count`` parts.
 
     It would otherwise open, and commit on every batch, as many state stores as the session has
     shuffle partitions for its largest tables.
     """
-    before = spark.conf.get(_PARTITIONS_SETTING)
-    spark.conf.set(_PARTITIONS_SETTING, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS_SETTING, before)
+    return with_settings(stream, {"spark.sql.shuffle.partitions": str(count)})
 
 
 def start_batches(
