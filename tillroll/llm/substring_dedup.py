@@ -41,6 +41,7 @@ from tillroll.llm.texts import (
     slices,
     utf8,
 )
+from tillroll.operators.frames import stack
 from tillroll.storage import materialize
 
 MAX_WINDOW = 1000
@@ -48,7 +49,7 @@ MAX_WINDOW = 1000
 _MAX_LENGTHENED = 4_000_000
 _BUNDLES = "group long, leaves binary, words binary"
 _BUNDLE_FIELDS = pa.schema({"group": pa.int64(), "leaves": pa.binary(), "words": pa.binary()})
-_REPEATS = "doc_id long, start long, length long, source_id long, source_start long"
+_REPEATS = "doc_id long, start long, length long, source_id long, source_start long, scattered boolean"
 
 
 @dataclass(frozen=True)
@@ -123,6 +124,25 @@ def _search_groups(bundles: DataFrame, window: int, groups: int) -> DataFrame:
     return bundles.groupBy("group").applyInArrow(search, f"{_REPEATS}, {_BUNDLES}")
 
 
+def _traced_back(found: DataFrame, settled: DataFrame, window: int) -> DataFrame:
+    """Scattered repeats window by window, each with the first occurrence of all as its source."""
+    windows = (
+        found.where("scattered")
+        .selectExpr("*", f"explode(sequence(0, length - {window})) AS n")
+        .withColumns({"start": F.expr("start + n"), "source_start": F.expr("source_start + n")})
+    )
+    firsts = settled.selectExpr(
+        "doc_id AS source_id", "start AS source_start", "struct(source_id, source_start) AS first"
+    )
+    return windows.join(firsts, ["source_id", "source_start"], "left").selectExpr(
+        "doc_id",
+        "start",
+        f"{window} AS length",
+        "coalesce(first.source_id, source_id) AS source_id",
+        "coalesce(first.source_start, source_start) AS source_start",
+    )
+
+
 def _joined_up(runs: DataFrame, window: int) -> DataFrame:
     """Join runs of consecutive windows that copy consecutive windows of one source."""
     runs = runs.repartition("doc_id").selectExpr("*", "source_start - start AS shift")
@@ -165,8 +185,9 @@ def repeated_passages(docs: DataFrame, window: int = 20, group_leaves: int = 65_
     )
     release_shuffles(docs.sparkSession)
     unsettled = found.where("group IS NOT NULL").select(_BUNDLE_FIELDS.names)
-    found = found.union(_search_groups(unsettled, window, plan.groups))
-    return _joined_up(found.where("group IS NULL").drop(*_BUNDLE_FIELDS.names), window)
+    settled = materialize(_search_groups(unsettled, window, plan.groups), "settled-repeats")
+    runs = stack([found.where("NOT scattered"), _traced_back(found, settled, window), settled])
+    return _joined_up(runs, window)
 
 
 def _cut_out(rows: pa.StructArray) -> pa.Array:

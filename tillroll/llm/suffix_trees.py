@@ -184,6 +184,7 @@ def repeated_runs(leaves: np.ndarray, sources: np.ndarray, window: int) -> pa.Ta
             "length": window + most - least,
             "source_id": original["doc_id"].copy(),
             "source_start": original["anchor"] - most,
+            "scattered": copy["scattered"].copy(),
         }
     )
 
