@@ -24,7 +24,7 @@ import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -54,7 +54,8 @@ _MAGIC = b"TOKIDX01"
 # Magic, bytes per id, documents without an id (they come first), and the first document id.
 _HEADER = "<8sBIq"
 _DOCUMENTS_PER_READ = 16_384
-_SEGMENTS_PER_CALL = 2048
+# New words go to the tokenizer in sentences of this many, with a rare word between them.
+_WORDS_PER_CALL, _DIVIDER = 128, " ~"
 
 _BYTES = np.arange(256)
 _PRINTABLE = (_BYTES > SPACE) & (_BYTES < 0x7F)
@@ -88,7 +89,8 @@ class DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._memo = SegmentMemo(self._library_ids)
+        self._memo = SegmentMemo(self._segment_ids)
+        self._divider = self._library_ids(_DIVIDER)
         self._by_word = self._works_by_word()
         self.id_bytes = 2 if max(self._tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else 4
 
@@ -100,18 +102,32 @@ class DocumentEncoder:
         ids = np.insert(ids.astype(f"<u{self.id_bytes}"), bounds[1:], self._end_id)
         return ids, np.diff(bounds) + 1
 
-    def _library_ids(self, texts: list[str]) -> Iterator[list[int]]:
-        for first in range(0, len(texts), _SEGMENTS_PER_CALL):
-            part = texts[first : first + _SEGMENTS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(part, add_special_tokens=False):
-                yield encoding.ids
+    def _library_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _segment_ids(self, segments: list[str]) -> Iterator[list[int]]:
+        for first in range(0, len(segments), _WORDS_PER_CALL):
+            some = segments[first : first + _WORDS_PER_CALL]
+            known = self._word_ids([one for one in some if one[0] == " " and one[1:].isalnum()])
+            yield from (known.get(one) or self._library_ids(one) for one in some)
+
+    def _word_ids(self, words: list[str]) -> dict[str, list[int]]:
+        """The ids of spaced words from one call, or nothing if the divider cannot part them."""
+        if not self._by_word or len(self._divider) != 1:
+            return {}
+        ids, (divider,) = self._library_ids(_DIVIDER.join(["", *words, ""])), self._divider
+        marks = [at for at, one in enumerate(ids) if one == divider]
+        if len(marks) != len(words) + 1:
+            return {}
+        return {word: ids[start + 1 : end] for word, (start, end) in zip(words, pairwise(marks))}
 
     def _works_by_word(self) -> bool:
         added = self._tokenizer.get_added_tokens_decoder().values()
         trial = _TRIAL_TEXT + "".join(f"a  {token.content} b.\n" for token in added)
         data, offsets = utf8(pa.array([trial]))
-        by_word, _ = self._memo.ids(data, offsets, _word_cuts(data))
-        return by_word.tolist() == next(self._library_ids([trial]))
+        one_by_one = SegmentMemo(lambda segments: map(self._library_ids, segments))
+        by_word, _ = one_by_one.ids(data, offsets, _word_cuts(data))
+        return by_word.tolist() == self._library_ids(trial)
 
 
 @dataclass(frozen=True)
