@@ -67,12 +67,6 @@ def _source_bytes(rows: DataFrame) -> int | None:
     return size if size < rows.sparkSession._jconf.defaultSizeInBytes() else None
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` is computed from is no larger than one scan task's share."""
-    size = _source_bytes(rows)
-    return size is not None and size <= rows.sparkSession._jconf.filesMaxPartitionBytes()
-
-
 def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
     """How many tasks to give work that is heavy for its bytes, and never fewer than the cores.
 
