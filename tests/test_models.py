@@ -1,8 +1,11 @@
 """Models are scored on held-out data, and must not see past their cutoff."""
 
+import random
 from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
+from itertools import permutations
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -62,7 +65,16 @@ def test_churn_model_beats_a_constant_and_keeps_up_with_recency(spark, sample_di
     window = history[history.day.between(CUSTOMER_CUTOFF, CUSTOMER_CUTOFF + timedelta(89))]
     assert dict(result.recency_days) == dict(last_seen.map(lambda d: (CUSTOMER_CUTOFF - d).days))
     assert (result.churned == ~result.index.isin(window.customer_id)).all()
+    assert_useful_churn(result)
 
+
+def test_churn_model_holds_with_less_history_than_its_horizon(spark, sample_dir):
+    larger_sample = str(Path(sample_dir).with_name("sf0.1"))
+    result = predictions.churn_prediction(spark, larger_sample, date(2020, 3, 25))
+    assert_useful_churn(result.toPandas())
+
+
+def assert_useful_churn(result: pd.DataFrame) -> None:
     assert result.churn_probability.between(0, 1).all()
     assert ((result.churn_probability - result.churned) ** 2).mean() < result.churned.var(ddof=0)
     by_recency = area_under_curve(result.recency_days, result.churned)
@@ -162,6 +174,31 @@ def test_recommendations_follow_companions_and_stop_at_the_end_of_the_catalogue(
     assert {offer[0] for offer in offers} == {1, 2, 3, 4, 5, 6, 7}
 
 
+def test_recommendations_are_the_best_of_all_products_under_all_rules(spark):
+    pick, products, cutoff = random.Random(5), range(60), date(2021, 4, 1)
+    baskets = [pick.sample(products, pick.choice([1, 2, 4, 30])) for _ in range(80)]
+    baskets += [[1, 2, 3, 4]] * 100 + [[1]]
+    lines = [(customer, product) for customer, held in enumerate(baskets) for product in held]
+    rows = [sale(n, customer_id=line[0], product_id=line[1]) for n, line in enumerate(lines)]
+    later = [sale(-n, product_id=n % 60, transaction_date=str(cutoff)) for n in range(1, 99)]
+    listed = catalog(spark, [(product, None, None, None) for product in products])
+    result = recommend_products(sales_of(spark, rows + later), listed, cutoff, limit=3)
+
+    sold = Counter(product for _, product in lines)
+    together = Counter(pair for held in baskets for pair in permutations(held, 2))
+
+    def score(held: list[int], new: int) -> float:
+        rules = [(together[own, new] - 1) / (sold[own] + 5) for own in held]
+        return sold[new] / len(lines) + max(0, *rules)
+
+    wanted = []
+    for customer, held in enumerate(baskets):
+        ranking = sorted((-score(held, new), new) for new in products if new not in held)
+        wanted += [(customer, rank, new) for rank, (_, new) in enumerate(ranking[:3], 1)]
+    assert tuples(result, "customer_id", "rank", "product_id") == wanted
+    assert {new for _, _, new in wanted[-3:]} == {2, 3, 4}
+
+
 @pytest.mark.parametrize("prices, used", [([5, 5], 1), ([1, 1, 9], 2), ([1, 2, 3, 4, 900, 900], 5)])
 def test_few_customers_fill_as_many_segments_as_they_have_points(spark, prices, used):
     rows = [sale(n, customer_id=n, price=price) for n, price in enumerate(prices)]
@@ -173,8 +210,9 @@ def test_few_customers_fill_as_many_segments_as_they_have_points(spark, prices,
 def test_category_ignores_case_and_is_null_only_without_classes(spark):
     names = [("sofa_BED", Decimal(1)), ("Sofa bed", Decimal(1)), (None, None), ("", Decimal(-1))]
     sales = spark.createDataFrame(names, "product_name_standardized string, price decimal(14,4)")
-    predicted = [row[-1] for row in predict_categories(sales, catalog(spark)).collect()]
-    assert predicted[:2] == ["Furniture", "Furniture"] and None not in predicted
+    predicted = {row[0]: row[-1] for row in predict_categories(sales, catalog(spark)).collect()}
+    assert predicted["sofa_BED"] == predicted["Sofa bed"] == "Furniture"
+    assert len(predicted) == 4 and None not in predicted.values()
 
     for category, answer in ((None, None), (" elec", "Electronics")):
         result = predict_categories(sales, catalog(spark, [(1, None, category, None)]))

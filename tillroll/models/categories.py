@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_RULES, CurationRules
 from tillroll.functions.text import standard_category
+from tillroll.operators.frames import stack, top_per_group
+from tillroll.storage import materialize
+
+_SMOOTHING = 0.1
+
+# A clue that every name has. It carries the priors, and so brings every class into the contest.
+_ANY = ""
 
 
 def _clues(name: str) -> Column:
@@ -17,7 +21,26 @@ def _clues(name: str) -> Column:
     folded = F.lower(F.upper(F.ifnull(name, F.lit(""))))
     words = F.regexp_extract_all(folded, F.lit(r"[\pL\pN]+"), 0)
     price_band = F.expr("concat('price ', nvl(string(floor(log2(price))), 'unknown'))")
-    return F.array_append(words, price_band)
+    return F.array_append(F.array_distinct(words), price_band)
+
+
+def _evidence(examples: DataFrame) -> DataFrame:
+    """The ``gain`` in log likelihood that a class has from a clue, over never having had it.
+
+    Rows of the common clue have the class's prior instead, and the cost of an ``unseen`` clue.
+    """
+    counts = examples.select("category", F.explode("_clues").alias("clue"))
+    counts = materialize(counts.groupBy("clue", "category").count(), "clue-counts")
+    vocabulary = counts.select("clue").distinct().count()
+    unseen = F.log(_SMOOTHING / (F.sum(F.size("_clues")) + _SMOOTHING * vocabulary))
+    classes = examples.groupBy("category").agg(
+        F.lit(_ANY).alias("clue"), F.log(F.count("*")).alias("gain"), unseen.alias("unseen")
+    )
+    once_per_clue = F.row_number().over(Window.partitionBy("clue").orderBy("category")) == 1
+    clues = counts.withColumns(
+        {"gain": F.log1p(F.col("count") / _SMOOTHING), "is_first": once_per_clue}
+    )
+    return materialize(stack([classes, clues.drop("count")]), "clue-evidence")
 
 
 def predict_categories(
@@ -26,21 +49,25 @@ def predict_categories(
     """Add ``predicted_category`` from each sale's standardised product name and its price.
 
     The model is naive Bayes, trained on the catalogue alone; the category typed at the till plays
-    no part. The prediction is null only if no catalogue product has a category.
+    no part. It is a table of all the catalogue's words, and is applied by a join. The prediction is
+    null only if no catalogue product has a category.
     """
     examples = products.where("category IS NOT NULL").select(
-        standard_category(F.col("category"), rules.category_aliases).alias("_category"),
+        standard_category(F.col("category"), rules.category_aliases).alias("category"),
         _clues("product_name").alias("_clues"),
     )
-    if examples.isEmpty():
-        return sales.withColumn("predicted_category", F.lit(None).cast("string"))
-
-    classes = StringIndexer(inputCol="_category", outputCol="label").fit(examples)
-    stages = [
-        CountVectorizer(inputCol="_clues", outputCol="features", binary=True),
-        NaiveBayes(smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=classes.labels),
-    ]
-    model = Pipeline(stages=stages).fit(classes.transform(examples))
-    predicted = model.transform(sales.withColumn("_clues", _clues("product_name_standardized")))
-    return predicted.select(*sales.columns, "predicted_category")
+    described = sales.withColumn("_clues", _clues("product_name_standardized"))
+    described = materialize(described, "described-sales")
+    known_clues = F.sum("known").over(Window.partitionBy("_clues"))
+    scores = (
+        described.select("_clues")
+        .distinct()
+        .withColumn("clue", F.explode(F.array_append("_clues", _ANY)))
+        .join(_evidence(examples), "clue")
+        .groupBy("_clues", "category")
+        .agg(*map(F.expr, ["sum(gain) gain", "max(unseen) unseen", "count_if(is_first) known"]))
+        .withColumn("score", F.round(F.col("gain") + known_clues * F.col("unseen"), 9))
+    )
+    best = top_per_group(scores, ["_clues"], [F.desc("score"), "category"], 1)
+    best = materialize(best.selectExpr("_clues", "category AS predicted_category"), "predictions")
+    return described.join(best, "_clues", "left").drop("_clues")

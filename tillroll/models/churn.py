@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Mapping
 from datetime import date
+from itertools import accumulate
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -25,10 +27,14 @@ _FEATURES = (
 )
 
 
-def _snapshots(visits: DataFrame, days_back: Sequence[int], horizon: int) -> DataFrame:
-    """Each customer as seen some days before the cutoff, and whether they then stayed away."""
+def _snapshots(visits: DataFrame, windows: Mapping[int, int]) -> DataFrame:
+    """Each customer as seen some days back from the cutoff, and whether they then stayed away.
+
+    ``windows`` says, for each number of days back, for how many days.
+    """
+    views = F.map_from_arrays(F.lit(list(windows)), F.lit(list(windows.values())))
     return (
-        visits.withColumn("days_back", F.explode(F.lit(list(days_back))))
+        visits.select("*", F.explode(views).alias("days_back", "window"))
         .withColumn("age", F.expr("days_before_cutoff - days_back"))
         .groupBy("customer_id", "days_back")
         .agg(
@@ -36,22 +42,39 @@ def _snapshots(visits: DataFrame, days_back: Sequence[int], horizon: int) -> Dat
             F.expr("max(age) AS tenure_days"),
             F.expr("count_if(age > 0) AS visits"),
             *[F.expr(f"count_if(age BETWEEN 1 AND {n}) AS visits_{n}") for n in _RECENT_SPANS],
-            F.expr(f"count_if(age BETWEEN {1 - horizon} AND 0) = 0 AS churned"),
+            F.expr("count_if(age BETWEEN 1 - window AND 0) = 0 AS churned"),
         )
         .where("visits > 0")
     )
 
 
+def _teachable_days(visits: DataFrame, horizon: int) -> int:
+    """The longest window, up to ``horizon``, that leaves half of all visits to describe customers.
+
+    Going by the median keeps a few placeholder dates from passing for a long history.
+    """
+    past = visits.where("days_before_cutoff > 0")
+    ages = sorted(past.groupBy(F.least("days_before_cutoff", F.lit(horizon))).count().collect())
+    reached = list(accumulate(count for _, count in ages))
+    return ages[bisect_left(reached, reached[-1] / 2)][0] if ages else horizon
+
+
 def predict_churn(sales: DataFrame, cutoff: date, horizon: int = 90) -> DataFrame:
     """Per customer, the probability of no purchase in the ``horizon`` days from ``cutoff``.
 
-    A logistic regression is trained on earlier snapshots whose outcome was known by the cutoff.
+    A logistic regression is trained on earlier snapshots whose outcome was known by the cutoff. A
+    short history has only shorter windows to learn from, and the odds of staying away are then
+    taken to fall in proportion to the window. With nothing to learn from, the probability starts
+    at a half and rises with the days since the last visit.
+
     ``churned`` is what really happened afterwards, for evaluating the model only.
     """
     before = F.datediff(F.lit(cutoff), F.expr("date(transaction_date)"))
     visits = sales.select("customer_id", before.alias("days_before_cutoff")).dropna().distinct()
-    days_back = (0, horizon, horizon * 3 // 2, horizon * 2)
-    snapshots = materialize(_snapshots(visits, days_back, horizon), "churn-snapshots").withColumn(
+    visits = materialize(visits, "visits")
+    window = _teachable_days(visits, horizon)
+    windows = {0: horizon} | dict.fromkeys((window, window * 3 // 2, window * 2), window)
+    snapshots = materialize(_snapshots(visits, windows), "churn-snapshots").withColumn(
         "features", array_to_vector(F.array(*map(F.expr, _FEATURES)))
     )
     training = snapshots.where("days_back > 0").selectExpr("features", "double(churned) AS label")
@@ -60,9 +83,10 @@ def predict_churn(sales: DataFrame, cutoff: date, horizon: int = 90) -> DataFram
     examples, churners = training.selectExpr("count(*)", "count_if(label = 1)").first()
     if 0 < churners < examples:
         model = LogisticRegression(regParam=0.002, maxIter=30, tol=1e-4).fit(training)
-        scored, probability = model.transform(current), vector_to_array(F.col("probability"))[1]
+        scored, away = model.transform(current), vector_to_array(F.col("probability"))[1]
+        probability = away * window / (away * window + (1 - away) * horizon)
     else:
-        scored, probability = current, F.lit((churners + 1) / (examples + 2))
+        scored, probability = current, 1 - horizon / (F.col("recency_days") - 1 + 2 * horizon)
     return scored.select(
         "customer_id", "recency_days", "churned", probability.alias("churn_probability")
     )

@@ -19,8 +19,6 @@ from tillroll.storage import materialize
 # Candidate memories of the product shares, in weeks; the last weeks before the cutoff pick one.
 HALF_LIVES = (52, 26, 13, 4)
 
-# Weeks older than this would weigh less than a thousandth even under the longest half-life.
-_MEMORY_WEEKS = 10 * max(HALF_LIVES)
 _LEVEL_WEEKS = 8
 _YEAR = 52
 
@@ -41,8 +39,7 @@ def _store_forecast(totals: Mapping[int, int], origin: int, ahead: int) -> float
 def _share(totals: Mapping[int, int], origin: int, half_life: int) -> Column:
     """A product's share of the exponentially weighted quantity sold before ``origin``."""
     weight = F.expr(f"pow(0.5D, ({origin} - week) / {half_life})")
-    remembered = F.col("week").between(-_MEMORY_WEEKS, origin - 1)
-    own = total(F.when(remembered, weight * F.col("quantity")))
+    own = total(F.when(F.col("week") < origin, weight * F.col("quantity")))
     whole = sum(
         quantity * 0.5 ** ((origin - week) / half_life)
         for week, quantity in totals.items()
@@ -70,10 +67,10 @@ def forecast_demand(purchases: DataFrame, cutoff: date, horizon: int = 4) -> Dat
     week = F.floor(F.datediff(F.expr("date(transaction_date)"), F.lit(cutoff)) / 7).alias("week")
     sums = purchases.groupBy("product_id", week).agg(F.sum("quantity").alias("quantity"))
     weekly = materialize(sums, "weekly-demand").dropna()
-    recent = weekly.where(F.col("week").between(-_MEMORY_WEEKS, -1))
-    totals = dict(recent.groupBy("week").sum("quantity").collect())
+    past = weekly.where("week < 0")
+    totals = dict(past.groupBy("week").sum("quantity").collect())
 
-    share = _share(totals, 0, _best_half_life(recent, totals, horizon))
+    share = _share(totals, 0, _best_half_life(past, totals, horizon))
     weeks = [
         F.struct(
             F.date_add(F.lit(cutoff), 7 * ahead).alias("week_start"),

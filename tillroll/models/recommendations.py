@@ -1,120 +1,77 @@
-"""New products for each customer, from what tends to be rung up next to what they already buy.
+"""New products for each customer, from what tends to be bought with what they already buy.
 
-A product's score is its overall popularity, plus the confidence of every rule that leads to it
-from a product the customer bought, weighted by that product's share of their purchases. Only
-products reached by a rule and the most popular unbought ones can make the list, so the exact best
-are found without scoring every product for every customer.
+A product's score is its overall popularity, plus the confidence of the strongest rule that leads
+to it from a product the customer bought. Rules are learned from all pairs in all baskets.
+
+Every product has a list of those that its rules lead to, best first, and the sales chart is one
+more list. Someone who owns ``n`` products meets ``limit`` new ones within the first ``n + limit``
+places of any list, and nothing further down can beat those. So the exact best are found without
+scoring every product for every customer.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.analytics.baskets import product_pairs
 from tillroll.functions.money import total
-from tillroll.operators.frames import stack, top_per_group
+from tillroll.operators.frames import lookup, stack, top_per_group
 from tillroll.storage import materialize
 
-# A rule is believed from this share of a product's neighbours on, so none can have more than 25.
-MIN_CONFIDENCE = 0.04
-
-# Imaginary other neighbours, which temper the rules of rarely bought products.
+# Imaginary other baskets, which temper the rules of rarely bought products.
 _SHRINKAGE = 5
 
-# The two kinds of cue; see ``_leads``.
-_PRODUCT, _NTH = 0, 1
-
+# Lists are read by the page, so a customer who owns very much is served by many tasks.
+_PAGE = 16
 
-def _rules(history: DataFrame) -> DataFrame:
-    """How large a share of each product's neighbours at the till another product makes up.
 
-    Neighbours lie up to two places apart among a customer's purchases of a day. That keeps the
-    work linear however large a basket is, and a wholesaler's baskets from linking everything.
-    """
-    till_order = Window.partitionBy("customer_id", "day").orderBy("rung_up")
-    following = F.array(*[F.lead("product_id", places).over(till_order) for places in (1, 2)])
-    pairs = (
-        history.groupBy("customer_id", "day", "product_id")
-        .agg(F.min("transaction_id").alias("rung_up"))
-        .withColumn("following", following)
-        .selectExpr("product_id AS one", "explode(following) AS other")
-        .where("other IS NOT NULL")
-        .selectExpr("stack(2, one, other, other, one) AS (cue, product_id)")
-    )
-    neighbours = F.sum("count").over(Window.partitionBy("cue"))
+def _lists(history: DataFrame, popularity: DataFrame, depth: int) -> DataFrame:
+    """The pages of each ``cue``'s list, as deep as any customer reads. The chart's cue is null."""
     # A single meeting is taken for chance.
-    confidence = (F.col("count") - 1) / (neighbours + _SHRINKAGE)
-    return (
-        pairs.groupBy("cue", "product_id")
-        .count()
-        .select("cue", "product_id", confidence.alias("confidence"))
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
+    confidence = f"(baskets_both - 1) / (baskets + {_SHRINKAGE})"
+    both_ways = "stack(2, product_a, product_b, baskets_a, product_b, product_a, baskets_b)"
+    rules = (
+        product_pairs(history)
+        .selectExpr("baskets_both", f"{both_ways} AS (cue, product_id, baskets)")
+        .join(popularity, "product_id")
+        .selectExpr("cue", "product_id", f"score + {confidence} AS score")
     )
-
-
-def _leads(history: DataFrame, bought: DataFrame, products: DataFrame, limit: int) -> DataFrame:
-    """The products that each cue puts forward, with their popularity.
-
-    A bought product is a cue for its rules, and for itself so that it can be ruled out. Being a
-    customer's n-th product is a cue for one more best seller, so everyone goes far enough down the
-    chart to meet ``limit`` products that are new to them.
-    """
-    purchases, most_products = (
-        bought.groupBy("customer_id")
-        .agg(F.expr("sum(times) AS purchases"), F.expr("count(*) AS products"))
-        .select(total("purchases"), F.expr("nvl(max(products), 0)"))
-        .first()
-    )
-    sold = stack([bought, products.select("product_id")]).groupBy("product_id")
-    shares = sold.agg((total("times") / max(purchases, 1)).alias("popularity"))
-    popularity = materialize(shares, "popularity")
-
-    order = [F.desc("popularity"), "product_id"]
-    place = F.row_number().over(Window.orderBy(*order))
-    chart = (
-        popularity.orderBy(*order)
-        .limit(most_products + limit)
-        .withColumns({"cue_kind": F.lit(_NTH), "cue": F.greatest(place - limit, F.lit(1))})
-    )
-    itself = popularity.selectExpr("product_id AS cue", "product_id", "true AS owned")
-    related = stack([_rules(history), itself]).join(popularity, "product_id")
-    return materialize(stack([related.withColumn("cue_kind", F.lit(_PRODUCT)), chart]), "leads")
+    order = [F.desc("score"), "product_id"]
+    chart = popularity.orderBy(*order).limit(depth)
+    ranked = top_per_group(stack([rules, chart]), ["cue"], order, depth)
+    return materialize(ranked.withColumn("page", F.expr(f"(rank - 1) div {_PAGE}")), "lists")
 
 
 def recommend_products(
     sales: DataFrame, products: DataFrame, cutoff: date, limit: int = 10
 ) -> DataFrame:
-    """The best catalogue products that each customer had not bought before ``cutoff``, ranked.
-
-    While the leads are small enough to broadcast, candidates are made, summed and ranked in the
-    task that holds the customer, and are never shuffled.
-    """
-    past = sales.selectExpr(
-        "customer_id", "product_id", "transaction_id", "date(transaction_date) AS day"
-    ).where(F.isnotnull("customer_id") & (F.col("day") < cutoff))
-    history = materialize(past.join(products, "product_id", "left_semi"), "history")
-    bought = materialize(
-        history.groupBy("customer_id", "product_id").agg(F.expr("count(*) AS times")), "bought"
+    """The best catalogue products that each customer had not bought before ``cutoff``, ranked."""
+    past = sales.select("customer_id", "product_id", "transaction_date").where(
+        F.isnotnull("customer_id") & (F.expr("date(transaction_date)") < cutoff)
     )
-    customer = Window.partitionBy("customer_id").orderBy("product_id")
-    whole = customer.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cues = bought.withColumns(
-        {"nth": F.row_number().over(customer), "share": F.col("times") / F.sum("times").over(whole)}
-    ).selectExpr(
-        "customer_id",
-        "share",
-        f"explode(map({_PRODUCT}, product_id, {_NTH}, nth)) AS (cue_kind, cue)",
+    history = materialize(past.join(products, "product_id", "left_semi"), "history")
+    bought = materialize(history.groupBy("customer_id", "product_id").count(), "bought")
+    depths = bought.groupBy("customer_id").agg((F.count("*") + limit).alias("depth"))
+    depths = materialize(depths, "list-depths")
+
+    sold = stack([bought, products.select("product_id")]).groupBy("product_id")
+    shares = sold.agg((total("count") / max(history.count(), 1)).alias("score"))
+    deepest = depths.agg(F.max("depth")).first()[0] or limit
+    lists = _lists(history, materialize(shares, "popularity"), deepest)
+
+    cues = bought.selectExpr("customer_id", "product_id AS cue").join(depths, "customer_id")
+    pages = stack([cues, depths]).withColumn(
+        "page", F.expr(f"explode(sequence(0, (depth - 1) div {_PAGE}))")
     )
-    scored = (
-        cues.join(_leads(history, bought, products, limit), ["cue_kind", "cue"])
+    offers = lookup(pages, lists, ["cue", "page"], "inner").where("rank <= depth")
+    new = (
+        stack([offers, bought])
         .groupBy("customer_id", "product_id")
-        .agg(
-            F.expr("max(popularity) + nvl(sum(share * confidence), 0) AS score"),
-            F.expr("count(owned) = 0 AS is_new"),
-        )
+        .agg(F.max("score").alias("score"), F.expr("count(count) = 0 AS is_new"))
         .where("is_new")
     )
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], limit)
+    best = top_per_group(new, ["customer_id"], [F.desc("score"), "product_id"], limit)
     return best.select("customer_id", "rank", "product_id", "score")

@@ -49,9 +49,10 @@ def customer_segments(spark: SparkSession, data_dir: str, as_of: date = SCORING_
 def predict_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for each transaction that the catalogue leaves out of the category KPIs."""
     unclassified = inputs.sales(spark, data_dir).where("category_prod IS NULL")
-    return predict_categories(unclassified, inputs.catalog(spark, data_dir)).select(
-        "transaction_id", "product_name_standardized", "category_trans", "predicted_category"
+    named = unclassified.select(
+        "transaction_id", "product_name_standardized", "category_trans", "price"
     )
+    return predict_categories(named, inputs.catalog(spark, data_dir)).drop("price")
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
