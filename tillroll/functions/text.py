@@ -16,7 +16,14 @@ WHITE_SPACE = ASCII_WHITE_SPACE + "".join(
     map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 
-_UNCASED_RUN = r"[^a-zA-Z \p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]++"
+_CASED = r"a-zA-Z\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
+# Unicode's Case_Ignorable characters: marks, modifiers and the punctuation that occurs in words.
+_CASE_IGNORABLE = (
+    r"\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'.:··՟״‘’․‧"
+    r"︓﹒﹕＇．："
+)
+_UNCASED_RUN = f"[^ {_CASED}]++"
+_INNER_SIGMA = f"Σ(?<=[{_CASED}]Σ)(?=[{_CASE_IGNORABLE}]++[{_CASED}])"
 _WORD_BREAK = "\x01 "
 _NAME_SEPARATORS = r"[-_\p{IsWhite_Space}]++"
 
@@ -41,9 +48,11 @@ def title_case(text: Column) -> Column:
     """Capitalise each letter that does not follow a cased letter: ``o'neil`` gives ``O'Neil``.
 
     ``initcap`` starts a word only after a space, so a marked space is put behind punctuation,
-    digits and uncased scripts, and taken out again afterwards.
+    digits and uncased scripts, and taken out again afterwards. A sigma that this space would make
+    look final is lower-cased beforehand.
     """
-    broken = F.regexp_replace(text, _UNCASED_RUN, "$0" + _WORD_BREAK)
+    settled = F.regexp_replace(text, _INNER_SIGMA, "σ")
+    broken = F.regexp_replace(settled, _UNCASED_RUN, "$0" + _WORD_BREAK)
     return F.replace(F.initcap(broken), F.lit(_WORD_BREAK))
 
 
