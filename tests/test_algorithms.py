@@ -6,20 +6,19 @@ from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
 from tests.support import tuples
 from tillroll.analytics.baskets import frequent_product_sets, product_pairs
-from tillroll.operators import order_statistics
 from tillroll.operators.clusters import linked_clusters
-from tillroll.operators.name_matching import nearest_names
+from tillroll.operators.name_matching import candidate_pairs, nearest_names
 from tillroll.operators.order_statistics import histogram, medians
+from tillroll.storage import CHECKPOINT_SETTING
 
 
-@pytest.mark.parametrize("small", [True, False], ids=["direct", "banded"])
-def test_medians_are_exact(spark, monkeypatch, small):
-    monkeypatch.setattr(order_statistics, "fits_one_task", lambda rows: small)
+def test_medians_are_exact(spark):
     pick = random.Random(1)
     groups = {
         f"group {size} {span}": [Decimal(pick.randint(-span, span)) / 10_000 for _ in range(size)]
@@ -64,7 +63,8 @@ def edit_distance(left: str, right: str) -> int:
     return costs[-1]
 
 
-def test_no_name_within_two_edits_is_missed(spark):
+@pytest.mark.parametrize("crowd", [0, 8])
+def test_no_name_within_two_edits_is_missed(spark, crowd):
     pick, letters = random.Random(3), "abé😀 "
     known = ["".join(pick.choices(letters, k=length)) for length in [*range(1, 26), 3, 3, 60]]
     known.append(known[10])
@@ -83,10 +83,21 @@ def test_no_name_within_two_edits_is_missed(spark):
     found = nearest_names(
         spark.createDataFrame([(name,) for name in names], "name string"),
         spark.createDataFrame(list(enumerate(known)), "known_id bigint, known_name string"),
+        crowd,
     )
     assert tuples(found) == sorted((n, i, d) for n, (d, i) in nearest.items() if d <= 2)
 
 
+def test_a_family_of_names_is_not_compared_pair_by_pair(spark):
+    def compared(size: int) -> int:
+        family = spark.range(size).selectExpr(
+            "id AS known_id", "'steel water bottle ' || left(md5(string(id)), 8) AS known_name"
+        )
+        return candidate_pairs(family.selectExpr("known_name || 'x' AS name"), family).count()
+
+    assert 2000 <= compared(2000) < 5 * compared(500) < 100 * 2000
+
+
 @pytest.fixture(scope="module")
 def baskets() -> list[set[int]]:
     pick = random.Random(4)
@@ -115,8 +126,8 @@ def test_pair_counts_are_exact_however_baskets_are_cut(spark, baskets, piece_siz
         assert row.correlation == wanted
 
 
-@pytest.mark.parametrize("mining_load", [20, 10**6])
-def test_frequent_sets_are_exact_however_often_prefixes_are_split(spark, baskets, mining_load):
+@pytest.mark.parametrize("load, piece_size", [(20, 1000), (10**6, 1000), (10**6, 5)])
+def test_frequent_sets_are_exact_however_the_work_is_split(spark, baskets, load, piece_size):
     wanted, level = {}, {(): baskets}
     while level:
         grown = defaultdict(list)
@@ -128,5 +139,16 @@ def test_frequent_sets_are_exact_however_often_prefixes_are_split(spark, baskets
         level = {products: holders for products, holders in grown.items() if len(holders) >= 3}
         wanted |= {",".join(map(str, p)): len(held) for p, held in level.items() if len(p) > 1}
 
-    found = frequent_product_sets(purchases_of(spark, baskets), mining_load=mining_load)
+    purchases = purchases_of(spark, baskets)
+    found = frequent_product_sets(purchases, mining_load=load, piece_size=piece_size)
     assert tuples(found, "product_ids", "baskets") == sorted(wanted.items())
+
+
+def test_a_huge_basket_of_frequent_products_needs_no_table_of_all_its_suffixes(spark):
+    products, shared = range(20_000), Path(spark.conf.get(CHECKPOINT_SETTING))
+    purchases = purchases_of(spark, [products, *zip([*products, *products]), *[(1, 2, 19_999)] * 2])
+    earlier = set(shared.glob("basket-prefixes-*/rows"))
+    found = frequent_product_sets(purchases, one_in=10**6)
+    assert tuples(found, "product_ids") == [("1,19999",), ("1,2",), ("1,2,19999",), ("2,19999",)]
+    (suffixes,) = set(shared.glob("basket-prefixes-*/rows")) - earlier
+    assert spark.read.parquet(str(suffixes)).selectExpr("sum(size(rest))").first()[0] == 3 * 3

@@ -24,6 +24,7 @@ PIECE_SIZE = 256
 MINING_LOAD = 1_000_000
 
 _BASKET = ["customer_id", "day"]
+_RAREST_FIRST = "sort_array(collect_list(struct(count, product_id))).product_id AS rest"
 _MINED_SCHEMA = "prefix array<bigint>, baskets bigint"
 _BYTES_PER_TASK = 16 << 20
 _OUTPUT_BATCH = 50_000
@@ -148,20 +149,64 @@ def _miner(min_baskets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return mine
 
 
-def _frequent_baskets(items: DataFrame, min_baskets: int) -> DataFrame:
-    """Each basket's frequent products, rarest first, so best sellers head the least work."""
+def _by_next_product(baskets: DataFrame) -> DataFrame:
+    """For each product of a ``rest``, the ``prefix`` that it lengthens and the products after it."""
+    return baskets.selectExpr("*", "posexplode(rest) AS (place, product)").selectExpr(
+        "array_append(prefix, product) AS prefix", "slice(rest, place + 2, size(rest)) AS rest"
+    )
+
+
+def _with_frequent_partners(large: DataFrame, items: DataFrame, min_baskets: int) -> DataFrame:
+    """For each product of a large basket, the later ones there that it is often bought with."""
+    concerned = items.join(large.select("product_id").distinct(), "product_id", "left_semi")
+    ends = ", ".join(f"struct(baskets_{n} AS count, product_{n} AS product_id)" for n in "ab")
+    pairs = (
+        product_pairs(concerned.withColumnRenamed("day", "transaction_date"))
+        .where(F.col("baskets_both") >= min_baskets)
+        .selectExpr(f"least({ends}).product_id AS head", f"greatest({ends}) AS partner")
+    )
+    heads = large.selectExpr(*_BASKET, "product_id AS head")
+    partners = (
+        heads.join(materialize(pairs, "frequent-pairs"), "head")
+        .select(*_BASKET, "head", "partner.*")
+        .join(large, [*_BASKET, "product_id"], "left_semi")
+        .groupBy(*_BASKET, "head")
+        .agg(F.expr(_RAREST_FIRST))
+    )
+    return heads.join(partners, [*_BASKET, "head"], "left").selectExpr(
+        "array(head) AS prefix", "coalesce(rest, array()) AS rest"
+    )
+
+
+def _by_first_product(items: DataFrame, min_baskets: int, piece_size: int) -> DataFrame:
+    """Each frequent product of each basket as a ``prefix``, with the ``rest`` that may extend it.
+
+    Products go rarest first, so best sellers head the least work. A basket of more than
+    ``piece_size`` products is never gathered in one row: its products find their partners by joins.
+    """
     counts = items.groupBy("product_id").count().where(F.col("count") >= min_baskets)
-    return (
-        items.join(materialize(counts, "frequent-products"), "product_id")
+    frequent = items.join(materialize(counts, "frequent-products"), "product_id")
+    sizes = items.groupBy(*_BASKET).count().where(F.col("count") > piece_size)
+    large = materialize(sizes.drop("count"), "large-baskets")
+    split = _by_next_product(
+        frequent.join(large, _BASKET, "left_anti")
         .groupBy(*_BASKET)
-        .agg(F.expr("sort_array(collect_list(struct(count, product_id))).product_id AS rest"))
+        .agg(F.expr(_RAREST_FIRST))
         .where("size(rest) > 1")
         .selectExpr("CAST(array() AS array<bigint>) AS prefix", "rest")
     )
+    if large.isEmpty():
+        return split
+    in_large = materialize(frequent.join(large, _BASKET, "left_semi"), "large-basket-items")
+    return split.union(_with_frequent_partners(in_large, items, min_baskets))
 
 
 def frequent_product_sets(
-    purchases: DataFrame, one_in: int = 10_000, at_least: int = 3, mining_load: int = MINING_LOAD
+    purchases: DataFrame,
+    one_in: int = 10_000,
+    at_least: int = 3,
+    mining_load: int = MINING_LOAD,
+    piece_size: int = PIECE_SIZE,
 ) -> DataFrame:
     """All sets of two or more products found in one of every ``one_in`` baskets and ``at_least``.
 
@@ -174,12 +219,9 @@ def frequent_product_sets(
     baskets = items.select(*_BASKET).distinct().count()
     min_baskets = max(at_least, -(-baskets // one_in))
 
-    pending, found = _frequent_baskets(items, min_baskets), []
+    pending, found = _by_first_product(items, min_baskets, piece_size), []
     while True:
-        longer = pending.selectExpr("*", "posexplode(rest) AS (place, product)").selectExpr(
-            "array_append(prefix, product) AS prefix", "slice(rest, place + 2, size(rest)) AS rest"
-        )
-        split = materialize(longer, "basket-prefixes")
+        split = materialize(pending, "basket-prefixes")
         measured = split.groupBy("prefix").agg(
             F.expr("count(*) AS baskets"), F.expr(f"sum(size(rest)) <= {mining_load} AS fits")
         )
@@ -195,7 +237,7 @@ def frequent_product_sets(
         found.append(grouped.mapInArrow(_miner(min_baskets), _MINED_SCHEMA))
         if prefixes.where("NOT fits").isEmpty():
             break
-        pending = extendable.where("NOT fits")
+        pending = _by_next_product(extendable.where("NOT fits"))
 
     return stack(found).selectExpr(
         "array_join(CAST(sort_array(prefix) AS array<string>), ',') AS product_ids",

@@ -5,6 +5,9 @@ two segments to leave out gives text that also stands, barely shifted, in the ot
 sides emit such signatures and meet in an equi-join; only names that agree in most of their
 characters are then compared. No match is missed, and the signatures per name do not grow in
 number with its length.
+
+A family of names that differ only in the text left out would share one signature. Such a crowded
+signature is not joined. Its names go round again with only that text, where the edits must lie.
 """
 
 from __future__ import annotations
@@ -14,11 +17,15 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.frames import stack
 from tillroll.storage import materialize
 
 MAX_EDITS = 2
 _SEGMENTS = 6
 
+# A signature is crowded if more known names than this have it.
+CROWD = 8
+
 # A layout is (first and second segment left out, shift of the text between them, length change).
 _OWN_LAYOUTS = [(first, second, 0, 0) for first, second in combinations(range(_SEGMENTS), 2)]
 
@@ -33,38 +40,68 @@ _PROBE_LAYOUTS = [
 ]
 
 
-def _with_signatures(names: DataFrame, text: str, layouts: list[tuple[int, ...]]) -> DataFrame:
+def _with_signatures(names: DataFrame, layouts: list[tuple[int, ...]]) -> DataFrame:
+    """Per layout, add what it keeps of ``rest`` to ``signature``, and leave the rest in ``rest``."""
+
     def cut(segment: str) -> str:
         return f"int(({segment}) * known_length div {_SEGMENTS})"
 
-    head = f"left({text}, {cut('gap1')})"
-    middle = f"substr({text}, {cut('gap1 + 1')} + shift + 1, {cut('gap2')} - {cut('gap1 + 1')})"
-    tail = f"right({text}, known_length - {cut('gap2 + 1')})"
+    def part(start: str, end: str) -> str:
+        return f"substr(rest, {start} + 1, {end} - {start})"
+
+    edges = {
+        "head_end": cut("gap1"),
+        "middle_start": f"if(gap2 = gap1 + 1, head_end, {cut('gap1 + 1')} + shift)",
+        "middle_end": f"middle_start + {cut('gap2')} - {cut('gap1 + 1')}",
+        "tail_start": f"{cut('gap2 + 1')} + growth",
+    }
+    head, tail = part("0", "head_end"), part("tail_start", "own_length")
+    kept = [head, part("middle_start", "middle_end"), tail]
     choices = ", ".join(f"struct{layout}" for layout in layouts)
     return (
-        names.selectExpr("*", f"length({text}) AS own_length")
+        names.selectExpr("*", "length(rest) AS own_length")
         .selectExpr("*", f"inline(array({choices})) AS (gap1, gap2, shift, growth)")
         .selectExpr("*", "own_length - growth AS known_length")
-        .where("known_length >= 0")
+        .selectExpr("*", *[f"{edge} AS {name}" for name, edge in edges.items()])
+        .where("known_length >= 0 AND head_end <= middle_start AND middle_end <= tail_start")
         .selectExpr(
-            *names.columns,
-            f"xxhash64(known_length, gap1, gap2, {head}, {middle}, {tail}) AS signature",
+            *names.drop("signature", "rest").columns,
+            f"xxhash64(signature, known_length, gap1, gap2, {', '.join(kept)}) AS signature",
+            f"{part('head_end', 'middle_start')} || {part('middle_end', 'tail_start')} AS rest",
         )
     )
 
 
-def nearest_names(names: DataFrame, known: DataFrame) -> DataFrame:
+def candidate_pairs(names: DataFrame, known: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """Rows of ``name``, ``known_name`` and ``known_id`` that include all pairs within two edits.
+
+    A signature gives a name at most ``crowd`` partners, unless those differ from each other in no
+    more than two characters and so cannot be told apart any further.
+    """
+    distinct_known = known.groupBy("known_name").agg(F.min("known_id").alias("known_id"))
+    listed = distinct_known.selectExpr("*", "0L AS signature", "known_name AS rest")
+    asked = materialize(names.selectExpr("name", "0L AS signature", "name AS rest"), "names")
+    pairs = []
+    while True:
+        index = materialize(_with_signatures(listed, _OWN_LAYOUTS), "name-index")
+        sharing = index.where(f"length(rest) > {MAX_EDITS}").groupBy("signature").count()
+        crowded = materialize(sharing.where(F.col("count") > crowd), "crowded-signatures")
+        probes = _with_signatures(asked, _PROBE_LAYOUTS)
+        met = probes.join(index.join(crowded, "signature", "left_anti"), "signature")
+        pairs.append(met.select("name", "known_name", "known_id"))
+        asked = materialize(probes.join(crowded, "signature", "left_semi").distinct(), "names")
+        if asked.isEmpty():
+            return stack(pairs)
+        listed = index.join(asked.select("signature").distinct(), "signature", "left_semi")
+
+
+def nearest_names(names: DataFrame, known: DataFrame, crowd: int = CROWD) -> DataFrame:
     """For each distinct ``name`` that has one, the nearest ``(known_name, known_id)``.
 
     Returns ``name``, ``known_id`` and the Levenshtein ``distance``; ties go to the smallest id.
     """
-    distinct_known = known.groupBy("known_name").agg(F.min("known_id").alias("known_id"))
-    index = materialize(_with_signatures(distinct_known, "known_name", _OWN_LAYOUTS), "name-index")
     return (
-        _with_signatures(names.select("name"), "name", _PROBE_LAYOUTS)
-        .join(index, "signature")
-        .drop("signature")
-        .distinct()
+        candidate_pairs(names, known, crowd)
         .withColumn("distance", F.levenshtein("name", "known_name", MAX_EDITS))
         .where("distance >= 0")
         .groupBy("name")
