@@ -84,6 +84,7 @@ def discount_bands(sales: DataFrame, limits_pct: Sequence[int] = (0, 5, 20, 50))
     """Per category and depth of discount, what was given away and how many sales made a loss.
 
     A band reaches ``up_to_pct`` of the undiscounted amount; null stands for anything deeper.
+    Sales without a catalogue category, a price or a discount belong to no band and are left out.
     """
     discount, gross = F.col("discount"), F.expr("price * quantity")
     band = F.coalesce(*[F.when(discount * 100 <= gross * limit, limit) for limit in limits_pct])

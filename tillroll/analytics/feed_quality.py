@@ -109,6 +109,8 @@ def label_variants(rows: DataFrame, rules: CurationRules = DEFAULT_RULES) -> Dat
     spellings = materialize(counted, "spellings")
     label = ["column_name", "standard_value"]
     variants = spellings.groupBy(*label).agg(F.expr("count(*) AS variants"))
+    # Only a join of two stored tables lets adaptive execution split a label with many spellings.
+    variants = materialize(variants, "variants")
     return spellings.join(variants, label).select(*spellings.columns, "variants")
 
 

@@ -78,8 +78,8 @@ def _with_averages(sums: DataFrame) -> DataFrame:
     return sums.withColumns(averages).drop("price_sum", "priced")
 
 
-def measures_by(sales: DataFrame, *dimensions: str) -> DataFrame:
-    """All measures per combination of labels, or overall; a null label forms no group.
+def measures_by(sales: DataFrame, *dimensions: str, keep_nulls: bool = False) -> DataFrame:
+    """All measures per combination of labels, or overall. Null is a label only if ``keep_nulls``.
 
     The measures are ``transactions``, ``quantity``, ``revenue``, ``profit``, ``discount``,
     ``average_order_value`` and ``avg_price``; Spark computes only those that are used. ``sales``
@@ -89,7 +89,7 @@ def measures_by(sales: DataFrame, *dimensions: str) -> DataFrame:
     # row's labels standardised a second time.
     labelled = " AND ".join(["true", *[f"{name} IS NOT NULL" for name in dimensions]])
     sums = sales.groupBy(*dimensions).agg(*_sums())
-    return _with_averages(sums.where(f"({labelled}) OR transactions = 0"))
+    return _with_averages(sums if keep_nulls else sums.where(f"({labelled}) OR transactions = 0"))
 
 
 def measures_by_label(sales: DataFrame, runs: DataFrame | None = None) -> DataFrame:

@@ -20,21 +20,31 @@ def null_cells(columns: Sequence[str]) -> Column:
     return F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in columns))
 
 
+def row_digest(columns: Sequence[str]) -> list[Column]:
+    """Two independent 64-bit hashes of a row's values, and of which of them are null."""
+    values = [F.col(quoted(name)) for name in columns]
+    return [F.xxhash64(F.lit(seed), *values, *map(F.isnull, values)) for seed in (1, 2)]
+
+
 def _table_profile(name: str, rows: DataFrame) -> DataFrame:
     columns = data_columns(rows)
-    distinct = rows.groupBy(*map(quoted, columns)).agg(F.expr("count(*) AS _copies"))
-    copies = F.col("_copies")
+    distinct = rows.groupBy(*row_digest(columns)).agg(
+        F.count("*").alias("copies"), F.sum(null_cells(columns)).alias("nulls")
+    )
     return distinct.select(
         F.lit(name).alias("table_name"),
-        total(copies).alias("total_rows"),
+        total("copies").alias("total_rows"),
         F.lit(len(columns)).alias("total_columns"),
-        total(null_cells(columns) * copies).alias("null_cells"),
-        total(copies - 1).alias("duplicate_rows"),
+        total("nulls").alias("null_cells"),
+        total(F.col("copies") - 1).alias("duplicate_rows"),
     )
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Size, null cells and exactly repeated rows of each table, from one scan of it."""
+    """Size, null cells and exactly repeated rows of each table, from one scan of it.
+
+    Rows are compared by a 128-bit digest, so no value, and no personal data, is shuffled.
+    """
     return stack(_table_profile(name, rows) for name, rows in tables.items())
 
 

@@ -12,9 +12,10 @@ from tillroll.queries import inputs
 _MONTH = ("transaction_year", "transaction_month")
 
 
-def _performance(sales: DataFrame, *dimensions: str) -> DataFrame:
-    measures = as_doubles(kpis.measures_by(sales, *dimensions), "revenue", "profit")
-    return measures.select(*dimensions, "transactions", "revenue", "profit")
+def _performance(sales: DataFrame, *dimensions: str, keep_nulls: bool = False) -> DataFrame:
+    measures = kpis.measures_by(sales, *dimensions, keep_nulls=keep_nulls)
+    amounts = ("revenue", "profit")
+    return as_doubles(measures.select(*dimensions, "transactions", *amounts), *amounts)
 
 
 def kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +49,9 @@ def city_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions, revenue and profit per payment method and status, to see what went unpaid."""
-    return _performance(inputs.sales(spark, data_dir), "payment_method", "payment_status")
+    """Transactions, revenue and profit per payment method and status, unknown ones included."""
+    sales = inputs.sales(spark, data_dir)
+    return _performance(sales, "payment_method", "payment_status", keep_nulls=True)
 
 
 def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +80,7 @@ def revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discount_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, profit and loss-making sales per category and depth of discount."""
+    """Revenue, profit and losses per category and depth of discount, where both are known."""
     return dashboards.discount_bands(inputs.sales(spark, data_dir))
 
 

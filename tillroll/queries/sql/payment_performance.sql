@@ -1,4 +1,4 @@
 -- uses: sales
 SELECT payment_method, payment_status, count(*) AS transactions,
        coalesce(sum(revenue), 0)::DOUBLE AS revenue, coalesce(sum(profit), 0)::DOUBLE AS profit
-FROM sales WHERE payment_method IS NOT NULL AND payment_status IS NOT NULL GROUP BY ALL
+FROM sales GROUP BY ALL
