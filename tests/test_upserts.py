@@ -3,11 +3,12 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import FEED_1, FEED_2, catalog, feed, sale, stacked, tuples
-from tillroll.operators.validation import MISSING_IDS, InvalidInputError
+from tests.support import FEED_1, FEED_2, catalog, feed, sale, settings, stacked, tuples
+from tillroll.operators.validation import MISSING_IDS, REUSED_DELIVERY_ID, InvalidInputError
 from tillroll.plans.curation import curate, published
 from tillroll.plans.incremental import IncrementalLoad
 from tillroll.sinks import audit
@@ -39,11 +40,30 @@ def test_merges_write_only_changes_and_survive_repeats_and_folding(spark, out):
     Path(out, "version=4", "_SUCCESS").unlink()
     assert tuples(table.read()) == wanted
     assert sorted(path.name for path in Path(out).glob("segment=*")) == ["segment=1", "segment=3"]
+    assert tuples(spark.read.parquet(f"{out}/segment=3"), "id", "position", "note") == wanted
 
     with pytest.raises(Exception, match="A row has no id"):
         table.merge(4, rows((None, 1, "keyless")), earliest)
 
 
+def test_scattered_late_ids_open_only_the_files_of_their_ranges(spark, out):
+    history = spark.range(0, 10**10, 10**7).selectExpr("id", "'old' AS note")
+    table, late = MergeTable(spark, out, ["id"]), {0, 5 * 10**9, 999 * 10**7}
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.merge(0, history)
+    table.merge(1, history.limit(0))
+
+    files = Path(out).glob("version=0/change=added/*.parquet")
+    others = {f: f.read_bytes() for f in files if late.isdisjoint(pq.read_table(f)["id"].to_pylist())}
+    assert len(others) >= 5
+    for file in others:
+        file.write_bytes(b"deliberately corrupted, so that reading it fails")
+    table.merge(2, history.where(history.id.isin(late)).selectExpr("id", "'late' AS note"))
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert tuples(table.read().groupBy("note").count()) == [("late", 3), ("old", 997)]
+
+
 def test_incremental_load_equals_a_rebuild_after_failures_and_repeats(spark, out, monkeypatch):
     def deliver(name, first, second):
         feeds = {"first": feed(spark, first), "second": feed(spark, second)}
@@ -72,6 +92,10 @@ def test_incremental_load_equals_a_rebuild_after_failures_and_repeats(spark, out
     assert tuples(load.read()) == tuples(rebuilt)
     counts = tuples(load.audits(), "delivery_id", "rows_loaded", "rows_inserted", "rows_replaced")
     assert counts == [("monday", 7, 6, 0), ("tuesday", 7, 3, 3)]
+    assert load.transactions.changes(2).isEmpty() and load.median_priced.changes(2).isEmpty()
+
+    with pytest.raises(InvalidInputError, match=REUSED_DELIVERY_ID):
+        deliver("tuesday", [*FEED_1[1:], sale(1, price=1)], [])
 
 
 def test_daily_kpis_move_a_superseded_sale_once_even_if_its_batch_is_replayed(

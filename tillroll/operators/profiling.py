@@ -26,6 +26,12 @@ def row_digest(columns: Sequence[str]) -> list[Column]:
     return [F.xxhash64(F.lit(seed), *values, *map(F.isnull, values)) for seed in (1, 2)]
 
 
+def content_fingerprint(rows: DataFrame) -> str:
+    """A digest of a whole table that does not depend on the order of its rows or columns."""
+    sums = [total(part.cast("decimal(38)")) for part in row_digest(sorted(rows.columns))]
+    return "".join(f"{int(part) % 2**64:016x}" for part in rows.select(*sums).first())
+
+
 def _table_profile(name: str, rows: DataFrame) -> DataFrame:
     columns = data_columns(rows)
     distinct = rows.groupBy(*row_digest(columns)).agg(

@@ -20,6 +20,7 @@ MISSING_SHEETS = "Required sheets not found in Excel file"
 MISSING_TABLES = "Required tables not found"
 BAD_COLUMNS = "Schema validation failed"
 MISSING_IDS = "Missing transaction IDs detected"
+REUSED_DELIVERY_ID = "Delivery id was already used for other content"
 REPEATED_PRODUCTS = "Duplicate product_id values found in product dimension"
 
 

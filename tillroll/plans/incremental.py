@@ -9,21 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_RULES, CurationRules
-from tillroll.operators.frames import stack, union_feeds
+from tillroll.operators.dedup import keep_first
+from tillroll.operators.frames import lookup, stack, union_feeds
 from tillroll.operators.imputation import fallback_prices, fill_from_medians, price_histogram
 from tillroll.operators.metrics import add_metrics
-from tillroll.operators.validation import require_valid
+from tillroll.operators.profiling import content_fingerprint
+from tillroll.operators.validation import REUSED_DELIVERY_ID, InvalidInputError, require_valid
 from tillroll.plans.curation import curate_without_medians, published
 from tillroll.schemas import AMOUNT, LOAD_ORDER
 from tillroll.session import concurrently
 from tillroll.sinks import audit
 from tillroll.sinks.merge_table import MergeTable, take_earliest
-from tillroll.storage import child, completed_versions, scratch_scope, write_table
+from tillroll.storage import child, completed_versions, materialize, scratch_scope, write_table
 
 log = logging.getLogger(__name__)
 
 DELIVERY_AUDIT = {
     "delivery_id": "string",
+    "fingerprint": "string",
     "run_status": "string",
     "error": "string",
     "rows_loaded": "bigint",
@@ -39,11 +42,11 @@ class IncrementalLoad:
     The folder holds, each in one version per delivery:
 
     * ``transactions``: the first valid row of each transaction, priced without medians;
-    * ``price_counts``: the running price histogram that the medians come from;
+    * ``price_counts`` and ``fallbacks``: the running price histogram and its medians;
     * ``median_priced``: the few transactions that depend on a median, at its current value;
     * ``audit``: the delivery's record. It is written last and is what makes the version count.
 
-    A merge thus writes the delivery's own rows plus the median-priced ones, never the history.
+    A merge thus writes the delivery's own rows and those whose median it moves, never the history.
     Every delivery lists the same feeds in the same order, and the catalogue stays the same.
     """
 
@@ -51,6 +54,7 @@ class IncrementalLoad:
         self.spark = spark
         self.folder = folder
         self.transactions = MergeTable(spark, child(folder, "transactions"), ["transaction_id"])
+        self.median_priced = MergeTable(spark, child(folder, "median_priced"), ["transaction_id"])
         self._audit_folder = child(folder, audit.AUDIT_OUTPUT)
 
     def merge(
@@ -61,25 +65,32 @@ class IncrementalLoad:
         salt: str | None = None,
         rules: CurationRules = DEFAULT_RULES,
     ) -> bool:
-        """Merge a delivery, unless one of that id already was; returns whether it did.
+        """Merge a delivery, and return whether it was new.
 
-        A delivery that fails is recorded under ``failed_deliveries`` and changes nothing.
+        One that comes again is merged again, but changes no row and counts no price twice. A known
+        id with other content is refused. A delivery that fails is recorded under
+        ``failed_deliveries`` and changes nothing.
         """
         version = self._next_version()
-        if version and not self.audits().where(F.col("delivery_id") == delivery_id).isEmpty():
-            log.info("Delivery %s is already merged", delivery_id)
-            return False
         try:
             require_valid(feeds, products)
+            rows = union_feeds(feeds.values())
+            fingerprint = content_fingerprint(stack([rows, products]))
+            earlier = self.audits().where(F.col("delivery_id") == delivery_id).first()
+            if earlier and earlier.fingerprint != fingerprint:
+                raise InvalidInputError(REUSED_DELIVERY_ID, delivery_id)
+            new_prices = price_histogram(rows.limit(0) if earlier else rows, products)
             with scratch_scope(self.spark):
-                counts = self._apply(version, union_feeds(feeds.values()), products, salt, rules)
+                counts = self._apply(version, rows, products, new_prices, salt, rules)
         except Exception as error:
             failure = self._record(delivery_id, audit.FAILED, error=audit.describe(error))
             failure.write.mode("append").json(child(self.folder, "failed_deliveries"))
             raise
-        success = self._record(delivery_id, audit.SUCCESS, **counts)
-        audit.write_audit(success, self._audit_folder, f"version={version}")
-        return True
+        status = audit.REPEATED if earlier else audit.SUCCESS
+        log.info("Delivery %s: %s, %s", delivery_id, status, counts)
+        record = self._record(delivery_id, status, fingerprint=fingerprint, **counts)
+        audit.write_audit(record, self._audit_folder, f"version={version}")
+        return not earlier
 
     def read(self) -> DataFrame:
         """The curated table as of the last completed delivery."""
@@ -87,14 +98,15 @@ class IncrementalLoad:
         if not version:
             raise LookupError(f"No delivery has been merged into {self.folder}")
         settled = self.transactions.read(before=version).where("price IS NOT NULL")
-        restated = self._stored("median_priced", version - 1)
+        restated = self.median_priced.read(before=version).where("_current").drop("_current")
         return published(settled.unionByName(restated).drop("category"))
 
     def audits(self) -> DataFrame:
-        """One record per merged delivery."""
+        """One record per merged delivery; those of repeats are left out."""
         versions = range(self._next_version())
         paths = [child(self._audit_folder, f"version={number}") for number in versions]
-        return audit.read_records(self.spark, paths, DELIVERY_AUDIT)
+        records = audit.read_records(self.spark, paths, DELIVERY_AUDIT)
+        return records.where(F.col("run_status") == audit.SUCCESS)
 
     def _next_version(self) -> int:
         return len(completed_versions(self.spark, self._audit_folder, "version"))
@@ -115,6 +127,7 @@ class IncrementalLoad:
         version: int,
         rows: DataFrame,
         products: DataFrame,
+        new_prices: DataFrame,
         salt: str | None,
         rules: CurationRules,
     ) -> dict[str, int]:
@@ -123,18 +136,18 @@ class IncrementalLoad:
         incoming = curate_without_medians(tagged, products, salt, rules).withColumnRenamed(
             "_typed_category", "category"
         )
-        first_copy, delivered_prices = take_earliest(LOAD_ORDER), price_histogram(rows, products)
+        first_copy = take_earliest(LOAD_ORDER)
         _, fallbacks, rows_loaded = concurrently(
             self.spark,
             [
                 lambda: self.transactions.merge(version, incoming, first_copy, recall=LOAD_ORDER),
-                lambda: self._update_medians(version, delivered_prices, rules),
+                lambda: self._update_medians(version, new_prices, rules),
                 rows.count,
             ],
         )
         changes = self.transactions.changes(version)
-        restated = fill_from_medians(self._unpriced(version, changes), fallbacks)
-        self._store("median_priced", version, add_metrics(restated, rules))
+        restated = fill_from_medians(self._to_restate(version, changes, fallbacks), fallbacks)
+        self.median_priced.merge(version, add_metrics(restated, rules), recall=["_current"])
 
         added, retired = changes.selectExpr(
             "count_if(change = 'added')", "count_if(change = 'retired')"
@@ -154,17 +167,25 @@ class IncrementalLoad:
                 .agg(F.expr("sum(occurrences) AS occurrences"))
             )
         stored = self._store("price_counts", version, counts)
-        return fallback_prices(stored, fill_all=rules.fill_all_prices)
+        fallbacks = fallback_prices(stored, fill_all=rules.fill_all_prices)
+        return self._store("fallbacks", version, fallbacks)
 
-    def _unpriced(self, version: int, changes: DataFrame) -> DataFrame:
-        """The transactions that depend on a median after this delivery, with their price unset."""
-        fresh = changes.where("change = 'added' AND price IS NULL").drop("change")
+    def _to_restate(self, version: int, changes: DataFrame, fallbacks: DataFrame) -> DataFrame:
+        """The median-priced rows that a delivery brings, supersedes or moves, with no price."""
+        fresh = changes.where("change = 'added' AND price IS NULL")
+        fresh = fresh.drop("change").withColumn("_current", F.lit(True))
         if not version:
             return fresh
-        superseded = changes.where("change = 'retired'").select("transaction_id")
-        earlier = self._stored("median_priced", version - 1)
-        return fresh.unionByName(
-            earlier.join(superseded, "transaction_id", "left_anti").withColumn(
-                "price", F.lit(None).cast(AMOUNT)
-            )
-        )
+        stored = self.median_priced.read(before=version).where("_current")
+        retired = changes.where("change = 'retired'").select("transaction_id")
+        superseded = stored.join(retired, "transaction_id", "left_semi")
+        before = self._stored("fallbacks", version - 1)
+        moved = before.exceptAll(fallbacks).union(fallbacks.exceptAll(before)).select("category")
+        by_priority = [
+            fresh,
+            superseded.withColumn("_current", F.lit(False)),
+            lookup(stored, materialize(moved, "moved-medians"), ["category"], "left_semi"),
+        ]
+        rows = stack(own.withColumn("_priority", F.lit(n)) for n, own in enumerate(by_priority))
+        chosen = keep_first(rows, ["transaction_id"], ["_priority"]).drop("_priority")
+        return chosen.withColumn("price", F.lit(None).cast(AMOUNT))

@@ -4,28 +4,37 @@ Each merge adds a folder ``version=<n>`` with the rows it ``added`` and the stor
 ``retired``; the table is the added rows minus the retired ones. A version counts once Spark has
 marked its folder complete, and repeating a version writes the same folder again, so a merge that
 was cut off is simply run once more.
+
+Rows are filed by ranges of neighbouring keys, and each folder has an index of the ranges in its
+files. A merge opens only the files that hold a range it touches, however late or scattered its keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cached_property, reduce
-from operator import or_
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
-
-from tillroll.operators.frames import quoted
-from tillroll.storage import child, completed_versions, materialize, write_table
+from pyspark.sql.types import StructType
+
+from tillroll.operators.frames import quoted, stack
+from tillroll.storage import (
+    child,
+    completed_versions,
+    exists,
+    materialize,
+    numbered_folders,
+    write_table,
+)
 
 # Given the stored and the incoming row of a key as structs, returns the row that replaces the
 # stored one, or null to leave it.
 Resolver = Callable[[Column, Column], Column]
 
-# A merge looks for stored rows in at most this many ranges of ids, made of blocks of this width.
-_KEY_RANGES = 32
-_KEY_BLOCK = 1 << 20
+# Keys share a range if they differ only in this many final digits or characters.
+_RANGE_DIGITS = 4
+_INDEX = "_index/ranges"
 
 
 def take_incoming(stored: Column, incoming: Column) -> Column:
@@ -53,11 +62,17 @@ def _packed(names: Sequence[str]) -> str:
     return f"struct({', '.join(map(quoted, names))})"
 
 
+def _folders(segments: Sequence[tuple[int, int]], versions: Sequence[int]) -> list[str]:
+    folded = [f"segment={last}/since={first}" for first, last in segments]
+    return [*folded, *(f"version={version}" for version in versions)]
+
+
 class MergeTable:
     """A table with one row per key, for one writer at a time. A null key fails the merge.
 
-    Every ``fold_after`` versions are copied into one segment, so readers open far fewer files while
-    no row is rewritten more than once. Folded versions are left for retention rules to expire.
+    Every ``fold_after`` versions are folded into a segment, without the rows that they retired. A
+    new segment takes in the latest ones that span no more versions, so there are only a few, and a
+    row is rewritten a logarithmic number of times. Folded folders are left for retention rules.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_after: int = 100):
@@ -73,11 +88,11 @@ class MergeTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those as they stood ``before`` a version."""
-        return self._live_rows(before).drop("_added_in")
+        return self._live_rows(self._scan(self._parts(before))).drop("_added_in")
 
     def changes(self, version: int) -> DataFrame:
         """What one merge did: its rows with ``change`` set to ``added`` or ``retired``."""
-        return self._scan("version", [version]).drop("_added_in")
+        return self._scan([f"version={version}"]).drop("_added_in")
 
     def merge(
         self,
@@ -94,58 +109,100 @@ class MergeTable:
         keyed = incoming.withColumns(
             {key: F.coalesce(key, F.raise_error(f"A row has no {key}")) for key in self.keys}
         )
-        segments, versions = self._parts(before=version)
-        if len(versions) >= self.fold_after:
-            self._write(self._scan("version", versions), f"segment={versions[-1]}")
-        if segments or versions:
-            changes = self._changes_from(materialize(keyed, "incoming"), version, resolve, recall)
+        self._fold(before=version)
+        if parts := self._parts(before=version):
+            keyed = materialize(keyed, "incoming")
+            log = self._scan(self._touched_files(parts, keyed))
+            changes = self._changes_from(keyed, log, version, resolve, recall)
         else:
             self.schema = write_table(incoming.limit(0), self.path, "schema").schema
             changes = keyed.selectExpr("*", f"{version}L AS _added_in", "'added' AS change")
         self._write(changes, f"version={version}")
 
-    def _write(self, changes: DataFrame, name: str) -> None:
-        write_table(changes.sortWithinPartitions("change", *self.keys), self.path, name, "change")
-
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The segments, each numbered by its last version, and the versions after them."""
-        segments = completed_versions(self.spark, self.path, "segment", before=before)
-        after = max(segments, default=-1)
+    def _key_range(self) -> Column:
+        key = f"string({quoted(self.keys[0])})"
+        return F.expr(f"left({key}, length({key}) - {_RANGE_DIGITS})").alias("_key_range")
+
+    def _write(self, changes: DataFrame, part: str) -> None:
+        by_range = changes.select("*", self._key_range()).hint("rebalance", "_key_range")
+        ordered = by_range.drop("_key_range").sortWithinPartitions("change", *self.keys)
+        write_table(ordered, self.path, part, "change")
+
+    def _spans(self, before: int | None) -> tuple[list[tuple[int, int]], list[int]]:
+        """The first and last version of each segment in use, and the versions after them."""
+        segments: list[tuple[int, int]] = []
+        for last in reversed(numbered_folders(self.spark, self.path, "segment")):
+            limit = segments[0][0] if segments else before
+            if limit is None or last < limit:
+                folder = child(self.path, f"segment={last}")
+                for first in completed_versions(self.spark, folder, "since")[:1]:
+                    segments.insert(0, (first, last))
+        after = segments[-1][1] if segments else -1
         return segments, completed_versions(self.spark, self.path, "version", after, before)
 
-    def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
+    def _parts(self, before: int | None) -> list[str]:
+        return _folders(*self._spans(before))
+
+    def _scan(self, places: Sequence[str]) -> DataFrame:
+        """The changes in some of the table's folders or files."""
         schema = StructType(list(self.schema)).add("_added_in", "long").add("change", "string")
-        folders = [child(self.path, f"{kind}={number}") for number in numbers]
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).drop(kind)
-
-    def _live_rows(self, before: int | None) -> DataFrame:
-        segments, versions = self._parts(before)
-        log = self._scan("version", versions)
-        if segments:
-            log = log.unionByName(self._scan("segment", segments))
-        identity = [*self.keys, "_added_in"]
-        retired = log.where("change = 'retired'").select(*identity)
-        live = log.where("change = 'added'").join(retired, identity, "left_anti")
+
+        def scan(kind: str) -> DataFrame:
+            paths = [child(self.path, place) for place in places if place.startswith(kind)]
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            return reader.parquet(*paths).select(*map(quoted, schema.names))
+
+        return stack(map(scan, {place.partition("=")[0] for place in places} or ["version"]))
+
+    def _uncancelled(self, log: DataFrame, change: str) -> DataFrame:
+        """The rows added but not retired, or retired but not added, within ``log``."""
+        identity, is_own = [*self.keys, "_added_in"], F.col("change") == change
+        return log.where(is_own).join(log.where(~is_own).select(*identity), identity, "left_anti")
+
+    def _live_rows(self, log: DataFrame) -> DataFrame:
+        live = self._uncancelled(log, "added")
         return live.selectExpr(*map(quoted, self.schema.names), "_added_in")
 
-    def _near(self, incoming: DataFrame) -> Column:
-        """A filter that covers the incoming ids and lets Parquet statistics skip most others."""
-        key = self.keys[0]
-        if not isinstance(self.schema[key].dataType, LongType):
-            return F.lit(True)
-        slot = F.expr(f"pmod({quoted(key)} div {_KEY_BLOCK}, {_KEY_RANGES})")
-        ranges = incoming.groupBy(slot).agg(F.min(key), F.max(key)).collect()
-        return reduce(or_, [F.col(key).between(low, high) for _, low, high in ranges], F.lit(False))
+    def _fold(self, before: int) -> None:
+        segments, versions = self._spans(before)
+        if len(versions) < self.fold_after:
+            return
+        first, last, absorbed = versions[0], versions[-1], []
+        while segments and segments[-1][1] - segments[-1][0] <= last - first:
+            absorbed.append(segments.pop())
+            first = absorbed[-1][0]
+        log = self._scan(_folders(absorbed, versions))
+        remaining = stack(self._uncancelled(log, change) for change in ("added", "retired"))
+        self._write(remaining, *_folders([(first, last)], []))
+
+    def _index(self, part: str) -> str:
+        """The location of a part's index, which the first merge that needs it makes."""
+        location = child(self.path, part, _INDEX)
+        if not exists(self.spark, child(location, "_SUCCESS")):
+            schema = StructType([self.schema[self.keys[0]]]).add("change", "string")
+            rows = self.spark.read.schema(schema).parquet(child(self.path, part))
+            file = F.expr(f"'{part}/change=' || change || '/' || _metadata.file_name AS file")
+            rows.select(self._key_range(), file).distinct().write.parquet(location, "overwrite")
+        return location
+
+    def _touched_files(self, parts: Sequence[str], incoming: DataFrame) -> list[str]:
+        reader = self.spark.read.schema("_key_range string, file string")
+        index = reader.parquet(*map(self._index, parts))
+        touched = index.join(incoming.select(self._key_range()).distinct(), "_key_range")
+        return [row.file for row in touched.select("file").distinct().collect()]
 
     def _changes_from(
-        self, incoming: DataFrame, version: int, resolve: Resolver, recall: Sequence[str] | None
+        self,
+        incoming: DataFrame,
+        log: DataFrame,
+        version: int,
+        resolve: Resolver,
+        recall: Sequence[str] | None,
     ) -> DataFrame:
         values = StructType([field for field in self.schema if field.name not in self.keys])
         recalled = recall or values.names
         stored = (
-            self._live_rows(before=version)
-            .where(self._near(incoming))
+            self._live_rows(log)
             .join(incoming.select(*self.keys), self.keys, "left_semi")
             .selectExpr(*self.keys, f"{_packed(recalled)} AS stored", "_added_in AS stored_in")
         )

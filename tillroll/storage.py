@@ -42,22 +42,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def completed_versions(
-    spark: SparkSession, folder: str, kind: str, after: int = -1, before: int | None = None
-) -> list[int]:
-    """The numbers of the subfolders ``<kind>=<number>`` that Spark finished writing, ascending."""
+def numbered_folders(spark: SparkSession, folder: str, kind: str) -> list[int]:
+    """The numbers of the subfolders ``<kind>=<number>``, ascending."""
     filesystem, location = _locate(spark, folder)
     if not filesystem.exists(location):
         return []
     names = (status.getPath().getName() for status in filesystem.listStatus(location))
-    numbers = (int(name.partition("=")[2]) for name in names if name.startswith(f"{kind}="))
-    return sorted(
+    return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{kind}="))
+
+
+def completed_versions(
+    spark: SparkSession, folder: str, kind: str, after: int = -1, before: int | None = None
+) -> list[int]:
+    """Those of the :func:`numbered_folders` that Spark finished writing."""
+    return [
         number
-        for number in numbers
+        for number in numbered_folders(spark, folder, kind)
         if after < number
         and (before is None or number < before)
         and exists(spark, child(folder, f"{kind}={number}", "_SUCCESS"))
-    )
+    ]
 
 
 def _source_bytes(rows: DataFrame) -> int | None:
