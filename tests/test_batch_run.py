@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import FEED_1, FEED_2, catalog, expected, feed, sale, tuples
+from tests.support import FEED_1, FEED_2, assert_same_rows, catalog, expected, feed, sale, tuples
 from tests.workbook_builder import feed_sheet, run_sheets, workbook
 from tillroll import cli, queries
 from tillroll.functions.privacy import MissingSaltError
@@ -16,7 +16,7 @@ from tillroll.operators import validation
 from tillroll.plans.batch_run import reconcile_outputs, run_curation, run_on_folder
 from tillroll.queries.curation import curation_run, failed_run_audit
 from tillroll.schemas import PERSONAL_COLUMNS, TRANSACTION
-from tillroll.sinks.audit import read_audit
+from tillroll.sinks.audit import RUN_QUALITY, read_audit
 from tillroll.sinks.csv_files import read_csv
 
 
@@ -50,8 +50,9 @@ def test_a_stopped_run_withdraws_the_earlier_success_and_a_restart_replaces_all(
         run_curation(spark, tables(spark), out, on_export=interrupt)
     assert outcome(spark, out)[0] == "RUNNING"
 
-    run_curation(spark, tables(spark), out)
+    audit = run_curation(spark, tables(spark), out)
     assert outcome(spark, out) == ("SUCCESS", None, 12, 8, 8)
+    assert tuples(audit, *RUN_QUALITY) == [(3, 2, 2, 2, 100 * 17 / 192, False, True)]
     assert tuples(reconcile_outputs(spark, out)) == [
         ("audit", 8, None),
         ("csv", 8, 1435),
@@ -105,7 +106,9 @@ def test_command_line_runs_one_workbook_and_keeps_extra_columns_and_coded_ids(sp
     with_extra = feed_sheet([sale("TXN-20", **{"till no.": 4})], [*TRANSACTION.names, "till no."])
     path = tmp_path / "march sales.xlsx"
     path.write_bytes(workbook(run_sheets(FEED_1) | {"retail_data2": with_extra}))
-    assert cli.main(["run", "--input", str(path), "--output", out]) == 0
+    command = ["run", "--input", str(path), "--output", out]
+    assert cli.main(command) == 1 and outcome(spark, out)[1] == validation.MISSING_IDS
+    assert cli.main([*command, "--id-type", "string"]) == 0
     assert outcome(spark, out) == ("SUCCESS", None, 8, 7, 7)
     assert ("TXN-20", "4") in tuples(read_csv(spark, out), "transaction_id", "`till no.`")
 
@@ -137,6 +140,18 @@ def test_command_line_lists_and_stores_queries(spark, sample_dir, out, capsys):
     assert spark.read.parquet(f"{out}/quality_funnel").count() == 5
 
 
+def test_command_line_leaves_exports_in_the_output_and_reports_read_the_stored_table(
+    spark, sample_dir, out
+):
+    for name in ("export_curated_csv", "curated_transactions"):
+        assert cli.main(["query", name, "--input", sample_dir, "--output", out]) == 0
+    assert list(Path(out).glob("curated_csv/*.csv"))
+    for name in ("kpi_report", "late_arrival_impact", "customer_cohort_retention"):
+        assert cli.main(["query", name, "--input", "absent", "--curated", out, "--output", out]) == 0
+        stored = spark.read.parquet(f"{out}/{name}")
+        assert_same_rows(stored.collect(), expected(sample_dir, name).fetchall())
+
+
 def test_every_query_is_documented():
     catalogue = (Path(__file__).parents[1] / "QUERIES.md").read_text("utf-8")
     for name, query in queries.available().items():

@@ -3,6 +3,7 @@
 from tests.support import tuples
 from tests.workbook_builder import grid, uploads, workbook
 from tillroll.plans.intake import admit_csv_lines, admit_staging, admit_workbooks
+from tillroll.sources.workbooks import sheet_rows
 from tillroll.schemas import TRANSACTION
 
 
@@ -33,7 +34,8 @@ def test_broken_csv_lines_are_quarantined_and_long_ones_are_read_whole(spark, ou
 
 
 def test_unreadable_workbooks_are_quarantined(spark, out, caplog):
-    rows = admit_workbooks(uploads(spark, b"junk", workbook({"tab": grid([["a"], [1]])})), out)
+    files = uploads(spark, b"junk", workbook({"tab": grid([["a"], [1]])}))
+    rows = admit_workbooks(sheet_rows(files), out)
     assert tuples(spark.read.parquet(f"{out}/quarantine"), "workbook_id") == [(1,)]
     assert "1 workbooks are unreadable" in caplog.text
     assert rows.where("workbook_id = 2").count() == 2

@@ -16,7 +16,7 @@ from tests.support import assert_same_rows, tuples
 from tests.workbook_builder import grid, uploads, workbook
 from tillroll.operators import workbook_checks
 from tillroll.queries import checks, ingestion
-from tillroll.schemas import FEED_TABLES, REQUIRED_COLUMNS
+from tillroll.schemas import FEED_TABLES, REQUIRED_COLUMNS, TRANSACTION
 from tillroll.sources import workbooks
 from tillroll.sources.xlsx import Workbook
 
@@ -85,7 +85,8 @@ def test_a_file_that_breaks_anywhere_gives_no_cells(spark):
 def test_columns_go_by_the_leftmost_exact_header(spark):
     header = ["quantity", "Price", "phone", "quantity", "other"]
     sheet = grid([header, [" 2 ", 5, 9876543210, 9], [], [None] * 4 + ["x"], [2.5]])
-    rows = workbooks.sheet_rows(uploads(spark, workbook({"retail_data2": sheet})))
+    files = uploads(spark, workbook({"retail_data2": sheet}))
+    rows = workbooks.table_rows(files, ["retail_data2"], TRANSACTION.names)
     assert tuples(workbooks.transactions(rows), "feed", "row_no", "quantity", "price", "phone") == [
         (2, 2, 2, None, "9876543210"),
         (2, 4, None, None, None),

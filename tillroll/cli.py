@@ -5,36 +5,64 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import queries
+from tillroll.config import CurationRules
 from tillroll.functions.privacy import SALT_VARIABLE, MissingSaltError
 from tillroll.operators.validation import NO_WORKBOOKS, InvalidInputError
 from tillroll.plans.batch_run import run_on_folder, run_on_workbook
-from tillroll.plans.workbook_runs import run_workbooks
+from tillroll.plans.table_runs import consolidate_workbooks
+from tillroll.plans.workbook_runs import export_workbooks, run_workbooks
+from tillroll.schemas import ID_TYPES
 from tillroll.session import build_session
+from tillroll.sinks.audit import read_audit
 from tillroll.sources.workbooks import workbook_files
 from tillroll.storage import write_table
 
 log = logging.getLogger("tillroll")
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    run = run_on_workbook if arguments.input.lower().endswith(".xlsx") else run_on_folder
-    return run(spark, arguments.input, arguments.output)
+def _rules(arguments: argparse.Namespace) -> CurationRules:
+    return CurationRules(id_type=arguments.id_type)
 
 
-def _run_each(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def _uploads(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     files = workbook_files(spark, arguments.input)
     if not files.inputFiles():
         raise InvalidInputError(NO_WORKBOOKS, arguments.input)
-    return run_workbooks(files, arguments.output).groupBy("run_status", "error").count()
+    return files
+
+
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    run = run_on_workbook if arguments.input.lower().endswith(".xlsx") else run_on_folder
+    return run(spark, arguments.input, arguments.output, rules=_rules(arguments))
+
+
+def _run_each(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    files, rules = _uploads(spark, arguments), _rules(arguments)
+    if arguments.exports:
+        audits = export_workbooks(files, arguments.output, rules=rules).outcomes()
+    else:
+        audits = run_workbooks(files, arguments.output, rules=rules)
+    return audits.groupBy("run_status", "error").count()
+
+
+def _consolidate(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    consolidate_workbooks(_uploads(spark, arguments), arguments.output, rules=_rules(arguments))
+    return read_audit(spark, arguments.output)
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    result = queries.available()[arguments.name](spark, arguments.input)
-    return write_table(result, arguments.output, arguments.name) if arguments.output else result
+    query = queries.available()[arguments.name]
+    folders = {"output_dir": arguments.output, "curated_dir": arguments.curated}
+    taken = {name: path for name, path in folders.items() if name in signature(query).parameters}
+    result = query(spark, arguments.input, **taken)
+    if arguments.output and "output_dir" not in taken:
+        return write_table(result, arguments.output, arguments.name)
+    return result
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -52,12 +80,22 @@ def _parser() -> argparse.ArgumentParser:
     run_each = commands.add_parser("run-each", help="curate every workbook in a folder separately")
     run_each.add_argument("--input", required=True, help="a folder of .xlsx files")
     run_each.add_argument("--output", required=True, help="the folder for rows, KPIs and audits")
+    run_each.add_argument("--exports", action="store_true", help="write files for each workbook")
     run_each.set_defaults(job=_run_each)
 
+    merge = commands.add_parser("consolidate", help="curate all workbooks in a folder as one run")
+    merge.add_argument("--input", required=True, help="a folder of .xlsx files")
+    merge.add_argument("--output", required=True, help="the folder for the tables, KPIs and audit")
+    merge.set_defaults(job=_consolidate)
+
+    for command in (run, run_each, merge):
+        command.add_argument("--id-type", choices=ID_TYPES, default="bigint", help="how to read ids")
+
     query = commands.add_parser("query", help="run a ready-made query")
     query.add_argument("name", choices=queries.available(), metavar="name")
     query.add_argument("--input", required=True, help="a folder of Parquet tables")
-    query.add_argument("--output", help="a folder in which to store the whole result as Parquet")
+    query.add_argument("--output", help="a folder for the query's files, or else its whole result")
+    query.add_argument("--curated", help="the output of curated_transactions, for a report to read")
     query.set_defaults(job=_query)
     return parser
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Literal
 
 # Upper-case spellings of the main categories, and the label that each stands for.
 CATEGORY_ALIASES = {
@@ -39,6 +40,9 @@ class CurationRules:
 
     ``fill_all_prices`` gives the overall median to any row that neither the catalogue nor its
     category can price. Without it, only rows that have no category get that far.
+
+    ``id_type`` says how transaction, customer and product ids are read from text, workbooks and
+    streams: as ``bigint``, or as ``string`` codes such as ``TXN-17``, which are compared exactly.
     """
 
     category_aliases: Mapping[str, str] = field(default_factory=CATEGORY_ALIASES.copy)
@@ -47,6 +51,7 @@ class CurationRules:
     date_formats: Sequence[str] = DATE_FORMATS
     fill_all_prices: bool = False
     null_warning_pct: float = NULL_WARNING_PCT
+    id_type: Literal["bigint", "string"] = "bigint"
 
 
 DEFAULT_RULES = CurationRules()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import lookup, stack
+from tillroll.schemas import TEXT
 
 UNMATCHED = "product_name_prod IS NULL"
 
@@ -16,8 +17,11 @@ def attach_catalog(rows: DataFrame, products: DataFrame, scope: Sequence[str] =
     """Add each row's catalogue entry as the struct ``catalog``, null for an unknown product.
 
     Price filling and enrichment both read that struct, so they share one join. The catalogue must
-    be unique on ``product_id``; no row is then added or lost.
+    be unique on ``product_id``; no row is then added or lost. Ids that are text match a numeric
+    catalogue id only as its plain digits.
     """
+    if rows.schema["product_id"].dataType == TEXT:
+        products = products.withColumn("product_id", F.col("product_id").cast(TEXT))
     entries = products.selectExpr(
         *scope, "product_id", "struct(product_name, category, price) AS catalog"
     )

@@ -12,25 +12,32 @@ from tillroll.config import DATE_FORMATS, DEFAULT_RULES, CurationRules
 from tillroll.functions.dates import parse_timestamp
 from tillroll.functions.numbers import convert_text
 from tillroll.functions.privacy import mask, resolve_salt
-from tillroll.functions.text import standard_category, standard_label, standard_product_name
+from tillroll.functions.text import (
+    is_blank,
+    standard_category,
+    standard_label,
+    standard_product_name,
+)
 from tillroll.operators.frames import quoted
-from tillroll.schemas import PERSONAL_COLUMNS, TEXT
+from tillroll.schemas import ID_COLUMNS, PERSONAL_COLUMNS, TEXT
 
 LABEL_COLUMNS = ("city", "payment_method", "payment_status")
 
 
 def apply_types(rows: DataFrame, schema: Iterable[StructField]) -> DataFrame:
-    """Convert columns to their declared non-text types; what does not fit, NaN too, is null."""
+    """Convert columns to their declared non-text types; what does not fit, NaN too, is null.
+
+    An id that is declared as text stays exactly as it is written, but is null if it is blank.
+    """
     actual = {field.name: field.dataType for field in rows.schema}
     conversions = {}
-    for field in schema:
-        if field.dataType not in (TEXT, actual.get(field.name, field.dataType)):
-            value = F.col(quoted(field.name))
-            conversions[field.name] = (
-                convert_text(value, field.dataType)
-                if actual[field.name] == TEXT
-                else value.try_cast(field.dataType)
-            )
+    for name, declared in ((field.name, field.dataType) for field in schema if field.name in actual):
+        value = F.col(quoted(name))
+        if declared == TEXT and name in ID_COLUMNS:
+            conversions[name] = F.when(~is_blank(value.cast(TEXT)), value.cast(TEXT))
+        elif declared not in (TEXT, actual[name]):
+            is_text = actual[name] == TEXT
+            conversions[name] = convert_text(value, declared) if is_text else value.try_cast(declared)
     return rows.withColumns(conversions) if conversions else rows
 
 

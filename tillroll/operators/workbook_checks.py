@@ -7,7 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import total
 from tillroll.operators import validation
+from tillroll.operators.dedup import VALID_QUANTITY
 from tillroll.schemas import CATALOG_TABLE, FEED_TABLES, REQUIRED_COLUMNS
 
 _SHEET = ("workbook_id", "sheet_name")
@@ -75,6 +77,20 @@ def profile_sheets(rows: DataFrame) -> DataFrame:
     )
 
 
+def profile_run_sheets(typed_rows: DataFrame) -> DataFrame:
+    """The same figures for the rows of a run, which know their ``digest`` and ``filled_cells``.
+
+    Only columns with a header count.
+    """
+    sheets = typed_rows.where("row_no IS NOT NULL").groupBy(*_SHEET)
+    return sheets.agg(
+        F.count("digest").alias("total_rows"),
+        F.expr("max(array_size(array_distinct(array_compact(header)))) AS total_columns"),
+        F.expr("total_rows * total_columns - sum(nvl2(digest, filled_cells, 0)) AS null_cells"),
+        F.expr("total_rows - count(DISTINCT digest) AS duplicate_rows"),
+    )
+
+
 def _lacks_columns(sheet: str) -> Column:
     absent = F.array_except(F.lit(list(REQUIRED_COLUMNS[sheet])), "header")
     return _any_row(F.expr("row_no = 1") & _in_sheet(sheet) & (F.size(absent) > 0))
@@ -88,7 +104,7 @@ def _lacks_ids(sheet: str) -> Column:
 
 
 def verdicts(typed_rows: DataFrame) -> DataFrame:
-    """Per workbook, the first ``error`` that makes it unfit for a run, and its ``rows_loaded``.
+    """Per workbook, the first ``error`` that makes it unfit for a run, and counts of its feeds.
 
     The checks and their order are those of :func:`~tillroll.operators.validation.require_valid`.
     """
@@ -104,7 +120,16 @@ def verdicts(typed_rows: DataFrame) -> DataFrame:
         checks.append((_lacks_columns(sheet), validation.BAD_COLUMNS))
     repeats = F.count(product_key) > F.count_distinct(product_key)
     checks.append((repeats, validation.REPEATED_PRODUCTS))
+    is_sale = is_data & F.col("sheet_name").isin(*FEED_TABLES)
+    headers = [F.max(F.when(_in_sheet(sheet), F.col("header"))) for sheet in FEED_TABLES]
+    feed_columns = F.array_distinct(F.array_compact(F.concat(*headers)))
+    cells = F.count_if(is_sale) * F.size(feed_columns)
     return typed_rows.groupBy("workbook_id").agg(
         F.coalesce(*[F.when(failed, reason) for failed, reason in checks]).alias("error"),
-        F.count_if(is_data & F.col("sheet_name").isin(*FEED_TABLES)).alias("rows_loaded"),
+        feed_columns.alias("feed_columns"),
+        F.count_if(is_sale).alias("rows_loaded"),
+        F.count_if(is_sale & F.expr(VALID_QUANTITY)).alias("valid_rows"),
+        F.count_if(is_sale & F.isnull("price")).alias("missing_prices"),
+        cells.alias("cells"),
+        (cells - total(F.when(is_sale, F.col("filled_cells")))).alias("null_cells"),
     )

@@ -6,13 +6,16 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_RULES, CurationRules
+from tillroll.functions.money import total
 from tillroll.operators.catalog import UNMATCHED, resolve_products
-from tillroll.operators.dedup import first_valid_copies
-from tillroll.operators.frames import as_doubles, quoted
+from tillroll.operators.dedup import VALID_QUANTITY, first_valid_copies
+from tillroll.operators.frames import as_doubles, data_columns, quoted
 from tillroll.operators.imputation import fill_from_catalog, impute_prices
 from tillroll.operators.metrics import EXACT_METRICS, add_calendar, add_metrics
+from tillroll.operators.profiling import null_cells
 from tillroll.operators.standardize import (
     mask_personal_data,
     normalize_product_names,
@@ -24,6 +27,8 @@ from tillroll.storage import materialize
 
 log = logging.getLogger(__name__)
 
+CURATED_OUTPUT = "curated"
+
 # Columns that jobs use among themselves and do not publish.
 WORKING_COLUMNS = (*PROVENANCE_COLUMNS, *RESERVED_COLUMNS)
 
@@ -120,3 +125,26 @@ def report_unmatched(enriched: DataFrame) -> int:
     if unmatched:
         log.warning("%d rows have no product name in the catalogue", unmatched)
     return unmatched
+
+
+def run_figures(rows: DataFrame, sales: DataFrame, rules: CurationRules = DEFAULT_RULES) -> dict:
+    """What a run's audit says about its raw ``rows`` and stored ``sales``; also logs the warnings."""
+    columns = data_columns(rows)
+    counts = ["count(*)", f"count_if({VALID_QUANTITY})", "count_if(price IS NULL)"]
+    loaded, valid, unpriced, nulls = rows.agg(*map(F.expr, counts), total(null_cells(columns))).first()
+    cells, cleaned, unmatched = loaded * len(columns), sales.count(), report_unmatched(sales)
+    figures = {
+        "rows_loaded": loaded,
+        "rows_cleaned": cleaned,
+        "missing_prices": unpriced,
+        "invalid_quantities": loaded - valid,
+        "duplicates_removed": valid - cleaned,
+        "unmatched_rows": unmatched,
+        "null_pct": 100 * nulls / cells if cells else None,
+        "null_warning": 100 * nulls > rules.null_warning_pct * cells,
+        "unmatched_warning": unmatched > 0,
+    }
+    log.info("Cleaning: %s", figures)
+    if figures["null_warning"]:
+        log.warning("%.2f%% of the feeds' cells are null", figures["null_pct"])
+    return figures

@@ -7,11 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.config import DEFAULT_RULES, CurationRules
 from tillroll.operators import validation
 from tillroll.operators.dedup import rejected_rows
 from tillroll.operators.standardize import apply_types
 from tillroll.operators.validation import InvalidInputError
-from tillroll.schemas import INTEGER, PROVENANCE_COLUMNS, REQUIRED_COLUMNS, TRANSACTION
+from tillroll.schemas import PROVENANCE_COLUMNS, REQUIRED_COLUMNS, TRANSACTION, with_id_type
 from tillroll.sources.uploads import convert_staging, parse_csv_lines
 from tillroll.sources.workbooks import DATA_ROW, HEADER_ROW, cell_under, sheet_rows, workbook_files
 from tillroll.storage import materialize, write_table
@@ -22,6 +23,12 @@ TYPED_OUTPUT = "transactions"
 QUARANTINE_OUTPUT = "quarantine"
 
 
+def refused_rows(converted: DataFrame) -> DataFrame:
+    """The number and ``reason`` of each row of a converted upload that was not accepted."""
+    reason = "if(find_in_set('transaction_id', failed_columns) > 0, 'invalid_id', 'no_id')"
+    return converted.where("NOT accepted").selectExpr("row_no", f"{reason} AS reason")
+
+
 def admit_staging(upload: DataFrame, output_dir: str) -> DataFrame:
     """Convert an all-text upload in one pass and return all its rows as stored.
 
@@ -30,9 +37,7 @@ def admit_staging(upload: DataFrame, output_dir: str) -> DataFrame:
     """
     converted = convert_staging(upload)
     stored = write_table(converted, output_dir, TYPED_OUTPUT, "accepted")
-    reason = "if(find_in_set('transaction_id', failed_columns) > 0, 'invalid_id', 'no_id')"
-    set_aside = stored.where("NOT accepted").selectExpr("row_no", f"{reason} AS reason")
-    write_table(set_aside, output_dir, QUARANTINE_OUTPUT)
+    write_table(refused_rows(stored), output_dir, QUARANTINE_OUTPUT)
     return stored.select(*converted.columns)
 
 
@@ -50,32 +55,28 @@ def admit_csv_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     return stored.select(*parsed.columns)
 
 
-def admit_workbooks(uploads: DataFrame, output_dir: str) -> DataFrame:
-    """Decode workbooks once and return their sheet rows; ``quarantine`` lists unreadable files."""
-    rows = materialize(sheet_rows(uploads), "sheet-rows")
+def admit_workbooks(decoded: DataFrame, output_dir: str) -> DataFrame:
+    """Store decoded rows as ``sheets`` and return them; ``quarantine`` lists unreadable files."""
+    rows = write_table(decoded, output_dir, "sheets")
     unreadable = rows.selectExpr("workbook_id", "read_error AS reason").where("reason IS NOT NULL")
     if count := write_table(unreadable, output_dir, QUARANTINE_OUTPUT).count():
         log.warning("%d workbooks are unreadable; they are listed in %s", count, output_dir)
     return rows
 
 
-def _coded_ids(rows: DataFrame) -> set[str]:
-    """The id columns in which some cell is a code, such as ``TXN-17``, rather than a number."""
-    ids = dict.fromkeys(("transaction_id", "customer_id", "product_id"), INTEGER)
-    cells = rows.select("row_no", *[cell_under(name).alias(name) for name in ids])
-    counts = validation.conversion_counts(cells, ids).collect()
-    return {column.column_name for column in counts if column.failed_values}
-
+def workbook_tables(
+    spark: SparkSession, path: str, rules: CurationRules = DEFAULT_RULES
+) -> dict[str, DataFrame]:
+    """The required sheets of one workbook as tables, in which extra columns stay text.
 
-def workbook_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    """The required sheets of one workbook as tables. Extra columns and coded ids stay text."""
+    They are read from a scratch copy with personal data, so call this in a ``scratch_scope``.
+    """
     files = workbook_files(spark, path)
     if len(files.inputFiles()) != 1:
         raise InvalidInputError(validation.UNREADABLE_WORKBOOK, f"{path} is not one .xlsx file")
     needed = F.col("sheet_name").isin(*REQUIRED_COLUMNS) | F.isnotnull("read_error")
     rows = materialize(sheet_rows(files, spread=False).where(needed), "sheet-rows")
-    coded = _coded_ids(rows)
-    types = [field for field in TRANSACTION if field.name not in coded]
+    types = with_id_type(TRANSACTION, rules.id_type)
 
     tables = {}
     for sheet in rows.where(f"{HEADER_ROW} OR read_error IS NOT NULL").collect():

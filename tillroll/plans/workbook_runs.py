@@ -7,32 +7,88 @@ spread over the cluster as soon as they are decoded.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_RULES, CurationRules
-from tillroll.operators.kpis import kpi_report, measures_by
-from tillroll.operators.standardize import mask_personal_data
-from tillroll.operators.workbook_checks import verdicts
+from tillroll.functions.money import percentage, total
+from tillroll.operators.catalog import UNMATCHED
+from tillroll.operators.kpis import kpi_report
+from tillroll.operators.profiling import null_cells
+from tillroll.operators.standardize import apply_types, mask_personal_data
+from tillroll.operators.workbook_checks import profile_run_sheets, verdicts
 from tillroll.plans.curation import curate, published, stored
-from tillroll.schemas import CATALOG_TABLE, REQUIRED_COLUMNS, TRANSACTION
+from tillroll.schemas import (
+    CATALOG_TABLE,
+    CURATED_COLUMNS,
+    REQUIRED_COLUMNS,
+    TRANSACTION,
+    with_id_type,
+)
 from tillroll.session import concurrently
-from tillroll.sinks import audit
-from tillroll.sinks.kpi_json import write_kpi_json
+from tillroll.sinks import audit, run_folders
+from tillroll.sinks.kpi_json import kpi_documents, write_kpi_json
 from tillroll.sources import workbooks
 from tillroll.storage import child, exists, materialize, scratch_scope, write_table
 
+log = logging.getLogger(__name__)
+
 SCOPE = ("workbook_id",)
+AUDIT_COLUMNS = (*SCOPE, *audit.RUN_AUDIT, *audit.RUN_QUALITY)
+
+_SHEET_COLUMNS = ("read_error", "sheet_name", "header", "digest", "filled_cells")
 
 
 @dataclass(frozen=True)
-class WorkbookRuns:
-    """The verdict on each workbook, and the curated sales of those that passed."""
+class CheckedWorkbooks:
+    """The typed and masked rows of all required sheets, and the verdict on each workbook."""
 
+    rows: DataFrame
     verdicts: DataFrame
+
+    def _sound_rows(self) -> DataFrame:
+        failed = self.verdicts.where("error IS NOT NULL").select(*SCOPE)
+        return self.rows.where(workbooks.DATA_ROW).join(failed, list(SCOPE), "left_anti")
+
+    def feeds(self) -> DataFrame:
+        """The feed rows of the workbooks that passed, with their ``extra_cells``."""
+        return self._sound_rows().where("feed IS NOT NULL").drop(*_SHEET_COLUMNS)
+
+    def products(self) -> DataFrame:
+        """The catalogue rows of the workbooks that passed."""
+        return self._sound_rows().where(F.col("sheet_name") == CATALOG_TABLE)
+
+    def passed(self) -> DataFrame:
+        """The workbooks that passed, and the ``extra_columns`` that their exports get."""
+        taken = F.lit([*SCOPE, *TRANSACTION.names, *CURATED_COLUMNS])
+        extras = F.array_except("feed_columns", taken).alias("extra_columns")
+        return self.verdicts.where("error IS NULL").select(*SCOPE, extras)
+
+
+def check_workbooks(
+    uploads: DataFrame, salt: str | None = None, rules: CurationRules = DEFAULT_RULES
+) -> CheckedWorkbooks:
+    """Decode every file once, store what runs need of it without personal data, and validate it."""
+    filled = len(TRANSACTION) - null_cells(TRANSACTION.names) + F.size("extra_cells")
+    texts = workbooks.table_rows(uploads, REQUIRED_COLUMNS, TRANSACTION.names).withColumns(
+        {"feed": workbooks.feed_number(), "filled_cells": filled}
+    )
+    typed = apply_types(texts, with_id_type(TRANSACTION, rules.id_type))
+    rows = materialize(mask_personal_data(typed, salt), "sheet-rows")
+    return CheckedWorkbooks(rows, materialize(verdicts(rows), "workbook-verdicts"))
+
+
+@dataclass(frozen=True)
+class WorkbookRuns:
+    """Checked workbooks, and the curated sales of those that passed."""
+
+    checked: CheckedWorkbooks
     sales: DataFrame
+    rules: CurationRules
 
     def stored(self) -> WorkbookRuns:
         """The same runs with their sales computed once, for writing several outputs."""
@@ -42,58 +98,77 @@ class WorkbookRuns:
         """Store and return the curated rows of all successful workbooks."""
         return write_table(published(self.sales, SCOPE), output_dir, name)
 
+    def kpis(self) -> DataFrame:
+        """The KPI report of each successful workbook."""
+        return kpi_report(self.sales, self.checked.passed().select(*SCOPE))
+
     def write_kpis(self, output_dir: str) -> DataFrame:
         """Store each successful workbook's KPIs, as a table and as JSON, and return the table."""
-        succeeded = self.verdicts.where("error IS NULL").select(*SCOPE)
-        report = write_table(kpi_report(self.sales, succeeded), output_dir, "kpis")
+        report = write_table(self.kpis(), output_dir, "kpis")
         write_kpi_json(report, output_dir, SCOPE)
         return report
 
+    def write_profiles(self, output_dir: str) -> DataFrame:
+        """Store and return the profile of each successful workbook's three sheets."""
+        profiles = profile_run_sheets(self.checked.rows)
+        own = profiles.join(self.checked.passed(), list(SCOPE), "left_semi")
+        return write_table(own, output_dir, "sheet_profiles")
+
     def outcomes(self) -> DataFrame:
-        """One row per workbook: its status and error, and if it passed, its counts and totals."""
+        """One row per workbook: status and error, and if it passed, counts, warnings and totals."""
+        sums = self.sales.groupBy(*SCOPE).agg(
+            F.count("*").alias("transactions"),
+            F.expr(f"count_if({UNMATCHED}) AS unmatched"),
+            *[total(name).cast("double").alias(name) for name in ("revenue", "profit")],
+        )
+        kept, nulls, cells = F.col("transactions"), F.col("null_cells"), F.col("cells")
         figures = {
-            "rows_loaded": "rows_loaded",
-            "rows_cleaned": "transactions",
-            "rows_exported": "transactions",
-            "total_revenue": "double(revenue)",
-            "total_profit": "double(profit)",
+            "rows_loaded": F.col("rows_loaded"),
+            "rows_cleaned": kept,
+            "rows_exported": kept,
+            "total_revenue": F.col("revenue"),
+            "total_profit": F.col("profit"),
+            "missing_prices": F.col("missing_prices"),
+            "invalid_quantities": F.expr("rows_loaded - valid_rows"),
+            "duplicates_removed": F.col("valid_rows") - kept,
+            "unmatched_rows": F.col("unmatched"),
+            "null_pct": percentage(nulls, cells),
+            "null_warning": nulls * 100 > cells * self.rules.null_warning_pct,
+            "unmatched_warning": F.col("unmatched") > 0,
         }
-        return self.verdicts.join(measures_by(self.sales, *SCOPE), list(SCOPE), "left").selectExpr(
+        joined = self.checked.verdicts.join(sums, list(SCOPE), "left")
+        return joined.fillna(0, sums.drop(*SCOPE).columns).select(
             *SCOPE,
-            f"nvl2(error, '{audit.FAILED}', '{audit.SUCCESS}') AS run_status",
+            F.expr(f"nvl2(error, '{audit.FAILED}', '{audit.SUCCESS}') AS run_status"),
             "error",
-            *[f"nvl2(error, NULL, nvl({value}, 0)) AS {name}" for name, value in figures.items()],
-            f"'{audit.clock_time()}' AS run_timestamp",
+            *[F.when(F.isnull("error"), value).alias(name) for name, value in figures.items()],
+            F.lit(audit.clock_time()).alias("run_timestamp"),
         )
 
 
-def _typed_rows(uploads: DataFrame, salt: str | None) -> DataFrame:
-    """Decode every file once, and store what runs need of it with the personal data masked."""
-    needed = F.expr("cells IS NULL") | F.col("sheet_name").isin(*REQUIRED_COLUMNS)
-    typed = (
-        workbooks.with_named_cells(workbooks.sheet_rows(uploads).where(needed), TRANSACTION)
-        .withColumns(
-            {
-                "feed": workbooks.feed_number(),
-                "header": F.expr(f"if({workbooks.HEADER_ROW}, header, NULL)"),
-            }
-        )
-        .drop("cells")
-    )
-    return materialize(mask_personal_data(typed, salt), "sheet-rows")
-
-
 def curate_workbooks(
-    uploads: DataFrame, salt: str | None = None, rules: CurationRules = DEFAULT_RULES
+    uploads: DataFrame,
+    salt: str | None = None,
+    rules: CurationRules = DEFAULT_RULES,
+    *,
+    keep_extras: bool = False,
 ) -> WorkbookRuns:
     """Validate each workbook, and curate the sound ones against their own catalogue sheet."""
-    rows = _typed_rows(uploads, salt)
-    checked = materialize(verdicts(rows), "workbook-verdicts")
-    failed = checked.where("error IS NOT NULL").select(*SCOPE)
-    sound = rows.where(workbooks.DATA_ROW).join(failed, list(SCOPE), "left_anti")
-    feeds = sound.where("feed IS NOT NULL").drop("read_error", "sheet_name", "header")
-    products = sound.where(F.col("sheet_name") == CATALOG_TABLE)
-    return WorkbookRuns(checked, curate(feeds, products, rules=rules, scope=SCOPE))
+    checked = check_workbooks(uploads, salt, rules)
+    feeds = checked.feeds() if keep_extras else checked.feeds().drop("extra_cells")
+    return WorkbookRuns(checked, curate(feeds, checked.products(), rules=rules, scope=SCOPE), rules)
+
+
+def _log_findings(audits: DataFrame) -> None:
+    findings = {
+        "failed": "error IS NOT NULL",
+        "have too many null cells": "null_warning",
+        "have rows with no product name in their catalogue": "unmatched_warning",
+    }
+    counts = audits.selectExpr(*[f"count_if({test})" for test in findings.values()]).first()
+    for finding, count in zip(findings, counts):
+        if count:
+            log.warning("%d workbooks %s; see their audits", count, finding)
 
 
 def run_workbooks(
@@ -102,15 +177,52 @@ def run_workbooks(
     salt: str | None = None,
     rules: CurationRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Write curated rows, KPIs and lastly one audit per workbook, and return the stored audits."""
+    """Write tables of all runs' rows, KPIs, sheet profiles and lastly audits; return the audits."""
     spark = uploads.sparkSession
     with scratch_scope(spark):
         runs = curate_workbooks(uploads, salt, rules).stored()
-        audits = runs.outcomes().select(*SCOPE, *audit.RUN_AUDIT)
+        audits = runs.outcomes().select(*AUDIT_COLUMNS)
         # Earlier audits must not vouch for outputs that are about to be replaced.
         if exists(spark, child(output_dir, audit.AUDIT_OUTPUT)):
             audit.write_audit(audits.limit(0), output_dir)
-        concurrently(
-            spark, [lambda: runs.write_curated(output_dir), lambda: runs.write_kpis(output_dir)]
-        )
-        return audit.write_audit(audits, output_dir)
+        writers = (runs.write_curated, runs.write_kpis, runs.write_profiles)
+        concurrently(spark, [partial(write, output_dir) for write in writers])
+        audits = audit.write_audit(audits, output_dir)
+    _log_findings(audits)
+    return audits
+
+
+def export_workbooks(
+    uploads: DataFrame,
+    output_dir: str,
+    salt: str | None = None,
+    rules: CurationRules = DEFAULT_RULES,
+) -> WorkbookRuns:
+    """Give each workbook a folder with its own CSV, workbooks, KPI document and, lastly, audit.
+
+    The exports keep the extra columns of its feed sheets. A workbook that fails gets only an audit.
+    """
+    runs = curate_workbooks(uploads, salt, rules, keep_extras=True).stored()
+    started = runs.checked.verdicts.select(*SCOPE, F.lit(audit.clock_time()).alias("started_at"))
+    run_folders.open_runs(started, output_dir)
+    table, documents = published(runs.sales, SCOPE), kpi_documents(runs.kpis(), SCOPE)
+    passed = runs.checked.passed()
+    exported, _ = concurrently(
+        uploads.sparkSession,
+        [
+            lambda: run_folders.write_tables(table, passed, output_dir, "transaction_id"),
+            lambda: run_folders.write_documents(documents, output_dir, "kpis", "kpis.*"),
+        ],
+    )
+    outcomes = runs.outcomes().drop("rows_exported").select("*", run_folders.run_name())
+    audits = materialize(outcomes.join(exported, "run", "left").drop("run"), "audits")
+    run_folders.write_documents(audits, output_dir, "audit", *AUDIT_COLUMNS)
+    _log_findings(audits)
+    return runs
+
+
+def read_exports(runs: WorkbookRuns, output_dir: str) -> DataFrame:
+    """What :func:`export_workbooks` wrote: one row per workbook, ``format`` and transaction."""
+    schema = published(runs.sales, SCOPE).drop("extra_cells").schema
+    rows = run_folders.read_tables(runs.checked.passed(), output_dir, schema)
+    return rows.select(*SCOPE, "format", *CURATED_COLUMNS, "extra_cells")

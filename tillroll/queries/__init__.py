@@ -1,7 +1,8 @@
 """Ready-made jobs and reports over a folder of Parquet tables: ``query(spark, data_dir)``.
 
-Batch queries that write take an optional ``output_dir`` and otherwise use a scratch folder. Those
-that mask personal data take their salt from the ``PII_SALT`` environment variable.
+Queries that write take an ``output_dir``, and otherwise use a scratch folder. Those that mask
+personal data take a ``salt``, by default the ``PII_SALT`` environment variable. Reports take a
+``curated_dir`` that ``curated_transactions`` wrote, and otherwise start from the raw feeds.
 """
 
 from __future__ import annotations

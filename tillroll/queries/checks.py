@@ -13,7 +13,7 @@ from tillroll.sources.workbooks import sheet_rows
 
 
 def _workbook_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sheet_rows(read_table(spark, data_dir, inputs.WORKBOOKS_TABLE), columns=())
+    return sheet_rows(inputs.uploads(spark, data_dir), columns=())
 
 
 def check_required_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,5 +62,5 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_workbook_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, empty cells and repeated rows of every sheet of every uploaded workbook."""
-    uploads = read_table(spark, data_dir, inputs.WORKBOOKS_TABLE)
+    uploads = inputs.uploads(spark, data_dir)
     return workbook_checks.profile_sheets(sheet_rows(uploads))

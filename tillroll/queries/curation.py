@@ -6,17 +6,18 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.config import CurationRules
 from tillroll.operators.catalog import upsert_catalog
 from tillroll.operators.frames import as_doubles
 from tillroll.operators.kpis import kpi_report
 from tillroll.operators.standardize import apply_types
 from tillroll.operators.validation import InvalidInputError
-from tillroll.plans import batch_run, curation, workbook_runs
+from tillroll.plans import batch_run, curation, table_runs, workbook_runs
 from tillroll.plans.incremental import IncrementalLoad
 from tillroll.queries import inputs
-from tillroll.schemas import CATALOG_TABLE, FEED_TABLES, TRANSACTION
+from tillroll.schemas import CATALOG_TABLE, FEED_TABLES, LOAD_ORDER, TRANSACTION
 from tillroll.sinks import csv_files, kpi_json, workbooks
-from tillroll.sinks.audit import read_audit
+from tillroll.sinks.audit import RUN_AUDIT, read_audit
 from tillroll.sources.tables import read_table, read_tables
 from tillroll.storage import materialize, write_table
 from tillroll.streaming.replay import delivery_periods
@@ -24,62 +25,70 @@ from tillroll.streaming.replay import delivery_periods
 log = logging.getLogger(__name__)
 
 
-def _curated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curation.published(curation.curate(*inputs.checked(spark, data_dir)))
+def _curated(spark: SparkSession, data_dir: str, salt: str | None = None) -> DataFrame:
+    return curation.published(curation.curate(*inputs.checked(spark, data_dir), salt))
 
 
-def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_transactions(spark: SparkSession, data_dir: str, salt: str | None = None) -> DataFrame:
     """One priced, standardised and pseudonymised row per transaction."""
-    return curation.clean(*inputs.checked(spark, data_dir)).drop(*curation.WORKING_COLUMNS)
+    return curation.clean(*inputs.checked(spark, data_dir), salt).drop(*curation.WORKING_COLUMNS)
 
 
 def curated_transactions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, salt: str | None = None
 ) -> DataFrame:
     """Build and store the table that all reports read: clean rows with catalogue and metrics."""
     folder = inputs.destination(spark, output_dir)
-    stored = write_table(_curated(spark, data_dir), folder, "curated")
+    sales = curation.curate(*inputs.checked(spark, data_dir), salt).drop(*LOAD_ORDER)
+    stored = write_table(sales, folder, inputs.EXACT_OUTPUT)
     curation.report_unmatched(stored)
-    return stored
+    return curation.published(stored)
 
 
 def export_curated_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, salt: str | None = None
 ) -> DataFrame:
     """Export the curated table as CSV, and return it as read back."""
-    table, folder = _curated(spark, data_dir), inputs.destination(spark, output_dir)
+    table, folder = _curated(spark, data_dir, salt), inputs.destination(spark, output_dir)
     csv_files.write_csv(table, folder)
     return csv_files.read_csv(spark, folder, table.schema)
 
 
 def export_curated_workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, salt: str | None = None
 ) -> DataFrame:
     """Export the curated table as workbooks per city and month, and total them as read back."""
-    table = materialize(_curated(spark, data_dir), "curated")
+    table = materialize(_curated(spark, data_dir, salt), "curated")
     folder = inputs.destination(spark, output_dir)
     workbooks.write_workbooks(table, folder)
     groups = table.select(*workbooks.CITY_AND_MONTH).schema
     return as_doubles(workbooks.measure_workbooks(spark, folder, groups), "revenue")
 
 
-def export_kpi_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_kpi_json(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    curated_dir: str | None = None,
+) -> DataFrame:
     """Export the sixteen KPIs as one JSON document, and return its values as read back."""
     folder = inputs.destination(spark, output_dir)
-    kpi_json.write_kpi_json(kpi_report(inputs.sales(spark, data_dir)), folder)
+    kpi_json.write_kpi_json(kpi_report(inputs.sales(spark, data_dir, curated_dir)), folder)
     return kpi_json.read_kpi_json(spark, folder)
 
 
-def curation_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def curation_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, salt: str | None = None
+) -> DataFrame:
     """Run the whole batch job, from validation to the exports, and return its audit."""
-    audit = batch_run.run_on_folder(spark, data_dir, inputs.destination(spark, output_dir))
+    audit = batch_run.run_on_folder(spark, data_dir, inputs.destination(spark, output_dir), salt)
     return audit.select(
         "rows_loaded", "rows_cleaned", "rows_exported", "run_timestamp", "run_status"
     )
 
 
 def failed_run_audit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, salt: str | None = None
 ) -> DataFrame:
     """Run the job with the unchecked upload as feed 2, and return the audit even if refused."""
     folder = inputs.destination(spark, output_dir)
@@ -87,46 +96,90 @@ def failed_run_audit(
     tables = read_tables(spark, data_dir, [CATALOG_TABLE, *feed_names])
     tables[inputs.STAGING_TABLE] = apply_types(tables[inputs.STAGING_TABLE], TRANSACTION)
     try:
-        batch_run.run_curation(spark, tables, folder, feed_names=feed_names)
+        batch_run.run_curation(spark, tables, folder, salt, feed_names=feed_names)
     except InvalidInputError as refusal:
         log.warning("The run was refused: %s", refusal)
     return read_audit(spark, folder)
 
 
 def restart_after_stop(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, salt: str | None = None
 ) -> DataFrame:
     """Cut a run off between its exports, restart it, and report what each output then holds."""
     tables = inputs.run_tables(spark, data_dir)
-    return batch_run.rehearse_restart(spark, tables, inputs.destination(spark, output_dir))
+    return batch_run.rehearse_restart(spark, tables, inputs.destination(spark, output_dir), salt)
 
 
 def workbook_runs_curated(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, salt: str | None = None
 ) -> DataFrame:
     """Curate each sound workbook against its own catalogue sheet, and store the rows."""
-    runs = workbook_runs.curate_workbooks(read_table(spark, data_dir, inputs.WORKBOOKS_TABLE))
+    runs = workbook_runs.curate_workbooks(inputs.uploads(spark, data_dir), salt)
     return runs.write_curated(inputs.destination(spark, output_dir))
 
 
 def workbook_runs_kpis(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, salt: str | None = None
 ) -> DataFrame:
     """Compute and store the sixteen KPIs of each sound workbook."""
-    runs = workbook_runs.curate_workbooks(read_table(spark, data_dir, inputs.WORKBOOKS_TABLE))
+    runs = workbook_runs.curate_workbooks(inputs.uploads(spark, data_dir), salt)
     return runs.write_kpis(inputs.destination(spark, output_dir))
 
 
 def workbook_runs_audit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, salt: str | None = None
 ) -> DataFrame:
     """Run the whole job on every uploaded workbook; a bad file fails only its own audit."""
-    uploads = read_table(spark, data_dir, inputs.WORKBOOKS_TABLE)
-    return workbook_runs.run_workbooks(uploads, inputs.destination(spark, output_dir))
+    uploads, folder = inputs.uploads(spark, data_dir), inputs.destination(spark, output_dir)
+    return workbook_runs.run_workbooks(uploads, folder, salt).select("workbook_id", *RUN_AUDIT)
+
+
+def workbook_runs_quality(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, salt: str | None = None
+) -> DataFrame:
+    """Run the job on every workbook, and return the quality figures in each sound one's audit."""
+    uploads, folder = inputs.uploads(spark, data_dir), inputs.destination(spark, output_dir)
+    audits = workbook_runs.run_workbooks(uploads, folder, salt)
+    return audits.where("error IS NULL").select(
+        "workbook_id",
+        "rows_loaded",
+        "missing_prices",
+        "invalid_quantities",
+        "duplicates_removed",
+        "rows_exported",
+        "unmatched_rows",
+        "null_pct",
+        "null_warning",
+    )
+
+
+def workbook_run_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, salt: str | None = None
+) -> DataFrame:
+    """Give every workbook its own CSV, Excel, KPI and audit files, and read both exports back."""
+    uploads, folder = inputs.uploads(spark, data_dir), inputs.destination(spark, output_dir)
+    return workbook_runs.read_exports(workbook_runs.export_workbooks(uploads, folder, salt), folder)
+
+
+def consolidate_workbooks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, salt: str | None = None
+) -> DataFrame:
+    """Merge all sound workbooks into one catalogue and one curated table, each sale once."""
+    uploads, folder = inputs.uploads(spark, data_dir), inputs.destination(spark, output_dir)
+    return table_runs.consolidate_workbooks(uploads, folder, salt)
+
+
+def text_id_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, salt: str | None = None
+) -> DataFrame:
+    """Run the job on the text upload, with its ids declared as codes such as TXN-17."""
+    upload = read_table(spark, data_dir, inputs.STAGING_TABLE)
+    products, folder = inputs.catalog(spark, data_dir), inputs.destination(spark, output_dir)
+    return table_runs.run_on_upload(upload, products, folder, salt, CurationRules(id_type="string"))
 
 
 def incremental_curated_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, salt: str | None = None
 ) -> DataFrame:
     """Build the curated table delivery by delivery, with the last one offered twice."""
     feeds, products = inputs.feeds(spark, data_dir), inputs.catalog(spark, data_dir)
@@ -134,7 +187,7 @@ def incremental_curated_load(
     deliveries = list(enumerate(delivery_periods(feeds.values()), 1))
     for number, period in [*deliveries, deliveries[-1]]:
         delivered = {name: rows.where(period) for name, rows in feeds.items()}
-        load.merge(f"delivery-{number}", delivered, products)
+        load.merge(f"delivery-{number}", delivered, products, salt)
     return load.read()
 
 

@@ -12,26 +12,36 @@ from tillroll.queries import inputs
 SCORING_DATE = date(2022, 1, 1)
 
 
-def customer_rfm(spark: SparkSession, data_dir: str, as_of: date = SCORING_DATE) -> DataFrame:
+def customer_rfm(
+    spark: SparkSession, data_dir: str, as_of: date = SCORING_DATE, curated_dir: str | None = None
+) -> DataFrame:
     """Every customer's recency, frequency and spending, each scored from 1 to 5."""
-    return customers.rfm_scores(inputs.sales(spark, data_dir), as_of)
+    return customers.rfm_scores(inputs.sales(spark, data_dir, curated_dir), as_of)
 
 
-def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_cohort_retention(
+    spark: SparkSession, data_dir: str, curated_dir: str | None = None
+) -> DataFrame:
     """How many customers of each first-purchase month buy again in later months."""
-    return customers.cohort_retention(inputs.purchases(spark, data_dir))
+    return customers.cohort_retention(inputs.purchases(spark, data_dir, curated_dir))
 
 
-def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_identity_clusters(
+    spark: SparkSession, data_dir: str, salt: str | None = None
+) -> DataFrame:
     """The customer ids that are linked through shared masked emails or phones."""
-    return customers.identity_clusters(inputs.raw_rows(spark, data_dir))
+    return customers.identity_clusters(inputs.raw_rows(spark, data_dir), salt)
 
 
-def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_affinity(
+    spark: SparkSession, data_dir: str, curated_dir: str | None = None
+) -> DataFrame:
     """The pairs of products that are bought together, and how strongly they go together."""
-    return baskets.product_pairs(inputs.purchases(spark, data_dir))
+    return baskets.product_pairs(inputs.purchases(spark, data_dir, curated_dir))
 
 
-def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_product_sets(
+    spark: SparkSession, data_dir: str, curated_dir: str | None = None
+) -> DataFrame:
     """All sets of products, of any size, that are often bought together."""
-    return baskets.frequent_product_sets(inputs.purchases(spark, data_dir))
+    return baskets.frequent_product_sets(inputs.purchases(spark, data_dir, curated_dir))

@@ -19,9 +19,11 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.distinct_customers(inputs.purchases(spark, data_dir))
 
 
-def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_order_value_quantiles(
+    spark: SparkSession, data_dir: str, curated_dir: str | None = None
+) -> DataFrame:
     """Estimated order value percentiles per category, which the average hides."""
-    return sketches.order_value_percentiles(inputs.sales(spark, data_dir))
+    return sketches.order_value_percentiles(inputs.sales(spark, data_dir, curated_dir))
 
 
 def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:

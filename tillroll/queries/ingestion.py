@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import intake
 from tillroll.queries import inputs
+from tillroll.schemas import FEED_TABLES, TRANSACTION
 from tillroll.sources import workbooks
 from tillroll.sources.tables import read_table
 
@@ -29,20 +30,18 @@ def ingest_csv_feed(spark: SparkSession, data_dir: str, output_dir: str | None =
     return intake.admit_csv_lines(lines, inputs.destination(spark, output_dir))
 
 
-def _sheet_rows(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    uploads = read_table(spark, data_dir, inputs.WORKBOOKS_TABLE)
-    return intake.admit_workbooks(uploads, inputs.destination(spark, output_dir))
-
-
 def read_workbook_cells(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Every filled cell of every readable workbook as text, with its position and header."""
-    return workbooks.cells(_sheet_rows(spark, data_dir, output_dir))
+    decoded = workbooks.sheet_rows(inputs.uploads(spark, data_dir))
+    return workbooks.cells(intake.admit_workbooks(decoded, inputs.destination(spark, output_dir)))
 
 
 def read_workbook_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The feed sheets of all readable workbooks as one typed table."""
-    return workbooks.transactions(_sheet_rows(spark, data_dir, output_dir))
+    decoded = workbooks.table_rows(inputs.uploads(spark, data_dir), FEED_TABLES, TRANSACTION.names)
+    folder = inputs.destination(spark, output_dir)
+    return workbooks.transactions(intake.admit_workbooks(decoded.drop("digest"), folder))

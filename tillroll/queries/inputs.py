@@ -9,13 +9,16 @@ from tillroll.operators.validation import require_valid
 from tillroll.plans.curation import curate, curate_without_medians, surviving_rows
 from tillroll.schemas import CATALOG_TABLE, FEED_TABLES, PERSONAL_COLUMNS
 from tillroll.sources.tables import read_table, read_tables
-from tillroll.storage import scratch_folder
+from tillroll.storage import child, scratch_folder
 
 STAGING_TABLE = "retail_staging"
 CSV_LINES_TABLE = "retail_csv_lines"
 WORKBOOKS_TABLE = "retail_workbooks"
 UPDATES_TABLE = "product_updates"
 
+# The curated table with its amounts still as decimals, from which reports can be exact.
+EXACT_OUTPUT = "curated_exact"
+
 
 def feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The transaction feeds by name, in load order."""
@@ -27,6 +30,11 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CATALOG_TABLE)
 
 
+def uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploaded workbooks."""
+    return read_table(spark, data_dir, WORKBOOKS_TABLE)
+
+
 def run_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The feeds and the catalogue by name."""
     return read_tables(spark, data_dir, [*FEED_TABLES, CATALOG_TABLE])
@@ -45,18 +53,25 @@ def checked(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return union_feeds(tables.values()), products
 
 
-def sales(spark: SparkSession, data_dir: str, *, medians: bool = True) -> DataFrame:
+def sales(
+    spark: SparkSession, data_dir: str, curated_dir: str | None = None, *, medians: bool = True
+) -> DataFrame:
     """The curated rows for reporting: exact amounts, no personal data and so no need for a salt.
 
-    A report that reads no price can turn ``medians`` off and save a pass over the feeds.
+    They are read from ``curated_dir``, an output folder of ``curated_transactions``, or else made
+    from the feeds. A report that reads no price can turn ``medians`` off and save a pass over those.
     """
+    if curated_dir:
+        return spark.read.parquet(child(curated_dir, EXACT_OUTPUT))
     rows, products = checked(spark, data_dir)
     build = curate if medians else curate_without_medians
     return build(rows.drop(*PERSONAL_COLUMNS), products)
 
 
-def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One otherwise raw row per transaction, with its date parsed."""
+def purchases(spark: SparkSession, data_dir: str, curated_dir: str | None = None) -> DataFrame:
+    """Who bought how much of what and when: the stored :func:`sales`, or the surviving raw rows."""
+    if curated_dir:
+        return sales(spark, data_dir, curated_dir)
     return surviving_rows(raw_rows(spark, data_dir))
 
 

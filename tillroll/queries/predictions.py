@@ -20,41 +20,56 @@ CUSTOMER_CUTOFF = date(2021, 10, 1)
 
 
 def demand_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = FORECAST_CUTOFF,
+    curated_dir: str | None = None,
 ) -> DataFrame:
     """Each product's forecast demand for the four weeks from the cutoff, beside what was sold."""
-    return forecast_demand(inputs.purchases(spark, data_dir), cutoff)
+    return forecast_demand(inputs.purchases(spark, data_dir, curated_dir), cutoff)
 
 
 def churn_prediction(
-    spark: SparkSession, data_dir: str, cutoff: date = CUSTOMER_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = CUSTOMER_CUTOFF,
+    curated_dir: str | None = None,
 ) -> DataFrame:
     """Each customer's probability of buying nothing in the 90 days from the cutoff."""
-    return predict_churn(inputs.purchases(spark, data_dir), cutoff)
+    return predict_churn(inputs.purchases(spark, data_dir, curated_dir), cutoff)
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: date = CUSTOMER_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = CUSTOMER_CUTOFF,
+    curated_dir: str | None = None,
 ) -> DataFrame:
     """Ten catalogue products for each customer that they had not bought before the cutoff."""
-    purchases = inputs.purchases(spark, data_dir)
+    purchases = inputs.purchases(spark, data_dir, curated_dir)
     return recommend_products(purchases, inputs.catalog(spark, data_dir), cutoff)
 
 
-def customer_segments(spark: SparkSession, data_dir: str, as_of: date = SCORING_DATE) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, data_dir: str, as_of: date = SCORING_DATE, curated_dir: str | None = None
+) -> DataFrame:
     """Five segments of customers with similar recency, frequency and spending."""
-    return segment_customers(inputs.sales(spark, data_dir), as_of)
+    return segment_customers(inputs.sales(spark, data_dir, curated_dir), as_of)
 
 
-def predict_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_missing_category(
+    spark: SparkSession, data_dir: str, curated_dir: str | None = None
+) -> DataFrame:
     """A category for each transaction that the catalogue leaves out of the category KPIs."""
-    unclassified = inputs.sales(spark, data_dir).where("category_prod IS NULL")
+    unclassified = inputs.sales(spark, data_dir, curated_dir).where("category_prod IS NULL")
     named = unclassified.select(
         "transaction_id", "product_name_standardized", "category_trans", "price"
     )
     return predict_categories(named, inputs.catalog(spark, data_dir)).drop("price")
 
 
-def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_anomaly_scores(
+    spark: SparkSession, data_dir: str, curated_dir: str | None = None
+) -> DataFrame:
     """How unusual each transaction's price, quantity, discount and time are together."""
-    return score_transactions(inputs.sales(spark, data_dir))
+    return score_transactions(inputs.sales(spark, data_dir, curated_dir))

@@ -9,7 +9,6 @@ from tillroll.operators.dedup import cleaning_funnel
 from tillroll.plans.intake import quarantine_rejected_rows
 from tillroll.queries import inputs
 from tillroll.queries.curation import product_catalog_upsert
-from tillroll.sources.tables import read_table
 
 
 def quality_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +23,7 @@ def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbooks that were uploaded before, whose sales would otherwise be counted twice."""
-    return feed_quality.resent_uploads(read_table(spark, data_dir, inputs.WORKBOOKS_TABLE))
+    return feed_quality.resent_uploads(inputs.uploads(spark, data_dir))
 
 
 def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,14 +52,18 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.label_variants(inputs.raw_rows(spark, data_dir))
 
 
-def late_arrival_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_impact(
+    spark: SparkSession, data_dir: str, curated_dir: str | None = None
+) -> DataFrame:
     """How much of each month's business arrived after the month had ended."""
-    return feed_quality.late_arrivals(inputs.sales(spark, data_dir))
+    return feed_quality.late_arrivals(inputs.sales(spark, data_dir, curated_dir))
 
 
-def unmatched_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_products(
+    spark: SparkSession, data_dir: str, curated_dir: str | None = None
+) -> DataFrame:
     """The product ids that get no catalogue name, and the business they carry."""
-    sales = inputs.sales(spark, data_dir)
+    sales = inputs.sales(spark, data_dir, curated_dir)
     return catalog_quality.unmatched_products(sales, inputs.catalog(spark, data_dir))
 
 

@@ -18,14 +18,14 @@ def _performance(sales: DataFrame, *dimensions: str, keep_nulls: bool = False) -
     return as_doubles(measures.select(*dimensions, "transactions", *amounts), *amounts)
 
 
-def kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_report(spark: SparkSession, data_dir: str, curated_dir: str | None = None) -> DataFrame:
     """All sixteen business KPIs as one long table."""
-    return kpis.kpi_report(inputs.sales(spark, data_dir))
+    return kpis.kpi_report(inputs.sales(spark, data_dir, curated_dir))
 
 
-def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_totals(spark: SparkSession, data_dir: str, curated_dir: str | None = None) -> DataFrame:
     """The six headline KPIs in one row."""
-    return kpis.measures_by(inputs.sales(spark, data_dir)).selectExpr(
+    return kpis.measures_by(inputs.sales(spark, data_dir, curated_dir)).selectExpr(
         "double(revenue) AS total_revenue",
         "transactions AS total_transactions",
         "quantity AS total_quantity",
@@ -35,85 +35,105 @@ def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_performance(
+    spark: SparkSession, data_dir: str, curated_dir: str | None = None
+) -> DataFrame:
     """Transactions, revenue, profit, quantity and average price per catalogue category."""
-    measures = kpis.measures_by(inputs.sales(spark, data_dir), "category_prod")
+    measures = kpis.measures_by(inputs.sales(spark, data_dir, curated_dir), "category_prod")
     return as_doubles(measures, "revenue", "profit", "avg_price").selectExpr(
         "category_prod AS category", "transactions", "revenue", "profit", "quantity", "avg_price"
     )
 
 
-def city_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_performance(
+    spark: SparkSession, data_dir: str, curated_dir: str | None = None
+) -> DataFrame:
     """Transactions, revenue and profit per city."""
-    return _performance(inputs.sales(spark, data_dir), "city")
+    return _performance(inputs.sales(spark, data_dir, curated_dir), "city")
 
 
-def payment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_performance(
+    spark: SparkSession, data_dir: str, curated_dir: str | None = None
+) -> DataFrame:
     """Transactions, revenue and profit per payment method and status, unknown ones included."""
-    sales = inputs.sales(spark, data_dir)
+    sales = inputs.sales(spark, data_dir, curated_dir)
     return _performance(sales, "payment_method", "payment_status", keep_nulls=True)
 
 
-def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_trends(spark: SparkSession, data_dir: str, curated_dir: str | None = None) -> DataFrame:
     """Transactions, revenue and profit per calendar month."""
-    return _performance(inputs.sales(spark, data_dir), *_MONTH)
+    return _performance(inputs.sales(spark, data_dir, curated_dir), *_MONTH)
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products(spark: SparkSession, data_dir: str, curated_dir: str | None = None) -> DataFrame:
     """The ten best products by revenue, by quantity and by profit."""
-    return dashboards.top_products(inputs.sales(spark, data_dir))
+    return dashboards.top_products(inputs.sales(spark, data_dir, curated_dir))
 
 
-def top_categories_and_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_categories_and_cities(
+    spark: SparkSession, data_dir: str, curated_dir: str | None = None
+) -> DataFrame:
     """The three categories and the three cities with the most revenue."""
-    return dashboards.top_labels(inputs.sales(spark, data_dir), ["category", "city"])
+    return dashboards.top_labels(inputs.sales(spark, data_dir, curated_dir), ["category", "city"])
 
 
-def top_products_per_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_per_city_month(
+    spark: SparkSession, data_dir: str, curated_dir: str | None = None
+) -> DataFrame:
     """The ten best products by revenue in every city and month."""
-    return dashboards.top_products_within(inputs.sales(spark, data_dir), ["city", *_MONTH])
+    return dashboards.top_products_within(inputs.sales(spark, data_dir, curated_dir), ["city", *_MONTH])
 
 
-def revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_share(spark: SparkSession, data_dir: str, curated_dir: str | None = None) -> DataFrame:
     """Revenue and its percentage per category, city, payment method and payment status."""
-    return dashboards.revenue_share(inputs.sales(spark, data_dir))
+    return dashboards.revenue_share(inputs.sales(spark, data_dir, curated_dir))
 
 
-def discount_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def discount_performance(
+    spark: SparkSession, data_dir: str, curated_dir: str | None = None
+) -> DataFrame:
     """Revenue, profit and losses per category and depth of discount, where both are known."""
-    return dashboards.discount_bands(inputs.sales(spark, data_dir))
+    return dashboards.discount_bands(inputs.sales(spark, data_dir, curated_dir))
 
 
-def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_cube(spark: SparkSession, data_dir: str, curated_dir: str | None = None) -> DataFrame:
     """The dashboard measures for every combination of month, category, city and payment filters."""
-    return dashboards.filter_cube(inputs.sales(spark, data_dir))
+    return dashboards.filter_cube(inputs.sales(spark, data_dir, curated_dir))
 
 
-def profit_flat_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def profit_flat_cost(
+    spark: SparkSession, data_dir: str, curated_dir: str | None = None
+) -> DataFrame:
     """Each transaction's profit at a flat 40% cost, against the per-category cost model."""
-    restated = metrics.with_flat_cost(inputs.sales(spark, data_dir)).select(
+    restated = metrics.with_flat_cost(inputs.sales(spark, data_dir, curated_dir)).select(
         "transaction_id", "revenue", "total_cost", "profit", "profit_margin_pct", "profit_change"
     )
     return as_doubles(restated, "revenue", "total_cost", "profit", "profit_change")
 
 
-def profit_floored(spark: SparkSession, data_dir: str) -> DataFrame:
+def profit_floored(spark: SparkSession, data_dir: str, curated_dir: str | None = None) -> DataFrame:
     """Each transaction's profit floored at zero, and the loss that the floor hides."""
     amounts = ("revenue", "total_cost", "profit", "hidden_loss")
-    floored = as_doubles(metrics.with_floored_profit(inputs.sales(spark, data_dir)), *amounts)
+    floored = as_doubles(metrics.with_floored_profit(inputs.sales(spark, data_dir, curated_dir)), *amounts)
     return floored.select("transaction_id", *amounts, "profit_margin_pct")
 
 
-def weekly_product_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_product_trends(
+    spark: SparkSession, data_dir: str, curated_dir: str | None = None
+) -> DataFrame:
     """Each product's weekly revenue against the week before, over four weeks and to date."""
-    return trends.weekly_product_trends(inputs.sales(spark, data_dir))
+    return trends.weekly_product_trends(inputs.sales(spark, data_dir, curated_dir))
 
 
-def daily_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue_anomalies(
+    spark: SparkSession, data_dir: str, curated_dir: str | None = None
+) -> DataFrame:
     """The days on which a city's revenue departs sharply from its previous four weeks."""
-    return trends.daily_revenue_anomalies(inputs.sales(spark, data_dir))
+    return trends.daily_revenue_anomalies(inputs.sales(spark, data_dir, curated_dir))
 
 
-def seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonality_index(
+    spark: SparkSession, data_dir: str, curated_dir: str | None = None
+) -> DataFrame:
     """How each category's daily quantity varies by month of the year and by weekday."""
-    return trends.seasonality(inputs.sales(spark, data_dir, medians=False))
+    return trends.seasonality(inputs.sales(spark, data_dir, curated_dir, medians=False))

@@ -3,58 +3,79 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.queries import inputs
-from tillroll.sources.tables import read_table
-from tillroll.storage import scratch_folder
+from tillroll.schemas import PERSONAL_COLUMNS
 from tillroll.streaming import monitoring, sales, uploads
 from tillroll.streaming.replay import replay
 from tillroll.streaming.runtime import feed_stream, upload_stream
 
 
 def _replay_feeds(
-    spark: SparkSession, data_dir: str, start: Callable[[DataFrame], StreamingQuery]
+    spark: SparkSession, data_dir: str, start: Callable[[DataFrame], StreamingQuery], *unused: str
 ) -> None:
-    feeds = list(inputs.feeds(spark, data_dir).values())
+    feeds = [rows.drop(*unused) for rows in inputs.feeds(spark, data_dir).values()]
     replay(feeds, lambda inboxes: start(feed_stream(spark, inboxes)))
 
 
-def stream_curated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_curated_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, salt: str | None = None
+) -> DataFrame:
     """Curate the feeds continuously into one masked, enriched row per transaction."""
-    folder, products = scratch_folder(spark, "stream"), inputs.catalog(spark, data_dir)
-    _replay_feeds(spark, data_dir, lambda rows: sales.start_curation(rows, products, folder))
+    folder, products = inputs.destination(spark, output_dir), inputs.catalog(spark, data_dir)
+    _replay_feeds(spark, data_dir, lambda rows: sales.start_curation(rows, products, folder, salt))
     return sales.read_curated(spark, folder)
 
 
-def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_kpis(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep each sales day's headline KPIs current as repeats and late rows stream in."""
-    folder, products = scratch_folder(spark, "stream"), inputs.catalog(spark, data_dir)
-    _replay_feeds(spark, data_dir, lambda rows: sales.start_daily_kpis(rows, products, folder))
+    folder, products = inputs.destination(spark, output_dir), inputs.catalog(spark, data_dir)
+    start = partial(sales.start_daily_kpis, products=products, folder=folder)
+    _replay_feeds(spark, data_dir, start, *PERSONAL_COLUMNS)
     return sales.read_daily_kpis(spark, folder)
 
 
-def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Monitor each feed per arrival day, and alert when over a quarter of its cells are null."""
-    folder = scratch_folder(spark, "stream")
+    folder = inputs.destination(spark, output_dir)
     _replay_feeds(spark, data_dir, lambda rows: monitoring.start_quality_alerts(rows, folder))
     return monitoring.read_quality_alerts(spark, folder)
 
 
-def stream_feed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_matches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Match transactions across the two live feeds, with their lag and whether amounts agree."""
-    folder = scratch_folder(spark, "stream")
-    _replay_feeds(spark, data_dir, lambda rows: monitoring.start_feed_matches(rows, folder))
+    folder = inputs.destination(spark, output_dir)
+    start = partial(monitoring.start_feed_matches, folder=folder)
+    _replay_feeds(spark, data_dir, start, *PERSONAL_COLUMNS)
     return monitoring.read_feed_matches(spark, folder)
 
 
-def stream_workbook_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_workbook_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, salt: str | None = None
+) -> DataFrame:
     """Run the whole job on each workbook as it is uploaded, and return one audit for each."""
-    folder = scratch_folder(spark, "stream")
+    folder = inputs.destination(spark, output_dir)
     replay(
-        [read_table(spark, data_dir, inputs.WORKBOOKS_TABLE)],
-        lambda inboxes: uploads.start_workbook_runs(upload_stream(spark, *inboxes), folder),
+        [inputs.uploads(spark, data_dir)],
+        lambda inboxes: uploads.start_workbook_runs(upload_stream(spark, *inboxes), folder, salt),
+    )
+    return uploads.read_run_audits(spark, folder).select(
+        "workbook_id",
+        "file_name",
+        "run_status",
+        "error",
+        "rows_loaded",
+        "rows_exported",
+        "total_revenue",
+        "total_profit",
     )
-    return uploads.read_run_audits(spark, folder).drop("rows_cleaned", "run_timestamp")

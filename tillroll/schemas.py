@@ -54,6 +54,16 @@ FEED = StructType(
 
 PRODUCT = StructType(_fields(product_id=INTEGER, product_name=TEXT, category=TEXT, price=AMOUNT))
 
+ID_COLUMNS = ("transaction_id", "customer_id", "product_id")
+ID_TYPES = {"bigint": INTEGER, "string": TEXT}
+
+
+def with_id_type(schema: StructType, id_type: str) -> StructType:
+    """The schema with its id columns as one of the ``ID_TYPES``."""
+    ids = {name: ID_TYPES[id_type] for name in ID_COLUMNS if name in schema.names}
+    return StructType(_fields(**{field.name: field.dataType for field in schema} | ids))
+
+
 # The inputs of a run. Tables and workbook sheets go by the same names.
 CATALOG_TABLE = "product_details"
 FEED_TABLES = ("retail_data1", "retail_data2")

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillroll.config import DEFAULT_RULES, CurationRules
 from tillroll.operators.frames import union_feeds
-from tillroll.schemas import FEED
+from tillroll.operators.standardize import apply_types
+from tillroll.schemas import FEED, with_id_type
 from tillroll.session import with_settings
 from tillroll.sources.workbooks import UPLOAD_SCHEMA
 from tillroll.storage import child, scratch_scope
@@ -23,10 +25,15 @@ def _file_stream(
 
 
 def feed_stream(
-    spark: SparkSession, inboxes: Sequence[str], files_per_batch: int | None = None
+    spark: SparkSession,
+    inboxes: Sequence[str],
+    files_per_batch: int | None = None,
+    rules: CurationRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The Parquet files that arrive in one folder per feed, stacked like the batch feeds."""
-    return union_feeds(_file_stream(spark, inbox, FEED, files_per_batch) for inbox in inboxes)
+    schema = with_id_type(FEED, rules.id_type)
+    streams = (_file_stream(spark, inbox, schema, files_per_batch) for inbox in inboxes)
+    return apply_types(union_feeds(streams), schema)
 
 
 def upload_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
