@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -18,12 +17,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark free the shuffle files of finished steps now, not at its next periodic cleaning."""
-    gc.collect()
-    spark._jvm.System.gc()
-
-
 def with_total_before(
     rows: DataFrame, name: str, weight: str, order: Sequence[str], groups: Sequence[str] = ()
 ) -> DataFrame:

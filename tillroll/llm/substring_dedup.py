@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.spreading import release_shuffles, shuffle_partitions
+from tillroll.llm.spreading import shuffle_partitions
 from tillroll.llm.suffix_trees import (
     Suffixes,
     anchor_words,
@@ -49,7 +49,9 @@ MAX_WINDOW = 1000
 _MAX_LENGTHENED = 4_000_000
 _BUNDLES = "group long, leaves binary, words binary"
 _BUNDLE_FIELDS = pa.schema({"group": pa.int64(), "leaves": pa.binary(), "words": pa.binary()})
-_REPEATS = "doc_id long, start long, length long, source_id long, source_start long, scattered boolean"
+_REPEATS = (
+    "doc_id long, start long, length long, source_id long, source_start long, scattered boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -180,10 +182,8 @@ def repeated_passages(docs: DataFrame, window: int = 20, group_leaves: int = 65_
             bundles = suffixes.bundles(plan.place(suffixes, prefixes))
             yield pa.RecordBatch.from_pylist(list(bundles), _BUNDLE_FIELDS)
 
-    found = materialize(
-        _search_groups(texts.mapInArrow(deal, _BUNDLES), window, plan.groups), "repeats"
-    )
-    release_shuffles(docs.sparkSession)
+    searched = _search_groups(texts.mapInArrow(deal, _BUNDLES), window, plan.groups)
+    found = materialize(searched, "repeats", free_shuffles=True)
     unsettled = found.where("group IS NOT NULL").select(_BUNDLE_FIELDS.names)
     settled = materialize(_search_groups(unsettled, window, plan.groups), "settled-repeats")
     runs = stack([found.where("NOT scattered"), _traced_back(found, settled, window), settled])
