@@ -51,9 +51,10 @@ def test_likeness_follows_the_share_of_common_text(spark):
     embedding, text, other = EditEmbedding(), prose(9000, 1), prose(9000, 2)
     third = len(text) // 3
     variants = [text, edited(text, 1, 0), text[:-third] + other[:third], other, None]
-    pairs = table(spark, [(n, text, variant) for n, variant in enumerate(variants)] + [(9, "", None)])
-    prints = pairs.select("doc_id", *(embedding.fingerprint(c).alias(c) for c in ("text", "lang")))
-    scores = prints.select("doc_id", embedding.likeness(prints["text"], prints["lang"]))
+    rows = [(n, text, variant) for n, variant in enumerate(variants)] + [(9, "", None)]
+    pairs = spark.createDataFrame(rows, "doc_id long, text string, copy string")
+    prints = pairs.select("doc_id", *(embedding.fingerprint(c).alias(c) for c in ("text", "copy")))
+    scores = prints.select("doc_id", embedding.likeness(prints["text"], prints["copy"]))
     same, one_edit, new_ending, unrelated, empty, both_empty = (row[1] for row in tuples(scores))
     assert same == both_empty == 1 and one_edit > 0.85
     assert 0.55 < new_ending < 0.8 and unrelated < 0.2 and empty == 0

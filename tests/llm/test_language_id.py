@@ -69,7 +69,7 @@ def test_odd_rows(spark, languages):
     assert judged.columns == [*docs.columns, "lang_score"]
     rows = tuples(judged, "doc_id", "lang_pred", "lang_score")
     assert rows[::2] == rows[1::2] and all(0 <= score <= 1 for _, _, score in rows)
-    assert {(n, score) for n, name, score in rows if name == "und"} == {(n, 0) for n in (0, 1, 2, 5)}
+    assert [row for row in rows[::2] if row[1] == "und"] == [(n, "und", 0) for n in (0, 1, 2, 5)]
     assert identify_languages(corpus(spark, []), languages).isEmpty()
 
 

@@ -28,7 +28,8 @@ def brute_force(vectors, query_ids, k):
 def recall(found, truth):
     """The share of true neighbours that were found, with exactly their score."""
     assert [row[:2] for row in found] == [row[:2] for row in truth]
-    return len({(q, *rest) for q, _, *rest in found} & {(q, *rest) for q, _, *rest in truth}) / len(truth)
+    ours, theirs = ({(query, *rest) for query, _, *rest in rows} for rows in (found, truth))
+    return len(ours & theirs) / len(truth)
 
 
 @pytest.mark.parametrize("axes, bits", [(1, 4), (2, 4), (3, 3), (5, 2)])

@@ -2,7 +2,8 @@
 
 import math
 import random
-from itertools import cycle, islice
+import struct
+from itertools import cycle, islice, pairwise
 
 import pyarrow as pa
 import pytest
@@ -13,7 +14,13 @@ from sentencepiece import SentencePieceProcessor
 from tests.llm.support import ODD_TEXTS, corpus, stored, with_clashes
 from tests.support import tuples
 from tillroll.llm import queries
-from tillroll.llm.sentence_pieces import UNKNOWN_TEXT, PieceDecoder, PieceEncoder
+from tillroll.llm.sentence_pieces import (
+    UNKNOWN_TEXT,
+    PieceDecoder,
+    PieceEncoder,
+    decode_pieces,
+    encode_pieces,
+)
 from tillroll.llm.viterbi import BpeViterbi, UnigramViterbi
 from tillroll.llm.vocabulary import vocabulary_file
 
@@ -40,7 +47,7 @@ def test_streaming_finds_the_best_unigram_path(scores, text):
 def test_streaming_finds_what_merging_gives(scores, text):
     symbols = list(text)
     while merges := [
-        (-scores[a + b], at) for at, (a, b) in enumerate(zip(symbols, symbols[1:])) if a + b in scores
+        (-scores[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in scores
     ]:
         _, at = min(merges)
         symbols[at : at + 2] = ["".join(symbols[at : at + 2])]
@@ -63,17 +70,48 @@ def test_ids_are_those_of_the_library():
     assert PieceEncoder(MODEL, bpe=True)(pa.array(texts)).to_pylist() == LIBRARY.encode(texts)
 
 
+def handmade_model(scores: dict[str, float], kind: int) -> bytes:
+    """A model file with the unknown piece and these made-up ones."""
+
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    pieces = [field(1, b"<unk>") + b"\x18\x02"]
+    pieces += [field(1, own.encode()) + b"\x15" + struct.pack("<f", scores[own]) for own in scores]
+    specs = field(2, bytes([0x18, kind])) + field(3, field(1, b"identity"))
+    return b"".join(field(1, piece) for piece in pieces) + specs
+
+
+def test_a_unigram_model_without_byte_pieces(spark, tmp_path):
+    chance, file = random.Random(1), tmp_path / "unigram.model"
+    pieces = [*"▁abé", *("".join(chance.choices("▁aabé", k=2 + n % 4)) for n in range(60))]
+    scores = {piece: -chance.randrange(1, 4096) / 256 for piece in pieces}
+    file.write_bytes(handmade_model(scores, kind=1))
+    library = SentencePieceProcessor(model_file=str(file))
+    texts = ["".join(chance.choices("  aaabbé?漢", k=size)) for size in range(200)]
+    coded = corpus(spark, texts).select("doc_id", encode_pieces("text", file).alias("ids"))
+    assert tuples(coded.select("*", decode_pieces("ids", file))) == [
+        (n, ids, library.decode(ids)) for n, ids in enumerate(library.encode(texts))
+    ]
+
+    file.write_bytes(handmade_model(scores, kind=3))
+    with pytest.raises(ValueError, match="Only unigram and BPE"):
+        encode_pieces("text", file)
+
+
 def test_decoding_any_ids():
     chance = random.Random(0)
-    lists = [[1, *chance.sample(range(261, 32_000), 6), 0, 2] for _ in range(500)] + [[], [1], [258]]
-    decoded = PieceDecoder(MODEL)(pa.array([*lists, None, [None, -1, 32_000]], pa.list_(pa.int32())))
+    lists = [[1, *chance.sample(range(261, 32_000), 6), 0, 2] for _ in range(500)]
+    lists += [[], [1], [258]]
+    decoded = PieceDecoder(MODEL)(pa.array([*lists, None, [None, -1, 32_000]]))
     assert decoded.to_pylist() == [*map(LIBRARY.decode, lists), None, UNKNOWN_TEXT * 3]
 
 
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, "a▁b"]
     docs = with_clashes(corpus(spark, texts), "ids", "decoded")
-    rows = tuples(queries.with_piece_ids(docs.union(docs)), "doc_id", "ids", "decoded", "round_trip")
+    coded = queries.with_piece_ids(docs.union(docs))
+    rows = tuples(coded, "doc_id", "ids", "decoded", "round_trip")
     expected = [(n, LIBRARY.encode(text), text, True) for n, text in enumerate(texts[1:-1], 1)]
     marked = (len(texts) - 1, LIBRARY.encode("a b"), "a b", False)
     assert rows[::2] == rows[1::2] == [(0, None, None, True), *expected, marked]
@@ -81,6 +119,7 @@ def test_odd_rows(spark):
 
 
 def test_the_sample_round_trips(spark, sample_dir):
-    expected = sorted((doc["doc_id"], LIBRARY.encode(doc["text"]), True) for doc in stored(sample_dir))
+    docs = stored(sample_dir)
+    expected = sorted((doc["doc_id"], LIBRARY.encode(doc["text"]), True) for doc in docs)
     result = queries.piece_round_trip(spark, sample_dir)
     assert tuples(result, "doc_id", "ids", "round_trip") == expected

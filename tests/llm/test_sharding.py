@@ -58,7 +58,8 @@ def test_placement_needs_no_shuffle_and_no_python(spark):
 
 
 def test_the_sample_fills_all_shards(spark, sample_dir, out):
-    owners, written = fill_table(range(queries.SHARDS)), queries.document_shards(spark, sample_dir, out)
+    owners = fill_table(range(queries.SHARDS))
+    written = queries.document_shards(spark, sample_dir, out)
     assert tuples(written, "doc_id", "text", "shard") == sorted(
         (doc["doc_id"], doc["text"], owners[slot_of(doc["doc_id"])]) for doc in stored(sample_dir)
     )

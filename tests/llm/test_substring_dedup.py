@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, corpus, prose, stored, table, with_clashes, words_of
-from tests.support import tuples
+from tests.support import database, tuples
 from tillroll.llm import queries
 from tillroll.llm.substring_dedup import plan_prefixes, remove_repeats, repeated_passages
 from tillroll.llm.suffix_trees import anchored_suffixes
@@ -54,7 +54,9 @@ def patchwork(seed):
     return [" ".join([part(), prose(30, "boilerplate"), part(), part()]) for _ in range(150)]
 
 
-@pytest.mark.parametrize("window, group_leaves", [(20, 65_536), (20, 40), (7, 8), (3, 500), (1, 64)])
+@pytest.mark.parametrize(
+    "window, group_leaves", [(20, 65_536), (20, 40), (7, 8), (3, 500), (1, 64)]
+)
 def test_passages_do_not_depend_on_the_grouping(spark, window, group_leaves):
     texts = patchwork(window + group_leaves)
     found = repeated_passages(corpus(spark, texts), window, group_leaves)
@@ -90,6 +92,8 @@ def test_layout_around_a_cut_stays(spark):
 
 def test_digests_of_the_sample(spark, sample_dir):
     expected = naive_removal({doc["doc_id"]: doc["text"] for doc in stored(sample_dir)}, 20)
-    assert tuples(queries.repeat_removal(spark, sample_dir)) == [
+    found = tuples(queries.repeat_removal(spark, sample_dir))
+    assert found == sorted(database(sample_dir).sql(queries.REPEAT_REMOVAL_SQL).fetchall())
+    assert found == [
         (*counts, hashlib.sha256(" ".join(kept).encode()).hexdigest()) for *counts, kept in expected
     ]

@@ -68,7 +68,8 @@ class GatedAttention(NamedTuple):
             return random.standard_normal(shape) / np.sqrt(2 * shape[0])
 
         attention = drawn(hidden, hidden // 2), drawn(hidden, hidden // 2), drawn(hidden // 2)
-        return cls(drawn(features, hidden), np.zeros(hidden), *attention, drawn(hidden), np.zeros(1))
+        encoder = drawn(features, hidden), np.zeros(hidden)
+        return cls(*encoder, *attention, drawn(hidden), np.zeros(1))
 
     def forward(self, bags: Bags) -> Activations:
         """Encode each instance, weigh it within its bag, and score the weighted mean."""
@@ -90,7 +91,8 @@ class GatedAttention(NamedTuple):
         by_product = np.outer(by_relevance, self.relevance)
         by_content = by_product * gate * (1 - content**2)
         by_gate = by_product * content * gate * (1 - gate)
-        by_encoded = np.outer(pull, self.output) + by_content @ self.content.T + by_gate @ self.gate.T
+        by_attention = by_content @ self.content.T + by_gate @ self.gate.T
+        by_encoded = np.outer(pull, self.output) + by_attention
         by_input = by_encoded * (1 - encoded**2)
         return GatedAttention(
             encoder=bags.instances.T @ by_input,

@@ -1,7 +1,7 @@
 """Elias-Fano coding of a non-decreasing sequence, with random access.
 
 Each value is split. Its low ``log2(largest / count)`` bits are stored as they are. The rest is
-stored in unary: value ``i`` sets bit ``high + i`` of a bit vector, which takes two to three bits per
+stored in unary: value ``i`` sets bit ``high + i`` of a bit vector, at two to three bits per
 value. Finding the ``i``-th set bit ("select") gives the value back, and the position of every
 256th set bit is kept so that the search is short (Vigna, "Quasi-succinct indices", WSDM 2013).
 """

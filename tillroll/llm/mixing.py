@@ -2,7 +2,7 @@
 
 Each node shares its budget among its children by weight. A child that cannot supply its share gives
 all it has, and its siblings make up the shortage; only what they cannot make up falls to their
-parent's siblings. A leaf then reads its documents in epochs, each in its own seeded order, and takes
+parent's siblings. A leaf then reads its documents in epochs, each in a seeded order, and takes
 the prefix of that stream that covers its budget.
 
 Texts are never shuffled. Only token counts are ranked, to find where each leaf's prefix ends.
@@ -101,7 +101,7 @@ def _leaf_name(recipe: Mapping[str, Domain]) -> Column:
     lang, source = F.col("lang").cast("string"), F.col("source").cast("string")
     source = F.when(source.isin(list(homes)), source).otherwise(OTHER)
     stem = F.concat(_lookup(homes, source, "string"), F.lit("/"))
-    named = [f"{name}/{language}" for name, domain in recipe.items() for language in domain.languages]
+    named = [f"{name}/{own}" for name, domain in recipe.items() for own in domain.languages]
     lang = F.when(F.concat(stem, lang).isin(named), lang).otherwise(OTHER)
     return F.concat(stem, lang, F.lit("/"), source)
 

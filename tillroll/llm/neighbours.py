@@ -161,7 +161,9 @@ def _measured_window(
 
     # Both broadcasts have at most k rows per trial query and curve.
     truth = materialize(_ranked(rows.mapInArrow(scan, _SHORTLIST), k), "true-neighbours")
-    origins = positions.where("is_probe").selectExpr("curve", "id AS query_id", "position AS origin")
+    origins = positions.where("is_probe").selectExpr(
+        "curve", "id AS query_id", "position AS origin"
+    )
     wanted = origins.join(F.broadcast(truth), "query_id").withColumnRenamed("vec_id", "id")
     reaches = (
         positions.where("NOT is_probe")
@@ -181,7 +183,7 @@ def _search_windows(
     def compare(tile: pa.Table) -> pa.Table:
         queries, rows = tile.filter(pc.field("is_probe")), tile.filter(~pc.field("is_probe"))
         if not len(queries) or not len(rows):
-            return _shortlists(tile[:1], tile[:1], k)[:0]
+            return pa.table({})
         origins, places = queries["position"].to_numpy()[:, None], rows["position"].to_numpy()
         inside = (places >= origins - window) & (places < origins + window)
         return _shortlists(queries, rows, k, inside)

@@ -1,7 +1,7 @@
 """Link 64-bit fingerprints that differ in few bits, by the generalised pigeonhole principle.
 
 Split the bits into ``m`` partitions and give each a threshold, where -1 skips it. If the thresholds
-add up to ``distance - m + 1``, two fingerprints within ``distance`` are within the threshold in some
+add up to ``distance - m + 1``, fingerprints within ``distance`` are within the threshold in some
 partition. Any such allocation is exact, so each fingerprint takes the one with the fewest estimated
 candidates. Correlated bits share a partition, so that an allocation can avoid them all at once (Qin
 et al., "GPH: similarity search in Hamming space", ICDE 2018).
@@ -139,7 +139,8 @@ def _fit_partitions(distinct: DataFrame, total: int, distance: int) -> list[Part
     """Group the bits and count their values, over all fingerprints."""
 
     def both_set(batch: pa.RecordBatch) -> np.ndarray:
-        bits = (_unsigned(batch["node"])[:, None] >> np.arange(64, dtype=np.uint64) & 1).astype(float)
+        shifted = _unsigned(batch["node"])[:, None] >> np.arange(64, dtype=np.uint64)
+        bits = (shifted & 1).astype(float)
         return (bits.T @ bits).astype(np.int64).ravel()
 
     together = summed_counts(distinct, both_set, 64 * 64).reshape(64, 64)
@@ -155,7 +156,7 @@ def _fit_partitions(distinct: DataFrame, total: int, distance: int) -> list[Part
 
 
 def _lookups(distinct: DataFrame, partitions: Sequence[Partition], distance: int) -> DataFrame:
-    """An entry for each fingerprint in each partition, and the probes that its thresholds ask for."""
+    """Each fingerprint's entry in each partition, and the probes that its thresholds ask for."""
 
     def rows(part: int, nodes: np.ndarray, radius: int, probe: bool) -> Iterator[pa.RecordBatch]:
         each = _ball(len(partitions[part].bits), radius)
@@ -227,7 +228,9 @@ def _merged_trees(edges: pa.Table) -> pa.Table:
     return forest.stars()
 
 
-def hamming_components(fingerprints: DataFrame, distance: int, tile_entries: int = 1024) -> DataFrame:
+def hamming_components(
+    fingerprints: DataFrame, distance: int, tile_entries: int = 1024
+) -> DataFrame:
     """``(node, root)`` for each distinct ``fingerprint`` that has another within ``distance`` bits.
 
     Fingerprints that a chain of links joins share a root. No link is missed. Candidates are only
@@ -243,7 +246,11 @@ def hamming_components(fingerprints: DataFrame, distance: int, tile_entries: int
     lookups = _lookups(distinct.repartition(tasks, "node"), partitions, distance)
     cell = F.pmod(F.xxhash64("signature"), F.lit(2 * total // tile_entries + 1))
     tiles = tiled(
-        lookups.withColumn("cell", cell), ["part", "cell"], ["node"], probes * tile_entries, tile_entries
+        lookups.withColumn("cell", cell),
+        cell=["part", "cell"],
+        identity=["node"],
+        probes=probes * tile_entries,
+        entries=tile_entries,
     )
     edges = tiles.groupBy("part", "cell", "tile").applyInArrow(
         lambda tile: _verified_links(tile, distance), "node long, other long"
@@ -251,6 +258,6 @@ def hamming_components(fingerprints: DataFrame, distance: int, tile_entries: int
     edges = materialize(edges, "hamming-links")
 
     # Merging as many trees as fit a task first leaves fewer passes for the distributed contraction.
-    shares = F.pmod(F.xxhash64("other"), F.lit(edges.count() // _ROWS_PER_TASK + 1))
+    shares = F.pmod(F.xxhash64("node"), F.lit(edges.count() // _ROWS_PER_TASK + 1))
     by_share = edges.withColumn("share", shares).groupBy("share")
     return connected_components(by_share.applyInArrow(_merged_trees, "node long, other long"))

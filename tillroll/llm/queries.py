@@ -89,6 +89,29 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors, queries, NEIGHBOURS)
 
 
+# What ``repeat_removal`` returns, in DuckDB's SQL: written for clarity, not for scale.
+REPEAT_REMOVAL_SQL = r"""
+WITH docs AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 18)) AS start,
+        unnest([array_to_string(words[n:n + 19], ' ') FOR n IN range(1, len(words) - 18)]) AS text
+    FROM docs
+), repeats AS (
+    FROM windows QUALIFY row_number() OVER (PARTITION BY text ORDER BY doc_id, start) > 1
+), kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs)
+    ANTI JOIN (SELECT doc_id, unnest(range(start, start + 20)) AS place FROM repeats)
+    USING (doc_id, place) GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(text, '')) AS kept_sha256
+FROM docs LEFT JOIN kept USING (doc_id)
+"""
+
+
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every later copy of twenty or more words, and give a digest of what stays."""
     cut = remove_repeats(read_table(spark, data_dir, "documents"), REPEAT_WINDOW)

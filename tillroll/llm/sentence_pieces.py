@@ -128,7 +128,8 @@ class PieceDecoder:
         firsts = visible[np.searchsorted(visible, bounds[:-1])]
         ids[firsts[firsts < bounds[1:]]] += self._size
         data, offsets = utf8(self._surfaces.take(ids))
-        texts = [raw.decode(errors="replace") for raw in binaries(data, offsets[bounds]).to_pylist()]
+        joined = binaries(data, offsets[bounds]).to_pylist()
+        texts = [raw.decode(errors="replace") for raw in joined]
         return pc.if_else(lists.is_null(), None, pa.array(texts, pa.string()))
 
 

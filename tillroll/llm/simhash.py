@@ -54,7 +54,7 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """For each row, ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id in its group.
 
-    Documents link if their fingerprints differ in at most ``max_distance`` bits, and chains of links
+    Documents link if their fingerprints differ in at most ``max_distance`` bits; chains of links
     form groups. Null and blank texts link like any other. Repeated rows are all returned. A row
     without an id takes part, and ``component_id`` is null only if its whole group has none.
     """

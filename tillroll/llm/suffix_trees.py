@@ -63,7 +63,8 @@ class Suffixes:
 
     def paths(self, steps: np.ndarray) -> np.ndarray:
         """A number for each leaf's word at these distances from its anchor; 0 if it has none."""
-        carried = (steps >= -self.leaves["before"][:, None]) & (steps < self.leaves["after"][:, None])
+        before, after = self.leaves["before"][:, None], self.leaves["after"][:, None]
+        carried = (steps >= -before) & (steps < after)
         words = binaries(np.frombuffer(self.data, np.uint8), self.word_offsets)
         words = words.take((self.at[:, None] + steps)[carried])
         paths = np.zeros(carried.shape, np.int32)

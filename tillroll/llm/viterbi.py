@@ -2,12 +2,12 @@
 
 Each boundary between characters gets a backpointer to where the last piece of its best path starts.
 A later piece can start only within the last ``longest piece`` characters, so only those boundaries
-survive. As soon as all their paths pass through one boundary, the pieces before it are final: they
-are given out and forgotten. The result is that of a search over the whole text.
+survive. When all their paths pass through one boundary, the pieces before it are final: once the
+window is full, they are given out and forgotten. The result is that of a search of the whole text.
 
 A unigram model's best path has the highest sum of scores. A BPE model's scores are merge ranks,
 whose sum means nothing. Its path is the only one on which every two neighbouring pieces would also
-come out of BPE as just those two (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023).
+come out of BPE as those two (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023).
 """
 
 from __future__ import annotations
@@ -85,7 +85,7 @@ class UnigramViterbi(StreamingViterbi):
 
     def best_step(self, window: Sequence[Step], pieces: Sequence[str]) -> Step:
         """The piece that gives the highest total score."""
-        totals = [window[-len(piece)][1] + self.scores.get(piece, self._unknown) for piece in pieces]
+        totals = [window[-len(own)][1] + self.scores.get(own, self._unknown) for own in pieces]
         return max(zip(pieces, totals), key=lambda step: step[1])
 
 
