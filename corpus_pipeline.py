@@ -2,10 +2,14 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns that they were given.
+
+As a job: ``spark-submit corpus_pipeline.py <folder with documents.parquet> <output folder>``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +19,9 @@ from tillroll.llm.mixing import mix
 from tillroll.llm.simhash import drop_near_duplicates
 from tillroll.llm.substring_dedup import remove_repeats
 from tillroll.operators.frames import quoted
+from tillroll.session import build_session
 from tillroll.sources.tables import read_table
-from tillroll.storage import materialize
+from tillroll.storage import materialize, write_table
 
 # Prose in a learned language scores about 0.85, and text in an unknown script about 0.
 MIN_LANGUAGE_SCORE = 0.4
@@ -31,7 +36,8 @@ def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
 def _restored(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
     """The columns of ``docs`` again, some with a new value."""
     values = {"text": F.col("text"), **changed}
-    return rows.select([values.get(name, F.col("given")[name]).alias(name) for name in docs.columns])
+    given = F.col("given")
+    return rows.select([values.get(name, given[name]).alias(name) for name in docs.columns])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,5 +82,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's ``documents`` through all stages, storing each result as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize(stage(spark, docs, sf_dir), name, free_shuffles=True)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description="Prepare a tokenised training corpus.")
+    parser.add_argument("input", help="a folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder in which to store the table training_corpus")
+    arguments = parser.parse_args()
+    write_table(run(build_session(), arguments.input), arguments.output, "training_corpus")
+
+
+if __name__ == "__main__":
+    main()
