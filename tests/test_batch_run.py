@@ -147,7 +147,8 @@ def test_command_line_leaves_exports_in_the_output_and_reports_read_the_stored_t
         assert cli.main(["query", name, "--input", sample_dir, "--output", out]) == 0
     assert list(Path(out).glob("curated_csv/*.csv"))
     for name in ("kpi_report", "late_arrival_impact", "customer_cohort_retention"):
-        assert cli.main(["query", name, "--input", "absent", "--curated", out, "--output", out]) == 0
+        folders = ["--input", "absent", "--curated", out, "--output", out]
+        assert cli.main(["query", name, *folders]) == 0
         stored = spark.read.parquet(f"{out}/{name}")
         assert_same_rows(stored.collect(), expected(sample_dir, name).fetchall())
 

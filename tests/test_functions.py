@@ -40,7 +40,7 @@ def random_texts() -> set[str]:
 
 def test_labels_are_stripped_and_title_cased(spark):
     known = {"UPI": "Upi", "net-banking": "Net-Banking", "o'neil": "O'Neil", "9b": "9B", None: None}
-    sigmas = ["ΟΔΟΣ ΣΟΣ", "ΑΣ.Α", "ΑΣ.", "ΑΣ-Α", "Σ.Α", "ΑΣ'’Α", "ΑΣ. Α", "ας.α", "Α.Σ"]
+    sigmas = ["ΟΔΟΣ ΣΟΣ", "ΑΣ.Α", "ΑΣ.", "ΑΣ-Α", "Σ.Α", "ΑΣ'’Α", "ΑΣ. Α", "ας.α", "Α.Σ", "x\x01x Σ"]
     cases = {text: text.strip(WHITE_SPACE).title() for text in {*random_texts(), *sigmas}}
     check(spark, standard_label, cases | known)
 

@@ -19,7 +19,7 @@ from tillroll.plans.workbook_runs import (
     run_workbooks,
 )
 from tillroll.queries import curation, ingestion
-from tillroll.schemas import CURATED_COLUMNS, FEED_TABLES, TRANSACTION
+from tillroll.schemas import CURATED_COLUMNS, FEED_TABLES, ID_COLUMNS, TRANSACTION
 from tillroll.sinks import run_folders, xlsx
 from tillroll.sinks.audit import RUN_QUALITY, read_audit
 from tillroll.sinks.kpi_json import read_kpi_json
@@ -91,7 +91,7 @@ def test_a_failed_write_leaves_no_draft(tmp_path):
 
 
 def test_quality_figures_and_profiles(spark, out):
-    books = [workbook(sheets) for sheets in (run_sheets(FEED_1 * 2, FEED_2), ANNOTATED, run_sheets())]
+    books = map(workbook, [run_sheets(FEED_1 * 2, FEED_2), ANNOTATED, run_sheets()])
     audits = run_workbooks(uploads(spark, *books), out)
     assert_same_rows(
         tuples(audits, "workbook_id", *RUN_QUALITY),
@@ -126,7 +126,8 @@ def test_the_sample_exports_and_figures_agree_with_the_cells(spark, sample_dir):
 
     unmatched = Counter(row.workbook_id for row in curated if row.product_name_prod is None)
     for run in curation.workbook_runs_quality(spark, sample_dir).collect():
-        assert run.rows_loaded == run.invalid_quantities + run.duplicates_removed + run.rows_exported
+        removed = run.invalid_quantities + run.duplicates_removed
+        assert run.rows_loaded == removed + run.rows_exported
         assert run.unmatched_rows == unmatched[run.workbook_id]
 
 
@@ -178,7 +179,7 @@ def test_workbook_runs_and_streams_take_text_ids_too(spark, tmp_path, out):
     assert tuples(curate_workbooks(files, rules=TEXT_IDS).sales, *columns) == wanted
 
     ids = ["'TXN-17' AS transaction_id", "'C' AS customer_id", "'1' AS product_id"]
-    rows = feed(spark, [sale(1)]).selectExpr("* EXCEPT (transaction_id, customer_id, product_id)", *ids)
+    rows = feed(spark, [sale(1)]).drop(*ID_COLUMNS).selectExpr("*", *ids)
     rows.write.parquet(inbox := str(tmp_path / "inbox"))
     stream = feed_stream(spark, [inbox], rules=TEXT_IDS)
     start_curation(stream, catalog(spark), out, rules=TEXT_IDS).awaitTermination()

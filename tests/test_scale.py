@@ -9,14 +9,21 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, catalog, executed_plan, expected, settings
 from tillroll import queries, storage
+from tillroll.analytics.feed_quality import label_variants
 from tillroll.operators.catalog import attach_catalog
 from tillroll.plans.curation import curate, published
 from tillroll.plans.workbook_runs import SCOPE, curate_workbooks
 from tillroll.queries import inputs, reports
+from tillroll.session import with_settings
 from tillroll.sources.tables import read_table
 from tillroll.sources.uploads import parse_csv_lines
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+EAGER_SPLITTING = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.shuffle.partitions": "32",
+}
 
 # The JVM interprets methods with more bytecode than this instead of compiling them.
 COMPILABLE_METHOD_BYTES = 8000
@@ -43,15 +50,34 @@ def test_a_catalogue_too_large_to_broadcast_has_its_hot_product_split(spark):
     rows = spark.range(0, 60_000, numPartitions=8).withColumn(
         "product_id", F.expr("if(id % 3 = 0, 1, id)")
     )
-    eager_splitting = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.shuffle.partitions": "32",
-    }
-    with settings(spark, NO_BROADCAST | eager_splitting):
+    with settings(spark, NO_BROADCAST | EAGER_SPLITTING):
         assert "SortMergeJoin(skew=true)" in executed_plan(attach_catalog(rows, catalog(spark)))
 
 
+def test_a_label_with_very_many_spellings_is_split(spark):
+    padding = "translate(bin(id), '01', ' \\t')"
+    others = ("category", "payment_method", "payment_status")
+    labels = [f"string(id % 500) AS {name}" for name in others]
+    rows = spark.range(0, 30_000, numPartitions=8).selectExpr(f"'a' || {padding} AS city", *labels)
+    many_files = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, NO_BROADCAST | EAGER_SPLITTING | many_files):
+        assert "SortMergeJoin(skew=true)" in executed_plan(label_variants(rows))
+
+
+def test_profiling_shuffles_no_value(spark, sample_dir):
+    plan = executed_plan(queries.available()["profile_tables"](spark, sample_dir))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 3 and not re.search("email|product_name", "".join(shuffles))
+
+
+def test_a_job_with_its_own_settings_leaves_the_shared_session_alone(spark):
+    with settings(spark, NO_BROADCAST):
+        own = with_settings(spark.range(3), {"spark.sql.shuffle.partitions": "3"})
+    assert own.count() == 3 and NO_BROADCAST.items() <= own.sparkSession.conf.getAll.items()
+    sessions = (spark, own.sparkSession)
+    assert [one.conf.get("spark.sql.shuffle.partitions") for one in sessions] == ["8", "3"]
+
+
 @pytest.mark.parametrize("name", ["impute_prices_fill_all", "price_outliers", "customer_rfm"])
 def test_the_plans_for_large_inputs_give_the_same_results(spark, sample_dir, name):
     with settings(spark, NO_BROADCAST | {"spark.sql.files.maxPartitionBytes": "16k"}):

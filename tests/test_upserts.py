@@ -54,7 +54,8 @@ def test_scattered_late_ids_open_only_the_files_of_their_ranges(spark, out):
     table.merge(1, history.limit(0))
 
     files = Path(out).glob("version=0/change=added/*.parquet")
-    others = {f: f.read_bytes() for f in files if late.isdisjoint(pq.read_table(f)["id"].to_pylist())}
+    held = {file: pq.read_table(file)["id"].to_pylist() for file in files}
+    others = {file: file.read_bytes() for file, ids in held.items() if late.isdisjoint(ids)}
     assert len(others) >= 5
     for file in others:
         file.write_bytes(b"deliberately corrupted, so that reading it fails")

@@ -150,7 +150,7 @@ def _miner(min_baskets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
 
 
 def _by_next_product(baskets: DataFrame) -> DataFrame:
-    """For each product of a ``rest``, the ``prefix`` that it lengthens and the products after it."""
+    """For each product of a ``rest``, the ``prefix`` that it lengthens and those after it."""
     return baskets.selectExpr("*", "posexplode(rest) AS (place, product)").selectExpr(
         "array_append(prefix, product) AS prefix", "slice(rest, place + 2, size(rest)) AS rest"
     )

@@ -89,7 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     merge.set_defaults(job=_consolidate)
 
     for command in (run, run_each, merge):
-        command.add_argument("--id-type", choices=ID_TYPES, default="bigint", help="how to read ids")
+        command.add_argument("--id-type", choices=ID_TYPES, default="bigint", help="what ids are")
 
     query = commands.add_parser("query", help="run a ready-made query")
     query.add_argument("name", choices=queries.available(), metavar="name")

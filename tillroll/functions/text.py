@@ -17,14 +17,8 @@ WHITE_SPACE = ASCII_WHITE_SPACE + "".join(
 )
 
 _CASED = r"a-zA-Z\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
-# Unicode's Case_Ignorable characters: marks, modifiers and the punctuation that occurs in words.
-_CASE_IGNORABLE = (
-    r"\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'.:··՟״‘’․‧"
-    r"︓﹒﹕＇．："
-)
-_UNCASED_RUN = f"[^ {_CASED}]++"
-_INNER_SIGMA = f"Σ(?<=[{_CASED}]Σ)(?=[{_CASE_IGNORABLE}]++[{_CASED}])"
-_WORD_BREAK = "\x01 "
+_BEFORE_WORD = f"[^ {_CASED}](?=[{_CASED}])"
+_WORD_BREAK = "x\x01x "
 _NAME_SEPARATORS = r"[-_\p{IsWhite_Space}]++"
 
 # Most values arrive like "Desk Lamp T40". One match spares them all further work.
@@ -48,11 +42,10 @@ def title_case(text: Column) -> Column:
     """Capitalise each letter that does not follow a cased letter: ``o'neil`` gives ``O'Neil``.
 
     ``initcap`` starts a word only after a space, so a marked space is put behind punctuation,
-    digits and uncased scripts, and taken out again afterwards. A sigma that this space would make
-    look final is lower-cased beforehand.
+    digits and uncased scripts, and taken out again afterwards. The mark starts with a letter, as
+    the word after it does, so that the sigma of ``ΑΣ.Α`` still does not look final.
     """
-    settled = F.regexp_replace(text, _INNER_SIGMA, "σ")
-    broken = F.regexp_replace(settled, _UNCASED_RUN, "$0" + _WORD_BREAK)
+    broken = F.regexp_replace(text, _BEFORE_WORD, "$0" + _WORD_BREAK)
     return F.replace(F.initcap(broken), F.lit(_WORD_BREAK))
 
 

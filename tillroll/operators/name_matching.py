@@ -41,7 +41,7 @@ _PROBE_LAYOUTS = [
 
 
 def _with_signatures(names: DataFrame, layouts: list[tuple[int, ...]]) -> DataFrame:
-    """Per layout, add what it keeps of ``rest`` to ``signature``, and leave the rest in ``rest``."""
+    """Per layout, hash what it keeps of ``rest`` into ``signature``; ``rest`` is what is left."""
 
     def cut(segment: str) -> str:
         return f"int(({segment}) * known_length div {_SEGMENTS})"

@@ -31,13 +31,17 @@ def apply_types(rows: DataFrame, schema: Iterable[StructField]) -> DataFrame:
     """
     actual = {field.name: field.dataType for field in rows.schema}
     conversions = {}
-    for name, declared in ((field.name, field.dataType) for field in schema if field.name in actual):
+    for field in schema:
+        if field.name not in actual:
+            continue
+        name, declared = field.name, field.dataType
         value = F.col(quoted(name))
         if declared == TEXT and name in ID_COLUMNS:
             conversions[name] = F.when(~is_blank(value.cast(TEXT)), value.cast(TEXT))
+        elif actual[name] == TEXT != declared:
+            conversions[name] = convert_text(value, declared)
         elif declared not in (TEXT, actual[name]):
-            is_text = actual[name] == TEXT
-            conversions[name] = convert_text(value, declared) if is_text else value.try_cast(declared)
+            conversions[name] = value.try_cast(declared)
     return rows.withColumns(conversions) if conversions else rows
 
 

@@ -128,10 +128,11 @@ def report_unmatched(enriched: DataFrame) -> int:
 
 
 def run_figures(rows: DataFrame, sales: DataFrame, rules: CurationRules = DEFAULT_RULES) -> dict:
-    """What a run's audit says about its raw ``rows`` and stored ``sales``; also logs the warnings."""
+    """What an audit says about a run's raw ``rows`` and stored ``sales``; warnings are logged."""
     columns = data_columns(rows)
     counts = ["count(*)", f"count_if({VALID_QUANTITY})", "count_if(price IS NULL)"]
-    loaded, valid, unpriced, nulls = rows.agg(*map(F.expr, counts), total(null_cells(columns))).first()
+    totals = rows.agg(*map(F.expr, counts), total(null_cells(columns)))
+    loaded, valid, unpriced, nulls = totals.first()
     cells, cleaned, unmatched = loaded * len(columns), sales.count(), report_unmatched(sales)
     figures = {
         "rows_loaded": loaded,

@@ -35,7 +35,8 @@ def _publish(
     audit.withdraw_success(spark, output_dir)
     tables = {CURATED_OUTPUT: published(sales), **side_tables}
     writes = [partial(write_table, rows, output_dir, name) for name, rows in tables.items()]
-    table, *_ = concurrently(spark, [*writes, lambda: write_kpi_json(kpi_report(sales), output_dir)])
+    writes.append(partial(write_kpi_json, kpi_report(sales), output_dir))
+    table, *_ = concurrently(spark, writes)
     audit.record_run(spark, output_dir, audit.SUCCESS, rows_exported=table.count(), **figures)
     return table
 
@@ -94,4 +95,5 @@ def consolidate_workbooks(
         sales = stored(curate(rows, catalog, rules=rules).join(copies, "transaction_id"))
 
         figures = run_figures(rows.drop("workbook_id"), sales, rules)
-        return _publish(sales, {"catalog": catalog, "failed_workbooks": failed}, figures, output_dir)
+        side_tables = {"catalog": catalog, "failed_workbooks": failed}
+        return _publish(sales, side_tables, figures, output_dir)

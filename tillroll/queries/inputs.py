@@ -59,7 +59,7 @@ def sales(
     """The curated rows for reporting: exact amounts, no personal data and so no need for a salt.
 
     They are read from ``curated_dir``, an output folder of ``curated_transactions``, or else made
-    from the feeds. A report that reads no price can turn ``medians`` off and save a pass over those.
+    from the feeds. A report that reads no price can turn ``medians`` off and save one pass.
     """
     if curated_dir:
         return spark.read.parquet(child(curated_dir, EXACT_OUTPUT))

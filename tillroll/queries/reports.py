@@ -81,7 +81,8 @@ def top_products_per_city_month(
     spark: SparkSession, data_dir: str, curated_dir: str | None = None
 ) -> DataFrame:
     """The ten best products by revenue in every city and month."""
-    return dashboards.top_products_within(inputs.sales(spark, data_dir, curated_dir), ["city", *_MONTH])
+    sales = inputs.sales(spark, data_dir, curated_dir)
+    return dashboards.top_products_within(sales, ["city", *_MONTH])
 
 
 def revenue_share(spark: SparkSession, data_dir: str, curated_dir: str | None = None) -> DataFrame:
@@ -114,7 +115,8 @@ def profit_flat_cost(
 def profit_floored(spark: SparkSession, data_dir: str, curated_dir: str | None = None) -> DataFrame:
     """Each transaction's profit floored at zero, and the loss that the floor hides."""
     amounts = ("revenue", "total_cost", "profit", "hidden_loss")
-    floored = as_doubles(metrics.with_floored_profit(inputs.sales(spark, data_dir, curated_dir)), *amounts)
+    sales = inputs.sales(spark, data_dir, curated_dir)
+    floored = as_doubles(metrics.with_floored_profit(sales), *amounts)
     return floored.select("transaction_id", *amounts, "profit_margin_pct")
 
 

@@ -36,16 +36,12 @@ def build_session(
 
 def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     """The same rows or stream in a session of its own, so that no other job sees ``settings``."""
-    shared = rows.sparkSession
-    own = shared.newSession()
-    for key, value in {**shared.conf.getAll, **settings}.items() - own.conf.getAll.items():
-        own.conf.set(key, value)
-    view = f"rows_{uuid.uuid4().hex}"
-    rows.createGlobalTempView(view)
+    shared, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    rows.createTempView(view)
     try:
-        return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        return SparkSession(shared.sparkContext, shared._jsparkSession.cloneSession()).table(view)
     finally:
-        shared.catalog.dropGlobalTempView(view)
+        shared.catalog.dropTempView(view)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:

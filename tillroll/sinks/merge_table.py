@@ -6,7 +6,7 @@ marked its folder complete, and repeating a version writes the same folder again
 was cut off is simply run once more.
 
 Rows are filed by ranges of neighbouring keys, and each folder has an index of the ranges in its
-files. A merge opens only the files that hold a range it touches, however late or scattered its keys.
+files. A merge opens only the files that hold a range it touches, however scattered its keys.
 """
 
 from __future__ import annotations
