@@ -72,7 +72,7 @@ class PieceEncoder:
         self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         scores = {piece: library.get_score(n) for piece, n in self._ids.items()}
         self._search = BpeViterbi(scores) if bpe else UnigramViterbi(scores)
-        self._memo = SegmentMemo(self._segment_ids, capacity=96 << 20)
+        self._memo = SegmentMemo(capacity=96 << 20)
         self._never_joined = np.ones(1 << 16, bool)
         for piece in map(str.encode, self._ids):
             self._never_joined[[a << 8 | b for a, b in zip(piece, piece[1:])]] = False
@@ -82,7 +82,7 @@ class PieceEncoder:
         data, offsets = utf8(pa.array([text.replace(SPACE_MARK, " ") for text in normal]))
         cuts = data & 0xC0 != 0x80
         cuts[1:] &= self._never_joined.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        ids, bounds = self._memo.ids(data, offsets, cuts)
+        ids, bounds = self._memo.ids(data, offsets, cuts, self._segment_ids)
         # Without byte pieces, a run of unknown characters is one unknown id.
         unknown = ids == self._model.unk_id()
         extra = np.setdiff1d(np.flatnonzero(unknown[1:] & unknown[:-1]) + 1, bounds)

@@ -75,6 +75,8 @@ def sliced_udf(
         for batch in batches:
             for part in slices(sizes_of(batch) + overhead, slice_size):
                 yield convert(batch[part])
+        # The worker outlives the task, and an idle one should not sit on memory.
+        pa.default_memory_pool().release_unused()
 
     # The mark keeps Spark from running the function a second time for a filter on its result.
     return F.arrow_udf(compute, returns).asNondeterministic()

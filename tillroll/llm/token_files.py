@@ -24,6 +24,7 @@ import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -89,7 +90,7 @@ class DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._memo = SegmentMemo(self._segment_ids)
+        self._memo = SegmentMemo()
         self._divider = self._library_ids(_DIVIDER)
         self._by_word = self._works_by_word()
         self.id_bytes = 2 if max(self._tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else 4
@@ -98,7 +99,7 @@ class DocumentEncoder:
         """The ids of the texts end to end, and how many each has."""
         data, offsets = utf8(texts)
         cuts = _word_cuts(data) if self._by_word else np.zeros(len(data), bool)
-        ids, bounds = self._memo.ids(data, offsets, cuts)
+        ids, bounds = self._memo.ids(data, offsets, cuts, self._segment_ids)
         ids = np.insert(ids.astype(f"<u{self.id_bytes}"), bounds[1:], self._end_id)
         return ids, np.diff(bounds) + 1
 
@@ -125,8 +126,8 @@ class DocumentEncoder:
         added = self._tokenizer.get_added_tokens_decoder().values()
         trial = _TRIAL_TEXT + "".join(f"a  {token.content} b.\n" for token in added)
         data, offsets = utf8(pa.array([trial]))
-        one_by_one = SegmentMemo(lambda segments: map(self._library_ids, segments))
-        by_word, _ = one_by_one.ids(data, offsets, _word_cuts(data))
+        one_by_one = partial(map, self._library_ids)
+        by_word, _ = SegmentMemo().ids(data, offsets, _word_cuts(data), one_by_one)
         return by_word.tolist() == self._library_ids(trial)
 
 

@@ -15,6 +15,8 @@ from tillroll.llm.texts import binaries, utf8
 # What Python spends on a dictionary entry of two byte strings, besides their content.
 _ENTRY_BYTES = 130
 
+Encode = Callable[[list[str]], Iterable[Sequence[int]]]
+
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
     """A tokenizer's file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -28,35 +30,33 @@ class SegmentMemo:
     a corpus are repeats, so the tokenizer proper sees only a small part of the text.
     """
 
-    def __init__(
-        self, encode: Callable[[list[str]], Iterable[Sequence[int]]], capacity: int = 128 << 20
-    ):
-        self._encode = encode
+    def __init__(self, capacity: int = 128 << 20):
         self._capacity = capacity
         self._known: dict[bytes, bytes] = {}
         self._used = 0
 
     def ids(
-        self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray
+        self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray, encode: Encode
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets.
 
-        ``cuts`` is true for the bytes that start a segment; every text starts one too.
+        ``cuts`` is true for the bytes that start a segment; every text starts one too. ``encode``
+        is asked for the segments that are new.
         """
         edges = np.append(cuts, True)
         edges[offsets] = True
         edges = np.flatnonzero(edges)
         segments = binaries(data, edges).dictionary_encode()
         distinct = segments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed, id_offsets = utf8(self._packed_ids(distinct).take(segments.indices))
+        packed, id_offsets = utf8(self._packed_ids(distinct, encode).take(segments.indices))
         return packed.view(np.int32), id_offsets[np.searchsorted(edges, offsets)] // 4
 
-    def _packed_ids(self, segments: list[bytes]) -> pa.Array:
+    def _packed_ids(self, segments: list[bytes], encode: Encode) -> pa.Array:
         if self._used > self._capacity:
             self._known, self._used = {}, 0
         found = list(map(self._known.get, segments))
         new = [number for number, ids in enumerate(found) if ids is None]
-        for number, ids in zip(new, self._encode([segments[number].decode() for number in new])):
+        for number, ids in zip(new, encode([segments[number].decode() for number in new])):
             found[number] = self._known[segments[number]] = array("i", ids).tobytes()
             self._used += _ENTRY_BYTES + len(segments[number]) + 4 * len(ids)
         return pa.array(found, pa.large_binary())
