@@ -38,10 +38,11 @@ def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     """The same rows or stream in a session of its own, so that no other job sees ``settings``."""
     shared, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
     rows.createTempView(view)
-    try:
-        return SparkSession(shared.sparkContext, shared._jsparkSession.cloneSession()).table(view)
-    finally:
-        shared.catalog.dropTempView(view)
+    own = SparkSession(shared.sparkContext, shared._jsparkSession.cloneSession())
+    shared.catalog.dropTempView(view)
+    for key, value in settings.items():
+        own.conf.set(key, value)
+    return own.table(view)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
