@@ -22,11 +22,11 @@ from tillroll.llm.language_id import (
 SYLLABLES = {"north": "sk or th ul gra ven", "south": "ci ma lo pe ña zu"}
 
 
-def naive_phrases(reference, text):
+def naive_phrases(exemplar, text):
     count = start = 0
     while start < len(text):
         end = start + 1
-        while end < len(text) and end % STRETCH_BYTES and text[start : end + 1] in reference:
+        while end < len(text) and end % STRETCH_BYTES and text[start : end + 1] in exemplar:
             end += 1
         count, start = count + 1, end
     return count
@@ -34,12 +34,12 @@ def naive_phrases(reference, text):
 
 @given(st.text("abé", min_size=1), st.lists(st.text("abcé", min_size=1), min_size=1, max_size=4))
 @settings(deadline=None)
-def test_phrases_are_the_longest_matches(reference, texts):
-    reference, texts = reference.encode(), [*texts, texts[0] * 200]
-    language = Language("x", len(reference), suffix_automaton(reference))
-    assert language.edges[:, 2].max() <= 2 * len(reference)
+def test_phrases_are_the_longest_matches(exemplar, texts):
+    exemplar, texts = exemplar.encode(), [*texts, texts[0] * 200]
+    language = Language("x", len(exemplar), suffix_automaton(exemplar))
+    assert language.edges[:, 2].max() <= 2 * len(exemplar)
     (counts,), _ = phrase_counts(pa.array(texts), [language])
-    assert counts.tolist() == [naive_phrases(reference, f"{text} ".encode()) for text in texts]
+    assert counts.tolist() == [naive_phrases(exemplar, f"{text} ".encode()) for text in texts]
 
 
 @pytest.fixture(scope="module")
@@ -50,9 +50,9 @@ def languages(spark):
     return learn_languages(with_clashes(table(spark, rows), "lot", "passage", "rank"), passages=32)
 
 
-def test_references_are_bounded_and_come_from_usable_rows(languages):
+def test_exemplars_are_bounded_and_come_from_usable_rows(languages):
     assert [language.name for language in languages] == ["north", "south"]
-    assert languages[1].reference_bytes < languages[0].reference_bytes <= 32 * 257
+    assert languages[1].exemplar_bytes < languages[0].exemplar_bytes <= 32 * 257
 
 
 def test_the_whole_text_decides(spark, languages):

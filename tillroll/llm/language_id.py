@@ -1,8 +1,8 @@
 """Language identification by cross-parsing (Ziv and Merhav, IEEE Trans. Inf. Theory, 1993).
 
-Labelled text gives each language a reference, and a suffix automaton that recognises all its
-substrings. A document is parsed greedily into the longest phrases that occur in the reference.
-Naming one costs about ``log2(reference length)`` bits, so the phrase count, scaled by that,
+Labelled text gives each language an exemplar, and a suffix automaton that recognises all its
+substrings. A document is parsed greedily into the longest phrases that occur in the exemplar.
+Naming one costs about ``log2(exemplar length)`` bits, so the phrase count, scaled by that,
 estimates the cross entropy. The language that needs the fewest scaled phrases wins.
 """
 
@@ -45,11 +45,11 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.data, words.offsets[words.bounds]
 
 
-def suffix_automaton(reference: bytes) -> np.ndarray:
+def suffix_automaton(exemplar: bytes) -> np.ndarray:
     """The ``(state, byte, next state)`` edges of the smallest automaton of all substrings."""
     moves: list[dict[int, int]] = [{}]
     links, depths, last = [-1], [0], 0
-    for byte in reference:
+    for byte in exemplar:
         state, last = last, len(moves)
         moves.append({})
         links.append(0)
@@ -75,10 +75,10 @@ def suffix_automaton(reference: bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Language:
-    """A label, the length of its reference, and the reference's suffix automaton."""
+    """A label, the length of its exemplar, and the exemplar's suffix automaton."""
 
     name: str
-    reference_bytes: int
+    exemplar_bytes: int
     edges: np.ndarray
 
     def phrases(self, stretches: np.ndarray) -> np.ndarray:
@@ -113,15 +113,15 @@ class Language:
 
 
 def _learn_language(passages: pa.Table) -> pa.Table:
-    reference, _ = _letters(passages.sort_by("rank")["passage"].combine_chunks())
-    edges = suffix_automaton(reference.tobytes()).tobytes()
-    return pa.table({"lang": passages["lang"][:1], "size": [len(reference)], "edges": [edges]})
+    exemplar, _ = _letters(passages.sort_by("rank")["passage"].combine_chunks())
+    edges = suffix_automaton(exemplar.tobytes()).tobytes()
+    return pa.table({"lang": passages["lang"][:1], "size": [len(exemplar)], "edges": [edges]})
 
 
 def learn_languages(labelled: DataFrame, passages: int = 256, seed: int = 0) -> list[Language]:
-    """Build a reference for each ``lang`` from a seeded sample of its ``text``.
+    """Build an exemplar for each ``lang`` from a seeded sample of its ``text``.
 
-    A reference holds at most ``passages`` distinct passages of ``PASSAGE_CHARS`` characters, drawn
+    An exemplar holds at most ``passages`` distinct passages of ``PASSAGE_CHARS`` characters, drawn
     from about four times as many documents. That and ``MAX_LANGUAGES`` bound the model's size.
     Rows with a null label, or whose text is null or has no letter, teach nothing.
     """
@@ -160,7 +160,7 @@ def phrase_counts(texts: pa.Array, languages: Sequence[Language]) -> tuple[np.nd
 
 def _best_languages(texts: pa.Array, languages: Sequence[Language]) -> pa.Array:
     phrases, sizes = phrase_counts(texts, languages)
-    bits_per_phrase = np.log2([[language.reference_bytes + 256] for language in languages])
+    bits_per_phrase = np.log2([[language.exemplar_bytes + 256] for language in languages])
     costs = phrases * bits_per_phrase / bits_per_phrase.mean()
     best, least = costs.argmin(0), costs.min(0)
     lead = 1 / np.exp(-_SHARPNESS * (costs - least) / np.sqrt(np.maximum(least, 1))).sum(0)

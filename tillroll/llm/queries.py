@@ -32,7 +32,7 @@ NEIGHBOURS, QUERY_ID_STEP = 20, 20
 QUALITY_THRESHOLD = 0.3
 SHARDS = 64
 
-# The target mix of the sample corpus. Its few reference sources are meant to be read twice.
+# The target mix of the sample corpus. Its few wiki sources are meant to be read twice.
 RECIPE = {
     "web": Domain(
         weight=0.40,
@@ -44,7 +44,7 @@ RECIPE = {
         languages={"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15},
         sources={"src4": 3, "src5": 2, "src6": 2, "src7": 1, "src8": 1},
     ),
-    "reference": Domain(
+    "wikis": Domain(
         weight=0.25,
         languages={"en": 0.40, "de": 0.20, "fr": 0.20, "es": 0.20},
         sources={"src9": 2, "src10": 1, "src11": 1},
