@@ -59,6 +59,7 @@ def test_encoding_word_by_word_changes_no_id(name, prefix_space):
     definition, chance = json.dumps(parsed), np.random.default_rng(0)
     parts = [*"  \n\n\t\r.,!'#<|saZ1éßΣİ́ \u0085 　漢🙂", "'re", "<|endoftext|>"]
     texts = ODD_TEXTS + ["".join(chance.choice(parts, 12)) for _ in range(5000)]
+    texts += ["".join(map(chr, chance.integers(0x41, 0x460, 2))) for _ in range(20_000)]
     ids, counts = DocumentEncoder(definition, 2)(pa.array(texts))
     ours = [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])]
     assert ours == library_ids(definition, texts)

@@ -20,12 +20,12 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -55,8 +55,6 @@ _MAGIC = b"TOKIDX01"
 # Magic, bytes per id, documents without an id (they come first), and the first document id.
 _HEADER = "<8sBIq"
 _DOCUMENTS_PER_READ = 16_384
-# New words go to the tokenizer in sentences of this many, with a rare word between them.
-_WORDS_PER_CALL, _DIVIDER = 128, " ~"
 
 _BYTES = np.arange(256)
 _PRINTABLE = (_BYTES > SPACE) & (_BYTES < 0x7F)
@@ -64,6 +62,8 @@ _LETTER = (_BYTES | 0x20 >= ord("a")) & (_BYTES | 0x20 <= ord("z"))
 _PUNCTUATION = np.isin(_BYTES, list(b".,;:!?*#$%&"))
 # The UTF-8 lead bytes C2, E1, E2 and E3 may start white space; no other does.
 _STARTS_INK = _PRINTABLE | (_BYTES > 0xC2) & ~np.isin(_BYTES, [0xE1, 0xE2, 0xE3])
+# Latin and Cyrillic letters, which normalisers treat alike whatever their neighbours.
+_PLAIN_LETTERS = [c for c in map(chr, [*range(0x180), *range(0x400, 0x460)]) if c.isalpha()]
 _TRIAL_TEXT = "It's 12.5% of the cost, e.g. in New York!\nÉtude:  two\n\n spaces.\n"
 
 
@@ -91,43 +91,55 @@ class DocumentEncoder:
         self._tokenizer.no_padding()
         self._end_id = end_id
         self._memo = SegmentMemo()
-        self._divider = self._library_ids(_DIVIDER)
+        self._spellings = self._letter_spellings()
+        self._plain_word = re.compile(f" ?[a{''.join(filter(str.isalpha, self._spellings))}]+")
         self._by_word = self._works_by_word()
         self.id_bytes = 2 if max(self._tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else 4
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, and how many each has."""
         data, offsets = utf8(texts)
-        cuts = _word_cuts(data) if self._by_word else np.zeros(len(data), bool)
-        ids, bounds = self._memo.ids(data, offsets, cuts, self._segment_ids)
+        if self._by_word:
+            ids, bounds = self._memo.ids(data, offsets, _word_cuts(data), self._word_ids)
+        else:
+            ids, bounds = self._memo.ids(data, offsets, np.zeros(len(data), bool), self._text_ids)
         ids = np.insert(ids.astype(f"<u{self.id_bytes}"), bounds[1:], self._end_id)
         return ids, np.diff(bounds) + 1
 
     def _library_ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _segment_ids(self, segments: list[str]) -> Iterator[list[int]]:
-        for first in range(0, len(segments), _WORDS_PER_CALL):
-            some = segments[first : first + _WORDS_PER_CALL]
-            known = self._word_ids([one for one in some if one[0] == " " and one[1:].isalnum()])
-            yield from (known.get(one) or self._library_ids(one) for one in some)
+    def _text_ids(self, texts: list[str]) -> Iterator[list[int]]:
+        return map(self._library_ids, texts)
 
-    def _word_ids(self, words: list[str]) -> dict[str, list[int]]:
-        """The ids of spaced words from one call, or nothing if the divider cannot part them."""
-        if not self._by_word or len(self._divider) != 1:
-            return {}
-        ids, (divider,) = self._library_ids(_DIVIDER.join(["", *words, ""])), self._divider
-        marks = [at for at, one in enumerate(ids) if one == divider]
-        if len(marks) != len(words) + 1:
+    def _word_ids(self, segments: list[str]) -> Iterator[list[int]]:
+        """Plain words go straight to the tokenizer's model, which is several times as fast."""
+        tokenize, spellings = self._tokenizer.model.tokenize, str.maketrans(self._spellings)
+        for segment in segments:
+            if spellings and self._plain_word.fullmatch(segment):
+                yield [token.id for token in tokenize(segment.translate(spellings))]
+            else:
+                yield self._library_ids(segment)
+
+    def _letter_spellings(self) -> dict[str, str]:
+        """How a leading space, and each letter inside a word, reach the tokenizer's model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def spelled(text: str) -> str | None:
+            text = normalizer.normalize_str(text) if normalizer else text
+            parts = splitter.pre_tokenize_str(text) if splitter else []
+            return parts[0][0] if len(parts) == 1 else None
+
+        if spelled("aa") != "aa" or not spelled(" a"):
             return {}
-        return {word: ids[start + 1 : end] for word, (start, end) in zip(words, pairwise(marks))}
+        inside = {letter: spelled(f"a{letter}a") for letter in _PLAIN_LETTERS}
+        return {" ": spelled(" a")[:-1]} | {key: own[1:-1] for key, own in inside.items() if own}
 
     def _works_by_word(self) -> bool:
         added = self._tokenizer.get_added_tokens_decoder().values()
         trial = _TRIAL_TEXT + "".join(f"a  {token.content} b.\n" for token in added)
         data, offsets = utf8(pa.array([trial]))
-        one_by_one = partial(map, self._library_ids)
-        by_word, _ = SegmentMemo().ids(data, offsets, _word_cuts(data), one_by_one)
+        by_word, _ = SegmentMemo().ids(data, offsets, _word_cuts(data), self._word_ids)
         return by_word.tolist() == self._library_ids(trial)
 
 
@@ -188,7 +200,7 @@ def _write_shard(
         for batch in batches:
             # A copy, so that the batch's texts can be freed.
             doc_ids.append(pa.concat_arrays([batch["doc_id"]]))
-            for part in slices(sizes_of(batch["text"]), SLICE_BYTES):
+            for part in slices(sizes_of(batch["text"]), 2 * SLICE_BYTES):
                 ids, counts = encode(batch["text"][part])
                 stream.write(ids)
                 lengths.append(counts)
