@@ -17,10 +17,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.llm.texts import as_text, binaries, in_rows, offsets_of, sliced_udf
+from tillroll.llm.texts import as_text, binaries, in_rows, offsets_of, sliced_udf, utf8
 
 # The coins repeat after this many ticks, which keeps their table in the processor's cache.
 PERIOD = 1024
@@ -71,7 +72,8 @@ class SharedWalks:
         filled = np.flatnonzero(np.diff(bounds))
         samples = np.full((len(texts), *self._choices.shape[:2]), _FILLER, np.uint8)
         for walk, durations in enumerate(self._durations(blocks, bounds)):
-            samples[filled, walk] = self._sample(walk, blocks, offsets_of(durations), bounds, filled)
+            clock = offsets_of(durations)
+            samples[filled, walk] = self._sample(walk, blocks, clock, np.unique(clock[bounds]))
         return binaries(samples, np.arange(len(texts) + 1) * samples[0].size).cast(pa.binary())
 
     def _durations(self, blocks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -89,11 +91,13 @@ class SharedWalks:
         return durations
 
     def _sample(
-        self, walk: int, blocks: np.ndarray, clock: np.ndarray, bounds: np.ndarray, texts: np.ndarray
+        self, walk: int, blocks: np.ndarray, clock: np.ndarray, turns: np.ndarray
     ) -> np.ndarray:
-        """What one walk wrote at its sampled ticks; ``clock`` runs on through all blocks."""
-        began = clock[bounds[texts], None]
-        wanted = self.sampled_ticks(walk, np.diff(clock[bounds])[texts])
+        """What one walk wrote at its sampled ticks, for each text that is not empty.
+
+        ``clock`` runs on through all blocks, and ``turns`` has its readings between the texts.
+        """
+        began, wanted = turns[:-1, None], self.sampled_ticks(walk, np.diff(turns))
         numbers = np.searchsorted(clock, began + wanted, "right") - 1
         now = clock[numbers] - began
         written = np.zeros(wanted.shape, np.uint8)
@@ -125,10 +129,18 @@ class EditEmbedding:
         return sliced_udf(lambda: SharedWalks(*shape), "binary", 16 << 20)(as_text(text))
 
     def likeness(self, left: Column, right: Column) -> Column:
-        """The share of samples on which two fingerprints agree, from 0 to 1."""
-        positions = F.sequence(F.lit(1), F.lit(self.samples))
-        equal = F.filter(positions, lambda at: F.substring(left, at, 1) == F.substring(right, at, 1))
-        return F.size(equal) / self.samples
+        """The share of samples on which two fingerprints agree, from 0 to 1; null for a null."""
+        size = self.samples
+
+        def compare(pairs: pa.StructArray) -> pa.Array:
+            known = pairs.is_valid()
+            mine, theirs = (utf8(side)[0] for side in pairs.filter(known).flatten())
+            shares = (mine == theirs).reshape(-1, size).mean(1)
+            return pc.replace_with_mask(pa.nulls(len(pairs), pa.float64()), known, shares)
+
+        both = F.struct(left.alias("left"), right.alias("right"))
+        both = F.when(left.isNotNull() & right.isNotNull(), both)
+        return sliced_udf(lambda: compare, "double")(both)
 
     def bands(self, fingerprint: Column) -> Column:
         """One hash per band of samples. Texts a few edits apart are likely to share one."""
