@@ -200,7 +200,7 @@ def _write_shard(
         for batch in batches:
             # A copy, so that the batch's texts can be freed.
             doc_ids.append(pa.concat_arrays([batch["doc_id"]]))
-            for part in slices(sizes_of(batch["text"]), 2 * SLICE_BYTES):
+            for part in slices(sizes_of(batch["text"]), SLICE_BYTES):
                 ids, counts = encode(batch["text"][part])
                 stream.write(ids)
                 lengths.append(counts)
@@ -216,7 +216,7 @@ def write_tokens(
     folder: str,
     tokenizer_file: str | Path,
     end_id: int,
-    input_bytes_per_shard: int = 64 << 20,
+    input_bytes_per_shard: int = 32 << 20,
 ) -> DataFrame:
     """Encode every text, end it with ``end_id`` and write a token store. Returns its manifest.
 

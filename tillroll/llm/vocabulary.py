@@ -30,7 +30,7 @@ class SegmentMemo:
     a corpus are repeats, so the tokenizer proper sees only a small part of the text.
     """
 
-    def __init__(self, capacity: int = 128 << 20):
+    def __init__(self, capacity: int = 96 << 20):
         self._capacity = capacity
         self._known: dict[bytes, bytes] = {}
         self._used = 0
