@@ -27,6 +27,7 @@ from tillroll.storage import materialize
 _PIECE_BITS = 11
 _PAIRS_AT_ONCE = 1 << 20
 _ROWS_PER_TASK = 1 << 20
+_EDGES = "node long, other long"
 
 
 def _unsigned(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -251,12 +252,12 @@ def hamming_components(
         probes=probes * tile_entries,
         entries=tile_entries,
     )
-    edges = tiles.groupBy("part", "cell", "tile").applyInArrow(
-        lambda tile: _verified_links(tile, distance), "node long, other long"
-    )
+    # Rows that a join has already dealt by cell would otherwise keep a hot cell's tiles together.
+    by_tile = tiles.repartition("part", "cell", "tile").groupBy("part", "cell", "tile")
+    edges = by_tile.applyInArrow(lambda tile: _verified_links(tile, distance), _EDGES)
     edges = materialize(edges, "hamming-links")
 
     # Merging as many trees as fit a task first leaves fewer passes for the distributed contraction.
     shares = F.pmod(F.xxhash64("node"), F.lit(edges.count() // _ROWS_PER_TASK + 1))
     by_share = edges.withColumn("share", shares).groupBy("share")
-    return connected_components(by_share.applyInArrow(_merged_trees, "node long, other long"))
+    return connected_components(by_share.applyInArrow(_merged_trees, _EDGES))

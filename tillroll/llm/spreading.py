@@ -54,13 +54,15 @@ def tiled(
         F.expr(f"ceil(count_if(is_probe) / {probes:d}) AS _height"),
         F.expr(f"ceil(count_if(NOT is_probe) / {entries:d}) AS _width"),
     )
-    grids = materialize(grids.where("_height > 0 AND _width > 0"), "grids")
+    # Listing only the cells that are not a single tile usually leaves few enough to broadcast.
+    grids = materialize(grids.where("_height * _width != 1"), "grids")
+    gridded = rows.join(grids, list(cell), "left").fillna(1, ["_height", "_width"])
     height, width, lot = F.col("_height"), F.col("_width"), F.xxhash64(*identity)
     line = F.pmod(lot, height) * width
     across = F.sequence(line, line + width - 1)
     down = F.sequence(F.pmod(lot, width), height * width - 1, width)
     tiles = F.explode(F.when(F.col("is_probe"), across).otherwise(down))
-    return rows.join(grids, list(cell)).select(*rows.columns, tiles.alias("tile"))
+    return gridded.where(height * width > 0).select(*rows.columns, tiles.alias("tile"))
 
 
 def summed_counts(
