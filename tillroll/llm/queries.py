@@ -14,7 +14,7 @@ from tillroll.llm.language_id import identify_languages, learn_languages
 from tillroll.llm.mixing import OTHER, Domain, mix
 from tillroll.llm.neighbours import nearest_neighbours
 from tillroll.llm.quality import learn_quality, score_quality
-from tillroll.llm.sentence_pieces import decode_pieces, encode_pieces
+from tillroll.llm.sentence_pieces import encode_and_decode
 from tillroll.llm.sharding import write_shards
 from tillroll.llm.simhash import near_duplicate_groups
 from tillroll.llm.substring_dedup import remove_repeats
@@ -151,11 +151,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_piece_ids(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Add SentencePiece ``ids``, ``n_tokens``, the ``decoded`` text and whether it is the same."""
-    model = vocabulary_file(PIECE_MODEL, tokenizer_dir)
-    return (
-        docs.withColumn("ids", encode_pieces("text", model))
-        .withColumns({"n_tokens": F.size("ids"), "decoded": decode_pieces("ids", model)})
-        .withColumn("round_trip", F.col("decoded").eqNullSafe(F.col("text")))
+    coded = encode_and_decode("text", vocabulary_file(PIECE_MODEL, tokenizer_dir))
+    return docs.withColumns({"ids": coded["ids"], "decoded": coded["decoded"]}).withColumns(
+        {"n_tokens": F.size("ids"), "round_trip": F.col("decoded").eqNullSafe(F.col("text"))}
     )
 
 

@@ -152,3 +152,21 @@ def decode_pieces(ids: Column | str, model_file: str | Path) -> Column:
     decoder = partial(PieceDecoder, Path(model_file).read_bytes())
     ids = F.col(ids) if isinstance(ids, str) else ids
     return sliced_udf(decoder, "string", slice_size=1 << 20)(ids)
+
+
+def encode_and_decode(text: Column | str, model_file: str | Path) -> Column:
+    """A struct of a text's ``ids`` and of what they are ``decoded`` to.
+
+    This is both functions above in one Python worker per task, where chaining them takes two.
+    """
+    model = Path(model_file).read_bytes()
+    bpe = _is_bpe(model)
+
+    def both(encode: PieceEncoder, decode: PieceDecoder, texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+
+    return sliced_udf(
+        lambda: partial(both, PieceEncoder(model, bpe), PieceDecoder(model)),
+        "ids array<int>, decoded string",
+    )(as_text(text))
