@@ -1,7 +1,7 @@
 """Fingerprints, thresholds and groups against their definitions and all pairs."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, product
 
 import numpy as np
@@ -27,6 +27,7 @@ from tillroll.llm.pigeonhole import (
     partition_count,
 )
 from tillroll.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from tillroll.session import with_settings
 
 
 def naive_simhash(text):
@@ -98,6 +99,16 @@ def test_odd_rows(spark):
     assert drop_near_duplicates(corpus(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, broadcast_limit):
+    a, b, c, d = (prose(80, seed) for seed in "abcd")
+    staying = [(1, a, "en"), (2, b, "de"), (2, c, "en"), (4, None, None), (None, d, "en")]
+    going = [(2, a), (2, b, "en"), (3, c), (4, None), (5, ""), (None, a), (None, d, "fr")]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    kept = drop_near_duplicates(with_settings(table(spark, [*going, *staying]), settings))
+    assert Counter(tuples(kept, "doc_id", "text", "lang")) == Counter(staying)
+
+
 def test_groups_of_the_sample(spark, sample_dir):
     prints = {doc["doc_id"]: naive_simhash(doc["text"]) for doc in stored(sample_dir)}
     expected = [(n, f"{prints[n]:016x}", group) for n, group in naive_groups(prints).items()]

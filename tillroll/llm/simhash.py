@@ -11,12 +11,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillroll.llm.pigeonhole import hamming_components
 from tillroll.llm.texts import Words, as_text, owners, ranges, sliced_udf, utf8
+from tillroll.operators.frames import top_per_group
 from tillroll.storage import materialize
 
 SEED = 42
@@ -49,6 +50,15 @@ def simhash(text: Column | str, shingle_words: int = 4) -> Column:
     return sliced_udf(lambda: compute, "long")(as_text(text))
 
 
+def _members(docs: DataFrame, key: Column, shingle_words: int, max_distance: int) -> DataFrame:
+    """For each row, its ``key``, its ``fingerprint`` and a ``root`` that its group shares."""
+    prints = docs.select(key, simhash("text", shingle_words).alias("fingerprint"))
+    prints = materialize(prints, "fingerprints")
+    roots = hamming_components(prints, max_distance).withColumnRenamed("node", "fingerprint")
+    rooted = prints.join(materialize(roots, "roots"), "fingerprint", "left")
+    return materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "members")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
@@ -58,31 +68,34 @@ def near_duplicate_groups(
     form groups. Null and blank texts link like any other. Repeated rows are all returned. A row
     without an id takes part, and ``component_id`` is null only if its whole group has none.
     """
-    prints = docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint"))
-    prints = materialize(prints, "fingerprints")
-    roots = hamming_components(prints, max_distance).withColumnRenamed("node", "fingerprint")
-    rooted = prints.join(materialize(roots, "roots"), "fingerprint", "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "members")
-    names = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = rooted.join(materialize(names, "groups"), "root")
+    members = _members(docs, F.col("doc_id"), shingle_words, max_distance)
+    names = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    named = members.join(materialize(names, "groups"), "root")
     return named.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """Keep, with all its columns, the document with the smallest id of each near-duplicate group.
+    """Keep exactly one row of each near-duplicate group, whole: the one with the smallest id.
 
-    Of rows that repeat such an id, the one with the least text stays. A row without an id cannot be
-    told from its group's others, and always stays.
+    Rows without an id come last, and ties go by a digest of the text. Unrelated texts that share
+    an id are in different groups, so they all stay. Texts are shuffled only if the list of rows
+    to drop is too large to broadcast.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = groups.where("doc_id = component_id").select("doc_id")
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc.text"))
-    kept = (
-        docs.select("doc_id", F.struct("*").alias("doc"))
-        .join(firsts, "doc_id", "semi")
-        .withColumn("turn", turn)
-        .where("turn = 1")
+    digest = F.unhex(F.md5(F.col("text").cast("string"))).alias("digest")
+    key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", digest).alias("key")
+    members = _members(docs, key, shingle_words, max_distance)
+    groups = members.groupBy("root").agg(F.min("key").alias("first"), F.count("*").alias("size"))
+    contested = (
+        members.join(materialize(groups.where("size > 1"), "groups"), "root")
+        .groupBy("key", F.expr("key = first AS stays"))
+        .count()
     )
-    return kept.select("doc.*").union(docs.where("doc_id IS NULL"))
+    surplus = materialize(contested.where("NOT stays OR count > 1"), "surplus")
+    repeated = materialize(surplus.where("stays"), "repeated-firsts")
+
+    rows = docs.select(key, F.struct("*").alias("doc"))
+    copies = rows.join(repeated, "key", "semi")
+    once = top_per_group(copies, ["key"], [F.col("doc").cast("string")], 1).drop("rank")
+    return rows.join(surplus, "key", "anti").union(once).select("doc.*")
