@@ -84,6 +84,16 @@ def test_odd_rows(spark):
     assert remove_repeats(corpus(spark, [])).isEmpty()
 
 
+def test_texts_that_share_an_id_are_cut_on_their_own(spark):
+    texts = [*patchwork(0), prose(200, "clean")]
+    docs = table(spark, [(n % 2, text) for n, text in enumerate(texts)])
+    ordered = tuples(docs.selectExpr("doc_id", "xxhash64(text) AS variant", "text"))
+    expected = naive_removal({n: text for n, (*_, text) in enumerate(sorted(ordered))}, 20)
+    found = tuples(remove_repeats(docs, group_leaves=200), "n_words", "n_removed", "text")
+    assert (200, 0, texts[-1]) in found
+    assert sorted((*row[:2], words_of(row[2])) for row in found) == sorted(r[1:] for r in expected)
+
+
 def test_layout_around_a_cut_stays(spark):
     docs = corpus(spark, ["a b c", " Title\n\na\tb  c\nend. \n", "x a b c"])
     kept = [text for _, text in tuples(remove_repeats(docs, window=3), "doc_id", "text")]

@@ -50,8 +50,10 @@ _MAX_LENGTHENED = 4_000_000
 _BUNDLES = "group long, leaves binary, words binary"
 _BUNDLE_FIELDS = pa.schema({"group": pa.int64(), "leaves": pa.binary(), "words": pa.binary()})
 _REPEATS = (
-    "doc_id long, start long, length long, source_id long, source_start long, scattered boolean"
+    "doc_id long, variant long, start long, length long, "
+    "source_id long, source_variant long, source_start long, scattered boolean"
 )
+_TEXT, _SOURCE_TEXT = ["doc_id", "variant"], ["source_id", "source_variant"]
 
 
 @dataclass(frozen=True)
@@ -79,13 +81,29 @@ class PrefixPlan:
         return keys % self.groups
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each row as ``doc``, with ``doc_id``, ``text`` and a ``variant`` for texts that share an id.
+
+    The variant of a unique id is 0, which takes next to no room in a shuffle or a stored table.
+    """
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    shared = docs.groupBy(doc_id).count().where("count > 1 AND doc_id IS NOT NULL")
+    return (
+        docs.select(doc_id, F.struct("*").alias("doc"))
+        .join(materialize(shared, "shared-ids"), "doc_id", "left")
+        .withColumn("text", as_text("doc.text"))
+        .selectExpr("doc_id", "nvl2(count, xxhash64(text), 0) AS variant", "text", "doc")
+    )
+
+
 def _suffixes(
     batches: Iterable[pa.RecordBatch], window: int
 ) -> Iterator[tuple[Suffixes, np.ndarray]]:
     for batch in batches:
         for part in slices(sizes_of(batch["text"]), SLICE_BYTES):
             words = Words(*utf8(batch["text"][part]))
-            yield anchored_suffixes(batch["doc_id"][part].to_numpy(), words, window)
+            variants = batch["variant"][part].to_numpy() if "variant" in batch.schema.names else 0
+            yield anchored_suffixes(batch["doc_id"][part].to_numpy(), words, window, variants)
 
 
 def plan_prefixes(texts: DataFrame, window: int, group_leaves: int) -> PrefixPlan:
@@ -133,48 +151,36 @@ def _traced_back(found: DataFrame, settled: DataFrame, window: int) -> DataFrame
         .selectExpr("*", f"explode(sequence(0, length - {window})) AS n")
         .withColumns({"start": F.expr("start + n"), "source_start": F.expr("source_start + n")})
     )
-    firsts = settled.selectExpr(
-        "doc_id AS source_id", "start AS source_start", "struct(source_id, source_start) AS first"
-    )
-    return windows.join(firsts, ["source_id", "source_start"], "left").selectExpr(
-        "doc_id",
+    source = [*_SOURCE_TEXT, "source_start"]
+    firsts = settled.select(*_TEXT, "start", F.struct(*source)).toDF(*source, "first")
+    return windows.join(firsts, source, "left").selectExpr(
+        *_TEXT,
         "start",
         f"{window} AS length",
-        "coalesce(first.source_id, source_id) AS source_id",
-        "coalesce(first.source_start, source_start) AS source_start",
+        *(f"coalesce(first.{name}, {name}) AS {name}" for name in source),
     )
 
 
 def _joined_up(runs: DataFrame, window: int) -> DataFrame:
     """Join runs of consecutive windows that copy consecutive windows of one source."""
-    runs = runs.repartition("doc_id").selectExpr("*", "source_start - start AS shift")
-    along = Window.partitionBy("doc_id", "source_id", "shift").orderBy("start")
+    runs = runs.repartition(*_TEXT).selectExpr("*", "source_start - start AS shift")
+    along = Window.partitionBy(*_TEXT, *_SOURCE_TEXT, "shift").orderBy("start")
     follows = F.col("start") <= F.lag(F.expr(f"start + length - {window - 1}")).over(along)
     return (
         runs.withColumn("opening", F.when(follows, None).otherwise(F.col("start")))
         .withColumn("opening", F.max("opening").over(along))
-        .groupBy("doc_id", "source_id", "shift", "opening")
+        .groupBy(*_TEXT, *_SOURCE_TEXT, "shift", "opening")
         .agg(F.expr("max(start + length) - opening AS length"))
         .selectExpr(
-            "doc_id", "opening AS start", "length", "source_id", "opening + shift AS source_start"
+            *_TEXT, "opening AS start", "length", "source_id", "opening + shift AS source_start"
         )
     )
 
 
-def repeated_passages(docs: DataFrame, window: int = 20, group_leaves: int = 65_536) -> DataFrame:
-    """The maximal passages whose every ``window`` words first occurred in one earlier passage.
-
-    Earlier means in a smaller ``doc_id``, or before in the same text. Each row has ``doc_id``,
-    ``start`` and ``length``, in words from 0, and the ``source_id`` and ``source_start`` of the
-    first occurrence. Passages with different sources may overlap.
-
-    A task needs about a kilobyte for each of its ``group_leaves``. Null and short texts, and rows
-    without an id, take no part. A repeated row is not earlier than itself.
-    """
+def _passages(keyed: DataFrame, window: int, group_leaves: int) -> DataFrame:
     if not 1 <= window <= MAX_WINDOW:
         raise ValueError(f"A window has 1 to {MAX_WINDOW} words")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), as_text("text").alias("text"))
-    texts = texts.where("doc_id IS NOT NULL")
+    texts = keyed.where("doc_id IS NOT NULL").select(*_TEXT, "text")
     plan = plan_prefixes(texts, window, group_leaves)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,6 +196,20 @@ def repeated_passages(docs: DataFrame, window: int = 20, group_leaves: int = 65_
     return _joined_up(runs, window)
 
 
+def repeated_passages(docs: DataFrame, window: int = 20, group_leaves: int = 65_536) -> DataFrame:
+    """The maximal passages whose every ``window`` words first occurred in one earlier passage.
+
+    Earlier means in a smaller ``doc_id``, or before in the same text. Each row has ``doc_id``,
+    ``start`` and ``length``, in words from 0, and the ``source_id`` and ``source_start`` of the
+    first occurrence. Passages with different sources may overlap.
+
+    A task needs about a kilobyte for each of its ``group_leaves``. Null and short texts, and rows
+    without an id, take no part. A repeated row is not earlier than itself, and different texts
+    under one id count as separate documents, in the order of their hashes.
+    """
+    return _passages(_keyed(docs), window, group_leaves).drop("variant")
+
+
 def _cut_out(rows: pa.StructArray) -> pa.Array:
     """Each text without the words in its spans and the white space after them."""
     texts, spans = rows.flatten()
@@ -222,15 +242,15 @@ def remove_repeats(docs: DataFrame, window: int = 20, group_leaves: int = 65_536
 
     Every row is returned. The first occurrence of a passage stays, and so does the white space
     between the words that stay. A null text stays null and has no words. A row without an id is
-    left as it is. Rows that share an id all lose the word positions found for that id.
+    left as it is. Different texts under one id are each cut on their own, and equal ones alike.
     """
-    passages = repeated_passages(docs, window, group_leaves)
-    spans = passages.groupBy("doc_id").agg(
+    keyed = _keyed(docs)
+    passages = _passages(keyed, window, group_leaves)
+    spans = passages.groupBy(*_TEXT).agg(
         F.expr("collect_list(struct(start, start + length AS end)) AS spans")
     )
     cut_out = sliced_udf(lambda: _cut_out, "text string, n_words long, n_removed long")
-    rows = docs.select(F.struct("*").alias("doc"))
-    cut = rows.join(spans, rows["doc.doc_id"] == spans["doc_id"], "left").select(
+    cut = keyed.join(spans, _TEXT, "left").select(
         "doc", cut_out(F.struct(as_text("doc.text").alias("text"), "spans")).alias("cut")
     )
     result = F.col("doc")

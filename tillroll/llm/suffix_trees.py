@@ -25,11 +25,11 @@ from tillroll.llm.texts import SPACE, Words, binaries, chained, offsets_of, rang
 
 ANCHOR_WORDS = 4
 
-# A leaf is a document, the number of its anchor word, and how many words it carries before the
-# anchor and from it on. It is scattered if its subtree had to be shared among several groups.
-_LEAF = np.dtype(
-    [("doc_id", "<i8"), ("anchor", "<i4"), ("before", "<i2"), ("after", "<i2"), ("scattered", "?")]
-)
+# A place is a document, which of the texts with that id it is, and the number of an anchor word.
+_PLACE = {"doc_id": "<i8", "variant": "<i8", "anchor": "<i4"}
+# A leaf is a place, and how many words it carries before the anchor and from it on. It is
+# scattered if its subtree had to be shared among several groups.
+_LEAF = np.dtype([*_PLACE.items(), ("before", "<i2"), ("after", "<i2"), ("scattered", "?")])
 
 
 def anchor_words(window: int) -> int:
@@ -52,8 +52,8 @@ class Suffixes:
 
     def lots(self) -> np.ndarray:
         """A hash of where each leaf is, whatever its words."""
-        doc_ids, anchors = (self.leaves[name].astype(np.uint64) for name in ("doc_id", "anchor"))
-        return chained(doc_ids, anchors + np.uint64(1))
+        doc_ids, variants, anchors = (self.leaves[name].astype(np.uint64) for name in _PLACE)
+        return chained(doc_ids + variants, anchors + np.uint64(1))
 
     def texts(self) -> list[bytes]:
         """The words that each leaf carries."""
@@ -92,7 +92,7 @@ class Suffixes:
         leaves = np.frombuffer(leaves, _LEAF)
         at = offsets_of(leaves["before"] + leaves["after"])[:-1] + leaves["before"]
         word_offsets = np.flatnonzero(np.append(True, np.frombuffer(data, np.uint8) == SPACE))
-        earliest_first = np.lexsort([leaves["anchor"], leaves["doc_id"]])
+        earliest_first = np.lexsort([leaves[name] for name in reversed(_PLACE)])
         return cls(leaves, at, data, word_offsets).take(earliest_first)
 
 
@@ -106,7 +106,7 @@ def _least_in_reach(values: np.ndarray, reach: int) -> np.ndarray:
 
 
 def anchored_suffixes(
-    doc_ids: np.ndarray, words: Words, window: int
+    doc_ids: np.ndarray, words: Words, window: int, variants: np.ndarray | int = 0
 ) -> tuple[Suffixes, np.ndarray]:
     """The leaves of these documents, and the hashes of their first 1, 2, ... words (rows)."""
     hashes, depth = words.hashes(), anchor_words(window)
@@ -120,6 +120,7 @@ def anchored_suffixes(
     at = anchors[first]
     leaves, docs = np.zeros(len(at), _LEAF), words.text_numbers[at]
     leaves["doc_id"], leaves["anchor"] = doc_ids[docs], at - words.bounds[docs]
+    leaves["variant"] = np.broadcast_to(variants, len(doc_ids))[docs]
     leaves["before"], leaves["after"] = at - starts[first], starts[last] + window - at
     suffixes = Suffixes(leaves, at, words.data.tobytes(), words.offsets)
     return suffixes, np.stack([prefix[at] for prefix in prefixes]).view(np.int64)
@@ -160,7 +161,7 @@ def earlier_leaves(suffixes: Suffixes, window: int) -> np.ndarray:
     deep = Subtree(suffixes.paths(np.arange(depth))).under_internal_node(depth)
     onward = Subtree(suffixes.take(deep).paths(np.arange(window)))
     backward = Subtree(suffixes.take(deep).paths(-1 - np.arange(own.shape[1])))
-    places = suffixes.leaves[["doc_id", "anchor"]]
+    places = suffixes.leaves[list(_PLACE)]
     sources = np.full(own.shape, -1, np.int32)
     for lead in range(own.shape[1]):
         having = own[deep, lead]
@@ -181,9 +182,11 @@ def repeated_runs(leaves: np.ndarray, sources: np.ndarray, window: int) -> pa.Ta
     return pa.table(
         {
             "doc_id": copy["doc_id"].copy(),
+            "variant": copy["variant"].copy(),
             "start": copy["anchor"] - most,
             "length": window + most - least,
             "source_id": original["doc_id"].copy(),
+            "source_variant": original["variant"].copy(),
             "source_start": original["anchor"] - most,
             "scattered": copy["scattered"].copy(),
         }
@@ -202,6 +205,6 @@ def unsettled_windows(
     rows, leads = np.nonzero(first_here & leaves["scattered"][:, None])
     singles = np.zeros(len(rows), _LEAF)
     singles["doc_id"], singles["anchor"] = leaves["doc_id"][rows], leaves["anchor"][rows] - leads
-    singles["after"] = window
+    singles["variant"], singles["after"] = leaves["variant"][rows], window
     windows = Suffixes(singles, suffixes.at[rows] - leads, suffixes.data, suffixes.word_offsets)
     return windows, np.fromiter(map(xxhash.xxh32_intdigest, windows.texts()), np.int64, len(rows))
