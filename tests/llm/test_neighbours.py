@@ -10,7 +10,7 @@ from tests.llm.support import stored, with_clashes
 from tests.support import tuples
 from tillroll.llm import queries
 from tillroll.llm.hilbert import hilbert_keys
-from tillroll.llm.neighbours import CurveSearch, nearest_neighbours
+from tillroll.llm.neighbours import CurveSearch, cheapest_search, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -80,3 +80,11 @@ def test_nothing_to_find(spark, rows):
     rows = spark.createDataFrame(rows, SCHEMA)
     found = nearest_neighbours(rows, rows, 3)
     assert found.isEmpty() and found.columns == ["query_id", "rank", "vec_id", "score"]
+
+
+def test_a_curve_is_searched_only_if_it_pays():
+    reaches, search = np.full((100, 16), 50_000), CurveSearch()
+    assert cheapest_search(reaches, 0.05, search) == (4, 50_000)
+    reaches[:50, 2], reaches[50:96, 8], reaches[:, 15] = 30, 40, 35
+    assert cheapest_search(reaches, 0.05, search) == (9, 40)
+    assert cheapest_search(reaches[:0], 0.05, search) == (4, 0)

@@ -6,13 +6,13 @@ original vectors, and the best of all windows are merged (Liao, Lopez and Leuten
 dimensional similarity search with space filling curves", ICDE 2001).
 
 How wide a window must be depends on the data, so it is measured: a few queries are answered by a
-full scan, and the window is the narrowest that reaches the wanted share of their neighbours.
+full scan, and the window is the narrowest that reaches the wanted share of their neighbours. Each
+curve costs a shuffle of the vectors, so only as many are searched as pay by narrowing the window.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,24 +32,29 @@ log = logging.getLogger(__name__)
 _RESULT = "query_id long, rank int, vec_id long, score double"
 # A loss is a negated score, so that ascending order puts the best first and breaks ties by id.
 _SHORTLIST = "query_id long, best array<struct<loss: double, vec_id: long>>"
+# Shuffling a vector is taken to cost as much as this many comparisons with it.
+_SHUFFLE_COST = 256
+_QUERIES_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
 class CurveSearch:
     """How a search is done.
 
-    ``recall`` is the share of true neighbours to find, as measured on ``trial_queries`` queries; a
-    given ``window`` (rows on each side) skips that. The curves are scaled on ``fit_rows`` rows.
-    A task compares about ``block_rows`` rows with ``block_queries`` queries at a time.
+    ``recall`` is the share of true neighbours to find, as measured on ``trial_queries`` queries,
+    along ``fewest_curves`` to ``curves`` curves. A given ``window`` (rows on each side) skips that,
+    and is searched on all. The curves are scaled on ``fit_rows`` rows. A task holds about
+    ``block_rows`` rows and ``block_queries`` queries at a time.
     """
 
     curves: int = 16
+    fewest_curves: int = 4
     recall: float = 0.96
     window: int | None = None
     trial_queries: int = 128
     fit_rows: int = 2048
-    block_rows: int = 2048
-    block_queries: int = 512
+    block_rows: int = 4096
+    block_queries: int = 4096
     seed: int = 0
 
 
@@ -150,16 +155,16 @@ def _positions(rows: DataFrame, queries: DataFrame, curves: Curves) -> DataFrame
     return materialize(placed.select("curve", "position", "is_probe", "id"), "curve-positions")
 
 
-def _measured_window(
-    rows: DataFrame, trial: pa.Table, positions: DataFrame, k: int, recall: float
-) -> int:
-    """The narrowest window in which the trial queries find ``recall`` of their true neighbours."""
+def _trial_reaches(
+    rows: DataFrame, trial: pa.Table, positions: DataFrame, k: int, curves: int
+) -> np.ndarray:
+    """The window in which a trial query meets each true neighbour (row) on each curve (column)."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _shortlists(trial, batch, k).to_batches()
 
-    # Both broadcasts have at most k rows per trial query and curve.
+    # Both broadcasts, and the result, have at most k rows per trial query and curve.
     truth = materialize(_ranked(rows.mapInArrow(scan, _SHORTLIST), k), "true-neighbours")
     origins = positions.where("is_probe").selectExpr(
         "curve", "id AS query_id", "position AS origin"
@@ -168,11 +173,25 @@ def _measured_window(
     reaches = (
         positions.where("NOT is_probe")
         .join(F.broadcast(materialize(wanted, "trial-origins")), ["curve", "id"])
-        .groupBy("query_id", "id")
-        .agg(F.expr("min(greatest(origin - position, position - origin + 1)) AS reach"))
+        .withColumn("reach", F.expr("greatest(origin - position, position - origin + 1)"))
     )
-    needed = sorted(row.reach for row in reaches.collect())
-    return needed[math.ceil(recall * len(needed)) - 1] if needed else 0
+    order = ["query_id", "id", "curve"]
+    reaches = reaches.select(*order, "reach").toArrow().sort_by([(by, "ascending") for by in order])
+    return reaches["reach"].to_numpy().reshape(-1, curves)
+
+
+def cheapest_search(
+    reaches: np.ndarray, queries_per_row: float, search: CurveSearch
+) -> tuple[int, int]:
+    """How many curves, and which window, cover the wanted share of ``reaches`` with least work."""
+    fewest = min(search.fewest_curves, search.curves)
+    if not len(reaches):
+        return fewest, 0
+    on_any_so_far = np.minimum.accumulate(reaches, axis=1)
+    windows = np.quantile(on_any_so_far, search.recall, axis=0, method="inverted_cdf")[fewest - 1 :]
+    counts = np.arange(fewest, search.curves + 1)
+    best = np.argmin(counts * (_SHUFFLE_COST + 2 * windows * queries_per_row))
+    return int(counts[best]), int(windows[best])
 
 
 def _search_windows(
@@ -184,9 +203,13 @@ def _search_windows(
         queries, rows = tile.filter(pc.field("is_probe")), tile.filter(~pc.field("is_probe"))
         if not len(queries) or not len(rows):
             return pa.table({})
-        origins, places = queries["position"].to_numpy()[:, None], rows["position"].to_numpy()
-        inside = (places >= origins - window) & (places < origins + window)
-        return _shortlists(queries, rows, k, inside)
+        places, found = rows["position"].to_numpy(), []
+        for start in range(0, len(queries), _QUERIES_AT_ONCE):
+            some = queries.slice(start, _QUERIES_AT_ONCE)
+            origins = some["position"].to_numpy()[:, None]
+            inside = (places >= origins - window) & (places < origins + window)
+            found.append(_shortlists(some, rows, k, inside))
+        return pa.concat_tables(found)
 
     first = f"if(is_probe, greatest(position - {window}, 0), position) DIV {search.block_rows}"
     last = f"if(is_probe, position + {window - 1}, position) DIV {search.block_rows}"
@@ -212,7 +235,7 @@ def nearest_neighbours(
     non-finite number, or does not have the most common length. A repeated id counts once, with its
     least vector. If either table is empty, so is the result.
     """
-    rows = materialize(_usable(vectors), "vectors")
+    rows = materialize(_usable(vectors), "vectors", free_shuffles=True)
     length = rows.agg(F.mode(F.size("vector"), True)).first()[0]
     fitting = F.size("vector") == F.lit(length)
     rows, asked = rows.where(fitting), materialize(_usable(queries).where(fitting), "queries")
@@ -222,9 +245,12 @@ def nearest_neighbours(
 
     sample = _matrix(_sample(rows, search.fit_rows, search.seed))
     positions = _positions(rows, asked, Curves.fit(sample, search.curves, search.seed))
-    window = search.window or _measured_window(rows, trial, positions, k, search.recall)
-    window = max(window, k + 1)
-    log.info("Searching %d rows on each side along %d curves", window, search.curves)
+    curves, window = search.curves, search.window
+    if not window:
+        reaches = _trial_reaches(rows, trial, positions, k, curves)
+        curves, window = cheapest_search(reaches, asked.count() / rows.count(), search)
+    positions, window = positions.where(F.col("curve") < curves), max(window, k + 1)
+    log.info("Searching %d rows on each side along %d curves", window, curves)
 
     both = rows.withColumn("is_probe", F.lit(False)).union(asked.select("*", F.lit(True)))
     return _ranked(_search_windows(both, positions, k, window, search), k)
