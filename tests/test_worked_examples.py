@@ -9,8 +9,8 @@ import pytest
 
 from tests.support import PRODUCTS, arrow_table, assert_same_rows, numbered, sale, tuples
 from tillroll import queries
-from tillroll.queries import reports
-from tillroll.schemas import FEED, PRODUCT
+from tillroll.queries import reports, streams
+from tillroll.schemas import FEED, PERSONAL_COLUMNS, PRODUCT
 
 # Both are Mondays.
 JANUARY, MARCH = "2021-01-04", "2021-03-01"
@@ -159,3 +159,17 @@ def test_payment_statuses_add_up_to_their_kpi(spark, sample_dir):
     kpi = reports.kpi_report(spark, sample_dir).where("kpi = 'Revenue by Payment Status'")
     totals = by_method.groupBy("payment_status").sum("revenue")
     assert_same_rows(totals.collect(), tuples(kpi, "label", "value"))
+
+
+def test_quality_alerts_are_delivered_no_personal_data(spark, folder, monkeypatch):
+    delivered, replay = set(), streams.replay
+
+    def watched(tables, start):
+        for table in tables:
+            delivered.update(*table.select(*PERSONAL_COLUMNS).collect())
+        replay(tables, start)
+
+    monkeypatch.setattr(streams, "replay", watched)
+    alerts = streams.stream_quality_alerts(spark, folder)
+    assert delivered == {"", None}
+    assert_same_rows(tuples(alerts), EXPECTED["stream_quality_alerts"])

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.queries import inputs
@@ -15,10 +16,22 @@ from tillroll.streaming.replay import replay
 from tillroll.streaming.runtime import feed_stream, upload_stream
 
 
+def _blanked(rows: DataFrame) -> DataFrame:
+    """The rows with nothing left of their personal data but which cells were null."""
+    present = [name for name in PERSONAL_COLUMNS if name in rows.columns]
+    return rows.withColumns({name: F.when(F.isnotnull(name), "") for name in present})
+
+
 def _replay_feeds(
-    spark: SparkSession, data_dir: str, start: Callable[[DataFrame], StreamingQuery], *unused: str
+    spark: SparkSession,
+    data_dir: str,
+    start: Callable[[DataFrame], StreamingQuery],
+    *,
+    personal: bool = False,
 ) -> None:
-    feeds = [rows.drop(*unused) for rows in inputs.feeds(spark, data_dir).values()]
+    """Deliver the feeds to a job. Personal data reaches its inboxes only if it asks for that."""
+    stored = inputs.feeds(spark, data_dir).values()
+    feeds = [rows if personal else _blanked(rows) for rows in stored]
     replay(feeds, lambda inboxes: start(feed_stream(spark, inboxes)))
 
 
@@ -27,7 +40,8 @@ def stream_curated_transactions(
 ) -> DataFrame:
     """Curate the feeds continuously into one masked, enriched row per transaction."""
     folder, products = inputs.destination(spark, output_dir), inputs.catalog(spark, data_dir)
-    _replay_feeds(spark, data_dir, lambda rows: sales.start_curation(rows, products, folder, salt))
+    start = partial(sales.start_curation, products=products, folder=folder, salt=salt)
+    _replay_feeds(spark, data_dir, start, personal=True)
     return sales.read_curated(spark, folder)
 
 
@@ -37,7 +51,7 @@ def stream_daily_kpis(
     """Keep each sales day's headline KPIs current as repeats and late rows stream in."""
     folder, products = inputs.destination(spark, output_dir), inputs.catalog(spark, data_dir)
     start = partial(sales.start_daily_kpis, products=products, folder=folder)
-    _replay_feeds(spark, data_dir, start, *PERSONAL_COLUMNS)
+    _replay_feeds(spark, data_dir, start)
     return sales.read_daily_kpis(spark, folder)
 
 
@@ -56,7 +70,7 @@ def stream_feed_matches(
     """Match transactions across the two live feeds, with their lag and whether amounts agree."""
     folder = inputs.destination(spark, output_dir)
     start = partial(monitoring.start_feed_matches, folder=folder)
-    _replay_feeds(spark, data_dir, start, *PERSONAL_COLUMNS)
+    _replay_feeds(spark, data_dir, start)
     return monitoring.read_feed_matches(spark, folder)
 
 
