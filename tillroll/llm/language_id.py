@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.texts import SPACE, Words, as_text, in_rows, offsets_of, sliced_udf, utf8
@@ -28,7 +28,6 @@ PASSAGE_CHARS = 256
 # Texts are parsed in stretches of this many bytes, all at once. A phrase ends with its stretch.
 STRETCH_BYTES = 512
 
-_LETTER = r"\p{L}"
 # This byte never occurs in UTF-8.
 _FILLER = 0xFF
 _FOLDED = np.array(
@@ -38,6 +37,11 @@ _FOLDED = np.array(
 _SHARPNESS = 3.0
 
 
+def has_letter(text: Column | str) -> Column:
+    """Whether a text has a letter of any script, and so can be in a language; null for a null."""
+    return as_text(text).rlike(r"\p{L}")
+
+
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Lower-cased UTF-8 with one space for each run of ASCII that is not a letter, and offsets."""
     data, offsets = utf8(pc.utf8_lower(texts))
@@ -125,8 +129,8 @@ def learn_languages(labelled: DataFrame, passages: int = 256, seed: int = 0) ->
     from about four times as many documents. That and ``MAX_LANGUAGES`` bound the model's size.
     Rows with a null label, or whose text is null or has no letter, teach nothing.
     """
-    usable = labelled.select("doc_id", as_text("lang").alias("lang"), as_text("text").alias("text"))
-    usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    usable = labelled.where(F.col("lang").isNotNull() & has_letter("text"))
+    usable = usable.select("doc_id", as_text("lang").alias("lang"), as_text("text").alias("text"))
     usable = usable.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id", "text") / 2.0**64)
     limit = F.min("lot") + 4 * passages / F.count("*")
     limits = materialize(usable.groupBy("lang").agg(limit.alias("last_lot")), "languages")
@@ -137,7 +141,7 @@ def learn_languages(labelled: DataFrame, passages: int = 256, seed: int = 0) ->
         usable.join(F.broadcast(limits), "lang")
         .where("lot <= last_lot")
         .select("lang", F.explode(cut).alias("passage"))
-        .where(F.col("passage").rlike(_LETTER))
+        .where(has_letter("passage"))
         .distinct()
     )
     order = [F.xxhash64(F.lit(seed), "passage"), "passage"]
@@ -184,6 +188,6 @@ def identify_languages(docs: DataFrame, languages: Sequence[Language]) -> DataFr
             "lang string, score double",
             slice_size=4 << 20,
         )
-        best = judge(F.when(as_text("text").rlike(_LETTER), as_text("text")))
+        best = judge(F.when(has_letter("text"), as_text("text")))
         name, score = F.coalesce(best["lang"], name), F.coalesce(best["score"], score)
     return docs.withColumns({"lang_pred": name, "lang_score": score})
