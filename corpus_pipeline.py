@@ -1,7 +1,8 @@
 """From raw documents to a mixed, deduplicated and tokenised training corpus.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns that they were given.
+the last return the columns that they were given, extra ones unchanged whatever their names. Texts
+of any length are read whole, and an empty table gives an empty one.
 
 As a job: ``spark-submit corpus_pipeline.py <folder with documents.parquet> <output folder>``.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import queries
-from tillroll.llm.language_id import identify_languages, learn_languages
+from tillroll.llm.language_id import has_letter, identify_languages, learn_languages
 from tillroll.llm.mixing import mix
 from tillroll.llm.simhash import drop_near_duplicates
 from tillroll.llm.substring_dedup import remove_repeats
@@ -41,32 +42,57 @@ def _restored(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no learned language, and fill in missing ``lang`` labels."""
-    judged = identify_languages(_set_aside(docs), learn_languages(docs))
+    """Drop documents that are in no learned language, and fill in missing ``lang`` labels.
+
+    Only the text decides, so repeated rows stay or go together. Null and empty texts go, as do
+    those without a letter. If no row has a label to learn from, all others stay as they are.
+    """
+    languages = learn_languages(docs)
+    if not languages:
+        return docs.where(has_letter("text"))
+    judged = identify_languages(_set_aside(docs), languages)
     accepted = judged.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE)
     return _restored(accepted, docs, lang=F.coalesce("given.lang", "lang_pred"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    First means the smallest id, and null ids come last. A repeated row stays once at most. Null
+    and blank texts are one group.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out later copies of long passages, and drop documents that consist of nothing else."""
+    """Cut out later copies of long passages, and drop documents that consist of nothing else.
+
+    ``n_chars`` is counted anew, and is null for a null text. Null, empty and short texts stay as
+    they are, and so do rows without an id. Repeated rows are cut alike, but not against each other.
+    """
     cut = remove_repeats(_set_aside(docs, "doc_id"), queries.REPEAT_WINDOW)
     rest = cut.where("n_removed = 0 OR n_removed < n_words")
     return _restored(rest, docs, n_chars=F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample to the target weights: a document has one row for each epoch that takes it."""
+    """Resample to the target weights: a document has one row for each epoch that takes it.
+
+    A null language or source counts as one that the recipe does not name. Null and blank texts have
+    no tokens and are never taken. Repeated rows each count, and are taken together.
+    """
     return _restored(mix(_set_aside(docs, "doc_id", "lang", "source"), queries.RECIPE), docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, and note whether they decode to it again."""
-    return queries.with_piece_ids(docs).drop("text", "decoded")
+    """Replace each text by its SentencePiece ids, and note whether they decode to it again.
+
+    Every row stays. A null text has null ``ids``, and an empty one has none. ``ids``, ``n_tokens``
+    and ``round_trip`` replace extra columns of those names; other extra columns are unchanged.
+    """
+    added = ["ids", "n_tokens", "round_trip"]
+    kept = (F.col("given")[name].alias(name) for name in docs.drop("text", *added).columns)
+    return queries.with_piece_ids(_set_aside(docs)).select(*kept, *added)
 
 
 STAGES = [
