@@ -1,5 +1,7 @@
 """Each stage acts on planted cases and leaves clean documents alone."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -18,7 +20,17 @@ TEXTS = {
     56: f"{prose(100, 56)}\n{PASSAGE} {prose(100, 57)}",
     57: PASSAGE,
 }
-CLASHES = ("given", "lang_pred", "n_words", "epoch", "leaf", "fingerprint", "doc")
+CLASHES = ("given", "lang_pred", "n_words", "epoch", "leaf", "fingerprint", "doc", "decoded")
+
+BLANK = [(1, None, "en", "src0"), (2, "", "en", "src0"), (3, " \n", None, None)]
+REPEATED = (4, prose(80, 4), "en", "src0")
+WORDY = [
+    REPEATED,
+    REPEATED,
+    (5, prose(80, 5), "en", None),
+    (6, prose(30_000, 6), "en", "src0"),
+    (None, prose(80, 7), "en", "src0"),
+]
 
 
 def through_stages(spark, docs):
@@ -65,6 +77,45 @@ def test_odd_and_empty_tables(spark):
     assert through_stages(spark, corpus(spark, []))[-1].isEmpty()
 
 
+def alone(spark, stage, rows):
+    """What one stage makes of rows that no earlier stage has cleaned."""
+    result = stage(spark, with_clashes(table(spark, rows), *CLASHES), "").collect()
+    assert all(row[name] == name for row in result for name in CLASHES)
+    return result
+
+
+@pytest.mark.parametrize(
+    "stage, expected",
+    [
+        (corpus_pipeline.keep_known_languages, WORDY),
+        (corpus_pipeline.keep_one_per_group, [BLANK[0], *WORDY[1:]]),
+        (corpus_pipeline.cut_repeated_passages, [*BLANK, *WORDY]),
+    ],
+)
+def test_filters_on_uncleaned_rows(spark, stage, expected):
+    assert Counter(row[:4] for row in alone(spark, stage, [*BLANK, *WORDY])) == Counter(expected)
+
+
+def test_a_corpus_without_labels_is_not_emptied(spark):
+    unlabelled = [row[:2] for row in (*BLANK, (8, "12345 ..."), *WORDY)]
+    kept = alone(spark, corpus_pipeline.keep_known_languages, unlabelled)
+    assert Counter(row[:3] for row in kept) == Counter((*row[:2], None) for row in WORDY)
+
+
+def test_mixing_on_uncleaned_rows(spark):
+    unnamed = [(n, text, None, None) for n, text, *_ in WORDY]
+    mixed = alone(spark, corpus_pipeline.mix_sources, [*BLANK, *unnamed])
+    assert Counter(row[:4] for row in mixed) == Counter(unnamed)
+
+
+def test_tokenising_on_uncleaned_rows(spark):
+    rows = alone(spark, corpus_pipeline.tokenise, [*BLANK, *WORDY])
+    assert len(rows) == len(BLANK) + len(WORDY) and all(row.round_trip for row in rows)
+    assert {row.doc_id: row.ids for row in rows if not row.ids} == {1: None, 2: []}
+    replaced = corpus_pipeline.tokenise(spark, with_clashes(corpus(spark, [""]), "ids"), "")
+    assert replaced.columns.count("ids") == 1 and replaced.first().ids == []
+
+
 def test_the_sample_runs_to_the_end(spark, sample_dir):
     rows = corpus_pipeline.run(spark, sample_dir).select("doc_id", "round_trip").collect()
     assert all(row.round_trip for row in rows)
