@@ -66,6 +66,25 @@ def test_bounded_edit_distance(left, right, limit):
     assert within_edits(left, right, limit) == (edit_distance(left, right) <= limit)
 
 
+def test_many_edits_are_counted_exactly():
+    for seed in range(6):
+        text = prose(120, seed)
+        copy = edited(text, 20 * seed + 1, seed)[3 * seed :]
+        distance = edit_distance(text, copy)
+        assert within_edits(text, copy, distance) and not within_edits(copy, text, distance - 1)
+
+
+def test_long_texts_link_up_to_their_share_of_edits(spark):
+    # Made-up corruption: 1.5% scattered edits, and replacements up to and just beyond 5%.
+    text = prose(2000, "scattered")[:10_000]
+    at_limit = "".join("#" if at % 20 == 19 else own for at, own in enumerate(text))
+    beyond = at_limit.replace("#", "%")[:-2] + "%%"
+    # Bands of one sample make every pair a candidate, so that verification alone decides.
+    embedding = EditEmbedding(bands_per_walk=32, band_samples=1)
+    docs = corpus(spark, [text, edited(text, 150, 0), at_limit, beyond])
+    assert tuples(edit_classes(docs, embedding=embedding)) == [(0, 0), (1, 0), (2, 0), (3, 3)]
+
+
 def test_classes_are_those_of_all_verified_candidates(spark):
     # Families share their beginnings, and so their buckets, but only some members are close.
     texts = []

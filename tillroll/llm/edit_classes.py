@@ -8,6 +8,8 @@ the result, and all of those are checked.
 
 from __future__ import annotations
 
+from math import isqrt
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,11 +35,8 @@ def _match_length(left: str, i: int, right: str, j: int) -> int:
     return matched
 
 
-def within_edits(left: str, right: str, limit: int) -> bool:
-    """Whether ``limit`` insertions, deletions and replacements can turn one text into the other.
-
-    It follows diagonals as far as they match (Ukkonen, 1985), so long texts cost little.
-    """
+def _within_by_diagonals(left: str, right: str, limit: int) -> bool:
+    """Follow diagonals as far as they match (Ukkonen, 1985), in about ``limit ** 2`` steps."""
     goal = len(right) - len(left)
     if abs(goal) > limit:
         return False
@@ -53,12 +52,56 @@ def within_edits(left: str, right: str, limit: int) -> bool:
     return reach.get(goal) == len(left)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int, max_share: float) -> DataFrame:
+def _within_by_bits(shorter: str, longer: str, limit: int) -> bool:
+    """Advance all diagonals that ``limit`` edits can use at once, a bit each (Hyyrö, 2003)."""
+    edits = len(longer) - len(shorter)
+    slack = (limit - edits) // 2
+    ahead = edits + slack
+    goal, last = 1 << ahead, 1 << ahead + slack
+    band, falls = 2 * last - 1, (1 << slack) - 1
+    rises = band ^ falls
+    # For each character, where it last entered the band, and its places in the band at that time.
+    places: dict[str, tuple[int, int]] = {}
+    for at in range(len(shorter) + ahead):
+        if at < len(longer):
+            since, bits = places.get(longer[at], (at, 0))
+            places[longer[at]] = at, bits >> at - since | last
+        if at < ahead:
+            continue
+        since, bits = places.get(shorter[at - ahead], (at, 0))
+        matches = bits >> at - since
+        free = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
+        if not free & goal:
+            edits += 1
+            if edits > limit:
+                return False
+        gains, below = falls | band ^ (free | rises), free >> 1
+        rises, falls = free & rises | band ^ (below | gains), below & gains
+    return True
+
+
+def within_edits(left: str, right: str, limit: int) -> bool:
+    """Whether ``limit`` insertions, deletions and replacements can turn one text into the other.
+
+    The answer is exact. Very few edits are tried first, since that skips over long equal stretches.
+    """
+    shorter, longer = sorted((left, right), key=len)
+    if len(longer) - len(shorter) > limit:
+        return False
+    few = min(limit, isqrt(len(shorter)) // 8)
+    if _within_by_diagonals(shorter, longer, few):
+        return True
+    return few < limit and _within_by_bits(shorter, longer, limit)
+
+
+def _verified(
+    pairs: DataFrame, texts: DataFrame, max_edits: int | None, max_share: float
+) -> DataFrame:
     """The ``(node, other)`` pairs whose texts are close enough."""
 
     def close(left: str, right: str) -> bool:
-        limit = min(max_edits, int(max_share * max(len(left), len(right))))
-        return within_edits(left, right, limit)
+        limit = int(max_share * max(len(left), len(right)))
+        return within_edits(left, right, limit if max_edits is None else min(limit, max_edits))
 
     def judge(both: pa.StructArray) -> pa.Array:
         return pa.array(map(close, *(side.to_pylist() for side in both.flatten())), pa.bool_())
@@ -100,16 +143,16 @@ def _pairs_across_classes(members: DataFrame) -> DataFrame:
 
 def edit_classes(
     docs: DataFrame,
-    max_edits: int = 32,
+    max_edits: int | None = None,
     max_share: float = 0.05,
     embedding: EditEmbedding = EditEmbedding(),
 ) -> DataFrame:
     """For each row, ``doc_id`` and ``class_id``, the smallest id that its text is linked to.
 
-    Texts link if they share a band and differ by no more than ``max_edits`` edits, nor by more than
-    ``max_share`` of the longer one. Links are never false, and the fewer the edits, the likelier
-    they are found. Equal texts, among them null and empty ones, always share a class. Repeated rows
-    are all returned. A class whose ids are all null has a null ``class_id``.
+    Texts link if they share a band and their edits are at most ``max_share`` of the longer one, and
+    at most ``max_edits`` if that is given. Links are never false, and the fewer the edits, the
+    likelier they are found. Equal texts, among them null and empty ones, always share a class.
+    Repeated rows are all returned. A class whose ids are all null has a null ``class_id``.
     """
     rows = docs.select("doc_id", F.coalesce(as_text("text"), F.lit("")).alias("text"))
     rows = rows.withColumn("node", F.unhex(F.sha2("text", 256)))
