@@ -85,6 +85,19 @@ def test_long_texts_link_up_to_their_share_of_edits(spark):
     assert tuples(edit_classes(docs, embedding=embedding)) == [(0, 0), (1, 0), (2, 0), (3, 3)]
 
 
+def test_default_bands_find_scattered_edits_in_texts_of_any_length(spark):
+    shapes = [(words, share) for words in (20, 200, 2000) for share in (0.01, 0.02, 0.045)] * 8
+    texts = []
+    for seed, (words, share) in enumerate(shapes):
+        # The second text of each pair is a corrupted copy, made up for this test.
+        text = prose(words, seed)
+        texts += [text, edited(text, max(1, int(share * len(text))), seed)]
+    classes = dict(edit_classes(corpus(spark, texts)).collect())
+    assert all(class_id // 2 == doc_id // 2 for doc_id, class_id in classes.items())
+    missed = [share for n, (_, share) in enumerate(shapes) if classes[2 * n + 1] != 2 * n]
+    assert len(missed) <= 2 and set(missed) <= {0.045}
+
+
 def test_classes_are_those_of_all_verified_candidates(spark):
     # Families share their beginnings, and so their buckets, but only some members are close.
     texts = []

@@ -1,9 +1,11 @@
 """Classes of texts that are a few edits apart: banding of edit fingerprints, then verification.
 
 Texts that share a band of their fingerprints are candidates, and their true edit distance decides
-(Zhang and Zhang, "EmbedJoin", KDD 2017). No bucket is expanded into all its pairs. Its members are
-first checked against one hub. After that, only pairs that are still in different classes can change
-the result, and all of those are checked.
+(Zhang and Zhang, "EmbedJoin", KDD 2017). Dozens of edits put the walks of a fingerprint out of step
+for good, so texts that share a band of their character grams are candidates as well.
+
+No bucket is expanded into all its pairs. Its members are first checked against one hub. After that,
+only pairs that are still in different classes can change the result, and all of those are checked.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.edit_embedding import EditEmbedding
+from tillroll.llm.gram_bands import gram_bands
 from tillroll.llm.spreading import tiled
 from tillroll.llm.texts import as_text, sliced_udf
 from tillroll.operators.clusters import connected_components
@@ -106,13 +109,21 @@ def _verified(
     def judge(both: pa.StructArray) -> pa.Array:
         return pa.array(map(close, *(side.to_pylist() for side in both.flatten())), pa.bool_())
 
-    links = (
+    # Each character of difference in length takes an edit, which settles pairs without their texts.
+    possible = (
         pairs.distinct()
+        .join(texts.select("node", "size"), "node")
+        .join(texts.selectExpr("node AS other", "size AS other_size"), "other")
+        .where(F.expr("abs(size - other_size)") <= max_share * F.greatest("size", "other_size"))
+    )
+    links = (
+        materialize(possible.select("node", "other"), "edit-candidates", free_shuffles=True)
         .join(texts.select("node", "text"), "node")
         .join(texts.selectExpr("node AS other", "text AS other_text"), "other")
         .withColumn("close", sliced_udf(lambda: judge, "boolean")(F.struct("text", "other_text")))
     )
-    return materialize(links.where("close").select("node", "other"), "edit-links")
+    links = links.where("close").select("node", "other")
+    return materialize(links, "edit-links", free_shuffles=True)
 
 
 def _with_roots(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -150,19 +161,26 @@ def edit_classes(
     """For each row, ``doc_id`` and ``class_id``, the smallest id that its text is linked to.
 
     Texts link if they share a band and their edits are at most ``max_share`` of the longer one, and
-    at most ``max_edits`` if that is given. Links are never false, and the fewer the edits, the
-    likelier they are found. Equal texts, among them null and empty ones, always share a class.
-    Repeated rows are all returned. A class whose ids are all null has a null ``class_id``.
+    at most ``max_edits`` if that is given. Links are never false, and the lower the share of edits,
+    the likelier they are found: about 19 in 20 at 5%. Equal texts, among them null and empty ones,
+    always share a class. Repeated rows are all returned. A class whose ids are all null has a null
+    ``class_id``.
     """
     rows = docs.select("doc_id", F.coalesce(as_text("text"), F.lit("")).alias("text"))
     rows = rows.withColumn("node", F.unhex(F.sha2("text", 256)))
     texts = rows.drop("doc_id").dropDuplicates(["node"])
-    texts = materialize(texts.withColumn("fingerprint", embedding.fingerprint("text")), "texts")
-
-    banded = texts.select("node", F.explode(embedding.bands(F.col("fingerprint"))).alias("bucket"))
+    sketches = {
+        "size": F.length("text"),
+        "fingerprint": embedding.fingerprint("text"),
+        "gram_bands": gram_bands("text", embedding.seed),
+    }
+    texts = materialize(texts.withColumns(sketches), "texts", free_shuffles=True)
+
+    buckets = F.concat(embedding.bands(F.col("fingerprint")), "gram_bands")
+    banded = texts.select("node", F.explode(buckets).alias("bucket"))
     hubs = banded.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("size"))
-    hubs = materialize(hubs.where("size > 1").drop("size"), "edit-hubs")
-    members = materialize(banded.join(hubs, "bucket"), "edit-buckets")
+    hubs = materialize(hubs.where("size > 1").drop("size"), "edit-hubs", free_shuffles=True)
+    members = materialize(banded.join(hubs, "bucket"), "edit-buckets", free_shuffles=True)
 
     to_hubs = members.where("node != other").select("node", "other")
     links = _verified(to_hubs, texts, max_edits, max_share)
