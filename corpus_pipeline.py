@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import queries
-from tillroll.llm.language_id import has_letter, identify_languages, learn_languages
+from tillroll.llm.language_id import has_letter, in_known_languages, learn_languages
 from tillroll.llm.mixing import mix
 from tillroll.llm.simhash import drop_near_duplicates
 from tillroll.llm.substring_dedup import remove_repeats
@@ -24,9 +24,6 @@ from tillroll.session import build_session
 from tillroll.sources.tables import read_table
 from tillroll.storage import materialize, write_table
 
-# Prose in a learned language scores about 0.85, and text in an unknown script about 0.
-MIN_LANGUAGE_SCORE = 0.4
-
 
 def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
     """``text``, what else an operator needs, and the rest in ``given``, safe from its additions."""
@@ -50,8 +47,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     languages = learn_languages(docs)
     if not languages:
         return docs.where(has_letter("text"))
-    judged = identify_languages(_set_aside(docs), languages)
-    accepted = judged.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE)
+    accepted = in_known_languages(_set_aside(docs), languages)
     return _restored(accepted, docs, lang=F.coalesce("given.lang", "lang_pred"))
 
 

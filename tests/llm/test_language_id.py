@@ -13,6 +13,7 @@ from tillroll.llm.language_id import (
     STRETCH_BYTES,
     Language,
     identify_languages,
+    in_known_languages,
     learn_languages,
     phrase_counts,
     suffix_automaton,
@@ -63,6 +64,12 @@ def test_the_whole_text_decides(spark, languages):
     assert min(result[0][-1], result[1][-1]) > 0.5 and result[2][-1] < 0.1
 
 
+def test_a_text_in_two_learned_languages_is_known(spark, languages):
+    both = " ".join(prose(1000, "both", syllables) for syllables in SYLLABLES.values())
+    kept = in_known_languages(corpus(spark, [both, "это совсем другой язык", None]), languages)
+    assert tuples(kept, "doc_id") == [(0,)]
+
+
 def test_odd_rows(spark, languages):
     docs = with_clashes(corpus(spark, ODD_TEXTS), "lang_pred", "score")
     judged = identify_languages(docs.union(docs), languages)

@@ -102,6 +102,21 @@ def test_a_corpus_without_labels_is_not_emptied(spark):
     assert Counter(row[:3] for row in kept) == Counter((*row[:2], None) for row in WORDY)
 
 
+def test_near_ties_stay_and_unlearned_languages_go(spark, sample_dir):
+    # Finnish, Indonesian, Dutch and Russian sentences, made up for this test.
+    foreign = [
+        "Hyvää huomenta, tänään on kaunis päivä ja me menemme yhdessä metsään poimimaan marjoja. ",
+        "Selamat pagi, hari ini cuaca sangat cerah dan kami akan pergi bersama ke pasar. ",
+        "Goedemorgen, vandaag is het een mooie dag en wij gaan samen naar de markt. ",
+        "Это совсем другой язык. ",
+    ]
+    known = [(doc["doc_id"], doc["text"], doc["lang"]) for doc in stored(sample_dir)]
+    known += [(-n, text, None) for n, text in enumerate(["A.", "De.", "Re.", "Edrere."], 1)]
+    unknown = [(-n, text * 10, None) for n, text in enumerate(foreign, 10)]
+    kept = alone(spark, corpus_pipeline.keep_known_languages, [*known, *unknown])
+    assert {row.doc_id for row in kept} == {doc_id for doc_id, _, _ in known}
+
+
 def test_mixing_on_uncleaned_rows(spark):
     unnamed = [(n, text, None, None) for n, text, *_ in WORDY]
     mixed = alone(spark, corpus_pipeline.mix_sources, [*BLANK, *unnamed])

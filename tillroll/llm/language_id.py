@@ -35,6 +35,10 @@ _FOLDED = np.array(
 )
 # How sharply a lead in phrases, measured in standard deviations, turns into confidence.
 _SHARPNESS = 3.0
+# A text is in a language if it needs at most this many times the phrases of that language's prose.
+_PHRASE_RATIO = 2
+# A tiny exemplar must not admit unknown scripts, nor a repetitive one refuse ordinary prose.
+_MIN_FIT_RANGE = 0.4, 0.7
 
 
 def has_letter(text: Column | str) -> Column:
@@ -79,11 +83,12 @@ def suffix_automaton(exemplar: bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Language:
-    """A label, the length of its exemplar, and the exemplar's suffix automaton."""
+    """A label, its exemplar's length and suffix automaton, and the fit that its texts reach."""
 
     name: str
     exemplar_bytes: int
     edges: np.ndarray
+    min_fit: float = _MIN_FIT_RANGE[0]
 
     def phrases(self, stretches: np.ndarray) -> np.ndarray:
         """How many longest matches each column of bytes falls into; an unseen byte is one."""
@@ -116,10 +121,20 @@ class Language:
         return columns, table
 
 
+def _min_fit(exemplar: np.ndarray) -> float:
+    """The least fit to accept, from parsing the exemplar's last eighth against the rest of it."""
+    seen, unseen = np.split(exemplar, [len(exemplar) * 7 // 8])
+    trial = Language("", len(seen), suffix_automaton(seen.tobytes()))
+    stretches, _ = in_rows(unseen, offsets_of([len(unseen)]), STRETCH_BYTES, _FILLER)
+    per_byte = trial.phrases(stretches.T).sum() / len(unseen)
+    return float(np.clip(1 - _PHRASE_RATIO * per_byte, *_MIN_FIT_RANGE))
+
+
 def _learn_language(passages: pa.Table) -> pa.Table:
     exemplar, _ = _letters(passages.sort_by("rank")["passage"].combine_chunks())
     edges = suffix_automaton(exemplar.tobytes()).tobytes()
-    return pa.table({"lang": passages["lang"][:1], "size": [len(exemplar)], "edges": [edges]})
+    learned = {"size": [len(exemplar)], "edges": [edges], "min_fit": [_min_fit(exemplar)]}
+    return pa.table({"lang": passages["lang"][:1], **learned})
 
 
 def learn_languages(labelled: DataFrame, passages: int = 256, seed: int = 0) -> list[Language]:
@@ -146,31 +161,54 @@ def learn_languages(labelled: DataFrame, passages: int = 256, seed: int = 0) ->
     )
     order = [F.xxhash64(F.lit(seed), "passage"), "passage"]
     chosen = top_per_group(candidates, ["lang"], order, passages).groupBy("lang")
-    learned = chosen.applyInArrow(_learn_language, "lang string, size long, edges binary")
+    schema = "lang string, size long, edges binary, min_fit double"
+    learned = chosen.applyInArrow(_learn_language, schema)
     return [
-        Language(name, size, np.frombuffer(edges, np.int32).reshape(-1, 3))
-        for name, size, edges in sorted(learned.collect())
+        Language(name, size, np.frombuffer(edges, np.int32).reshape(-1, 3), min_fit)
+        for name, size, edges, min_fit in sorted(learned.collect())
     ]
 
 
-def phrase_counts(texts: pa.Array, languages: Sequence[Language]) -> tuple[np.ndarray, np.ndarray]:
-    """The phrases of each text (column) in each language (row), and the bytes that were parsed."""
+def phrase_counts(
+    texts: pa.Array, languages: Sequence[Language], mixed: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """The phrases of each text (column) in each language (row), and the bytes that were parsed.
+
+    ``mixed`` adds a last row, in which each stretch is parsed in the language that suits it best.
+    """
     data, offsets = _letters(texts)
     stretches, bounds = in_rows(data, offsets, STRETCH_BYTES, _FILLER)
     stretches = np.ascontiguousarray(stretches.T)
-    counts = [np.diff(offsets_of(language.phrases(stretches))[bounds]) for language in languages]
-    return np.array(counts), np.diff(offsets)
+    counts = [language.phrases(stretches) for language in languages]
+    if mixed:
+        counts.append(np.min(counts, 0))
+    return np.array([np.diff(offsets_of(own)[bounds]) for own in counts]), np.diff(offsets)
 
 
 def _best_languages(texts: pa.Array, languages: Sequence[Language]) -> pa.Array:
-    phrases, sizes = phrase_counts(texts, languages)
+    counts, sizes = phrase_counts(texts, languages, mixed=True)
+    phrases, fewest = counts[:-1], counts[-1]
     bits_per_phrase = np.log2([[language.exemplar_bytes + 256] for language in languages])
     costs = phrases * bits_per_phrase / bits_per_phrase.mean()
     best, least = costs.argmin(0), costs.min(0)
     lead = 1 / np.exp(-_SHARPNESS * (costs - least) / np.sqrt(np.maximum(least, 1))).sum(0)
     fit = 1 - phrases[best, np.arange(len(best))] / np.maximum(sizes, 1)
+    allowed = sizes * (1 - np.array([language.min_fit for language in languages])[best])
+    # Every text starts a phrase, and counts vary by their square root; both matter in short texts.
+    fits = fewest - 1 <= allowed + np.sqrt(allowed)
     names = pa.array([language.name for language in languages]).take(best)
-    return pa.StructArray.from_arrays([names, lead * fit], ["lang", "score"], mask=texts.is_null())
+    return pa.StructArray.from_arrays(
+        [names, lead * fit, fits], ["lang", "score", "fits"], mask=texts.is_null()
+    )
+
+
+def _judged(languages: Sequence[Language]) -> Column:
+    judge = sliced_udf(
+        lambda: partial(_best_languages, languages=languages),
+        "lang string, score double, fits boolean",
+        slice_size=4 << 20,
+    )
+    return judge(F.when(has_letter("text"), as_text("text")))
 
 
 def identify_languages(docs: DataFrame, languages: Sequence[Language]) -> DataFrame:
@@ -183,11 +221,16 @@ def identify_languages(docs: DataFrame, languages: Sequence[Language]) -> DataFr
     """
     name, score = F.lit(UNDETERMINED), F.lit(0.0)
     if languages:
-        judge = sliced_udf(
-            lambda: partial(_best_languages, languages=languages),
-            "lang string, score double",
-            slice_size=4 << 20,
-        )
-        best = judge(F.when(has_letter("text"), as_text("text")))
+        best = _judged(languages)
         name, score = F.coalesce(best["lang"], name), F.coalesce(best["score"], score)
     return docs.withColumns({"lang_pred": name, "lang_score": score})
+
+
+def in_known_languages(docs: DataFrame, languages: Sequence[Language]) -> DataFrame:
+    """The rows whose ``text`` is in one of ``languages`` (at least one), named in ``lang_pred``.
+
+    Only the fit decides, that is the share of bytes that continued a match. A near tie between two
+    languages, or a change from one to the other, makes the name uncertain but does not drop a text.
+    """
+    judged = docs.withColumn("lang_pred", _judged(languages))
+    return judged.where("lang_pred.fits").withColumn("lang_pred", F.col("lang_pred.lang"))
