@@ -53,7 +53,7 @@ def test_scattered_late_ids_open_only_the_files_of_their_ranges(spark, out):
         table.merge(0, history)
     table.merge(1, history.limit(0))
 
-    files = Path(out).glob("version=0/change=added/*.parquet")
+    files = Path(out).glob("version=0/change=added/*/*.parquet")
     held = {file: pq.read_table(file)["id"].to_pylist() for file in files}
     others = {file: file.read_bytes() for file, ids in held.items() if late.isdisjoint(ids)}
     assert len(others) >= 5
@@ -65,6 +65,36 @@ def test_scattered_late_ids_open_only_the_files_of_their_ranges(spark, out):
     assert tuples(table.read().groupBy("note").count()) == [("late", 3), ("old", 997)]
 
 
+def test_a_merge_reads_only_the_partitions_of_its_key_ranges(spark, out):
+    history = spark.range(0, 3 * 10**6, 100).selectExpr("id", "'old' AS note")
+    table = MergeTable(spark, out, ["id"], fold_after=3)
+    table.merge(0, history)
+    partitions = list(Path(out).glob("version=0/change=added/_key_range=*"))
+    assert len(partitions) == 3
+
+    files = [file for partition in partitions for file in partition.glob("*.parquet")]
+    others = {f: f.read_bytes() for f in files if pq.read_table(f)["id"][0].as_py() >= 10**6}
+    for file in others:
+        file.write_bytes(b"made up for this test, so that reading it fails")
+    for version in (1, 2):
+        table.merge(version, spark.sql(f"SELECT 100L AS id, 'late {version}' AS note"))
+    for file, content in others.items():
+        file.write_bytes(content)
+    table.merge(3, spark.sql("SELECT 2000000L AS id, 'after the fold' AS note"))
+    counts = [("after the fold", 1), ("late 2", 1), ("old", 29_998)]
+    assert tuples(table.read().groupBy("note").count()) == counts
+    assert not list(Path(out).rglob("_index"))
+
+
+def test_random_keys_share_a_few_partitions(spark, out):
+    keys = spark.range(2000).selectExpr("md5(string(id)) AS id")
+    table = MergeTable(spark, out, ["id"])
+    for version in range(2):
+        table.merge(version, keys.selectExpr("id", f"{version} AS note"))
+    assert tuples(table.read().groupBy("note").count()) == [(1, 2000)]
+    assert 1 < len(list(Path(out).glob("version=1/change=added/_key_range=*"))) <= 32
+
+
 def test_incremental_load_equals_a_rebuild_after_failures_and_repeats(spark, out, monkeypatch):
     def deliver(name, first, second):
         feeds = {"first": feed(spark, first), "second": feed(spark, second)}

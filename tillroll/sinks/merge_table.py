@@ -5,8 +5,8 @@ Each merge adds a folder ``version=<n>`` with the rows it ``added`` and the stor
 marked its folder complete, and repeating a version writes the same folder again, so a merge that
 was cut off is simply run once more.
 
-Rows are filed by ranges of neighbouring keys, and each folder has an index of the ranges in its
-files. A merge opens only the files that hold a range it touches, however scattered its keys.
+Folders are partitioned by ranges of neighbouring keys. A merge joins them with the ranges that it
+touches, so Spark skips the other partitions.
 """
 
 from __future__ import annotations
@@ -19,22 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators.frames import quoted, stack
-from tillroll.storage import (
-    child,
-    completed_versions,
-    exists,
-    materialize,
-    numbered_folders,
-    write_table,
-)
+from tillroll.storage import child, completed_versions, materialize, write_table
 
 # Given the stored and the incoming row of a key as structs, returns the row that replaces the
 # stored one, or null to leave it.
 Resolver = Callable[[Column, Column], Column]
 
 # Keys share a range if they differ only in this many final digits or characters.
-_RANGE_DIGITS = 4
-_INDEX = "_index/ranges"
+_RANGE_DIGITS = 6
+# Ranges with fewer rows share a few partitions, or random keys would each get a file of their own.
+_OWN_PARTITION_ROWS = 10_000
+_SHARED_PARTITION = "pmod(_key_range, 32)"
 
 
 def take_incoming(stored: Column, incoming: Column) -> Column:
@@ -62,17 +57,11 @@ def _packed(names: Sequence[str]) -> str:
     return f"struct({', '.join(map(quoted, names))})"
 
 
-def _folders(segments: Sequence[tuple[int, int]], versions: Sequence[int]) -> list[str]:
-    folded = [f"segment={last}/since={first}" for first, last in segments]
-    return [*folded, *(f"version={version}" for version in versions)]
-
-
 class MergeTable:
     """A table with one row per key, for one writer at a time. A null key fails the merge.
 
-    Every ``fold_after`` versions are folded into a segment, without the rows that they retired. A
-    new segment takes in the latest ones that span no more versions, so there are only a few, and a
-    row is rewritten a logarithmic number of times. Folded folders are left for retention rules.
+    Every ``fold_after`` versions, the live rows are written as one segment, which stands in for all
+    earlier folders. Those are left for retention rules.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_after: int = 100):
@@ -110,86 +99,75 @@ class MergeTable:
             {key: F.coalesce(key, F.raise_error(f"A row has no {key}")) for key in self.keys}
         )
         self._fold(before=version)
+        keyed = materialize(keyed, "incoming")
+        ranges = self._ranges(keyed)
         if parts := self._parts(before=version):
-            keyed = materialize(keyed, "incoming")
-            log = self._scan(self._touched_files(parts, keyed))
-            changes = self._changes_from(keyed, log, version, resolve, recall)
+            changes = self._changes_from(keyed, self._scan(parts, ranges), version, resolve, recall)
         else:
             self.schema = write_table(incoming.limit(0), self.path, "schema").schema
             changes = keyed.selectExpr("*", f"{version}L AS _added_in", "'added' AS change")
-        self._write(changes, f"version={version}")
+        self._write(changes, ranges, f"version={version}")
 
     def _key_range(self) -> Column:
         key = f"string({quoted(self.keys[0])})"
-        return F.expr(f"left({key}, length({key}) - {_RANGE_DIGITS})").alias("_key_range")
-
-    def _write(self, changes: DataFrame, part: str) -> None:
-        by_range = changes.select("*", self._key_range()).hint("rebalance", "_key_range")
-        ordered = by_range.drop("_key_range").sortWithinPartitions("change", *self.keys)
-        write_table(ordered, self.path, part, "change")
-
-    def _spans(self, before: int | None) -> tuple[list[tuple[int, int]], list[int]]:
-        """The first and last version of each segment in use, and the versions after them."""
-        segments: list[tuple[int, int]] = []
-        for last in reversed(numbered_folders(self.spark, self.path, "segment")):
-            limit = segments[0][0] if segments else before
-            if limit is None or last < limit:
-                folder = child(self.path, f"segment={last}")
-                for first in completed_versions(self.spark, folder, "since")[:1]:
-                    segments.insert(0, (first, last))
-        after = segments[-1][1] if segments else -1
-        return segments, completed_versions(self.spark, self.path, "version", after, before)
+        return F.expr(f"xxhash64(left({key}, length({key}) - {_RANGE_DIGITS}))").alias("_key_range")
+
+    def _ranges(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows.groupBy(self._key_range()).count(), "key-ranges")
+
+    def _write(self, changes: DataFrame, ranges: DataFrame, part: str) -> None:
+        """Store ``changes``, given the ``count`` of rows in each of their key ranges."""
+        large = ranges.where(F.col("count") >= _OWN_PARTITION_ROWS)
+        placed = (
+            changes.select("*", self._key_range())
+            .join(large.selectExpr("_key_range", "_key_range AS _own"), "_key_range", "left")
+            .withColumn("_key_range", F.coalesce("_own", F.expr(_SHARED_PARTITION)))
+            .drop("_own")
+            .hint("rebalance", "_key_range")
+            .sortWithinPartitions("change", "_key_range", *self.keys)
+        )
+        write_table(placed, self.path, part, "change", "_key_range")
+
+    def _history(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The latest segment, if there is one, and the versions after it."""
+        latest = completed_versions(self.spark, self.path, "segment", before=before)[-1:]
+        after = max(latest, default=-1)
+        return latest, completed_versions(self.spark, self.path, "version", after, before)
 
     def _parts(self, before: int | None) -> list[str]:
-        return _folders(*self._spans(before))
+        segments, versions = self._history(before)
+        return [*(f"segment={n}" for n in segments), *(f"version={n}" for n in versions)]
 
-    def _scan(self, places: Sequence[str]) -> DataFrame:
-        """The changes in some of the table's folders or files."""
+    def _scan(self, parts: Sequence[str], ranges: DataFrame | None = None) -> DataFrame:
+        """The changes in some of the table's folders, or in their partitions for ``ranges``."""
         schema = StructType(list(self.schema)).add("_added_in", "long").add("change", "string")
+        partitioned = StructType(list(schema)).add("_key_range", "long")
 
         def scan(kind: str) -> DataFrame:
-            paths = [child(self.path, place) for place in places if place.startswith(kind)]
-            reader = self.spark.read.schema(schema).option("basePath", self.path)
-            return reader.parquet(*paths).select(*map(quoted, schema.names))
-
-        return stack(map(scan, {place.partition("=")[0] for place in places} or ["version"]))
-
-    def _uncancelled(self, log: DataFrame, change: str) -> DataFrame:
-        """The rows added but not retired, or retired but not added, within ``log``."""
-        identity, is_own = [*self.keys, "_added_in"], F.col("change") == change
-        return log.where(is_own).join(log.where(~is_own).select(*identity), identity, "left_anti")
+            paths = [child(self.path, part) for part in parts if part.startswith(kind)]
+            rows = self.spark.read.schema(partitioned).option("basePath", self.path).parquet(*paths)
+            if ranges is not None:
+                # Spark prunes partitions by a join only if the other side has a filter.
+                touched = ranges.where("count > 0").selectExpr(
+                    f"explode(array(_key_range, {_SHARED_PARTITION})) AS _key_range"
+                )
+                rows = rows.join(touched, "_key_range", "left_semi")
+            return rows.select(*map(quoted, schema.names))
+
+        return stack(map(scan, {part.partition("=")[0] for part in parts} or ["version"]))
 
     def _live_rows(self, log: DataFrame) -> DataFrame:
-        live = self._uncancelled(log, "added")
+        identity, is_added = [*self.keys, "_added_in"], F.col("change") == "added"
+        retired = log.where(~is_added).select(*identity)
+        live = log.where(is_added).join(retired, identity, "left_anti")
         return live.selectExpr(*map(quoted, self.schema.names), "_added_in")
 
     def _fold(self, before: int) -> None:
-        segments, versions = self._spans(before)
+        _, versions = self._history(before)
         if len(versions) < self.fold_after:
             return
-        first, last, absorbed = versions[0], versions[-1], []
-        while segments and segments[-1][1] - segments[-1][0] <= last - first:
-            absorbed.append(segments.pop())
-            first = absorbed[-1][0]
-        log = self._scan(_folders(absorbed, versions))
-        remaining = stack(self._uncancelled(log, change) for change in ("added", "retired"))
-        self._write(remaining, *_folders([(first, last)], []))
-
-    def _index(self, part: str) -> str:
-        """The location of a part's index, which the first merge that needs it makes."""
-        location = child(self.path, part, _INDEX)
-        if not exists(self.spark, child(location, "_SUCCESS")):
-            schema = StructType([self.schema[self.keys[0]]]).add("change", "string")
-            rows = self.spark.read.schema(schema).parquet(child(self.path, part))
-            file = F.expr(f"'{part}/change=' || change || '/' || _metadata.file_name AS file")
-            rows.select(self._key_range(), file).distinct().write.parquet(location, "overwrite")
-        return location
-
-    def _touched_files(self, parts: Sequence[str], incoming: DataFrame) -> list[str]:
-        reader = self.spark.read.schema("_key_range string, file string")
-        index = reader.parquet(*map(self._index, parts))
-        touched = index.join(incoming.select(self._key_range()).distinct(), "_key_range")
-        return [row.file for row in touched.select("file").distinct().collect()]
+        live = self._live_rows(self._scan(self._parts(before))).withColumn("change", F.lit("added"))
+        self._write(live, self._ranges(live), f"segment={versions[-1]}")
 
     def _changes_from(
         self,
