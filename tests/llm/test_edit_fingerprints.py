@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.support import ODD_TEXTS, corpus, prose, smallest_linked, table, with_clashes
 from tests.support import tuples
 from tillroll.llm.edit_classes import edit_classes, within_edits
+from tillroll.llm.edit_distance import each_within_edits
 from tillroll.llm.edit_embedding import PERIOD, EditEmbedding, SharedWalks, symbols_of
 
 
@@ -74,6 +75,16 @@ def test_many_edits_are_counted_exactly():
         assert within_edits(text, copy, distance) and not within_edits(copy, text, distance - 1)
 
 
+def test_pairs_of_any_shape_are_verified_together():
+    # Made-up texts: short ones over few letters, and periodic ones with scattered edits.
+    chance = random.Random(1)
+    texts = ["".join(chance.choices("ab😀 ", k=chance.randrange(14))) for _ in range(8000)]
+    pairs = [*zip(texts, texts[1:]), *(("ab" * 90, edited("ab" * 90, n, n)) for n in range(20))]
+    limits = [chance.randrange(13) for _ in pairs]
+    wanted = [edit_distance(*pair) <= limit for pair, limit in zip(pairs, limits)]
+    assert each_within_edits(pairs, limits).tolist() == wanted
+
+
 def test_long_texts_link_up_to_their_share_of_edits(spark):
     # Made-up corruption: 1.5% scattered edits, and replacements up to and just beyond 5%.
     text = prose(2000, "scattered")[:10_000]

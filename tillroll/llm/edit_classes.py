@@ -10,12 +10,11 @@ only pairs that are still in different classes can change the result, and all of
 
 from __future__ import annotations
 
-from math import isqrt
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.edit_distance import each_within_edits
 from tillroll.llm.edit_embedding import EditEmbedding
 from tillroll.llm.gram_bands import gram_bands
 from tillroll.llm.spreading import tiled
@@ -24,105 +23,46 @@ from tillroll.operators.clusters import connected_components
 from tillroll.storage import materialize
 
 _TILE_SIDE = 512
-
-
-def _match_length(left: str, i: int, right: str, j: int) -> int:
-    """How many characters agree from ``left[i]`` and ``right[j]`` on."""
-    matched, step, most = 0, 1, min(len(left) - i, len(right) - j)
-    while step:
-        end = matched + step
-        if end <= most and left[i + matched : i + end] == right[j + matched : j + end]:
-            matched, step = end, 2 * step
-        else:
-            step //= 2
-    return matched
-
-
-def _within_by_diagonals(left: str, right: str, limit: int) -> bool:
-    """Follow diagonals as far as they match (Ukkonen, 1985), in about ``limit ** 2`` steps."""
-    goal = len(right) - len(left)
-    if abs(goal) > limit:
-        return False
-    reach = {0: _match_length(left, 0, right, 0)}
-    for edits in range(1, limit + 1):
-        if reach.get(goal) == len(left):
-            break
-        before, reach = reach.get, {}
-        for shift in range(-min(edits, len(left)), min(edits, len(right)) + 1):
-            at = max(before(shift, -2) + 1, before(shift - 1, -1), before(shift + 1, -2) + 1)
-            at = min(at, len(left), len(right) - shift)
-            reach[shift] = at + _match_length(left, at, right, at + shift)
-    return reach.get(goal) == len(left)
-
-
-def _within_by_bits(shorter: str, longer: str, limit: int) -> bool:
-    """Advance all diagonals that ``limit`` edits can use at once, a bit each (Hyyrö, 2003)."""
-    edits = len(longer) - len(shorter)
-    slack = (limit - edits) // 2
-    ahead = edits + slack
-    goal, last = 1 << ahead, 1 << ahead + slack
-    band, falls = 2 * last - 1, (1 << slack) - 1
-    rises = band ^ falls
-    # For each character, where it last entered the band, and its places in the band at that time.
-    places: dict[str, tuple[int, int]] = {}
-    for at in range(len(shorter) + ahead):
-        if at < len(longer):
-            since, bits = places.get(longer[at], (at, 0))
-            places[longer[at]] = at, bits >> at - since | last
-        if at < ahead:
-            continue
-        since, bits = places.get(shorter[at - ahead], (at, 0))
-        matches = bits >> at - since
-        free = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
-        if not free & goal:
-            edits += 1
-            if edits > limit:
-                return False
-        gains, below = falls | band ^ (free | rises), free >> 1
-        rises, falls = free & rises | band ^ (below | gains), below & gains
-    return True
+_VERIFIED_BYTES_AT_ONCE = 8 << 20
+# Counted over the longer text of each pair. A shuffle compresses a text that is in many pairs to
+# almost nothing, so adaptive execution would pack far more than this into a task.
+_CHARACTERS_PER_TASK = 64 << 20
 
 
 def within_edits(left: str, right: str, limit: int) -> bool:
-    """Whether ``limit`` insertions, deletions and replacements can turn one text into the other.
-
-    The answer is exact. Very few edits are tried first, since that skips over long equal stretches.
-    """
-    shorter, longer = sorted((left, right), key=len)
-    if len(longer) - len(shorter) > limit:
-        return False
-    few = min(limit, isqrt(len(shorter)) // 8)
-    if _within_by_diagonals(shorter, longer, few):
-        return True
-    return few < limit and _within_by_bits(shorter, longer, limit)
+    """Whether ``limit`` insertions, deletions and replacements can turn one text into the other."""
+    return bool(each_within_edits([(left, right)], [limit])[0])
 
 
 def _verified(
     pairs: DataFrame, texts: DataFrame, max_edits: int | None, max_share: float
 ) -> DataFrame:
-    """The ``(node, other)`` pairs whose texts are close enough."""
+    """The ``(node, other)`` pairs whose texts, of ``size`` and ``other_size``, are close enough."""
 
-    def close(left: str, right: str) -> bool:
-        limit = int(max_share * max(len(left), len(right)))
-        return within_edits(left, right, limit if max_edits is None else min(limit, max_edits))
+    def limit_of(pair: tuple[str, str]) -> int:
+        limit = int(max_share * max(map(len, pair)))
+        return limit if max_edits is None else min(limit, max_edits)
 
     def judge(both: pa.StructArray) -> pa.Array:
-        return pa.array(map(close, *(side.to_pylist() for side in both.flatten())), pa.bool_())
+        own = list(zip(*(side.to_pylist() for side in both.flatten())))
+        return pa.array(each_within_edits(own, list(map(limit_of, own))))
 
     # Each character of difference in length takes an edit, which settles pairs without their texts.
-    possible = (
-        pairs.distinct()
-        .join(texts.select("node", "size"), "node")
-        .join(texts.selectExpr("node AS other", "size AS other_size"), "other")
-        .where(F.expr("abs(size - other_size)") <= max_share * F.greatest("size", "other_size"))
-    )
+    longer = F.greatest("size", "other_size")
+    possible = pairs.where(F.expr("abs(size - other_size)") <= max_share * longer).distinct()
+    possible = materialize(possible, "edit-candidates", free_shuffles=True)
+    characters = possible.agg(F.sum(longer)).first()[0] or 0
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    # Joining on the size as well sorts by it, and pairs of similar size are verified in step.
+    by_size = ["other_size", "other"]
     links = (
-        materialize(possible.select("node", "other"), "edit-candidates", free_shuffles=True)
-        .join(texts.select("node", "text"), "node")
-        .join(texts.selectExpr("node AS other", "text AS other_text"), "other")
-        .withColumn("close", sliced_udf(lambda: judge, "boolean")(F.struct("text", "other_text")))
+        possible.join(texts.select("node", "text"), "node")
+        .repartition(max(characters // _CHARACTERS_PER_TASK, cores), *by_size)
+        .join(texts.select("size", "node", "text").toDF(*by_size, "other_text"), by_size)
+        .select("node", "other", F.struct("text", "other_text").alias("both"))
     )
-    links = links.where("close").select("node", "other")
+    close = sliced_udf(lambda: judge, "boolean", _VERIFIED_BYTES_AT_ONCE)
+    links = links.withColumn("close", close("both")).where("close").select("node", "other")
     return materialize(links, "edit-links", free_shuffles=True)
 
 
@@ -142,13 +82,18 @@ def _pairs_across_classes(members: DataFrame) -> DataFrame:
     )
     tiles = materialize(tiled(sides, ["bucket"], ["node"], _TILE_SIDE, _TILE_SIDE), "edit-tiles")
     others = tiles.where("NOT is_probe").selectExpr(
-        "bucket", "tile", "node AS other", "root AS other_root"
+        "bucket", "tile", "node AS other", "size AS other_size", "root AS other_root"
     )
     return (
         tiles.where("is_probe")
         .join(others, ["bucket", "tile"])
         .where("root != other_root")
-        .selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
+        .selectExpr(
+            "greatest(node, other) AS node",
+            "least(node, other) AS other",
+            "if(node > other, size, other_size) AS size",
+            "if(node > other, other_size, size) AS other_size",
+        )
     )
 
 
@@ -167,9 +112,10 @@ def edit_classes(
     ``class_id``.
     """
     rows = docs.select("doc_id", F.coalesce(as_text("text"), F.lit("")).alias("text"))
-    rows = rows.withColumn("node", F.unhex(F.sha2("text", 256)))
-    texts = rows.drop("doc_id").dropDuplicates(["node"])
+    rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    texts = rows.drop("doc_id").dropDuplicates(["digest"])
     sketches = {
+        "node": F.monotonically_increasing_id(),
         "size": F.length("text"),
         "fingerprint": embedding.fingerprint("text"),
         "gram_bands": gram_bands("text", embedding.seed),
@@ -177,16 +123,23 @@ def edit_classes(
     texts = materialize(texts.withColumns(sketches), "texts", free_shuffles=True)
 
     buckets = F.concat(embedding.bands(F.col("fingerprint")), "gram_bands")
-    banded = texts.select("node", F.explode(buckets).alias("bucket"))
-    hubs = banded.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("size"))
-    hubs = materialize(hubs.where("size > 1").drop("size"), "edit-hubs", free_shuffles=True)
+    banded = texts.select("node", "size", F.explode(buckets).alias("bucket"))
+    hubs = banded.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("members"))
+    hubs = materialize(hubs.where("members > 1").drop("members"), "edit-hubs", free_shuffles=True)
     members = materialize(banded.join(hubs, "bucket"), "edit-buckets", free_shuffles=True)
 
-    to_hubs = members.where("node != other").select("node", "other")
+    # Pairs are dealt to tasks by ``other``, so a hub with very many members is their ``node``.
+    to_hubs = (
+        members.where("node != hub")
+        .selectExpr("hub AS node", "node AS other", "size AS other_size")
+        .distinct()
+        .join(texts.select("node", "size"), "node")
+    )
     links = _verified(to_hubs, texts, max_edits, max_share)
-    undecided = _pairs_across_classes(_with_roots(members.drop("other"), links))
+    undecided = _pairs_across_classes(_with_roots(members.drop("hub"), links))
     links = links.union(_verified(undecided, texts, max_edits, max_share))
 
-    classed = _with_roots(rows.select("doc_id", "node"), links)
+    nodes = rows.join(texts.select("digest", "node"), "digest").select("doc_id", "node")
+    classed = _with_roots(nodes, links)
     names = materialize(classed.groupBy("root").agg(F.min("doc_id").alias("class_id")), "classes")
     return classed.join(names, "root").select("doc_id", "class_id")
