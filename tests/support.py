@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+import random
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -157,3 +159,30 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that an action writes."""
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in blocks.localDirs()]
+
+    def files() -> dict[Path, int]:
+        sizes = {}
+        for file in (file for folder in folders for file in folder.glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+        return sizes
+
+    # Spark frees shuffle files as it goes, so they are watched while the action runs.
+    earlier, seen = files(), {}
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(action)
+        while wait([running], 0.2).not_done:
+            seen |= files()
+        running.result()
+    return sum(size for file, size in (seen | files()).items() if file not in earlier)
+
+
+def noted_sales(ids: Iterable[int], note_bytes: int = 1000) -> list[dict]:
+    """Sales with made-up random notes, which a shuffle cannot compress."""
+    return [sale(n, order_note=random.Random(n).randbytes(note_bytes // 2).hex()) for n in ids]

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.frames import data_columns, quoted
+from tillroll.operators.frames import data_columns, lookup, quoted
 from tillroll.schemas import LOAD_ORDER
+from tillroll.storage import materialize
 
 VALID_QUANTITY = "quantity > 0"
 
@@ -36,6 +37,21 @@ def first_valid_copies(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return keep_first(rows.where(VALID_QUANTITY), [*scope, "transaction_id"])
 
 
+def in_id_ranges(rows: DataFrame, crowd: int = ROW_BLOCK) -> DataFrame:
+    """The valid rows, dealt to tasks by ranges of transaction ids.
+
+    Neither :func:`first_valid_copies` nor sorting by id has to shuffle them again. An id with more
+    than ``crowd`` rows is reduced to its first beforehand, so that it does not fill one task.
+    """
+    valid, key = rows.where(VALID_QUANTITY), ["transaction_id"]
+    crowded = valid.groupBy(*key).count().where(F.col("count") > crowd).select(*key)
+    crowded = materialize(crowded, "crowded-ids")
+    if not crowded.isEmpty():
+        firsts = keep_first(lookup(valid, crowded, key, "left_semi"), key)
+        valid = lookup(valid, crowded, key, "left_anti").unionByName(firsts)
+    return valid.repartitionByRange(*key)
+
+
 def collapse_copies(
     rows: DataFrame,
     keys: Sequence[str] | None = None,

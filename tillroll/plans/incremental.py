@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_RULES, CurationRules
-from tillroll.operators.dedup import keep_first
+from tillroll.operators.dedup import in_id_ranges, keep_first
 from tillroll.operators.frames import lookup, stack, union_feeds
 from tillroll.operators.imputation import fallback_prices, fill_from_medians, price_histogram
 from tillroll.operators.metrics import add_metrics
@@ -132,7 +132,7 @@ class IncrementalLoad:
         rules: CurationRules,
     ) -> dict[str, int]:
         # Medians go by the category as it was typed, so that spelling is stored as well.
-        tagged = rows.withColumn("_typed_category", F.col("category"))
+        tagged = in_id_ranges(rows).withColumn("_typed_category", F.col("category"))
         incoming = curate_without_medians(tagged, products, salt, rules).withColumnRenamed(
             "_typed_category", "category"
         )

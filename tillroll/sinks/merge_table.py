@@ -7,6 +7,9 @@ was cut off is simply run once more.
 
 Folders are partitioned by ranges of neighbouring keys. A merge joins them with the ranges that it
 touches, so Spark skips the other partitions.
+
+What changes is decided on the keys and the recalled columns. New rows go to their partitions in key
+order, so those that come partitioned by ranges of their key are not shuffled at all.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators.frames import quoted, stack
+from tillroll.operators.places import PLACE, split_by_key, split_by_place, with_places
+from tillroll.session import with_settings
 from tillroll.storage import child, completed_versions, materialize, write_table
 
 # Given the stored and the incoming row of a key as structs, returns the row that replaces the
@@ -30,6 +35,8 @@ _RANGE_DIGITS = 6
 # Ranges with fewer rows share a few partitions, or random keys would each get a file of their own.
 _OWN_PARTITION_ROWS = 10_000
 _SHARED_PARTITION = "pmod(_key_range, 32)"
+# A task sorts what it writes, and rows take some ten times their stored size in memory.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
 
 def take_incoming(stored: Column, incoming: Column) -> Column:
@@ -57,6 +64,12 @@ def _packed(names: Sequence[str]) -> str:
     return f"struct({', '.join(map(quoted, names))})"
 
 
+def _inserted(incoming: DataFrame, version: int) -> DataFrame:
+    """Incoming rows with new keys as changes, marked as being in key order."""
+    marks = [f"{version}L AS _added_in", "'added' AS change", "true AS _in_order"]
+    return incoming.drop(PLACE).selectExpr("*", *marks)
+
+
 class MergeTable:
     """A table with one row per key, for one writer at a time. A null key fails the merge.
 
@@ -77,7 +90,8 @@ class MergeTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those as they stood ``before`` a version."""
-        return self._live_rows(self._scan(self._parts(before))).drop("_added_in")
+        _, live = split_by_key(*self._added_and_retired(self._scan(self._parts(before))))
+        return live.select(*map(quoted, self.schema.names))
 
     def changes(self, version: int) -> DataFrame:
         """What one merge did: its rows with ``change`` set to ``added`` or ``retired``."""
@@ -95,17 +109,17 @@ class MergeTable:
         ``recall`` names the stored columns that ``resolve`` needs, so that the rest of a wide table
         is never read. Retired rows are null in all the others.
         """
-        keyed = incoming.withColumns(
+        keyed = incoming.orderBy(*self.keys).withColumns(
             {key: F.coalesce(key, F.raise_error(f"A row has no {key}")) for key in self.keys}
         )
         self._fold(before=version)
-        keyed = materialize(keyed, "incoming")
+        keyed = with_places(keyed, "incoming")
         ranges = self._ranges(keyed)
         if parts := self._parts(before=version):
             changes = self._changes_from(keyed, self._scan(parts, ranges), version, resolve, recall)
         else:
             self.schema = write_table(incoming.limit(0), self.path, "schema").schema
-            changes = keyed.selectExpr("*", f"{version}L AS _added_in", "'added' AS change")
+            changes = _inserted(keyed, version)
         self._write(changes, ranges, f"version={version}")
 
     def _key_range(self) -> Column:
@@ -122,11 +136,15 @@ class MergeTable:
             changes.select("*", self._key_range())
             .join(large.selectExpr("_key_range", "_key_range AS _own"), "_key_range", "left")
             .withColumn("_key_range", F.coalesce("_own", F.expr(_SHARED_PARTITION)))
-            .drop("_own")
-            .hint("rebalance", "_key_range")
+        )
+        gathered = F.expr("_in_order AND _own IS NOT NULL")
+        arranged = (
+            placed.where(gathered)
+            .union(placed.where(~gathered).hint("rebalance", "_key_range"))
+            .drop("_own", "_in_order")
             .sortWithinPartitions("change", "_key_range", *self.keys)
         )
-        write_table(placed, self.path, part, "change", "_key_range")
+        write_table(with_settings(arranged, _SMALL_SPLITS), self.path, part, "change", "_key_range")
 
     def _history(self, before: int | None) -> tuple[list[int], list[int]]:
         """The latest segment, if there is one, and the versions after it."""
@@ -156,17 +174,22 @@ class MergeTable:
 
         return stack(map(scan, {part.partition("=")[0] for part in parts} or ["version"]))
 
-    def _live_rows(self, log: DataFrame) -> DataFrame:
+    def _added_and_retired(self, log: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+        """The added rows, the retired ones, and the columns by which they match."""
         identity, is_added = [*self.keys, "_added_in"], F.col("change") == "added"
-        retired = log.where(~is_added).select(*identity)
-        live = log.where(is_added).join(retired, identity, "left_anti")
+        return log.where(is_added), log.where(~is_added).select(*identity), identity
+
+    def _live_rows(self, log: DataFrame) -> DataFrame:
+        added, retired, identity = self._added_and_retired(log)
+        live = added.join(retired, identity, "left_anti")
         return live.selectExpr(*map(quoted, self.schema.names), "_added_in")
 
     def _fold(self, before: int) -> None:
         _, versions = self._history(before)
         if len(versions) < self.fold_after:
             return
-        live = self._live_rows(self._scan(self._parts(before))).withColumn("change", F.lit("added"))
+        marks = {"change": F.lit("added"), "_in_order": F.lit(False)}
+        live = self._live_rows(self._scan(self._parts(before))).withColumns(marks)
         self._write(live, self._ranges(live), f"segment={versions[-1]}")
 
     def _changes_from(
@@ -179,24 +202,27 @@ class MergeTable:
     ) -> DataFrame:
         values = StructType([field for field in self.schema if field.name not in self.keys])
         recalled = recall or values.names
-        stored = (
-            self._live_rows(log)
-            .join(incoming.select(*self.keys), self.keys, "left_semi")
-            .selectExpr(*self.keys, f"{_packed(recalled)} AS stored", "_added_in AS stored_in")
+        stored = self._live_rows(log).selectExpr(
+            *self.keys, f"{_packed(recalled)} AS _stored", "_added_in AS _stored_in"
+        )
+        successor = resolve(F.col("_stored"), F.expr(_packed(values.names)))
+        met = incoming.join(stored, self.keys).select(
+            PLACE, "_stored", "_stored_in", successor.isNotNull().alias("_replaces")
         )
-        old, new = F.col("stored"), F.col("incoming")
-        successor = F.when(old.isNull(), new).otherwise(resolve(old, new).cast(values))
-        kept = ", ".join(f"stored.{quoted(n)}" if n in recalled else "NULL" for n in values.names)
-        return (
-            incoming.selectExpr(*self.keys, f"{_packed(values.names)} AS incoming")
-            .join(stored, self.keys, "left")
-            .withColumns({"added": successor, "retired": F.expr(f"struct({kept})").cast(values)})
-            .where("added IS NOT NULL")
+        met = materialize(met, "stored-keys")
+        _, unmet = split_by_place(incoming, met)
+        replacing, _ = split_by_place(incoming, met.where("_replaces"))
+
+        kept = ", ".join(f"_stored.{quoted(n)}" if n in recalled else "NULL" for n in values.names)
+        entries = {"_added": successor, "_retired": F.expr(f"struct({kept})")}
+        replaced = (
+            replacing.join(met.where("_replaces"), PLACE)
+            .withColumns({name: entry.cast(values) for name, entry in entries.items()})
             .selectExpr(
                 *self.keys,
-                f"stack(2, added, {version}L, 'added', retired, stored_in, 'retired')"
+                f"stack(2, _added, {version}L, 'added', _retired, _stored_in, 'retired')"
                 " AS (entry, _added_in, change)",
             )
-            .where("_added_in IS NOT NULL")
-            .select(*self.keys, "entry.*", "_added_in", "change")
+            .selectExpr(*self.keys, "entry.*", "_added_in", "change", "false AS _in_order")
         )
+        return _inserted(unmet.to(self.schema), version).unionByName(replaced)

@@ -15,6 +15,9 @@ from tillroll.session import with_settings
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Masks and digests are hexadecimal text, which Spark's default codec does not shrink.
+PARQUET_CODEC = "zstd"
+
 _MAX_TASKS = 200_000
 
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
@@ -129,7 +132,7 @@ def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str) ->
     """Store ``rows`` as the Parquet table ``name`` in ``folder`` and return the stored table."""
     path = child(folder, name)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    writer.partitionBy(*partition_by).parquet(path, compression=PARQUET_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -142,5 +145,6 @@ def materialize(rows: DataFrame, purpose: str, *, free_shuffles: bool = False) -
     """
     spark = rows.sparkSession
     path = child(scratch_folder(spark, purpose), "rows")
-    (with_settings(rows, _FREE_SHUFFLES) if free_shuffles else rows).write.parquet(path)
+    writer = (with_settings(rows, _FREE_SHUFFLES) if free_shuffles else rows).write
+    writer.parquet(path, compression=PARQUET_CODEC)
     return spark.read.schema(rows.schema).parquet(path)
