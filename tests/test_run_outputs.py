@@ -84,6 +84,23 @@ def test_a_run_is_split_at_the_row_limit(spark, out):
     assert tuples(stored) == [(kind, 1, n, "a=\r") for kind in ("csv", "xlsx") for n in range(5)]
 
 
+def test_the_files_of_new_runs_are_neither_committed_nor_listed_centrally(spark, out):
+    rows = spark.range(3).selectExpr("id AS workbook_id", "id", "map('a', 'x,y') AS extra_cells")
+    runs = rows.selectExpr("workbook_id", "slice(array('a', 'b'), 1, int(id)) AS extra_columns")
+    run_folders.open_runs(runs.select("workbook_id"), out)
+    run_folders.write_tables(rows, runs, out, "id")
+    audits = runs.selectExpr("workbook_id", "string(NULL) AS error")
+    run_folders.write_documents(audits, out, "audit", "workbook_id", "error")
+    assert document(out, 2, "audit") == {"workbook_id": 2, "error": None}
+    assert not list(Path(out).rglob("part-*"))
+
+    stored = run_folders.read_tables(runs, out, rows.drop("extra_cells").schema)
+    assert not stored.inputFiles()
+    assert tuples(stored) == [
+        (kind, n, n, "a=x,y" if n else "") for kind in ("csv", "xlsx") for n in range(3)
+    ]
+
+
 def test_a_failed_write_leaves_no_draft(tmp_path):
     with pytest.raises(TypeError):
         xlsx.save(tmp_path.as_uri(), "broken.xlsx", "Sheet", [None])

@@ -3,31 +3,38 @@
 ``runs/run=<name>/`` has one subfolder per output: ``output=csv``, ``output=xlsx``, ``output=kpis``
 and ``output=audit``. Each run's tables have its own extra columns. Opening a run replaces what an
 earlier run of that name left, and touches no other run.
+
+Tasks write and read a run's files by its name. Through Spark's file sources, the driver would move
+and list the files of all runs one after another.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
+import csv
+import io
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators.frames import stack
 from tillroll.sinks import xlsx
-from tillroll.sinks.csv_files import csv_line, read_csv_cells
+from tillroll.sinks.csv_files import csv_line
 from tillroll.sinks.workbooks import MAX_ROWS, MAX_SHEET_BYTES, SHEET_NAME
-from tillroll.sources.workbooks import DATA_ROW, sheet_rows, workbook_files
-from tillroll.storage import child, materialize, qualified, tasks_for
+from tillroll.sources.workbooks import DATA_ROW, sheet_rows
+from tillroll.storage import child, exists, materialize, qualified, tasks_for
 
 RUNS_OUTPUT = "runs"
 
-_BYTES_PER_TASK = 16 << 20
+_BYTES_PER_TASK = 4 << 20
+_RUNS_PER_TASK = 1000
+_BATCH_ROWS = 10_000
 
 
 def run_name() -> Column:
@@ -38,18 +45,46 @@ def run_name() -> Column:
     return F.when(text.rlike(r"\A-?[0-9]{1,19}\z"), text).otherwise(coded).alias("run")
 
 
+def _write_json(documents: DataFrame, output_dir: str, subfolder: str, file_name: str) -> None:
+    """Store each ``(run, document)`` row as a file below its run's folder."""
+    spark = documents.sparkSession
+    root_uri = qualified(spark, child(output_dir, RUNS_OUTPUT))
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run, document in zip(*batch.to_pydict().values()):
+                with xlsx.drafted(f"{root_uri}/run={run}{subfolder}", file_name) as file:
+                    file.write(f"{document}\n".encode())
+            yield batch.select(["run"])
+
+    spread = documents.toDF("run", "document").repartition(spark.sparkContext.defaultParallelism)
+    spread.mapInArrow(write_files, "run string").write.format("noop").mode("append").save()
+
+
 def open_runs(runs: DataFrame, output_dir: str) -> None:
     """Start each run's folder afresh, with only its row of ``runs`` in it."""
-    writer = runs.select("*", run_name()).write.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("run").json(child(output_dir, RUNS_OUTPUT), "overwrite")
+    root, named = child(output_dir, RUNS_OUTPUT), runs.select("*", run_name())
+    root_uri = qualified(runs.sparkSession, root)
+
+    def with_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, folder = xlsx.located(root_uri)
+        for batch in batches:
+            found = filesystem.get_file_info([f"{folder}/run={run}" for run in batch["run"]])
+            yield batch.filter(pa.array([one.type != fs.FileType.NotFound for one in found]))
+
+    if exists(runs.sparkSession, root):
+        # Spark's overwrite clears the folders that earlier runs left.
+        again = materialize(named.mapInArrow(with_folders, named.schema), "repeated-runs")
+        writer = again.write.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("run").json(root, "overwrite")
+        named = named.join(again.select("run"), "run", "left_anti")
+    _write_json(named.select("run", F.to_json(F.struct(*runs.columns))), output_dir, "", "run.json")
 
 
 def write_documents(rows: DataFrame, output_dir: str, output: str, *columns: str) -> None:
     """Add each run's one row to its open folder, as a JSON object of these columns."""
-    placed = rows.select(*columns, run_name(), F.lit(output).alias("output"))
-    spread = placed.repartition(rows.sparkSession.sparkContext.defaultParallelism, "run")
-    writer = spread.write.partitionBy("run", "output")
-    writer.json(child(output_dir, RUNS_OUTPUT), "append", ignoreNullFields=False)
+    documents = rows.select(run_name(), F.to_json(F.struct(*columns), {"ignoreNullFields": False}))
+    _write_json(documents, output_dir, f"/output={output}", f"{output}.json")
 
 
 def write_tables(
@@ -81,20 +116,19 @@ def write_tables(
     def rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         """For each row, its run with that run's header, and itself; both as CSV and as XML."""
         for batch in batches:
-            ends = pc.run_end_encode(batch["run"]).run_ends.to_pylist()
-            for start, end in zip([0, *ends], ends):
-                run, more, header, line, extra, *fixed = batch[start:end].columns
-                titles = more[0].as_py()
-                columns = [*fixed, *(pc.list_element(extra, at) for at in range(len(titles)))]
-                heading = run[0].as_py(), (header[0].as_py(), xlsx.header_row(names + titles))
-                for row in zip(line.to_pylist(), xlsx.row_elements(columns)):
-                    yield heading, row
-
-    def one_sheet(remaining: Iterable[tuple], csv: BinaryIO) -> Iterator[bytes]:
+            run, more, header, line, extra, *fixed = batch.columns
+            headers, headings = header.to_pylist(), {}
+            own = zip(line.to_pylist(), xlsx.row_elements(fixed, extra))
+            for at, (name, titles, row) in enumerate(zip(run.to_pylist(), headers, own)):
+                if titles not in headings:
+                    headings[titles] = titles, xlsx.header_row(names + more[at].as_py())
+                yield (name, headings[titles]), row
+
+    def one_sheet(remaining: Iterable[tuple], text: BinaryIO) -> Iterator[bytes]:
         size = 0
         for taken, (line, xml) in enumerate(remaining):
             if line is not None:
-                csv.write(f"{line}\n".encode())
+                text.write(f"{line}\n".encode())
                 yield xml
             size += len(xml)
             if taken == max_rows or size > MAX_SHEET_BYTES:
@@ -105,8 +139,8 @@ def write_tables(
             own, written = map(itemgetter(1), members), 0
             for part, first in enumerate(own, 1):
                 folder, name = f"{root_uri}/run={run}", f"sales-{part}"
-                with xlsx.drafted(f"{folder}/output=csv", f"{name}.csv") as csv:
-                    sheet = one_sheet(chain([header, first], own), csv)
+                with xlsx.drafted(f"{folder}/output=csv", f"{name}.csv") as text:
+                    sheet = one_sheet(chain([header, first], own), text)
                     saved = xlsx.save(f"{folder}/output=xlsx", f"{name}.xlsx", SHEET_NAME, sheet)
                 written += saved - 1
             yield pa.record_batch({"run": [run], "rows_exported": [written]})
@@ -114,28 +148,68 @@ def write_tables(
     return materialize(lines.mapInArrow(write_files, "run string, rows_exported long"), "exports")
 
 
+def _read_files(
+    names: DataFrame,
+    output_dir: str,
+    output: str,
+    read: Callable[[str, BinaryIO], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """What ``read`` makes of the path and stream of each file in one output of the named runs."""
+    root_uri = qualified(names.sparkSession, child(output_dir, RUNS_OUTPUT))
+
+    def read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = xlsx.located(root_uri)
+        for run in chain.from_iterable(batch["run"].to_pylist() for batch in batches):
+            folder = fs.FileSelector(f"{root}/run={run}/output={output}", allow_not_found=True)
+            for file in filesystem.get_file_info(folder):
+                if file.extension == output:
+                    with filesystem.open_input_stream(file.path) as stream:
+                        yield from read(file.path, stream)
+
+    return names.mapInArrow(read_runs, schema)
+
+
+def _csv_rows(names: DataFrame, output_dir: str) -> DataFrame:
+    """The ``cells`` of each data row in the runs' CSV files, and the ``header`` above them."""
+    texts = pa.list_(pa.string())
+
+    def read(path: str, stream: BinaryIO) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
+        lines = csv.reader(io.TextIOWrapper(stream, "utf-8", newline=""))
+        header = pa.scalar(next(lines, []), texts)
+        while some := [[cell or None for cell in line] for line in islice(lines, _BATCH_ROWS)]:
+            cells = pa.array(some, texts)
+            yield pa.record_batch({"header": pa.repeat(header, len(cells)), "cells": cells})
+
+    return _read_files(names, output_dir, "csv", read, "header array<string>, cells array<string>")
+
+
+def _workbook_rows(names: DataFrame, output_dir: str) -> DataFrame:
+    """The same for the runs' workbooks."""
+
+    def read(path: str, stream: BinaryIO) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"workbook_id": [path], "content": [stream.read()]})
+
+    files = _read_files(names, output_dir, "xlsx", read, "workbook_id string, content binary")
+    return sheet_rows(files, spread=False).where(DATA_ROW).select("header", "cells")
+
+
 def read_tables(runs: DataFrame, output_dir: str, schema: StructType) -> DataFrame:
     """Both exports of these runs, as their files have them.
 
     Each row has its ``format``, the columns of ``schema``, and its ``extra_cells``: the filled
     ones as ``header=text``, ordered by header and joined by ``|``.
     """
-    spark, root = runs.sparkSession, child(output_dir, RUNS_OUTPUT)
-    width = len(schema) + (runs.agg(F.max(F.size("extra_columns"))).first()[0] or 0)
-    sheets = sheet_rows(workbook_files(spark, root, recursive=True), spread=False).where(DATA_ROW)
-    formats = {
-        "csv": read_csv_cells(spark, root, schema.names, width),
-        "xlsx": sheets.selectExpr("workbook_id AS file", "header", "cells"),
-    }
+    cores = runs.sparkSession.sparkContext.defaultParallelism
+    names = runs.select(run_name()).distinct()
+    names = names.repartition(max(runs.count() // _RUNS_PER_TASK, cores))
+    formats = {"csv": _csv_rows(names, output_dir), "xlsx": _workbook_rows(names, output_dir)}
     values = [
         F.get("cells", at).cast(field.dataType).alias(field.name) for at, field in enumerate(schema)
     ]
-    extras = f"slice(arrays_zip(header, cells), {len(schema) + 1}, {width})"
+    extras = f"slice(arrays_zip(header, cells), {len(schema) + 1}, size(cells))"
     filled = f"sort_array(filter({extras}, pair -> pair.cells IS NOT NULL))"
     listed = f"array_join(transform({filled}, pair -> pair.header || '=' || pair.cells), '|')"
-    return (
-        stack(rows.withColumn("format", F.lit(name)) for name, rows in formats.items())
-        .withColumn("run", F.regexp_extract("file", "/run=([^/]+)/output=[^/]+/[^/]+$", 1))
-        .join(runs.select(run_name()), "run", "left_semi")
-        .select("format", *values, F.expr(listed).alias("extra_cells"))
-    )
+    both = stack(rows.withColumn("format", F.lit(name)) for name, rows in formats.items())
+    return both.select("format", *values, F.expr(listed).alias("extra_cells"))
