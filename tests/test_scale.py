@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, catalog, executed_plan, expected, settings
 from tillroll import queries, storage
+from tillroll.analytics import dashboards
 from tillroll.analytics.feed_quality import label_variants
 from tillroll.operators.catalog import attach_catalog
 from tillroll.plans.curation import curate, published
@@ -64,6 +65,14 @@ def test_a_label_with_very_many_spellings_is_split(spark):
         assert "SortMergeJoin(skew=true)" in executed_plan(label_variants(rows))
 
 
+def test_the_cube_counts_customers_in_more_tasks_as_sales_grow(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(dashboards, "_SALES_PER_TASK", 500)
+    cube = reports.dashboard_cube(spark, sample_dir)
+    plan = executed_plan(cube)
+    tasks = re.search(r"hashpartitioning\(customer_id#\d+L, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert int(tasks[1]) >= max(row.transactions for row in cube.collect()) // 500
+
+
 def test_profiling_shuffles_no_value(spark, sample_dir):
     plan = executed_plan(queries.available()["profile_tables"](spark, sample_dir))
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]

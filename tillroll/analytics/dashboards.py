@@ -23,6 +23,9 @@ DIMENSIONS = {
 
 CUBE_DIMENSIONS = ("month_start", "category", "city", "payment_method")
 
+# A task holds up to sixteen copies of this many sales while it counts their customers.
+_SALES_PER_TASK = 100_000
+
 
 def top_products(sales: DataFrame, limit: int = TOP_PRODUCTS) -> DataFrame:
     """The best product names by revenue, by quantity and by profit."""
@@ -122,7 +125,8 @@ def filter_cube(sales: DataFrame) -> DataFrame:
     ``rolled_up`` has a bit for each dimension that is not filtered. A plain ``cube`` with a
     distinct count would shuffle sixteen rows per sale. Here sums are rolled up from the finest
     cells, and each customer's cells are brought to one task, where the sixteen copies are made
-    and counted without being shuffled.
+    and counted without being shuffled. Adaptive execution does not see those copies coming, so the
+    number of tasks is set by the number of sales.
     """
     amounts = ("quantity", "revenue", "profit")
     narrow = sales.withColumns(
@@ -133,7 +137,9 @@ def filter_cube(sales: DataFrame) -> DataFrame:
         F.expr("count(*) AS transactions"), *[F.sum(name).alias(name) for name in amounts]
     )
     visits = facts.where("customer_id IS NOT NULL").select(*CUBE_DIMENSIONS, "customer_id")
-    visitors = _in_every_subset(visits.distinct().repartition("customer_id"), "customer_id")
+    cores = sales.sparkSession.sparkContext.defaultParallelism
+    tasks = max(facts.count() // _SALES_PER_TASK, cores)
+    visitors = _in_every_subset(visits.distinct().repartition(tasks, "customer_id"), "customer_id")
     everything = 2 ** len(CUBE_DIMENSIONS) - 1
     contributions = stack(
         [
