@@ -1,6 +1,7 @@
 """Models are scored on held-out data, and must not see past their cutoff."""
 
 import random
+import re
 from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
@@ -11,7 +12,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import catalog, expected, sale, stacked, tuples
+from tests.support import catalog, executed_plan, expected, sale, stacked, tuples
+from tillroll.models import recommendations
 from tillroll.models.anomalies import score_transactions
 from tillroll.models.categories import predict_categories
 from tillroll.models.churn import predict_churn
@@ -199,6 +201,22 @@ def test_recommendations_are_the_best_of_all_products_under_all_rules(spark):
     assert {new for _, _, new in wanted[-3:]} == {2, 3, 4}
 
 
+def test_single_offers_are_shuffled_only_for_long_histories(spark, monkeypatch):
+    sales = spark.range(600).selectExpr(
+        "bigint(sqrt(id)) AS customer_id",
+        "pmod(xxhash64(id), 70) AS product_id",
+        "TIMESTAMP_NTZ '2021-01-01' AS transaction_date",
+    )
+    given = sales, spark.range(70).toDF("product_id"), date(2021, 4, 1)
+    by_offer = r"Exchange hashpartitioning\(customer_id#\d+L, product_id"
+    packed = recommend_products(*given)
+    assert not re.search(by_offer, executed_plan(packed))
+    monkeypatch.setattr(recommendations, "_SHALLOW", 25)
+    spread = recommend_products(*given)
+    assert re.search(by_offer, executed_plan(spread))
+    assert tuples(spread) == tuples(packed) and len(tuples(packed)) == 250
+
+
 @pytest.mark.parametrize("prices, used", [([5, 5], 1), ([1, 1, 9], 2), ([1, 2, 3, 4, 900, 900], 5)])
 def test_few_customers_fill_as_many_segments_as_they_have_points(spark, prices, used):
     rows = [sale(n, customer_id=n, price=price) for n, price in enumerate(prices)]

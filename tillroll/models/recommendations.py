@@ -26,6 +26,9 @@ _SHRINKAGE = 5
 
 # Lists are read by the page, so a customer who owns very much is served by many tasks.
 _PAGE = 16
+# Up to this depth, all pages of a customer go to one task, and are unpacked only there.
+_SHALLOW = 512
+_OFFERS_PER_TASK = 2_000_000
 
 
 def _lists(history: DataFrame, popularity: DataFrame, depth: int) -> DataFrame:
@@ -42,7 +45,24 @@ def _lists(history: DataFrame, popularity: DataFrame, depth: int) -> DataFrame:
     order = [F.desc("score"), "product_id"]
     chart = popularity.orderBy(*order).limit(depth)
     ranked = top_per_group(stack([rules, chart]), ["cue"], order, depth)
-    return materialize(ranked.withColumn("page", F.expr(f"(rank - 1) div {_PAGE}")), "lists")
+    pages = ranked.groupBy("cue", F.expr(f"(rank - 1) div {_PAGE} AS page")).agg(
+        F.expr("sort_array(collect_list(struct(rank, product_id, score))) AS entries")
+    )
+    return materialize(pages.select("cue", "page", "entries.product_id", "entries.score"), "lists")
+
+
+def _pages_read(cues: DataFrame, lists: DataFrame) -> DataFrame:
+    """The pages that each customer reads, as arrays, and how many entries are still ``wanted``."""
+    pages = cues.withColumn("page", F.expr(f"explode(sequence(0, (depth - 1) div {_PAGE}))"))
+    # A merge join leaves the copies of a page side by side, where a shuffle compresses them away.
+    return lookup(pages, lists.hint("merge"), ["cue", "page"], "inner").selectExpr(
+        "customer_id", f"int(depth - page * {_PAGE}) AS wanted", "product_id", "score"
+    )
+
+
+def _unpacked(pages: DataFrame) -> DataFrame:
+    entries = "slice(arrays_zip(product_id, score), 1, wanted)"
+    return pages.selectExpr("customer_id", f"inline({entries}) AS (product_id, score)")
 
 
 def recommend_products(
@@ -59,18 +79,26 @@ def recommend_products(
 
     sold = stack([bought, products.select("product_id")]).groupBy("product_id")
     shares = sold.agg((total("count") / max(history.count(), 1)).alias("score"))
-    deepest = depths.agg(F.max("depth")).first()[0] or limit
+    deepest, load = depths.selectExpr(
+        f"coalesce(max(depth), {limit:d})", f"coalesce(sum(depth * least(depth, {_SHALLOW})), 0)"
+    ).first()
     lists = _lists(history, materialize(shares, "popularity"), deepest)
 
     cues = bought.selectExpr("customer_id", "product_id AS cue").join(depths, "customer_id")
-    pages = stack([cues, depths]).withColumn(
-        "page", F.expr(f"explode(sequence(0, (depth - 1) div {_PAGE}))")
-    )
-    offers = lookup(pages, lists, ["cue", "page"], "inner").where("rank <= depth")
+    cues, is_deep = stack([cues, depths]), F.col("depth") > _SHALLOW
+    # What a customer owns takes part as an offer without a score.
+    singles = bought.withColumn("score", F.lit(None).cast("double"))
+    if deepest > _SHALLOW:
+        deep = _unpacked(_pages_read(cues.where(is_deep), lists))
+        deep = deep.groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
+        singles = stack([singles, deep])
+    packed = ["customer_id", "1 AS wanted", "array(product_id)", "array(score)"]
+    pages = _pages_read(cues.where(~is_deep), lists).union(singles.selectExpr(*packed))
+    tasks = max(load // _OFFERS_PER_TASK, sales.sparkSession.sparkContext.defaultParallelism)
     new = (
-        stack([offers, bought])
+        _unpacked(pages.repartition(tasks, "customer_id"))
         .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"), F.expr("count(count) = 0 AS is_new"))
+        .agg(F.max("score").alias("score"), F.expr("every(score IS NOT NULL) AS is_new"))
         .where("is_new")
     )
     best = top_per_group(new, ["customer_id"], [F.desc("score"), "product_id"], limit)
