@@ -7,7 +7,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import FEED_1, FEED_2, catalog, feed, sale, settings, stacked, tuples
+from tests.support import (
+    FEED_1,
+    FEED_2,
+    catalog,
+    feed,
+    noted_sales,
+    sale,
+    settings,
+    shuffled_bytes,
+    stacked,
+    tuples,
+)
 from tillroll.operators.validation import MISSING_IDS, REUSED_DELIVERY_ID, InvalidInputError
 from tillroll.plans.curation import curate, published
 from tillroll.plans.incremental import IncrementalLoad
@@ -172,3 +183,16 @@ def test_a_running_stream_takes_up_files_as_they_arrive(spark, tmp_path, out):
             assert tuples(read_curated(spark, out), "transaction_id", "price") == [(1, stored)]
     finally:
         query.stop()
+
+
+def test_a_streamed_batch_shuffles_its_rows_once(spark, tmp_path, out):
+    inbox = str(tmp_path / "inbox")
+
+    def catch_up():
+        start_curation(feed_stream(spark, [inbox]), catalog(spark), out).awaitTermination()
+
+    feed(spark, [sale(5, row_no=10**6, price=1)]).write.parquet(inbox)
+    catch_up()
+    feed(spark, noted_sales(range(10_000))).write.mode("append").parquet(inbox)
+    assert shuffled_bytes(spark, catch_up) < 15_000_000
+    assert tuples(read_curated(spark, out).groupBy("price").count()) == [(100, 10_000)]

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.config import DEFAULT_RULES, CurationRules
 from tillroll.functions.money import quotient, total
 from tillroll.functions.privacy import resolve_salt
+from tillroll.operators.dedup import in_id_ranges
 from tillroll.operators.frames import as_doubles
 from tillroll.operators.validation import require_valid
 from tillroll.plans.curation import curate_without_medians, published
@@ -38,7 +39,7 @@ def start_curation(
     table = _curated_table(rows.sparkSession, folder)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        sales = curate_without_medians(batch, products, secret, rules)
+        sales = curate_without_medians(in_id_ranges(batch), products, secret, rules)
         table.merge(batch_id, sales, take_earliest(LOAD_ORDER), recall=LOAD_ORDER)
 
     return start_batches(rows, table.path, upsert, interval)
@@ -70,7 +71,8 @@ def start_daily_kpis(
     daily = _daily_table(rows.sparkSession, folder)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        contributions = curate_without_medians(batch, products, rules=rules).selectExpr(
+        sales = curate_without_medians(in_id_ranges(batch), products, rules=rules)
+        contributions = sales.selectExpr(
             "transaction_id",
             *LOAD_ORDER,
             "date(transaction_date) AS sale_day",
