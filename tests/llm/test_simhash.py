@@ -17,7 +17,7 @@ from tests.llm.support import (
     table,
     with_clashes,
 )
-from tests.support import tuples
+from tests.support import settings, shuffled_bytes, tuples
 from tillroll.llm import queries
 from tillroll.llm.pigeonhole import (
     Partition,
@@ -113,3 +113,12 @@ def test_groups_of_the_sample(spark, sample_dir):
     prints = {doc["doc_id"]: naive_simhash(doc["text"]) for doc in stored(sample_dir)}
     expected = [(n, f"{prints[n]:016x}", group) for n, group in naive_groups(prints).items()]
     assert tuples(queries.simhash_groups(spark, sample_dir)) == sorted(expected)
+
+
+def test_texts_that_stay_are_not_shuffled_to_drop_the_others(spark):
+    # Made-up random words, which a shuffle cannot compress.
+    texts = [random.Random(n).randbytes(5000).hex(" ", 50) for n in range(300)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(corpus(spark, [*texts, *texts[:10]]))
+        assert shuffled_bytes(spark, kept.collect) < sum(map(len, texts)) / 4
+    assert tuples(kept, "doc_id", "text") == list(enumerate(texts))

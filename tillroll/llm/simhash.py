@@ -18,6 +18,7 @@ from xxhash import xxh64_intdigest
 from tillroll.llm.pigeonhole import hamming_components
 from tillroll.llm.texts import Words, as_text, owners, ranges, sliced_udf, utf8
 from tillroll.operators.frames import top_per_group
+from tillroll.operators.places import split_by_key
 from tillroll.storage import materialize
 
 SEED = 42
@@ -80,8 +81,8 @@ def drop_near_duplicates(
     """Keep exactly one row of each near-duplicate group, whole: the one with the smallest id.
 
     Rows without an id come last, and ties go by a digest of the text. Unrelated texts that share
-    an id are in different groups, so they all stay. Texts are shuffled only if the list of rows
-    to drop is too large to broadcast.
+    an id are in different groups, so they all stay. However long the list of rows to drop is, most
+    texts that stay are not shuffled.
     """
     digest = F.unhex(F.md5(F.col("text").cast("string"))).alias("digest")
     key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", digest).alias("key")
@@ -96,6 +97,7 @@ def drop_near_duplicates(
     repeated = materialize(surplus.where("stays"), "repeated-firsts")
 
     rows = docs.select(key, F.struct("*").alias("doc"))
-    copies = rows.join(repeated, "key", "semi")
+    copies, _ = split_by_key(rows, repeated, ["key"])
+    _, uncontested = split_by_key(rows, surplus, ["key"])
     once = top_per_group(copies, ["key"], [F.col("doc").cast("string")], 1).drop("rank")
-    return rows.join(surplus, "key", "anti").union(once).select("doc.*")
+    return uncontested.union(once).select("doc.*")
