@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, corpus, prose, stored, table, with_clashes, words_of
-from tests.support import database, tuples
+from tests.support import database, executed_plan, tuples
 from tillroll.llm import queries
 from tillroll.llm.substring_dedup import plan_prefixes, remove_repeats, repeated_passages
 from tillroll.llm.suffix_trees import anchored_suffixes
@@ -70,6 +70,14 @@ def test_a_hot_passage_does_not_fill_one_group(spark):
     assert leaves[1].shape[1] > 10_000 and max(Counter(plan.place(*leaves)).values()) < 1500
 
 
+def test_a_hot_passage_is_cut_without_a_row_for_each_of_its_windows(spark):
+    texts = [f"{prose(10, n)} {prose(80, 'boilerplate')}" for n in range(100)]
+    cut = remove_repeats(corpus(spark, texts), group_leaves=40).select("doc_id", "n_removed")
+    assert "explode" not in executed_plan(cut)
+    expected = naive_removal(dict(enumerate(texts)), 20)
+    assert tuples(cut) == [(doc_id, removed) for doc_id, _, removed, _ in expected]
+
+
 def test_odd_rows(spark):
     texts = dict(enumerate([*ODD_TEXTS, *ODD_TEXTS, prose(19), prose(19), prose(20), prose(21)]))
     rows = [*texts.items(), (10, texts[10]), (None, prose(21))]

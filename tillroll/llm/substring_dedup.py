@@ -177,7 +177,8 @@ def _joined_up(runs: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _passages(keyed: DataFrame, window: int, group_leaves: int) -> DataFrame:
+def _repeats(keyed: DataFrame, window: int, group_leaves: int) -> tuple[DataFrame, DataFrame]:
+    """The runs of repeated windows that the first tree finds, and those that the second settles."""
     if not 1 <= window <= MAX_WINDOW:
         raise ValueError(f"A window has 1 to {MAX_WINDOW} words")
     texts = keyed.where("doc_id IS NOT NULL").select(*_TEXT, "text")
@@ -192,8 +193,7 @@ def _passages(keyed: DataFrame, window: int, group_leaves: int) -> DataFrame:
     found = materialize(searched, "repeats", free_shuffles=True)
     unsettled = found.where("group IS NOT NULL").select(_BUNDLE_FIELDS.names)
     settled = materialize(_search_groups(unsettled, window, plan.groups), "settled-repeats")
-    runs = stack([found.where("NOT scattered"), _traced_back(found, settled, window), settled])
-    return _joined_up(runs, window)
+    return found.where("group IS NULL"), settled
 
 
 def repeated_passages(docs: DataFrame, window: int = 20, group_leaves: int = 65_536) -> DataFrame:
@@ -207,7 +207,9 @@ def repeated_passages(docs: DataFrame, window: int = 20, group_leaves: int = 65_
     without an id, take no part. A repeated row is not earlier than itself, and different texts
     under one id count as separate documents, in the order of their hashes.
     """
-    return _passages(_keyed(docs), window, group_leaves).drop("variant")
+    found, settled = _repeats(_keyed(docs), window, group_leaves)
+    runs = stack([found.where("NOT scattered"), _traced_back(found, settled, window), settled])
+    return _joined_up(runs, window).drop("variant")
 
 
 def _cut_out(rows: pa.StructArray) -> pa.Array:
@@ -245,8 +247,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, group_leaves: int = 65_536
     left as it is. Different texts under one id are each cut on their own, and equal ones alike.
     """
     keyed = _keyed(docs)
-    passages = _passages(keyed, window, group_leaves)
-    spans = passages.groupBy(*_TEXT).agg(
+    # The runs cover the same words as the passages, whichever earlier copy they name as a source.
+    runs = stack(_repeats(keyed, window, group_leaves)).repartition(*_TEXT)
+    spans = runs.groupBy(*_TEXT).agg(
         F.expr("collect_list(struct(start, start + length AS end)) AS spans")
     )
     cut_out = sliced_udf(lambda: _cut_out, "text string, n_words long, n_removed long")
